@@ -1,0 +1,67 @@
+"""Fit many small models at once.
+
+Spark packs the data of each model, such as a symbol's returns, into one row. A task then lays a batch of
+rows side by side and advances all their recursions together, instead of looping over them in Python.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import product
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from quotewright.functions.expressions import named
+from quotewright.runtime import ship_by_value
+
+ship_by_value(__name__)
+
+MODELS_PER_BATCH = 256
+
+
+def pack(frame: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per key with an array for each field, ordered by the fields. A key's rows must be bounded."""
+    packed = frame.groupBy(*keys).agg(*named(_rows=f"sort_array(collect_list(struct({', '.join(fields)})))"))
+    return packed.selectExpr(*keys, *(f"_rows.{name} AS {name}" for name in fields))
+
+
+def map_batches(packed: DataFrame, fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``fit`` to small batches of packed rows, spread over all cores however few bytes they take."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), MODELS_PER_BATCH):
+                yield fit(frame.iloc[start : start + MODELS_PER_BATCH].reset_index(drop=True))
+
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    return packed.repartition(cores).mapInPandas(run, schema)
+
+
+def side_by_side(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    """A matrix with one column per array, padded with NaN."""
+    arrays = list(arrays)
+    matrix = np.full((max(map(len, arrays)), len(arrays)), np.nan)
+    for column, values in enumerate(arrays):
+        matrix[: len(values), column] = values
+    return matrix
+
+
+def minimize_in_box(loss: Callable[[np.ndarray], np.ndarray], grid: Sequence[int], steps: int) -> np.ndarray:
+    """Minimise one loss per model over the unit box, and return the points as ``(dimension, model)``.
+
+    ``loss`` maps trial points ``(dimension, trial, model)`` to values ``(trial, model)``. Each model starts at
+    its best node of a ``grid``, moves to its best neighbour, and halves its stride when none is better.
+    """
+    nodes = np.array(list(product(*(np.linspace(0, 1, size) for size in grid)))).T
+    moves = np.array(list(product((0, -1, 1), repeat=len(grid)))).T / (np.array(grid)[:, None] - 1)
+    points = nodes[:, loss(nodes[:, :, None]).argmin(axis=0)]
+    models = np.arange(points.shape[1])
+    stride = np.full(len(models), 0.5)
+    for _ in range(steps):
+        trials = np.clip(points[:, None, :] + moves[:, :, None] * stride, 0, 1)
+        best = loss(trials).argmin(axis=0)
+        points = trials[:, best, models]
+        stride[best == 0] /= 2
+    return points
