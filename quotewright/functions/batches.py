@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from quotewright.functions.expressions import named
-from quotewright.runtime import ship_by_value
+from quotewright.runtime import ship_by_value, spread
 
 ship_by_value(__name__)
 
@@ -28,15 +28,14 @@ def pack(frame: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFr
 
 
 def map_batches(packed: DataFrame, fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``fit`` to small batches of packed rows, spread over all cores however few bytes they take."""
+    """Apply ``fit`` to small batches of packed rows, on all cores."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start in range(0, len(frame), MODELS_PER_BATCH):
                 yield fit(frame.iloc[start : start + MODELS_PER_BATCH].reset_index(drop=True))
 
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    return packed.repartition(cores).mapInPandas(run, schema)
+    return spread(packed).mapInPandas(run, schema)
 
 
 def side_by_side(arrays: Iterable[np.ndarray]) -> np.ndarray:

@@ -48,6 +48,11 @@ def not_negative(number: str) -> str:
     return f"if({number} < 0, 0D, {number})"
 
 
+def mean_of_known(a: str, b: str) -> str:
+    """The mean of two numbers, or the one that is not null."""
+    return f"coalesce(({a} + {b}) / 2, {a}, {b})"
+
+
 def _coerce(name: str, found: str | None, wanted: str) -> str:
     column = f"`{name}`"
     if found is None:
@@ -61,10 +66,11 @@ def _coerce(name: str, found: str | None, wanted: str) -> str:
     return f"try_cast({column} AS {wanted})"
 
 
-def conform(frame: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    """Give ``frame`` exactly the columns of ``schema``: coerce types, pad with nulls, drop the rest."""
+def conform(frame: DataFrame, schema: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
+    """Give ``frame`` the columns of ``schema``: coerce types, pad with nulls, drop the rest but for ``keep``."""
     found = dict(frame.dtypes)
-    return frame.selectExpr(*(f"{_coerce(name, found.get(name), kind)} AS `{name}`" for name, kind in schema.items()))
+    coerced = (f"{_coerce(name, found.get(name), kind)} AS `{name}`" for name, kind in schema.items())
+    return frame.selectExpr(*coerced, *keep)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:

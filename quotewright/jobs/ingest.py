@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotewright.functions.calendar import TradingCalendar
+from quotewright.functions.values import conform
 from quotewright.operators import vendor_bars, vendor_chains
 from quotewright.operators.sessions import ALL_SESSIONS, Selection, only_symbol
-from quotewright.runtime import cached, run_together
+from quotewright.runtime import cached
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, SNAPSHOT
+from quotewright.sources.tables import Zone
 
 
 def ingest_bars(landed: DataFrame, calendar: TradingCalendar, lake: Lake, symbol: str | None = None) -> None:
@@ -21,11 +23,8 @@ def ingest_bars(landed: DataFrame, calendar: TradingCalendar, lake: Lake, symbol
     pulls = vendor_bars.normalize_bar_columns(only_symbol(landed, symbol))
     current = vendor_bars.current_pulls(pulls)
     bars = vendor_bars.conform_vendor_bars(current, calendar).selectExpr("*", "bigint(line) AS ingest_seq")
-    run_together(
-        lake.spark,
-        lambda: lake.raw_bars.publish(bars, current.selectExpr("symbol")),
-        lambda: lake.failed_pulls.upsert(vendor_bars.failing_pulls(pulls), ["pull_id", "pulled_at"]),
-    )
+    lake.failed_pulls.upsert(vendor_bars.failing_pulls(pulls), ["pull_id", "pulled_at"])
+    lake.raw_bars.publish(bars, current.selectExpr("symbol"))
 
 
 def ingest_options(
@@ -39,21 +38,13 @@ def ingest_options(
     """
     zone = lake.raw_options
     responses = selection.select(landed, calendar, "trade_date")
-
-    def store(quotes: DataFrame) -> None:
-        with cached(quotes.selectExpr(*SNAPSHOT).distinct()) as pulled:
-            if merge:
-                quotes = quotes.unionByName(zone.table.read_matching(pulled).drop("ingest_seq"))
-            zone.table.replace(vendor_chains.dedupe_first_seen(vendor_chains.latest_pull(quotes)), pulled)
-        zone.refresh_manifests(responses.selectExpr("underlying", "trade_date AS date").distinct())
-
     parsed = vendor_chains.parse_responses(responses)
-    with cached(vendor_chains.normalize_option_chain(parsed)) as quotes:
-        run_together(
-            lake.spark,
-            lambda: store(quotes),
-            lambda: lake.skipped_responses.upsert(vendor_chains.skipped_responses(parsed), ["response_id", "date"]),
-        )
+    lake.skipped_responses.upsert(vendor_chains.skipped_responses(parsed), ["response_id", "date"])
+    quotes = vendor_chains.normalize_option_chain(parsed)
+    with cached(quotes), cached(quotes.selectExpr(*SNAPSHOT).distinct()) as pulled:
+        rivals = quotes.unionByName(zone.table.read_matching(pulled).drop("ingest_seq")) if merge else quotes
+        zone.table.replace(vendor_chains.dedupe_first_seen(vendor_chains.latest_pull(rivals)), pulled)
+    zone.refresh_manifests(responses.selectExpr("underlying", "trade_date AS date").distinct())
 
 
 def merge_bar_pulls(landed: DataFrame, calendar: TradingCalendar, lake: Lake) -> None:
@@ -78,3 +69,9 @@ def read_bar_history(lake: Lake) -> DataFrame:
     days = lake.bar_history.read().where("date IS NOT NULL")
     revised = "coalesce(min_close < max_close, false) AS revised"
     return days.selectExpr(*BAR_KEY, *BAR_VALUES, "pull_id", "n_pulls", revised)
+
+
+def import_rows(rows: DataFrame, zone: Zone) -> None:
+    """Publish ready-made raw rows, such as an archive's, in place of the units that they cover."""
+    with cached(conform(rows, zone.table.schema)) as typed:
+        zone.publish(typed, typed.selectExpr(*zone.unit).distinct())

@@ -12,9 +12,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from quotewright.functions.batches import map_batches, minimize_in_box, pack, side_by_side
 from quotewright.functions.expressions import literal
 from quotewright.functions.statistics import annualized
-from quotewright.models.batches import map_batches, minimize_in_box, pack, side_by_side
 from quotewright.models.features import HORIZONS, with_targets
 from quotewright.runtime import ship_by_value
 from quotewright.sources.schemas import SYMBOL, ddl

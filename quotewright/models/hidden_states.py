@@ -10,9 +10,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from quotewright.functions.batches import map_batches, pack, side_by_side
 from quotewright.functions.expressions import over
 from quotewright.functions.statistics import annualized
-from quotewright.models.batches import map_batches, pack, side_by_side
 from quotewright.operators.correlation import with_market_return
 from quotewright.runtime import ship_by_value
 from quotewright.sources.schemas import BAR_KEY, SYMBOL

@@ -18,8 +18,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from quotewright.functions.batches import pack
 from quotewright.functions.expressions import named, over
-from quotewright.models.batches import pack
 from quotewright.runtime import checkpoint, ship_by_value
 from quotewright.sources.schemas import SYMBOL
 

@@ -12,9 +12,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from quotewright.functions.batches import map_batches, minimize_in_box, pack
 from quotewright.functions.black_scholes import with_black_scholes
 from quotewright.functions.expressions import named, over
-from quotewright.models.batches import map_batches, minimize_in_box, pack
 from quotewright.operators.quotes import IS_CALL_OR_PUT
 from quotewright.operators.rates import DAYS_PER_YEAR, with_rate_and_years
 from quotewright.operators.surface import out_of_the_money

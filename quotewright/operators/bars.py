@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotewright.functions.calendar import TradingCalendar
-from quotewright.functions.expressions import named, over
+from quotewright.functions.expressions import literal, named, over
 from quotewright.functions.values import conform, require_columns
-from quotewright.runtime import broadcast_if_small
+from quotewright.runtime import broadcast_if_small, checkpoint
 from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES, RAW_BARS, SYMBOL
 
 ADJ_CLOSE_TOLERANCE = 1e-6
 N_EXAMPLES = 8
 
-_HAS_PRICES = " AND ".join(f"{name} IS NOT NULL" for name in PRICES)
+HAS_PRICES = " AND ".join(f"{name} IS NOT NULL" for name in PRICES)
+IS_CONSISTENT = "(least(open, close) >= low AND greatest(open, close) <= high)"
 
 
 def conform_bars(bars: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def bar_key_integrity(bars: DataFrame) -> DataFrame:
 
 
 def validation_status(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """Each symbol's date bounds, defects and verdict: ``no_sessions``, ``duplicate_dates``, ``missing_prices``, ``ok``."""
+    """Each symbol's date bounds and defects, and as ``status`` its gravest defect or ``ok``."""
     per_symbol = named(
         first_date="min(date)",
         last_date="max(date)",
@@ -52,7 +53,7 @@ def validation_status(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
                      WHEN complete_sessions < n_sessions THEN 'missing_prices' ELSE 'ok' END"""
     return (
         bars.groupBy(*BAR_KEY)
-        .agg(*named(n_rows="count(*)", has_prices=f"bool_or({_HAS_PRICES})"))
+        .agg(*named(n_rows="count(*)", has_prices=f"bool_or({HAS_PRICES})"))
         .selectExpr("*", f"{calendar.is_session()} AS is_session")
         .groupBy("symbol")
         .agg(*per_symbol)
@@ -83,7 +84,7 @@ def date_bounds(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
         first_date="min(date)",
         last_date="max(date)",
         unique_dates="count(*) = bit_count(bit_or(shiftleft(1L, unix_date(date) & 63)))",
-        priced_bars=f"count_if({calendar.is_session()} AND {_HAS_PRICES})",
+        priced_bars=f"count_if({calendar.is_session()} AND {HAS_PRICES})",
     )
     per_symbol = named(
         first_date="min(first_date)",
@@ -112,7 +113,7 @@ def clean_bars(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     The verdicts are computed at once. As long as their list is small enough to broadcast, the rows of a
     rejected symbol, which may be countless, are dropped at the scan.
     """
-    return session_bars(bars, broadcast_if_small(accepted_symbols(bars, calendar)), calendar)
+    return session_bars(bars, broadcast_if_small(checkpoint(accepted_symbols(bars, calendar))), calendar)
 
 
 def align_to_calendar(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -133,7 +134,7 @@ def missing_price_report(aligned: DataFrame, n_examples: int = N_EXAMPLES) -> Da
     key = ["symbol", "price_column"]
     examples = f"array_join(CAST(sort_array(collect_list(if(nth <= {n_examples}, date, NULL))) AS ARRAY<STRING>), ', ')"
     return (
-        aligned.where(f"NOT ({_HAS_PRICES})")
+        aligned.where(f"NOT ({HAS_PRICES})")
         .selectExpr(*BAR_KEY, f"explode(array_compact(array({absent}))) AS price_column")
         .selectExpr("*", f"row_number() {over(key, 'date')} AS nth")
         .groupBy(*key)
@@ -149,7 +150,7 @@ def validate_adj_close(
     Takes bars as they were read, so that ``present`` can tell whether they have the column at all.
     """
     compared = conform_bars(bars).selectExpr("*", "abs(adj_close - close) AS diff")
-    mismatch = f"diff > {tolerance!r}D"
+    mismatch = f"diff > {literal(tolerance)}"
     counts = compared.groupBy("symbol").agg(*named(n_compared="count(diff)", n_mismatches=f"count_if({mismatch})"))
     examples = (
         compared.where(mismatch)

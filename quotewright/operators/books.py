@@ -6,19 +6,33 @@ together, and quotes meet positions only in equi-joins on contract and day.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quotewright.functions.black_scholes import with_black_scholes
 from quotewright.functions.calendar import TradingCalendar
-from quotewright.functions.expressions import SO_FAR, named, over
-from quotewright.functions.values import finite
+from quotewright.functions.expressions import SO_FAR, literal, named, over
+from quotewright.functions.values import finite, not_negative
 from quotewright.operators.quotes import MARK
 from quotewright.operators.rates import DAYS_PER_YEAR
+from quotewright.runtime import broadcast_if_small, checkpoint
 from quotewright.sources.schemas import CONTRACT, QUOTE_KEY
 
 SHARES_PER_CONTRACT = 100
 SHARES = f"({SHARES_PER_CONTRACT}D * quantity)"
+# Each scenario's factors on the spot and on implied volatility.
+SCENARIOS = {
+    "crash": (0.8, 2.0),
+    "sell_off": (0.95, 1.25),
+    "volatility_up": (1.0, 1.5),
+    "volatility_down": (1.0, 0.7),
+    "rally": (1.1, 0.85),
+}
 
 _HOLDING = ["book_id", *CONTRACT]
+_FINITE_AMOUNTS = [f"{finite(name)} AS {name}" for name in ("price", "fee")]
 
 
 def _distinct_trades(trades: DataFrame, *extra: str) -> DataFrame:
@@ -37,9 +51,14 @@ def _until_superseded(changes: DataFrame, keys: list[str], calendar: TradingCale
     )
 
 
-def traded_only(quotes: DataFrame, trades: DataFrame) -> DataFrame:
-    """The quotes of contracts that some book has traded."""
-    return quotes.join(trades.selectExpr(*CONTRACT).distinct(), CONTRACT, "left_semi")
+def likely_traded(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """Thin out quotes before they are shuffled: keep all of traded contracts, and hardly any others.
+
+    Contracts are matched by a hash, which keeps the list small. The joins that follow match them exactly.
+    """
+    fingerprint = f"xxhash64({', '.join(CONTRACT)})"
+    traded = broadcast_if_small(checkpoint(trades.selectExpr(f"{fingerprint} AS traded").distinct()))
+    return quotes.join(traded, F.expr(f"{fingerprint} = traded"), "left_semi")
 
 
 def open_positions(trades: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -56,7 +75,7 @@ def open_positions(trades: DataFrame, calendar: TradingCalendar) -> DataFrame:
 
 def marked_positions(trades: DataFrame, quotes: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Open positions valued at the contract's latest clean quote, however old; null if it never had one."""
-    quoted = traded_only(quotes, trades).selectExpr(*QUOTE_KEY, f"{MARK} AS mark")
+    quoted = quotes.selectExpr(*QUOTE_KEY, f"{MARK} AS mark")
     marks = _until_superseded(_with_last_trade_day(quoted, trades), CONTRACT, calendar).selectExpr(
         *CONTRACT, "session AS date", "mark", "date AS mark_date"
     )
@@ -118,9 +137,54 @@ def transaction_costs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         half_spread_cost=f"sum(if(is_quoted, abs({SHARES}) * (ask - bid) / 2, 0D))",
     )
     return (
-        _distinct_trades(trades, "strategy", f"{finite('price')} AS price", f"{finite('fee')} AS fee")
-        .join(traded_only(quotes, trades), QUOTE_KEY, "left")
+        _distinct_trades(trades, "strategy", *_FINITE_AMOUNTS)
+        .join(quotes, QUOTE_KEY, "left")
         .selectExpr("*", "trunc(date, 'month') AS month", "price IS NOT NULL AND bid IS NOT NULL AS is_quoted")
         .groupBy("book_id", "strategy", "month")
         .agg(*costs)
     )
+
+
+def stress_scenarios(
+    positions: DataFrame, greeks: DataFrame, scenarios: Mapping[str, tuple[float, float]] = SCENARIOS
+) -> DataFrame:
+    """What each book would gain on each day in each scenario, by repricing its priced positions in full.
+
+    Greeks understate large moves. A contract is repriced once per day, however many books hold it.
+    """
+    shocks = ", ".join(
+        f"struct({name!r} AS scenario, {literal(spot)} * spot AS spot, {literal(vol)} * implied_vol AS vol)"
+        for name, (spot, vol) in scenarios.items()
+    )
+    shocked = greeks.join(positions.selectExpr(*QUOTE_KEY).distinct(), QUOTE_KEY, "left_semi").selectExpr(
+        *QUOTE_KEY, "years", "rate", "model_price AS base_price", f"inline(array({shocks}))"
+    )
+    gains = with_black_scholes(shocked, "vol").selectExpr(*QUOTE_KEY, "scenario", "model_price - base_price AS gain")
+    return (
+        positions.join(gains, QUOTE_KEY)
+        .groupBy("book_id", "date", "scenario")
+        .agg(*named(n_positions="count(*)", pnl=f"sum({SHARES} * gain)"))
+    )
+
+
+def expiry_settlements(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """The final profit of each book's trades in each contract that expired by the last trade day.
+
+    What is still held settles at its intrinsic value on the expiry's close. The profit is null if that close is
+    unknown, or if a trade has no finite price. Strikes are taken as traded, without regard to splits.
+    """
+    totals = named(
+        quantity="sum(quantity)",
+        premium=f"if(count(price) = count(*), sum({SHARES} * price), NULL)",
+        fees="coalesce(sum(fee), 0D)",
+    )
+    intrinsic = not_negative("if(cp = 'C', close - strike, strike - close)")
+    return (
+        _with_last_trade_day(_distinct_trades(trades, *_FINITE_AMOUNTS), trades)
+        .where("date <= expiry AND expiry <= last_trade_day")
+        .groupBy(*_HOLDING)
+        .agg(*totals)
+        .join(bars.selectExpr("symbol AS underlying", "date AS expiry", "close"), ["underlying", "expiry"], "left")
+        .selectExpr(*_HOLDING, "quantity", "premium", "fees", f"if(quantity = 0, 0D, {SHARES} * {intrinsic}) AS payout")
+        .selectExpr("*", "payout - premium - fees AS pnl")
+    )

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotewright.functions.expressions import named, over
-from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY, SNAPSHOT
+from quotewright.functions.expressions import columns, literal, named, over
+from quotewright.sources.schemas import CONTRACT, EXPIRY_KEY, SNAPSHOT
 
 N_MONEYNESS_BINS = 60
 N_HEATMAP_EXPIRIES = 8
@@ -115,30 +115,53 @@ def missing_mid_heatmap(
 def open_interest_changes(quotes: DataFrame) -> DataFrame:
     """Per snapshot and expiry: the contracts and the open interest that came or went since the last snapshot.
 
-    Every quote takes part in two comparisons, as the later and as the earlier side, and an aggregation by
-    contract brings the sides together.
+    A contract is held if it was last seen in the previous snapshot. Which one that is, and what is new or gone,
+    follows from totals per expiry, so only those are ever ordered within an underlying.
     """
-    by_date = over(["underlying"], "date")
-    neighbours = (
-        quotes.selectExpr(*SNAPSHOT)
-        .distinct()
-        .selectExpr("*", f"lag(date) {by_date} AS earlier", f"lead(date) {by_date} AS later")
+    by_date = over(CONTRACT, "date")
+    totals = (
+        quotes.selectExpr(
+            *EXPIRY_KEY, f"lag(date) {by_date} AS last_seen", f"open_interest - lag(open_interest) {by_date} AS change"
+        )
+        .groupBy(*EXPIRY_KEY, "last_seen")
+        .agg(*named(n="count(*)", added="sum(greatest(change, 0))", removed="sum(greatest(-change, 0))"))
+    )
+    other_days = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    neighbours = columns(
+        earlier=f"max(date) {over(['underlying'], 'unix_date(date)', other_days)}",
+        later=f"min(date) {over(['underlying'], 'unix_date(date) DESC', other_days)}",
     )
-    roles = """array(struct(date, earlier AS prev_date, open_interest AS now, bigint(NULL) AS before),
-                     struct(later AS date, date AS prev_date, bigint(NULL) AS now, open_interest AS before))"""
+    comparisons = """array(struct(date, earlier AS prev_date, true AS is_later, last_seen <=> earlier AS is_held),
+                           struct(later AS date, date AS prev_date, false AS is_later, false AS is_held))"""
     changes = named(
-        n_new="count_if(before IS NULL)",
-        n_gone="count_if(now IS NULL)",
-        n_held="count(now, before)",
-        oi_added="sum(greatest(now - before, 0))",
-        oi_removed="sum(greatest(before - now, 0))",
+        n_new="sum(if(is_later AND NOT is_held, n, 0))",
+        n_gone="sum(CASE WHEN is_held THEN -n WHEN is_later THEN 0 ELSE n END)",
+        n_held="sum(if(is_held, n, 0))",
+        oi_added="sum(if(is_held, added, 0))",
+        oi_removed="sum(if(is_held, removed, 0))",
     )
     return (
-        quotes.join(neighbours, SNAPSHOT)
-        .selectExpr("underlying", "expiry", "cp", "strike", f"inline({roles})")
+        totals.withColumns(neighbours)
+        .selectExpr("underlying", "expiry", "n", "added", "removed", f"inline({comparisons})")
         .where("date IS NOT NULL AND prev_date IS NOT NULL")
-        .groupBy(*QUOTE_KEY, "prev_date")
-        .agg(*named(now="max(now)", before="max(before)"))
         .groupBy(*EXPIRY_KEY, "prev_date")
         .agg(*changes)
     )
+
+
+def snapshot_completeness(
+    quotes: DataFrame, requested: DataFrame, lookback: int = 10, min_share: float = 0.5
+) -> DataFrame:
+    """Whether each requested snapshot is ``missing``, ``thin`` or ``ok``.
+
+    It is thin with less than ``min_share`` of the usual contracts, the median over those of the previous
+    ``lookback`` requested snapshots that have any. That catches a chain pulled while the market slept.
+    """
+    recent = over(["underlying"], "date", f"ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING")
+    status = f"""CASE WHEN n_contracts = 0 THEN 'missing'
+                      WHEN n_contracts < {literal(min_share)} * usual_contracts THEN 'thin' ELSE 'ok' END"""
+    return (
+        requested.join(quotes.groupBy(*SNAPSHOT).agg(*named(n="count(*)")), SNAPSHOT, "left")
+        .selectExpr(*SNAPSHOT, "coalesce(n, 0L) AS n_contracts", f"percentile(n, 0.5) {recent} AS usual_contracts")
+        .selectExpr("*", f"{status} AS status")
+    )

@@ -21,7 +21,8 @@ def valid_splits(splits: DataFrame) -> DataFrame:
     return splits.where(f"date IS NOT NULL AND {finite('ratio')} IS NOT NULL").selectExpr(*BAR_KEY, "ratio").distinct()
 
 
-def _daily_ratios(splits: DataFrame) -> DataFrame:
+def daily_ratios(splits: DataFrame) -> DataFrame:
+    """The product of each symbol's distinct ratios on each date."""
     return valid_splits(splits).groupBy(*BAR_KEY).agg(F.product("ratio").alias("ratio"))
 
 
@@ -83,7 +84,7 @@ def split_factor(bars: DataFrame, splits: DataFrame, mode: Mode = "backward") ->
     closing it, and serves only to reproduce histories that were made that way.
     """
     if mode == "backward":
-        factors = _timeline(bars, _daily_ratios(splits)).withColumn("factor", _product_after("ratio")).where("is_bar")
+        factors = _timeline(bars, daily_ratios(splits)).withColumn("factor", _product_after("ratio")).where("is_bar")
     elif mode == "forward":
         applied = (
             _split_days_on_bars(bars, splits)
@@ -136,7 +137,7 @@ def dividend_adjusted_close(bars: DataFrame, splits: DataFrame, dividends: DataF
         "dividend_factor": _product_after("if(amount < last_close, 1 - amount / last_close, NULL)"),
     }
     return (
-        _timeline(bars, _daily_ratios(splits), payments)
+        _timeline(bars, daily_ratios(splits), payments)
         .selectExpr("*", f"last(close, true) {over(SYMBOL, 'date, is_bar', SO_FAR)} AS last_close")
         .withColumns(factors)
         .where("is_bar")

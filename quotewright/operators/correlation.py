@@ -122,31 +122,3 @@ def correlation_regime_shifts(returns: DataFrame, min_dates: int = 10, shift: fl
         .selectExpr("*", "mean_correlation - lag(mean_correlation) OVER (ORDER BY month) AS change")
         .selectExpr("*", f"coalesce(abs(change) > {literal(shift)}, false) AS is_shift")
     )
-
-
-def pair_correlations(pairs: DataFrame, returns: DataFrame, min_returns: int = 20) -> DataFrame:
-    """The correlation of each distinct ``(symbol_a, symbol_b)`` over the returns that span the same dates."""
-
-    def side(name: str) -> DataFrame:
-        return returns.selectExpr(f"symbol AS symbol_{name}", "date", "prev_date", f"log_return AS {name}")
-
-    return (
-        pairs.join(side("a"), "symbol_a")
-        .join(side("b"), ["symbol_b", "date", "prev_date"])
-        .groupBy("symbol_a", "symbol_b")
-        .agg(*named(n_returns="count(*)", correlation=f"if(count(*) >= {min_returns}, {correlation('a', 'b')}, NULL)"))
-    )
-
-
-def book_correlation_matrix(trades: DataFrame, returns: DataFrame) -> DataFrame:
-    """The heatmap cells for the underlyings of each book. A pair that many books hold is computed once."""
-    pair = ["symbol_a", "symbol_b"]
-    held = trades.selectExpr("book_id", "underlying").distinct()
-    cells = (
-        held.withColumnRenamed("underlying", "symbol_a")
-        .join(held.withColumnRenamed("underlying", "symbol_b"), "book_id")
-        .where("symbol_a < symbol_b")
-    )
-    return cells.join(pair_correlations(cells.selectExpr(*pair).distinct(), returns), pair, "left").selectExpr(
-        "book_id", *pair, "coalesce(n_returns, 0L) AS n_returns", "correlation"
-    )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quotewright.functions.expressions import columns, named, over
 from quotewright.functions.joins import null_safe_join
-from quotewright.functions.values import conform, require_columns, strip
-from quotewright.sources.schemas import QUOTE_ALIASES, QUOTE_KEY, QUOTE_VALUES, RAW_OPTIONS, SNAPSHOT
+from quotewright.functions.values import conform, mean_of_known, require_columns, strip
+from quotewright.runtime import broadcast_if_small
+from quotewright.sources.schemas import BAR_KEY, QUOTE_ALIASES, QUOTE_KEY, RAW_OPTIONS, SNAPSHOT
 
 # Why a quote is unusable, in order of precedence. A quote can break several rules.
 DROP_RULES = {
@@ -23,13 +26,15 @@ USABLE = f"({TWO_SIDED} AND (volume <> 0 OR open_interest <> 0))"
 IS_LATE = "(date(received_at) > date)"
 IS_CALL_OR_PUT = "cp IN ('C', 'P')"
 CLEAN_CP = f"if({IS_CALL_OR_PUT}, cp, upper({strip('cp')}))"
-# The mean of the sides that are known, which stands in for a vendor's mid.
-DERIVED_MID = "coalesce((bid + ask) / 2, bid, ask)"
 # The price at which a clean quote is valued. The stored mid may be missing or stale.
 MARK = "((bid + ask) / 2)"
 
+_DEFAULTS = {"mid": mean_of_known("bid", "ask"), "cp": "''"}
+# Implied by the rules above, but stated on the stored values, which lets Parquet skip whole pages.
+_SCAN_FILTERS = {"bid": "bid > 0", "ask": "ask > 0", "strike": "strike IS NOT NULL"}
+
 
-def conform_quotes(quotes: DataFrame) -> DataFrame:
+def conform_quotes(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bring any frame of quotes into the raw schema, with NaN and the infinities as null.
 
     Vendor spellings are accepted, and ``mid`` is derived, only where the standard column is absent.
@@ -37,8 +42,8 @@ def conform_quotes(quotes: DataFrame) -> DataFrame:
     require_columns(quotes, SNAPSHOT, "quotes")
     present = set(quotes.columns)
     renames = {alias: name for alias, name in QUOTE_ALIASES.items() if alias in present and name not in present}
-    conformed = conform(quotes.withColumnsRenamed(renames) if renames else quotes, RAW_OPTIONS)
-    defaults = {name: sql for name, sql in {"mid": DERIVED_MID, "cp": "''"}.items() if name not in present}
+    conformed = conform(quotes.withColumnsRenamed(renames) if renames else quotes, RAW_OPTIONS, keep)
+    defaults = {name: sql for name, sql in _DEFAULTS.items() if name not in present}
     return conformed.withColumns(columns(**defaults)) if defaults else conformed
 
 
@@ -61,19 +66,28 @@ def dedupe_max_open_interest(quotes: DataFrame) -> DataFrame:
 
     Spark applies the rank limit before the shuffle too, so a much-repeated contract costs one row per task.
     """
-    ranked = quotes.selectExpr("*", f"row_number() {over(QUOTE_KEY, 'open_interest DESC, ingest_seq')} AS standing")
-    return ranked.where("standing = 1").drop("standing")
+    # The strike leads because it varies most, so the sort seldom has to look at the rest of the key.
+    best_first = over(QUOTE_KEY[::-1], "open_interest DESC, ingest_seq")
+    return quotes.selectExpr("*", f"row_number() {best_first} AS standing").where("standing = 1").drop("standing")
 
 
-def candidate_quotes(quotes: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
-    """The conformed quotes that may stand for their contract, before repeats are settled."""
-    usable = normalize_contract_keys(filter_bad_quotes(quotes, keep_unknown_liquidity))
-    return usable.selectExpr(*QUOTE_KEY, *QUOTE_VALUES, "ingest_seq")
+def candidate_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
+    """The raw quotes that may stand for their contract, conformed and normalized, before repeats are settled."""
+    early = [_SCAN_FILTERS[name] for name, kind in raw.dtypes if name in _SCAN_FILTERS and kind == "double"]
+    quotes = conform_quotes(raw.where(" AND ".join(early) or "true"))
+    return normalize_contract_keys(filter_bad_quotes(quotes, keep_unknown_liquidity))
 
 
-def clean_quotes(quotes: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
+def clean_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
     """One usable quote per contract and snapshot. Filtering comes first, so a bad repeat displaces nothing."""
-    return dedupe_max_open_interest(candidate_quotes(quotes, keep_unknown_liquidity))
+    return dedupe_max_open_interest(candidate_quotes(raw, keep_unknown_liquidity))
+
+
+def snapshot_closes(bars: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The clean bars on the days of the cached ``snapshots``. If those are few, quotes join them without a shuffle."""
+    n_snapshots = snapshots.count()
+    days = broadcast_if_small(snapshots.selectExpr("underlying AS symbol", "date"), n_snapshots)
+    return broadcast_if_small(bars.selectExpr(*BAR_KEY, "close").join(days, BAR_KEY, "left_semi"), n_snapshots)
 
 
 def attach_spot(quotes: DataFrame, bars: DataFrame) -> DataFrame:
@@ -123,11 +137,9 @@ def rejected_quotes(raw: DataFrame) -> DataFrame:
     Winners are found by aggregation and joined back, which Spark can split if one contract dominates.
     """
     reason = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in DROP_RULES.items())
-    quotes = conform_quotes(raw)
-    unusable = quotes.selectExpr(
-        *SNAPSHOT, "ingest_seq", f"CASE {reason} WHEN strike IS NULL THEN 'null_strike' END AS reason"
-    ).where("reason IS NOT NULL")
-    candidates = candidate_quotes(quotes)
+    quotes = conform_quotes(raw.selectExpr("*", "struct(*) AS raw"), keep=["raw"])
+    unusable = quotes.selectExpr("raw.*", f"CASE {reason} WHEN strike IS NULL THEN 'null_strike' END AS reason")
+    candidates = normalize_contract_keys(filter_bad_quotes(quotes))
     contested = (
         candidates.groupBy(*QUOTE_KEY)
         .agg(*named(n_rows="count(*)", winner_seq="min(struct(~open_interest, ingest_seq)).ingest_seq"))
@@ -136,9 +148,9 @@ def rejected_quotes(raw: DataFrame) -> DataFrame:
     losers = (
         null_safe_join(candidates, contested, QUOTE_KEY, "inner")
         .where("ingest_seq <> winner_seq")
-        .selectExpr(*SNAPSHOT, "ingest_seq", "'duplicate' AS reason", "winner_seq")
+        .selectExpr("raw.*", "'duplicate' AS reason", "winner_seq")
     )
-    return raw.join(unusable.unionByName(losers, allowMissingColumns=True), ["ingest_seq", *SNAPSHOT])
+    return unusable.where("reason IS NOT NULL").unionByName(losers, allowMissingColumns=True)
 
 
 def quote_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -36,13 +36,7 @@ def straddle_expiry_returns(atm: DataFrame, bars: DataFrame, splits: DataFrame)
 def calendar_spread_carry(greeks: DataFrame) -> DataFrame:
     """Sell a call and buy the next expiry's, at the shared strike nearest the spot: its debit and exposures."""
     across_expiries = over([*SNAPSHOT, "strike"], "expiry")
-    # Of a near expiry's candidates, only those whose far leg lies in the very next expiry qualify.
-    next_expiries = (
-        greeks.where("cp = 'C'")
-        .selectExpr(*EXPIRY_KEY)
-        .distinct()
-        .selectExpr("*", f"lead(expiry) {over(SNAPSHOT, 'expiry')} AS far_expiry")
-    )
+    best_first = over(EXPIRY_KEY, "far_expiry NULLS LAST, distance, strike")
     return (
         greeks.where("cp = 'C'")
         .selectExpr(
@@ -55,10 +49,10 @@ def calendar_spread_carry(greeks: DataFrame) -> DataFrame:
             f"lead(theta) {across_expiries} - theta AS net_theta",
             f"lead(vega) {across_expiries} - vega AS net_vega",
         )
-        .where("far_expiry IS NOT NULL")
-        .selectExpr("*", f"row_number() {over(EXPIRY_KEY, 'far_expiry, distance, strike')} AS nearness")
-        .where("nearness = 1")
-        .join(next_expiries, [*EXPIRY_KEY, "far_expiry"], "left_semi")
+        .selectExpr("*", f"row_number() {best_first} AS choice")
+        .where("choice = 1")
+        .selectExpr("*", f"lead(expiry) {over(SNAPSHOT, 'expiry')} AS next_expiry")
+        .where("far_expiry = next_expiry")
         .selectExpr(
             *SNAPSHOT, "expiry AS near_expiry", "far_expiry", "strike", "debit", "iv_gap", "net_theta", "net_vega"
         )

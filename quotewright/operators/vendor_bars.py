@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame
 from quotewright.functions.calendar import TradingCalendar
 from quotewright.functions.expressions import named, over
 from quotewright.functions.values import parse_count, parse_number, strip
-from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, PRICES, SYMBOL
+from quotewright.sources.schemas import BAR_ALIASES, BAR_KEY, BAR_VALUES, PRICES, SYMBOL
 
 LOOKBACK_DAYS = 365
 REQUIRED_COLUMNS = [*PRICES, "volume"]
-# Other header spellings, in lower case, and the column that each stands for.
-HEADER_ALIASES = {"adj close": "adj_close", "adjusted close": "adj_close"}
 
 _NEWEST_FIRST = "pulled_at DESC, pull_id DESC"
 
 
-def normalize_bar_columns(pulls: DataFrame, aliases: Mapping[str, str] = HEADER_ALIASES) -> DataFrame:
+def normalize_bar_columns(pulls: DataFrame, aliases: Mapping[str, str] = BAR_ALIASES) -> DataFrame:
     """Find the standard columns in each header, whatever their case, padding or second header level.
 
     Adds ``<column>_at``, the position of the first match or null, and the pull's ``status``: ``empty``,

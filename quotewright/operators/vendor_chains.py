@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotewright.functions.expressions import over
-from quotewright.functions.values import parse_count, parse_iso_date, parse_number
-from quotewright.operators.quotes import DERIVED_MID
+from quotewright.functions.values import mean_of_known, parse_count, parse_iso_date, parse_number
 from quotewright.sources.schemas import QUOTE_KEY, SNAPSHOT
 
 # The vendor's spellings of two fields, the preferred one first.
@@ -90,7 +89,7 @@ def audit_responses(parsed: DataFrame) -> DataFrame:
 def normalize_option_chain(
     parsed: DataFrame, iv_keys: Sequence[str] = IMPLIED_VOL_KEYS, oi_keys: Sequence[str] = OPEN_INTEREST_KEYS
 ) -> DataFrame:
-    """One typed quote per record of a readable response. Bad quotes stay, for cleaning to judge."""
+    """One typed quote per record of a readable response, received at the time of its pull. Bad quotes stay."""
     readable = parsed.where("expiry IS NOT NULL AND calls IS NOT NULL AND puts IS NOT NULL")
     origin = [*_RESPONSE, "cp", "position"]
     return (
@@ -107,7 +106,8 @@ def normalize_option_chain(
             *(f"{parse_number(name)} AS {name}" for name in ("strike", "bid", "ask", "implied_vol")),
             *(f"{parse_count(name)} AS {name}" for name in ("volume", "open_interest")),
         )
-        .selectExpr("*", f"{DERIVED_MID} AS mid")
+        .selectExpr("*", f"{mean_of_known('bid', 'ask')} AS mid")
+        .withColumnRenamed("pulled_at", "received_at")
     )
 
 
@@ -118,9 +118,9 @@ def latest_pull(quotes: DataFrame) -> DataFrame:
     responses is ranked; the quotes are matched to it by an equi-join.
     """
     responses = (
-        quotes.selectExpr(*SNAPSHOT, "pulled_at", "response_id")
+        quotes.selectExpr(*SNAPSHOT, "received_at", "response_id")
         .distinct()
-        .selectExpr("*", f"rank() {over(SNAPSHOT, 'pulled_at DESC')} AS recency")
+        .selectExpr("*", f"rank() {over(SNAPSHOT, 'received_at DESC')} AS recency")
         .where("recency = 1")
         .selectExpr("response_id", f"row_number() {over(SNAPSHOT, 'response_id')} AS response_no")
     )
@@ -130,5 +130,5 @@ def latest_pull(quotes: DataFrame) -> DataFrame:
 
 def dedupe_first_seen(quotes: DataFrame) -> DataFrame:
     """Keep the quote that arrived first for each contract of a snapshot."""
-    ranked = quotes.selectExpr("*", f"row_number() {over(QUOTE_KEY, 'ingest_seq')} AS arrival")
+    ranked = quotes.selectExpr("*", f"row_number() {over(QUOTE_KEY[::-1], 'ingest_seq')} AS arrival")
     return ranked.where("arrival = 1").drop("arrival")

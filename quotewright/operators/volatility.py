@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotewright.functions.expressions import SO_FAR, literal, named, over
-from quotewright.functions.statistics import annualized, with_exponential_mean, with_trailing_sums
+from quotewright.functions.statistics import NOISE_FLOOR, annualized, with_exponential_mean, with_trailing_sums
+from quotewright.operators.bars import IS_CONSISTENT
 from quotewright.sources.schemas import BAR_KEY, SYMBOL
 
 WINDOWS = (10, 21, 63, 252)
@@ -47,7 +48,8 @@ def with_rolling_volatility(returns: DataFrame, windows: Sequence[int] = WINDOWS
     """Add ``vol_<n>``, the annualised sample deviation of the latest ``n`` returns, null until there are ``n``."""
 
     def volatility(n: int) -> str:
-        variance = f"greatest(0D, _rr_{n} - _r_{n} * _r_{n} / {n}) / {n - 1}"
+        centred = f"(_rr_{n} - _r_{n} * _r_{n} / {n})"
+        variance = f"if({centred} > {NOISE_FLOOR} * _rr_{n}, {centred}, 0D) / {n - 1}"
         return f"if(return_no >= {n}, {annualized(variance)}, NULL) AS vol_{n}"
 
     sums = with_trailing_sums(returns, SYMBOL, {"_r": "log_return", "_rr": "log_return * log_return"}, windows)
@@ -65,17 +67,19 @@ def with_ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataF
 
 def range_volatility(bars: DataFrame, window: int = 21) -> DataFrame:
     """The estimators of Parkinson (1980) and Garman and Klass (1980) over the latest consistent bars."""
-    ranges = bars.where("low > 0 AND least(open, close) >= low AND greatest(open, close) <= high").selectExpr(
-        *BAR_KEY, "ln(high / low) AS span", "ln(close / open) AS drift"
-    )
-    terms = {
-        "bars": "1",
-        "parkinson": "span * span / (4 * ln(2))",
-        "garman_klass": "0.5D * span * span - (2 * ln(2) - 1) * drift * drift",
+    latest = over(SYMBOL, "date", f"ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW")
+    variances = {
+        "parkinson_vol": "span * span / (4 * ln(2))",
+        "garman_klass_vol": "0.5D * span * span - (2 * ln(2) - 1) * drift * drift",
     }
-    estimates = (f"{annualized(f'{name}_{window} / {window}')} AS {name}_vol" for name in ("parkinson", "garman_klass"))
-    sums = with_trailing_sums(ranges, SYMBOL, terms, [window])
-    return sums.where(f"bars_total >= {window}").selectExpr(*BAR_KEY, *estimates)
+    estimates = (f"{annualized(f'avg({variance}) {latest}')} AS {name}" for name, variance in variances.items())
+    return (
+        bars.where(f"low > 0 AND {IS_CONSISTENT}")
+        .selectExpr(*BAR_KEY, "ln(high / low) AS span", "ln(close / open) AS drift")
+        .selectExpr(*BAR_KEY, *estimates, f"row_number() {_BY_DATE} AS bar_no")
+        .where(f"bar_no >= {window}")
+        .drop("bar_no")
+    )
 
 
 def realized_diagnostics(returns: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.jobs import clean
-from quotewright.operators import bars, corporate_actions, sessions
+from quotewright.operators import anomalies, bars, corporate_actions, sessions
 from quotewright.plans.market import Market
 
 
@@ -84,3 +84,15 @@ def dividend_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     actions = market.table("stock_splits"), market.table("cash_dividends")
     return corporate_actions.dividend_adjusted_close(market.bars, *actions)
+
+
+def reconcile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the reported splits agree with those in the vendor's adjusted close."""
+    market = Market(spark, data_dir)
+    return anomalies.reconcile_splits(market.bars, market.table("stock_splits"))
+
+
+def repaired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless history for every priced symbol, also those that cleaning rejects, with each repair named."""
+    market = Market(spark, data_dir)
+    return anomalies.repaired_bars(market.raw_bars, market.calendar)

@@ -40,7 +40,7 @@ def backfill_clean_options(
 def apply_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the quotes that came on time, merge in the late ones, and return the contracts that changed."""
     market = Market(spark, data_dir)
-    raw = market.table("raw_options")
+    raw = market.scan_quotes()
     clean.clean_options(raw.where(f"NOT {IS_LATE}"), market.bars, market.calendar, market.lake)
     clean.merge_quotes(raw.where(IS_LATE), market.bars, market.lake, log_changes=True)
     return market.lake.quote_changes.read()
@@ -49,5 +49,5 @@ def apply_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw quotes that cleaning drops, and return each one's reason and winner."""
     market = Market(spark, data_dir)
-    clean.quarantine_quotes(market.table("raw_options"), market.lake)
+    clean.quarantine_quotes(market.scan_quotes(), market.lake)
     return market.lake.quarantine.read().selectExpr("ingest_seq", *SNAPSHOT, "reason", "winner_seq")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.models import peers
-from quotewright.operators import correlation
+from quotewright.operators import correlation, pairs
 from quotewright.plans.market import Market
 
 
@@ -29,7 +29,7 @@ def correlation_regime_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between the underlyings of each book."""
     market = Market(spark, data_dir)
-    return correlation.book_correlation_matrix(market.table("option_trades"), market.returns)
+    return pairs.book_correlation_matrix(market.table("option_trades"), market.returns)
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:

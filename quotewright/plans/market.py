@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.functions.calendar import TradingCalendar
 from quotewright.models.features import daily_inputs
-from quotewright.operators import bars, pricing, quotes, surface, volatility
+from quotewright.operators import bars, books, pricing, quotes, research, surface, volatility
 from quotewright.runtime import scratch_folder
 from quotewright.sources import inputs
 from quotewright.sources.lake import Lake
 
+# Names the root of a lake whose clean zones the queries read, instead of cleaning the raw tables again.
+PUBLISHED_LAKE_SETTING = "spark.quotewright.publishedLake"
+
 
 class Market:
     """A folder of input tables, and what is derived from them. A frame is planned when first asked for."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, published: Lake | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        published_root = spark.conf.get(PUBLISHED_LAKE_SETTING, None)
+        self._published = published or (Lake(spark, published_root) if published_root else None)
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -50,6 +55,8 @@ class Market:
     @cached_property
     def bars(self) -> DataFrame:
         """The clean bars."""
+        if self._published:
+            return self._published.clean_bars.require()
         return bars.clean_bars(self.raw_bars, self.calendar)
 
     @cached_property
@@ -65,7 +72,18 @@ class Market:
     @cached_property
     def quotes(self) -> DataFrame:
         """The clean quotes, for queries that need no spot."""
-        return quotes.clean_quotes(self.raw_quotes)
+        if self._published:
+            return self._published.clean_options.require().drop("moneyness")
+        return quotes.clean_quotes(self.table("raw_options"))
+
+    @cached_property
+    def traded_quotes(self) -> DataFrame:
+        """The clean quotes that the books need, without the work of cleaning all others."""
+        trades = self.table("option_trades")
+        if self._published:
+            return books.likely_traded(self.quotes, trades)
+        candidates = quotes.candidate_quotes(self.table("raw_options"))
+        return quotes.dedupe_max_open_interest(books.likely_traded(candidates, trades))
 
     @cached_property
     def options(self) -> DataFrame:
@@ -93,6 +111,12 @@ class Market:
         context = (self.table(name) for name in ("index_levels", "earnings_events", "macro_events"))
         return daily_inputs(self.returns, *context)
 
+    @cached_property
+    def research(self) -> DataFrame:
+        """Each symbol's latest figures."""
+        context = self.table("index_levels"), self.table("earnings_events")
+        return research.daily_research_table(self.returns, self.implied, *context)
+
     @cached_property
     def lake(self) -> Lake:
         """A new, empty lake on shared storage, for queries that run a job and read back what it stored."""

@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.jobs import clean, report
-from quotewright.operators import bars, chain_profile, continuity, liquidity, parity
+from quotewright.operators import anomalies, bars, chain_profile, continuity, liquidity, parity
 from quotewright.operators.sessions import ALL_SESSIONS
 from quotewright.plans.market import Market
+from quotewright.runtime import run_together
 from quotewright.sources.schemas import SNAPSHOT
 
 
@@ -17,8 +18,11 @@ def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both clean zones, check every expected snapshot in them, and return the headline figures."""
     market = Market(spark, data_dir)
     calendar, lake = market.calendar, market.lake
-    clean.clean_bars(market.scan_bars(), calendar, lake)
-    clean.clean_options(market.scan_quotes(), lake.clean_bars.read(), calendar, lake)
+    run_together(
+        spark,
+        lambda: clean.clean_bars(market.scan_bars(), calendar, lake),
+        lambda: clean.clean_options(market.scan_quotes(), market.bars, calendar, lake),
+    )
     report.sanity_report(lake, calendar, datetime.now(UTC))
     return report.sanity_overview(lake)
 
@@ -108,3 +112,20 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of listed and of usably quoted contracts, per underlying and for the whole market."""
     return liquidity.contract_coverage(Market(spark, data_dir).raw_quotes)
+
+
+def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars with impossible prices or a one-day spike."""
+    return anomalies.suspect_bars(Market(spark, data_dir).bars)
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a week or more in which a clean close never changes."""
+    return anomalies.stale_price_runs(Market(spark, data_dir).bars)
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each expected snapshot has about as many usable contracts as the ones before it."""
+    market = Market(spark, data_dir)
+    requested = ALL_SESSIONS.requested(market.raw_quotes, market.calendar)
+    return chain_profile.snapshot_completeness(market.quotes, requested)

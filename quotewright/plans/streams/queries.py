@@ -19,7 +19,7 @@ def stream_ingest_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean option zone, with the raw row that won each contract."""
     market = Market(spark, data_dir)
-    zones.start_option_cleaning(market.stream("raw_options"), market.bars, market.lake).awaitTermination()
+    zones.start_option_cleaning(market.stream("raw_options"), market.lake, market.bars).awaitTermination()
     return market.lake.clean_options.read().selectExpr(*QUOTE_KEY, *QUOTE_VALUES, "moneyness", "ingest_seq")
 
 
@@ -40,7 +40,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_parity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls and puts that arrived within ten minutes of each other and break parity."""
     market = Market(spark, data_dir)
-    parity.start_parity_alerts(market.stream("raw_options"), market.bars, market.lake).awaitTermination()
+    parity.start_parity_alerts(market.stream("raw_options"), market.lake, market.bars).awaitTermination()
     return market.lake.parity_alerts.read().drop("batch_id")
 
 

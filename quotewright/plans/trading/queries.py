@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.operators import books, strategies
+from quotewright.operators import books, pricing, quotes, strategies
 from quotewright.plans.market import Market
 
 
 def _positions_and_greeks(market: Market) -> tuple[DataFrame, DataFrame]:
-    trades = market.table("option_trades")
-    return books.open_positions(trades, market.calendar), books.traded_only(market.greeks, trades)
+    greeks = pricing.option_greeks(quotes.attach_spot(market.traded_quotes, market.bars), market.table("bill_rates"))
+    return books.open_positions(market.table("option_trades"), market.calendar), greeks
 
 
 def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's end-of-day positions at their latest usable quote."""
     market = Market(spark, data_dir)
-    return books.marked_positions(market.table("option_trades"), market.quotes, market.calendar)
+    return books.marked_positions(market.table("option_trades"), market.traded_quotes, market.calendar)
 
 
 def book_greek_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def greeks_pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees and spread costs per book, strategy and month."""
     market = Market(spark, data_dir)
-    return books.transaction_costs(market.table("option_trades"), market.quotes)
+    return books.transaction_costs(market.table("option_trades"), market.traded_quotes)
 
 
 def straddle_expiry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,14 @@ def straddle_expiry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_spread_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and exposures of the call calendar between each two neighbouring expiries."""
     return strategies.calendar_spread_carry(Market(spark, data_dir).greeks)
+
+
+def book_stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's daily gain or loss under large moves in price and volatility."""
+    return books.stress_scenarios(*_positions_and_greeks(Market(spark, data_dir)))
+
+
+def expiry_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each book finally made on each expired contract."""
+    market = Market(spark, data_dir)
+    return books.expiry_settlements(market.table("option_trades"), market.bars)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.operators import research, volatility
+from quotewright.operators import volatility
 from quotewright.plans.market import Market
 from quotewright.sources.schemas import BAR_KEY
 
@@ -48,6 +48,5 @@ def volatility_regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_research_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each symbol's latest figures in place of the previous day's, and return the table."""
     market = Market(spark, data_dir)
-    context = market.table("index_levels"), market.table("earnings_events")
-    market.lake.daily_research.replace_all(research.daily_research_table(market.returns, market.implied, *context))
+    market.lake.daily_research.replace_all(market.research)
     return market.lake.daily_research.read()

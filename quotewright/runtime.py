@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Rows of a key and at most one number; this many take about 100 MB as a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +34,18 @@ def session_builder(app_name: str = "quotewright") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Repartition ahead of work that is heavy for its input's size, which Spark would give too few tasks."""
+    spark = frame.sparkSession
+    # A cluster may have few of its executors yet, so the configured width counts there too.
+    configured = 1 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -40,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder on storage that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotewright-"))
     return spark.sparkContext.getCheckpointDir()
@@ -59,10 +73,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Compute a narrow ``frame``, count it, and mark it for broadcast only if it is within ``max_rows``."""
-    stored = checkpoint(frame)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a narrow frame for broadcast if it is small enough, and otherwise leave the join to Spark.
+
+    Unless the caller knows that it has at most ``max_rows``, it is counted, so it should be cached or stored.
+    """
+    size = frame.count() if max_rows is None else max_rows
+    return F.broadcast(frame) if size <= MAX_BROADCAST_ROWS else frame
 
 
 @contextmanager
@@ -80,7 +97,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    They may share only frames that read files or checkpoints. Over rows held in memory, Spark evaluates
+    expressions while it plans, and some of them keep state that two threads would corrupt.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from quotewright.functions.values import finite, mean_of_known
 from quotewright.sources.paths import path_exists
-from quotewright.sources.schemas import INPUT_TABLES, QUOTE_ALIASES, RAW_BARS, RAW_OPTIONS, Schema, ddl, empty_frame
+from quotewright.sources.schemas import INPUT_TABLES, QUOTE_ALIASES, RAW_BARS, RAW_OPTIONS, ddl, empty_frame
 
 log = logging.getLogger(__name__)
 
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+# Column defaults that no quote can hold. Spark fills them in for the files that lack the column.
+_ABSENT = {"DOUBLE": "-1.0E308D", "BIGINT": "-9223372036854775807L"}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -33,28 +36,28 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, max_batch_bytes
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 
-def _read_present_columns(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
-    """Read those declared columns that the files have, so that absent can be told from null."""
-    stored = spark.read.options(**options).parquet(path).columns
-    present = {name: kind for name, kind in schema.items() if name in stored}
-    return spark.read.options(**options).schema(ddl(present)).parquet(path)
-
-
 def scan_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw bars for cleaning. Missing input is an error."""
+    """Read raw bars for cleaning, with those declared columns that the table has. Missing input is an error."""
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no raw bars at {path}")
-    return _read_present_columns(spark, path, RAW_BARS)
+    stored = spark.read.parquet(path).columns
+    return spark.read.schema(ddl({name: kind for name, kind in RAW_BARS.items() if name in stored})).parquet(path)
 
 
 def scan_option_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw quotes for cleaning. A missing or unreadable file counts as empty and stops no other."""
-    schema = {**RAW_OPTIONS, **{alias: RAW_OPTIONS[name] for alias, name in QUOTE_ALIASES.items()}}
-    if path_exists(spark, path):
-        try:
-            return _read_present_columns(spark, path, schema, **_SKIP_UNREADABLE)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-    log.warning("no readable raw quotes at %s", path)
-    return empty_frame(spark, RAW_OPTIONS)
+    """Read raw quotes for cleaning. A missing or unreadable file counts as empty and stops no other.
+
+    A file that lacks a standard column, as opposed to having nulls in it, gets the vendor's spelling of that
+    column or a derived ``mid`` instead.
+    """
+    if not path_exists(spark, path):
+        log.warning("no raw quotes at %s", path)
+        return empty_frame(spark, RAW_OPTIONS)
+    stand_ins = {name: alias for alias, name in QUOTE_ALIASES.items()}
+    schema = StructType.fromDDL(ddl({**RAW_OPTIONS, **{alias: RAW_OPTIONS[name] for name, alias in stand_ins.items()}}))
+    stand_ins["mid"] = mean_of_known(finite("bid"), finite("ask"))
+    values = {name: name for name in RAW_OPTIONS}
+    for name, stand_in in stand_ins.items():
+        absent = schema[name].metadata["EXISTS_DEFAULT"] = _ABSENT[RAW_OPTIONS[name]]
+        values[name] = f"if({name} <=> {absent}, {stand_in}, {name}) AS {name}"
+    return spark.read.options(**_SKIP_UNREADABLE).schema(schema).parquet(path).selectExpr(*values.values())

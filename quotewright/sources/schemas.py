@@ -37,7 +37,9 @@ _QUOTE = {
 QUOTES = {**_QUOTE, "underlying": "STRING"}
 CLEAN_QUOTES = {**_QUOTE, "moneyness": "DOUBLE", "underlying": "STRING"}
 RAW_OPTIONS = {"ingest_seq": "BIGINT", **QUOTES, "received_at": "TIMESTAMP_NTZ"}
-# Vendor spellings that raw snapshots may carry in place of a standard column.
+
+# Vendor spellings and the standard column that each stands for; those of bars are matched in lower case.
+BAR_ALIASES = {"adj close": "adj_close", "adjusted close": "adj_close"}
 QUOTE_ALIASES = {"openInterest": "open_interest", "impliedVolatility": "implied_vol"}
 
 INPUT_TABLES: Mapping[str, Schema] = {

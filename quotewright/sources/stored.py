@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quotewright.sources.schemas import BARS, CLEAN_QUOTES, QUOTES, RAW_OPTIONS, ddl
+from quotewright.sources.schemas import BARS, CLEAN_QUOTES, RAW_OPTIONS, ddl
 
 
 def _typed(kind: str, names: str) -> dict[str, str]:
@@ -20,7 +20,7 @@ BAR_MANIFESTS = {**_SYMBOL, **_MANIFEST, **_typed("DATE", "min_date max_date")}
 SNAPSHOT_MANIFESTS = {**_SNAPSHOT, **_MANIFEST}
 CLEAN_SNAPSHOT_MANIFESTS = {**SNAPSHOT_MANIFESTS, "n_with_moneyness": "BIGINT", "mean_moneyness": "DOUBLE"}
 
-INGESTED_QUOTES = {**QUOTES, **_typed("BIGINT", "ingest_seq response_id"), **_PULLED_AT, "position": "INT"}
+INGESTED_QUOTES = {**RAW_OPTIONS, "response_id": "BIGINT", "position": "INT"}
 CLEAN_OPTIONS = {**CLEAN_QUOTES, "ingest_seq": "BIGINT"}
 RATES = {"date": "DATE", "rate": "DOUBLE", "rate_date": "DATE", "stale_days": "INT"}
 BAR_HISTORY = {**BARS, **_typed("BIGINT", "pull_id n_pulls"), **_PULLED_AT, **_typed("DOUBLE", "min_close max_close")}

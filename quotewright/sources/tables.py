@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.functions.expressions import columns, named
+from quotewright.functions.expressions import named
 from quotewright.functions.joins import null_safe_join
 from quotewright.runtime import cached
 from quotewright.sources.paths import path_exists
@@ -42,9 +42,10 @@ class Table:
         """Whether anything was ever written."""
         return path_exists(self.spark, self.path)
 
-    def read(self, partition_filter: str = "true") -> DataFrame:
+    def read(self, partition_filter: str | None = None) -> DataFrame:
         """The rows of all partitions, or of those that pass a filter; none if the table was never written."""
-        return self._scan().where(f"{partition_filter} AND {self.required} IS NOT NULL").selectExpr(*self.schema)
+        stored = self._scan().where(partition_filter) if partition_filter else self._files()
+        return stored.where(f"{self.required} IS NOT NULL").selectExpr(*self.schema)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``, scanning only the partitions that can hold them."""
@@ -119,15 +120,20 @@ class Table:
         had_rows, has_rows = (frame.selectExpr(*self.partitions).distinct() for frame in (before, after))
         return had_rows.join(has_rows, list(self.partitions), "left_anti")
 
+    def _files(self) -> DataFrame:
+        if not self.exists():
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.load(self.path, self.format, ddl(self.schema), **self._options)
+
     def _scan(self) -> DataFrame:
-        if self.exists():
-            stored = self.spark.read.load(self.path, self.format, ddl(self.schema), **self._options)
-            layout = [name for name in stored.columns if name not in self.schema]
-            if layout == self._derived:
-                return stored
-            if stored.inputFiles():
-                raise ValueError(f"{self.path} is partitioned by {layout}, not by {self._derived}")
-        return self._placed(empty_frame(self.spark, self.schema))
+        """The files with their partition columns, which must be the declared ones."""
+        stored = self._files()
+        layout = [name for name in stored.columns if name not in self.schema]
+        if layout == self._derived:
+            return stored
+        if stored.inputFiles():
+            raise ValueError(f"{self.path} is partitioned by {layout}, not by {self._derived}")
+        return self._placed(stored)
 
     def _write(self, placed: DataFrame) -> None:
         if self.order:
@@ -158,6 +164,12 @@ class Zone:
         """All stored rows."""
         return self.table.read()
 
+    def require(self) -> DataFrame:
+        """All stored rows; unlike ``read``, this raises if the zone was never written."""
+        if not self.table.exists():
+            raise FileNotFoundError(f"nothing is published at {self.table.path}")
+        return self.read()
+
     def publish(self, rows: DataFrame, units: DataFrame) -> None:
         """Replace ``units`` with ``rows``; a unit without rows is emptied and gets a manifest all the same."""
         with cached(units):
@@ -178,10 +190,14 @@ class Zone:
 
     def audit(self) -> DataFrame:
         """The units whose stored rows and manifest disagree, as after a stop between the two writes."""
-        stored = self.read().groupBy(*self.unit).agg(*named(stored_rows="count(*)"))
-        listed = self.manifests.read().selectExpr(*self.unit, "n_rows AS manifest_rows")
-        return (
-            stored.join(listed, self.unit, "full")
-            .withColumns(columns(stored_rows="coalesce(stored_rows, 0L)"))
-            .where("NOT (stored_rows <=> manifest_rows)")
-        )
+        return self._compare(self.read(), self.manifests.read()).where("NOT (stored_rows <=> manifest_rows)")
+
+    def unpublished(self, units: DataFrame) -> DataFrame:
+        """Those of ``units`` that have no manifest, or not the rows that it promises."""
+        compared = self._compare(self.table.read_partitions_of(units), self.manifests.read_partitions_of(units))
+        return units.join(compared.where("stored_rows = manifest_rows"), self.unit, "left_anti")
+
+    def _compare(self, rows: DataFrame, manifests: DataFrame) -> DataFrame:
+        stored = rows.groupBy(*self.unit).agg(*named(stored_rows="count(*)"))
+        listed = manifests.selectExpr(*self.unit, "n_rows AS manifest_rows")
+        return stored.join(listed, self.unit, "full").fillna(0, ["stored_rows"])

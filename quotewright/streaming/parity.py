@@ -7,17 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.expressions import literal
 from quotewright.operators.parity import NEAR_THE_MONEY, PARITY_TOLERANCE, RESIDUAL
-from quotewright.operators.quotes import (
-    IS_CALL_OR_PUT,
-    attach_spot,
-    conform_quotes,
-    filter_bad_quotes,
-    normalize_contract_keys,
-)
+from quotewright.operators.quotes import IS_CALL_OR_PUT, attach_spot, candidate_quotes, snapshot_closes
 from quotewright.runtime import cached, run_together
 from quotewright.sources.lake import Lake
-from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY
-from quotewright.streaming.runner import start_merging
+from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY, SNAPSHOT
+from quotewright.streaming.runner import current_bars, start_merging
 
 MAX_MINUTES_APART = 10
 
@@ -27,9 +21,9 @@ _MAX_MICROSECONDS_APART = MAX_MINUTES_APART * 60_000_000
 
 def parity_legs(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """The usable calls and puts that have a mid and lie near a known spot, repeats included."""
-    usable = normalize_contract_keys(filter_bad_quotes(conform_quotes(quotes)))
+    usable = candidate_quotes(quotes).where(f"{IS_CALL_OR_PUT} AND expiry IS NOT NULL AND mid IS NOT NULL")
     return (
-        attach_spot(usable.where(f"{IS_CALL_OR_PUT} AND expiry IS NOT NULL AND mid IS NOT NULL"), bars)
+        attach_spot(usable, bars)
         .selectExpr(*QUOTE_KEY, "mid", "spot AS atm", "received_at", "ingest_seq")
         .where(f"atm > 0 AND {NEAR_THE_MONEY}")
     )
@@ -67,26 +61,39 @@ def broken_pairs(legs: DataFrame, batch_id: int, tolerance: float = PARITY_TOLER
     )
 
 
+def _append(arrivals: DataFrame, batch_id: int, lake: Lake) -> None:
+    first, last = arrivals.selectExpr("min(date)", "max(date)").first()
+    if first is None:
+        return
+    earlier = (
+        lake.parity_legs.read(f"batch_id < {batch_id} AND year_month BETWEEN {first:%Y%m} AND {last:%Y%m}")
+        .where(f"date >= {literal(first)} AND date <= {literal(last)}")
+        .join(arrivals.selectExpr(*_STRIKE).distinct(), _STRIKE, "left_semi")
+    )
+    run_together(
+        lake.spark,
+        lambda: lake.parity_alerts.replace_partitions(broken_pairs(arrivals.unionByName(earlier), batch_id)),
+        lambda: lake.parity_legs.replace_partitions(arrivals),
+    )
+
+
 def merge_parity_alerts(batch: DataFrame, batch_id: int, bars: DataFrame, lake: Lake) -> None:
     """Append a batch's legs and the alerts that they complete, each to partitions that only this batch writes."""
-    with cached(parity_legs(batch, bars).selectExpr("*", f"{batch_id}L AS batch_id")) as arrivals:
-        first, last = arrivals.selectExpr("min(date)", "max(date)").first()
-        if first is None:
-            return
-        earlier = (
-            lake.parity_legs.read(f"batch_id < {batch_id} AND year_month BETWEEN {first:%Y%m} AND {last:%Y%m}")
-            .where(f"date >= {literal(first)} AND date <= {literal(last)}")
-            .join(arrivals, _STRIKE, "left_semi")
-        )
-        run_together(
-            lake.spark,
-            lambda: lake.parity_alerts.replace_partitions(broken_pairs(arrivals.unionByName(earlier), batch_id)),
-            lambda: lake.parity_legs.replace_partitions(arrivals),
-        )
-
-
-def start_parity_alerts(quotes: DataFrame, bars: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Maintain ``lake.parity_alerts``. A pair is found whichever batches its two quotes come in."""
-    return start_merging(
-        quotes, lake, "parity_alerts", lambda batch, n: merge_parity_alerts(batch, n, bars, lake), every
-    )
+    with cached(batch.selectExpr(*SNAPSHOT).distinct()) as snapshots:
+        legs = parity_legs(batch, snapshot_closes(bars, snapshots))
+        with cached(legs.selectExpr("*", f"{batch_id}L AS batch_id")) as arrivals:
+            _append(arrivals, batch_id, lake)
+
+
+def start_parity_alerts(
+    quotes: DataFrame, lake: Lake, bars: DataFrame | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Maintain ``lake.parity_alerts``. A pair is found whichever batches its two quotes come in.
+
+    A day's close must be in ``bars``, or by default in the lake, before that day's quotes arrive.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_parity_alerts(batch, batch_id, current_bars(bars, lake), lake)
+
+    return start_merging(quotes, lake, "parity_alerts", merge, every)

@@ -31,7 +31,7 @@ def _latest_per_contract(quotes: DataFrame) -> DataFrame:
 def merge_latest_quotes(batch: DataFrame, lake: Lake) -> None:
     """Keep each contract's clean quote of its latest date. Expiries that a batch lacks are not rewritten."""
     table = lake.latest_quotes
-    usable = candidate_quotes(conform_quotes(batch)).where(f"expiry IS NOT NULL AND {IS_CALL_OR_PUT}")
+    usable = candidate_quotes(batch).where(f"expiry IS NOT NULL AND {IS_CALL_OR_PUT}")
     with cached(_latest_per_contract(usable.selectExpr("*", "date AS first_date"))) as arrivals:
         contracts = arrivals.selectExpr(*CONTRACT)
         table.replace(_latest_per_contract(arrivals.unionByName(table.read_matching(contracts))), contracts)

@@ -10,6 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quotewright.sources.lake import Lake
 
 
+def current_bars(bars: DataFrame | None, lake: Lake) -> DataFrame:
+    """The given clean bars, or else the lake's as they are now; a frame would not see them being republished."""
+    return lake.clean_bars.read() if bars is None else bars
+
+
 def start_merging(
     stream: DataFrame, lake: Lake, name: str, merge: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:

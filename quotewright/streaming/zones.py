@@ -9,7 +9,7 @@ from quotewright.functions.calendar import TradingCalendar
 from quotewright.jobs.clean import merge_quotes
 from quotewright.jobs.ingest import ingest_options
 from quotewright.sources.lake import Lake
-from quotewright.streaming.runner import start_merging
+from quotewright.streaming.runner import current_bars, start_merging
 
 
 def start_option_ingestion(
@@ -23,10 +23,12 @@ def start_option_ingestion(
     return start_merging(responses, lake, "ingest_options", merge, every)
 
 
-def start_option_cleaning(quotes: DataFrame, bars: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Upsert the winning raw quotes into the clean zone, however late they come."""
+def start_option_cleaning(
+    quotes: DataFrame, lake: Lake, bars: DataFrame | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Upsert the winning raw quotes into the clean zone, however late they come. ``bars`` give the spots."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_quotes(batch, bars, lake)
+        merge_quotes(batch, current_bars(bars, lake), lake)
 
     return start_merging(quotes, lake, "clean_options", merge, every)
