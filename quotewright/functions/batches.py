@@ -28,12 +28,17 @@ def pack(frame: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFr
 
 
 def map_batches(packed: DataFrame, fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``fit`` to small batches of packed rows, on all cores."""
+    """Apply ``fit`` to small batches of packed rows, on all cores.
+
+    The arrays of a batch differ in length by less than a factor of two, so one long history pads few others.
+    """
+    array = next(name for name, kind in packed.dtypes if kind.startswith("array"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for start in range(0, len(frame), MODELS_PER_BATCH):
-                yield fit(frame.iloc[start : start + MODELS_PER_BATCH].reset_index(drop=True))
+            for _, alike in frame.groupby(frame[array].map(lambda values: len(values).bit_length())):
+                for start in range(0, len(alike), MODELS_PER_BATCH):
+                    yield fit(alike.iloc[start : start + MODELS_PER_BATCH].reset_index(drop=True))
 
     return spread(packed).mapInPandas(run, schema)
 

@@ -42,7 +42,7 @@ def ingest_options(
     lake.skipped_responses.upsert(vendor_chains.skipped_responses(parsed), ["response_id", "date"])
     quotes = vendor_chains.normalize_option_chain(parsed)
     with cached(quotes), cached(quotes.selectExpr(*SNAPSHOT).distinct()) as pulled:
-        rivals = quotes.unionByName(zone.table.read_matching(pulled).drop("ingest_seq")) if merge else quotes
+        rivals = quotes.unionByName(zone.table.read_for_update(pulled).drop("ingest_seq")) if merge else quotes
         zone.table.replace(vendor_chains.dedupe_first_seen(vendor_chains.latest_pull(rivals)), pulled)
     zone.refresh_manifests(responses.selectExpr("underlying", "trade_date AS date").distinct())
 
@@ -56,7 +56,7 @@ def merge_bar_pulls(landed: DataFrame, calendar: TradingCalendar, lake: Lake) ->
     history = lake.bar_history
     pulls = vendor_bars.normalize_bar_columns(landed).where("status = 'ok'")
     with cached(pulls.selectExpr("symbol").distinct()) as symbols:
-        stored = history.read_matching(symbols)
+        stored = history.read_for_update(symbols)
         receipts = stored.where("date IS NULL").selectExpr("symbol", "pull_id")
         unseen = pulls.join(receipts, "pull_id", "left_anti")
         days = vendor_bars.delivered_days(unseen, calendar).unionByName(stored.where("date IS NOT NULL"))

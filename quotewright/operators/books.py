@@ -46,9 +46,9 @@ def _with_last_trade_day(frame: DataFrame, trades: DataFrame) -> DataFrame:
 def _until_superseded(changes: DataFrame, keys: list[str], calendar: TradingCalendar) -> DataFrame:
     """Repeat each row on every ``session`` up to its key's next row, the expiry or the last trade day."""
     last_day = f"least(date_sub(lead(date) {over(keys, 'date')}, 1), expiry, last_trade_day)"
-    return changes.selectExpr("*", f"{last_day} AS last_day").selectExpr(
-        "*", f"explode({calendar.sessions('date', 'last_day')}) AS session"
-    )
+    spans = changes.selectExpr("*", f"{last_day} AS last_day")
+    # Spark estimates an exploded frame at the size of its input, and might broadcast it on that ground.
+    return spans.selectExpr("*", f"explode({calendar.sessions('date', 'last_day')}) AS session").hint("merge")
 
 
 def likely_traded(quotes: DataFrame, trades: DataFrame) -> DataFrame:

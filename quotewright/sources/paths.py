@@ -20,3 +20,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of the files that match a glob ``pattern``."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().getParent().toString() for status in file_system.globStatus(location) or []]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotewright.functions.expressions import named
 from quotewright.functions.joins import null_safe_join
 from quotewright.runtime import cached
-from quotewright.sources.paths import path_exists
+from quotewright.sources.paths import create_marker, folders_holding, path_exists
 from quotewright.sources.schemas import Schema, ddl, empty_frame
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -47,13 +47,29 @@ class Table:
         stored = self._scan().where(partition_filter) if partition_filter else self._files()
         return stored.where(f"{self.required} IS NOT NULL").selectExpr(*self.schema)
 
+    def read_partitions_of(self, keys: DataFrame) -> DataFrame:
+        """All rows of the partitions that the rows of ``keys`` fall in."""
+        return self.read(self._within(self._labels(self._placed(keys)))) if self.exists() else self.read()
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``, scanning only the partitions that can hold them."""
         return null_safe_join(self.read_partitions_of(keys), keys, keys.columns, "left_semi")
 
-    def read_partitions_of(self, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions that the rows of ``keys`` fall in."""
-        return self.read(self._within(self._labels(self._placed(keys)))) if self.exists() else self.read()
+    def read_for_update(self, keys: DataFrame) -> DataFrame:
+        """``read_matching`` for the table's writer, who must not build on a half-finished write."""
+        self.finish_interrupted_write()
+        return self.read_matching(keys)
+
+    def finish_interrupted_write(self) -> None:
+        """Complete a write whose process died while Spark was swapping in the finished partitions.
+
+        Such a write may have taken away a partition, with rows of other units, before putting its successor in
+        place. The successors are still in Spark's staging folder, and are copied from there.
+        """
+        for staged in folders_holding(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            if not path_exists(self.spark, f"{staged}/_RECOVERED"):
+                self._write(self._placed(self._load(staged).selectExpr(*self.schema)))
+                create_marker(self.spark, f"{staged}/_RECOVERED")
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Store ``rows`` in place of the stored rows that agree with a row of ``keys``.
@@ -61,37 +77,37 @@ class Table:
         ``keys`` must cover ``rows``. A key without new rows is left with none.
         """
         if not self.exists():
-            self._write(self._placed(rows.selectExpr(*self.schema)))
+            self.replace_partitions(rows)
             return
+        self.finish_interrupted_write()
         with cached(rows), cached(keys):
             fresh = self._placed(rows.selectExpr(*self.schema))
-            touched = self._labels(self._placed(keys))
+            touched, filled = self._labels(self._placed(keys)), self._labels(fresh)
+            if not filled <= touched:
+                raise ValueError(f"no key covers the rows for {sorted(filled - touched)} of {self.path}")
             if touched:
                 stored = self._scan().where(self._within(touched))
                 kept = null_safe_join(stored.where(f"{self.required} IS NOT NULL"), keys, keys.columns, "left_anti")
-                unfilled = self._within(touched - self._labels(fresh))
+                unfilled = self._within(touched - filled)
                 fillers = self._fillers(stored.where(unfilled), kept.where(unfilled))
                 self._write(fresh.unionByName(kept).unionByName(fillers, allowMissingColumns=True))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with the same ``key``."""
-        if not self.exists():
-            self.replace_all(rows)
-            return
-        with cached(rows):
-            self.replace(rows, rows.selectExpr(*key))
+        self.replace(rows, rows.selectExpr(*key))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the new ones are complete."""
-        fresh = self._placed(rows.selectExpr(*self.schema))
         if not self.exists():
-            self._write(fresh)
+            self.replace_partitions(rows)
             return
-        with cached(fresh):
+        self.finish_interrupted_write()
+        with cached(self._placed(rows.selectExpr(*self.schema))) as fresh:
             self._write(fresh.unionByName(self._fillers(self._scan(), fresh), allowMissingColumns=True))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
+        self.finish_interrupted_write()
         self._write(self._placed(rows.selectExpr(*self.schema)))
 
     @property
@@ -120,10 +136,11 @@ class Table:
         had_rows, has_rows = (frame.selectExpr(*self.partitions).distinct() for frame in (before, after))
         return had_rows.join(has_rows, list(self.partitions), "left_anti")
 
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.load(folder, self.format, ddl(self.schema), **self._options)
+
     def _files(self) -> DataFrame:
-        if not self.exists():
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.load(self.path, self.format, ddl(self.schema), **self._options)
+        return self._load(self.path) if self.exists() else empty_frame(self.spark, self.schema)
 
     def _scan(self) -> DataFrame:
         """The files with their partition columns, which must be the declared ones."""

@@ -38,9 +38,9 @@ def _absorb(arrivals: DataFrame, standing: Table, latest: Table) -> DataFrame:
     updates ``latest`` last of all, so a replayed batch is recomputed in one of these two ways again.
     """
     days = arrivals.selectExpr(*BAR_KEY)
-    standing.replace(_standing(arrivals.unionByName(standing.read_matching(days))), days)
+    standing.replace(_standing(arrivals.unionByName(standing.read_for_update(days))), days)
     starts = arrivals.groupBy("symbol").agg(*named(start="min(date)"))
-    known = latest.read_partitions_of(starts).join(starts, "symbol")
+    known = latest.read_for_update(starts.selectExpr("symbol")).join(starts, "symbol")
     revised = known.where("start <= date").selectExpr("symbol")
     return (
         arrivals.join(revised, "symbol", "left_anti")

@@ -34,7 +34,7 @@ def merge_latest_quotes(batch: DataFrame, lake: Lake) -> None:
     usable = candidate_quotes(batch).where(f"expiry IS NOT NULL AND {IS_CALL_OR_PUT}")
     with cached(_latest_per_contract(usable.selectExpr("*", "date AS first_date"))) as arrivals:
         contracts = arrivals.selectExpr(*CONTRACT)
-        table.replace(_latest_per_contract(arrivals.unionByName(table.read_matching(contracts))), contracts)
+        table.replace(_latest_per_contract(arrivals.unionByName(table.read_for_update(contracts))), contracts)
 
 
 def merge_quote_quality(batch: DataFrame, batch_id: int, lake: Lake) -> None:
@@ -44,7 +44,7 @@ def merge_quote_quality(batch: DataFrame, batch_id: int, lake: Lake) -> None:
         "*", "date(received_at) AS received_day", "hour(received_at) AS received_hour"
     )
     with cached(quotes.groupBy(*_HOUR).agg(*named(**_HOURLY_COUNTS))) as counts:
-        stored = table.read_partitions_of(counts).selectExpr(*_HOUR, "struct(*) AS stored")
+        stored = table.read_for_update(counts.selectExpr(*_HOUR)).selectExpr(*_HOUR, "struct(*) AS stored")
         totals = (
             counts.join(stored, _HOUR, "left")
             .where(f"stored IS NULL OR stored.batch_id < {batch_id}")

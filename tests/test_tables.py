@@ -80,6 +80,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     assert rows_of(table.read(), "symbol", "close") == [("A", 100)]
 
 
+def test_the_next_writer_completes_a_write_that_died_while_swapping_partitions(spark, lake):
+    table = lake.clean_options.table
+    staged = conform(frame(spark, "raw_options", [quote(), quote(underlying="B")]), table.schema)
+    staged.write.partitionBy("date").parquet(f"{table.path}/.spark-staging-1")
+    for strike in (1.0, 2.0):
+        publish(lake, [quote(strike=strike)], [("A", 2)])
+        assert rows_of(table.read(), "underlying", "strike") == [("A", strike), ("B", 100)]
+    table.finish_interrupted_write()
+    assert rows_of(table.read(), "strike") == [2, 100]
+
+
+def test_rows_outside_the_partitions_of_their_keys_are_refused(lake):
+    publish(lake, [quote()], [("A", 2)])
+    with pytest.raises(ValueError, match="no key covers"):
+        publish(lake, [quote(underlying="B")], [("B", 3)])
+
+
 def test_another_bucket_count_can_read_a_lake_but_not_write_to_it(spark, lake):
     rows = frame(spark, "raw_bars", [bar(2)])
     lake.clean_bars.table.upsert(rows, ["symbol"])
