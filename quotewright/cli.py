@@ -126,11 +126,14 @@ class Commands:
     def clean_options(self) -> None:
         """Publish clean snapshots, their cleaning summary and the quarantine of dropped rows."""
         selection, calendar, lake = self._selection(sessions_only=False), self._calendar, self._lake
-        raw = inputs.scan_option_snapshots(self._spark, self.args.raw) if self.args.raw else lake.raw_options.read()
+        if self.args.raw:
+            raw, listing = inputs.scan_option_snapshots(self._spark, self.args.raw), None
+        else:
+            raw, listing = lake.raw_options.read(), lake.raw_options.manifests.read()
         job = clean.clean_options if selection.first is None else clean.backfill_options
-        job(raw, lake.clean_bars.read(), calendar, lake, selection, self.args.resume)
+        job(raw, lake.clean_bars.read(), calendar, lake, selection, self.args.resume, listing)
         clean.quarantine_quotes(selection.select(raw, calendar), lake)
-        report.cleaning_summary(raw, calendar, lake, selection)
+        report.cleaning_summary(raw, calendar, lake, selection, listing)
         selection.select(lake.cleaning_summary.read(), calendar).groupBy("status").sum("initial", "rows_out").show()
 
     def merge_quotes(self) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from quotewright.functions.calendar import TradingCalendar
 from quotewright.jobs import clean, ingest, report
 from quotewright.operators import quotes
+from quotewright.operators.census import take_census
 from quotewright.operators.sessions import ALL_SESSIONS, Selection, only_symbol
 from quotewright.runtime import run_together
 from quotewright.sources.lake import Lake
@@ -65,8 +66,9 @@ class DailyRun:
 
     def clean_options(self) -> None:
         """The raw option zone and the clean bars to the clean option zone."""
-        bars = self.selection.select(self.lake.clean_bars.read(), self.calendar, symbol="symbol")
-        clean.clean_snapshots(self._raw_quotes(), bars, self.lake, self._snapshots())
+        raw = self._raw_quotes()
+        with take_census(raw) as census:
+            clean.clean_snapshots(raw, census, self.lake.clean_bars.read(), self.lake, self._snapshots())
 
     def check_snapshots(self) -> None:
         """Both clean zones to the sanity report."""

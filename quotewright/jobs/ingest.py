@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from quotewright.functions.calendar import TradingCalendar
 from quotewright.functions.values import conform
 from quotewright.operators import vendor_bars, vendor_chains
+from quotewright.operators.census import take_census
 from quotewright.operators.sessions import ALL_SESSIONS, Selection, only_symbol
-from quotewright.runtime import cached
+from quotewright.runtime import cached, run_together
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, SNAPSHOT
 from quotewright.sources.tables import Zone
@@ -24,7 +25,7 @@ def ingest_bars(landed: DataFrame, calendar: TradingCalendar, lake: Lake, symbol
     current = vendor_bars.current_pulls(pulls)
     bars = vendor_bars.conform_vendor_bars(current, calendar).selectExpr("*", "bigint(line) AS ingest_seq")
     lake.failed_pulls.upsert(vendor_bars.failing_pulls(pulls), ["pull_id", "pulled_at"])
-    lake.raw_bars.publish(bars, current.selectExpr("symbol"))
+    lake.raw_bars.publish(bars, pulls.where("status <> 'missing_columns'").selectExpr("symbol").distinct())
 
 
 def ingest_options(
@@ -38,12 +39,17 @@ def ingest_options(
     """
     zone = lake.raw_options
     responses = selection.select(landed, calendar, "trade_date")
-    parsed = vendor_chains.parse_responses(responses)
-    lake.skipped_responses.upsert(vendor_chains.skipped_responses(parsed), ["response_id", "date"])
-    quotes = vendor_chains.normalize_option_chain(parsed)
-    with cached(quotes), cached(quotes.selectExpr(*SNAPSHOT).distinct()) as pulled:
-        rivals = quotes.unionByName(zone.table.read_for_update(pulled).drop("ingest_seq")) if merge else quotes
-        zone.table.replace(vendor_chains.dedupe_first_seen(vendor_chains.latest_pull(rivals)), pulled)
+    with cached(vendor_chains.normalize_option_chain(responses)) as chains:
+        quotes = vendor_chains.delivered_quotes(chains)
+        with take_census(quotes) as census:
+            pulled = census.snapshots
+            rivals = quotes.unionByName(zone.table.read_for_update(pulled).drop("ingest_seq")) if merge else quotes
+            winners = vendor_chains.dedupe_first_seen(census.colocate(vendor_chains.latest_pull(rivals)))
+            run_together(
+                lake.spark,
+                lambda: lake.skipped_responses.upsert(vendor_chains.skipped_responses(chains), ["response_id", "date"]),
+                lambda: zone.table.replace(winners, pulled),
+            )
     zone.refresh_manifests(responses.selectExpr("underlying", "trade_date AS date").distinct())
 
 

@@ -16,6 +16,7 @@ from quotewright.functions.calendar import TradingCalendar
 from quotewright.functions.expressions import columns, literal
 from quotewright.functions.values import conform
 from quotewright.operators import chain_profile, continuity, parity, quotes
+from quotewright.operators.census import snapshot_sizes
 from quotewright.operators.sessions import ALL_SESSIONS, Selection
 from quotewright.runtime import checkpoint, run_together
 from quotewright.sources.lake import Lake
@@ -30,11 +31,18 @@ NO_SNAPSHOT = "no clean snapshot was published for this date"
 
 
 def cleaning_summary(
-    raw: DataFrame, calendar: TradingCalendar, lake: Lake, selection: Selection = ALL_SESSIONS
+    raw: DataFrame,
+    calendar: TradingCalendar,
+    lake: Lake,
+    selection: Selection = ALL_SESSIONS,
+    listing: DataFrame | None = None,
 ) -> None:
-    """Write, for every requested snapshot, how many raw quotes each cleaning rule hit."""
-    raw = quotes.conform_quotes(raw)
-    summary = quotes.cleaning_summary(selection.select(raw, calendar), selection.requested(raw, calendar))
+    """Write, for every requested snapshot, how many raw quotes each cleaning rule hit.
+
+    A ``listing`` of all raw snapshots, such as a zone's manifests, spares a pass over the whole of ``raw``.
+    """
+    requested = selection.requested(checkpoint(snapshot_sizes(raw)) if listing is None else listing, calendar)
+    summary = quotes.cleaning_summary(quotes.conform_quotes(selection.select(raw, calendar)), requested)
     lake.cleaning_summary.upsert(summary, SNAPSHOT)
 
 

@@ -37,94 +37,106 @@ def bar_key_integrity(bars: DataFrame) -> DataFrame:
     )
 
 
-def validation_status(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """Each symbol's date bounds and defects, and as ``status`` its gravest defect or ``ok``."""
-    per_symbol = named(
-        first_date="min(date)",
-        last_date="max(date)",
-        raw_rows="sum(n_rows)",
-        duplicate_dates="count_if(n_rows > 1)",
-        closed_day_rows="sum(if(is_session, 0, n_rows))",
-        complete_sessions="count_if(is_session AND has_prices)",
-        first_session="min(if(is_session, date, NULL))",
-        last_session="max(if(is_session, date, NULL))",
-    )
-    status = """CASE WHEN n_sessions = 0 THEN 'no_sessions' WHEN duplicate_dates > 0 THEN 'duplicate_dates'
+def symbol_verdicts(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Each symbol's date bounds and defects, and as ``status`` its gravest defect or ``ok``.
+
+    Days are counted as bits, 64 to a word, so the verdict is exact without shuffling a row per bar.
+    """
+    bounds = {
+        "first_date": ("min", "date"),
+        "last_date": ("max", "date"),
+        "first_session": ("min", "if(is_session, date, NULL)"),
+        "last_session": ("max", "if(is_session, date, NULL)"),
+    }
+    counts = {
+        "raw_rows": "count(*)",
+        "closed_day_rows": "count_if(NOT is_session)",
+        "n_dates": "bit_count(bit_or(bit))",
+        "complete_sessions": f"bit_count(bit_or(if(is_session AND {HAS_PRICES}, bit, 0L)))",
+    }
+    status = """CASE WHEN n_sessions = 0 THEN 'no_sessions' WHEN NOT unique_dates THEN 'duplicate_dates'
                      WHEN complete_sessions < n_sessions THEN 'missing_prices' ELSE 'ok' END"""
     return (
-        bars.groupBy(*BAR_KEY)
-        .agg(*named(n_rows="count(*)", has_prices=f"bool_or({HAS_PRICES})"))
-        .selectExpr("*", f"{calendar.is_session()} AS is_session")
+        bars.selectExpr(
+            "*",
+            f"{calendar.is_session()} AS is_session",
+            "shiftright(unix_date(date), 6) AS word",
+            "shiftleft(1L, unix_date(date) & 63) AS bit",
+        )
+        .groupBy("symbol", "word")
+        .agg(*named(**{name: f"{end}({day})" for name, (end, day) in bounds.items()}, **counts))
         .groupBy("symbol")
-        .agg(*per_symbol)
-        .selectExpr("*", f"{calendar.count_sessions('first_date', 'last_date')} AS n_sessions")
-        .selectExpr("*", f"{status} AS status")
+        .agg(
+            *named(**{name: f"{end}({name})" for name, (end, _) in bounds.items()}),
+            *named(**{name: f"sum({name})" for name in counts}),
+        )
         .selectExpr(
-            "symbol",
-            "first_date",
-            "last_date",
-            "raw_rows",
-            "n_sessions",
-            "duplicate_dates",
-            "closed_day_rows",
-            "n_sessions - complete_sessions AS incomplete_sessions",
-            "status",
-            "if(status = 'ok', first_session, NULL) AS min_date",
-            "if(status = 'ok', last_session, NULL) AS max_date",
+            "*",
+            "raw_rows = n_dates AS unique_dates",
+            f"{calendar.count_sessions('first_date', 'last_date')} AS n_sessions",
         )
+        .selectExpr("*", f"{status} AS status")
     )
 
 
-def date_bounds(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """Each symbol's first and last date, whether its dates are unique, and its fully priced session bars.
+def _bars_of(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """While the stored ``symbols`` are few enough to broadcast, the rows of all others are dropped at the scan."""
+    return bars.join(broadcast_if_small(symbols.selectExpr("symbol")), "symbol", "left_semi")
 
-    Days are counted as bits, 64 to a word, so uniqueness is exact without shuffling a row per bar.
-    """
-    per_word = named(
-        first_date="min(date)",
-        last_date="max(date)",
-        unique_dates="count(*) = bit_count(bit_or(shiftleft(1L, unix_date(date) & 63)))",
-        priced_bars=f"count_if({calendar.is_session()} AND {HAS_PRICES})",
-    )
-    per_symbol = named(
-        first_date="min(first_date)",
-        last_date="max(last_date)",
-        unique_dates="bool_and(unique_dates)",
-        priced_bars="sum(priced_bars)",
-    )
-    words = bars.selectExpr("*", "shiftright(unix_date(date), 6) AS word").groupBy("symbol", "word").agg(*per_word)
-    return words.groupBy("symbol").agg(*per_symbol)
+
+def _symbols_where(condition: str, bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    return checkpoint(symbol_verdicts(bars, calendar).where(condition).selectExpr("symbol"))
 
 
-def accepted_symbols(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """The symbols that have no date twice and all four prices on every session of their span."""
-    complete = f"priced_bars > 0 AND priced_bars = {calendar.count_sessions('first_date', 'last_date')}"
-    return date_bounds(bars, calendar).where(f"unique_dates AND {complete}").selectExpr("symbol")
+def validation_status(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """The verdicts as a report. Repeated dates are counted in a second pass over the symbols that have any."""
+    verdicts = checkpoint(symbol_verdicts(bars, calendar))
+    repeats = bar_key_integrity(_bars_of(bars, verdicts.where("NOT unique_dates")))
+    return verdicts.join(repeats.groupBy("symbol").agg(*named(n_repeated="count(*)")), "symbol", "left").selectExpr(
+        "symbol",
+        "first_date",
+        "last_date",
+        "raw_rows",
+        "n_sessions",
+        "coalesce(n_repeated, 0L) AS duplicate_dates",
+        "closed_day_rows",
+        "n_sessions - complete_sessions AS incomplete_sessions",
+        "status",
+        "if(status = 'ok', first_session, NULL) AS min_date",
+        "if(status = 'ok', last_session, NULL) AS max_date",
+    )
 
 
 def session_bars(bars: DataFrame, symbols: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """The bars of ``symbols`` without those on closed days."""
-    return bars.where(calendar.is_session()).join(symbols, "symbol", "left_semi").selectExpr(*BARS)
+    """The bars of the cached or stored ``symbols``, without those on closed days."""
+    return _bars_of(bars.where(calendar.is_session()), symbols).selectExpr(*BARS)
 
 
 def clean_bars(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """One unchanged bar per session for each accepted symbol; the other symbols are left out whole.
+    """One unchanged bar per session for each symbol that has no date twice and no price missing in its span.
 
-    The verdicts are computed at once. As long as their list is small enough to broadcast, the rows of a
-    rejected symbol, which may be countless, are dropped at the scan.
+    The other symbols are left out whole. The verdicts are computed at once, the bars only when they are used.
     """
-    return session_bars(bars, broadcast_if_small(checkpoint(accepted_symbols(bars, calendar))), calendar)
+    return session_bars(bars, _symbols_where("status = 'ok'", bars, calendar), calendar)
 
 
-def align_to_calendar(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """One row per session of a symbol's span, null where it has no bar. Symbols with a date twice drop."""
-    sessions = (
-        date_bounds(bars, calendar)
-        .where("unique_dates")
-        .selectExpr("symbol", f"explode({calendar.sessions('first_date', 'last_date')}) AS date")
-    )
-    return sessions.join(bars.selectExpr("*", "true AS found"), BAR_KEY, "left").selectExpr(
-        *BAR_KEY, "found IS NOT NULL AS has_bar", *BAR_VALUES
+def align_to_calendar(bars: DataFrame, calendar: TradingCalendar, only_incomplete: bool = False) -> DataFrame:
+    """One row per session of a symbol's span, null where it has no bar. Symbols with a date twice drop.
+
+    With ``only_incomplete``, so do the symbols that lack no price.
+    """
+    symbols = _symbols_where("status = 'missing_prices'" if only_incomplete else "unique_dates", bars, calendar)
+    return (
+        _bars_of(bars, symbols)
+        .selectExpr("*", f"coalesce(datediff(lead(date) {over(SYMBOL, 'date')}, date), 1) AS days_to_next")
+        .selectExpr("*", "explode(sequence(0, days_to_next - 1)) AS age")
+        .selectExpr(
+            "symbol",
+            "date_add(date, age) AS date",
+            "age = 0 AS has_bar",
+            *(f"if(age = 0, {name}, NULL) AS {name}" for name in BAR_VALUES),
+        )
+        .where(calendar.is_session())
     )
 
 

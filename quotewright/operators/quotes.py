@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from quotewright.functions.expressions import columns, named, over
 from quotewright.functions.joins import null_safe_join
 from quotewright.functions.values import conform, mean_of_known, require_columns, strip
-from quotewright.runtime import broadcast_if_small
-from quotewright.sources.schemas import BAR_KEY, QUOTE_ALIASES, QUOTE_KEY, RAW_OPTIONS, SNAPSHOT
+from quotewright.operators.census import Census
+from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_ALIASES, QUOTE_KEY, RAW_OPTIONS, SNAPSHOT
 
 # Why a quote is unusable, in order of precedence. A quote can break several rules.
 DROP_RULES = {
@@ -64,10 +64,10 @@ def normalize_contract_keys(quotes: DataFrame) -> DataFrame:
 def dedupe_max_open_interest(quotes: DataFrame) -> DataFrame:
     """Keep the quote with the most open interest for each contract of a snapshot, ties to the first to arrive.
 
-    Spark applies the rank limit before the shuffle too, so a much-repeated contract costs one row per task.
+    If this needs a shuffle, Spark applies the rank limit before it too, so a much-repeated contract costs one
+    row per task. The rows leave in order of strike, which is how most later windows want them.
     """
-    # The strike leads because it varies most, so the sort seldom has to look at the rest of the key.
-    best_first = over(QUOTE_KEY[::-1], "open_interest DESC, ingest_seq")
+    best_first = over([*EXPIRY_KEY, "strike", "cp"], "open_interest DESC, ingest_seq")
     return quotes.selectExpr("*", f"row_number() {best_first} AS standing").where("standing = 1").drop("standing")
 
 
@@ -78,16 +78,13 @@ def candidate_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> Da
     return normalize_contract_keys(filter_bad_quotes(quotes, keep_unknown_liquidity))
 
 
-def clean_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
-    """One usable quote per contract and snapshot. Filtering comes first, so a bad repeat displaces nothing."""
-    return dedupe_max_open_interest(candidate_quotes(raw, keep_unknown_liquidity))
+def clean_quotes(raw: DataFrame, census: Census | None = None, keep_unknown_liquidity: bool = False) -> DataFrame:
+    """One usable quote per contract and snapshot. Filtering comes first, so a bad repeat displaces nothing.
 
-
-def snapshot_closes(bars: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The clean bars on the days of the cached ``snapshots``. If those are few, quotes join them without a shuffle."""
-    n_snapshots = snapshots.count()
-    days = broadcast_if_small(snapshots.selectExpr("underlying AS symbol", "date"), n_snapshots)
-    return broadcast_if_small(bars.selectExpr(*BAR_KEY, "close").join(days, BAR_KEY, "left_semi"), n_snapshots)
+    The ``census`` of ``raw`` changes no result, but saves shuffles here and in the steps that follow.
+    """
+    candidates = candidate_quotes(raw, keep_unknown_liquidity)
+    return dedupe_max_open_interest(census.colocate(candidates) if census else candidates)
 
 
 def attach_spot(quotes: DataFrame, bars: DataFrame) -> DataFrame:

@@ -6,71 +6,70 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quotewright.functions.expressions import over
+from quotewright.functions.expressions import columns, over
 from quotewright.functions.values import mean_of_known, parse_count, parse_iso_date, parse_number
-from quotewright.sources.schemas import QUOTE_KEY, SNAPSHOT
+from quotewright.sources.schemas import QUOTE_KEY, SNAPSHOT, ddl
 
 # The vendor's spellings of two fields, the preferred one first.
 IMPLIED_VOL_KEYS = ("impliedVolatility", "implied_volatility", "impliedVol", "impliedVols")
 OPEN_INTEREST_KEYS = ("openInterest", "open_interest")
 
+_PLAIN_KEYS = ("strike", "bid", "ask", "volume")
 _SIDES = {"C": "calls", "P": "puts"}
 _RESPONSE = ["response_id", "underlying", "date", "pulled_at", "expiry"]
 
 
-def _parse_side(text: str) -> str:
+def _parse_side(text: str, keys: Sequence[str]) -> str:
+    # As a VARIANT, a value of any type is accepted, and a key with a JSON null differs from an absent one.
+    schema = f"ARRAY<ARRAY<STRUCT<{ddl(dict.fromkeys(keys, 'VARIANT'))}>>>"
     # On its own, from_json takes a bare object for an array and ignores whatever follows the first value.
     # As the first of two elements of an outer array, the text must be one complete array.
-    schema = "ARRAY<ARRAY<MAP<STRING, STRING>>>"
     wrapped = f"from_json('[' || coalesce({text}, '[]') || ',[]]', '{schema}', map('allowSingleQuotes', 'false'))"
     records = "if(size(parsed) = 2 AND forall(get(parsed, 0), record -> record IS NOT NULL), get(parsed, 0), NULL)"
     return f"transform(array({wrapped}), parsed -> {records})[0]"
 
 
 def _first_key_in_use(keys: Sequence[str]) -> str:
-    cases = (f"WHEN exists(records, record -> map_contains_key(record, {key!r})) THEN {key!r}" for key in keys)
+    cases = (f"WHEN exists(records, record -> record.`{key}` IS NOT NULL) THEN {key!r}" for key in keys)
     return f"CASE {' '.join(cases)} END"
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Parse the expiry and both sides. What cannot be read becomes null; an absent side has no records."""
-    # A generator keeps later filters from being rewritten into further copies of the parser.
-    sides = ", ".join(f"{_parse_side(side)} AS {side}" for side in _SIDES.values())
-    return responses.selectExpr(
-        "response_id",
-        "underlying",
-        "trade_date AS date",
-        "pulled_at",
-        f"{parse_iso_date('expiry')} AS expiry",
-        f"inline(array(struct({sides})))",
-    )
+def _text(key: str) -> str:
+    return f"try_cast(record.`{key}` AS STRING)"
 
 
-def skipped_responses(parsed: DataFrame) -> DataFrame:
-    """The distinct responses that ingestion leaves out, with the reason."""
-    return (
-        parsed.where("expiry IS NULL OR calls IS NULL OR puts IS NULL")
-        .selectExpr("response_id", *SNAPSHOT, "pulled_at", "if(expiry IS NULL, 'bad_expiry', 'bad_json') AS reason")
-        .distinct()
-    )
+def _text_under(chosen: str, keys: Sequence[str]) -> str:
+    return f"CASE {chosen} {' '.join(f'WHEN {key!r} THEN {_text(key)}' for key in keys)} END"
 
 
 def union_chain_sides(
-    parsed: DataFrame, iv_keys: Sequence[str] = IMPLIED_VOL_KEYS, oi_keys: Sequence[str] = OPEN_INTEREST_KEYS
+    responses: DataFrame, iv_keys: Sequence[str] = IMPLIED_VOL_KEYS, oi_keys: Sequence[str] = OPEN_INTEREST_KEYS
 ) -> DataFrame:
-    """One row per response and side, with its records and the spellings that this side uses."""
+    """One row per response and side, with its parsed ``records`` and the spellings that this side uses.
+
+    An expiry or a side that cannot be read is null, and gives the whole response a ``skip_reason``. An absent
+    side has no records.
+    """
+    keys = [*_PLAIN_KEYS, *iv_keys, *oi_keys]
+    # A generator keeps later filters from being rewritten into further copies of the parser.
+    parsed = ", ".join(f"{_parse_side(side, keys)} AS {side}" for side in _SIDES.values())
     sides = ", ".join(f"struct('{cp}' AS cp, {side} AS records)" for cp, side in _SIDES.items())
-    return parsed.selectExpr(*_RESPONSE, f"inline(array({sides}))").selectExpr(
-        "*", f"{_first_key_in_use(iv_keys)} AS iv_key", f"{_first_key_in_use(oi_keys)} AS oi_key"
+    reason = "CASE WHEN expiry IS NULL THEN 'bad_expiry' WHEN calls IS NULL OR puts IS NULL THEN 'bad_json' END"
+    return (
+        responses.withColumns(columns(date="trade_date", expiry=parse_iso_date("expiry")))
+        .selectExpr(*_RESPONSE, f"inline(array(struct({parsed})))")
+        .selectExpr(*_RESPONSE, f"{reason} AS skip_reason", *_SIDES.values())
+        .selectExpr(*_RESPONSE, "skip_reason", f"inline(array({sides}))")
+        .selectExpr("*", f"{_first_key_in_use(iv_keys)} AS iv_key", f"{_first_key_in_use(oi_keys)} AS oi_key")
     )
 
 
-def audit_responses(parsed: DataFrame) -> DataFrame:
+def audit_responses(responses: DataFrame) -> DataFrame:
     """For each side of each distinct response: whether it can be read, and its size and spellings."""
     status = """CASE WHEN expiry IS NULL THEN 'bad_expiry' WHEN records IS NULL THEN 'bad_json'
                      WHEN size(records) = 0 THEN 'empty' ELSE 'ok' END"""
     return (
-        union_chain_sides(parsed)
+        union_chain_sides(responses)
         .selectExpr("*", f"{status} AS status")
         .selectExpr(
             "response_id",
@@ -87,19 +86,22 @@ def audit_responses(parsed: DataFrame) -> DataFrame:
 
 
 def normalize_option_chain(
-    parsed: DataFrame, iv_keys: Sequence[str] = IMPLIED_VOL_KEYS, oi_keys: Sequence[str] = OPEN_INTEREST_KEYS
+    responses: DataFrame, iv_keys: Sequence[str] = IMPLIED_VOL_KEYS, oi_keys: Sequence[str] = OPEN_INTEREST_KEYS
 ) -> DataFrame:
-    """One typed quote per record of a readable response, received at the time of its pull. Bad quotes stay."""
-    readable = parsed.where("expiry IS NOT NULL AND calls IS NOT NULL AND puts IS NOT NULL")
-    origin = [*_RESPONSE, "cp", "position"]
+    """One typed quote per record of a readable response, received at the time of its pull. Bad quotes stay.
+
+    A side that gives no quote leaves one row with a null ``position``. So a single pass over the JSON serves
+    both ``delivered_quotes`` and ``skipped_responses``.
+    """
+    origin = [*_RESPONSE, "skip_reason", "cp", "position"]
     return (
-        union_chain_sides(readable, iv_keys, oi_keys)
-        .selectExpr("*", "posexplode(records) AS (position, record)")
+        union_chain_sides(responses, iv_keys, oi_keys)
+        .selectExpr("*", "posexplode_outer(if(skip_reason IS NULL, records, NULL)) AS (position, record)")
         .selectExpr(
             *origin,
-            *(f"record['{name}'] AS {name}" for name in ("strike", "bid", "ask", "volume")),
-            "record[oi_key] AS open_interest",
-            "record[iv_key] AS implied_vol",
+            *(f"{_text(name)} AS {name}" for name in _PLAIN_KEYS),
+            f"{_text_under('oi_key', oi_keys)} AS open_interest",
+            f"{_text_under('iv_key', iv_keys)} AS implied_vol",
         )
         .selectExpr(
             *origin,
@@ -111,6 +113,17 @@ def normalize_option_chain(
     )
 
 
+def delivered_quotes(normalized: DataFrame) -> DataFrame:
+    """The rows of a normalized chain that are quotes."""
+    return normalized.where("position IS NOT NULL").drop("skip_reason")
+
+
+def skipped_responses(normalized: DataFrame) -> DataFrame:
+    """The distinct responses of a normalized chain that could not be read, with the ``reason``."""
+    skipped = normalized.where("skip_reason IS NOT NULL")
+    return skipped.selectExpr("response_id", *SNAPSHOT, "received_at AS pulled_at", "skip_reason AS reason").distinct()
+
+
 def latest_pull(quotes: DataFrame) -> DataFrame:
     """Keep each snapshot's newest pull that has quotes, and give them their arrival order as ``ingest_seq``.
 

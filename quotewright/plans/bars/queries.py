@@ -51,7 +51,8 @@ def align_bars_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions on which a symbol lacks each required price."""
-    return bars.missing_price_report(align_bars_to_calendar(spark, data_dir))
+    market = Market(spark, data_dir)
+    return bars.missing_price_report(bars.align_to_calendar(market.raw_bars, market.calendar, only_incomplete=True))
 
 
 def validate_adj_close(spark: SparkSession, data_dir: str) -> DataFrame:

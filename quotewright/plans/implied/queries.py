@@ -76,7 +76,7 @@ def variance_risk_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def implied_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expiry's forward price and implied dividend yield."""
     market = Market(spark, data_dir)
-    return forwards.implied_forward(market.quotes, market.bars, market.table("bill_rates"))
+    return forwards.implied_forward(market.quotes, market.closes, market.table("bill_rates"))
 
 
 def model_free_variance(spark: SparkSession, data_dir: str) -> DataFrame:

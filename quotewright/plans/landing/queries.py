@@ -54,4 +54,4 @@ def vendor_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each side of each chain response can be read, and which field names it uses."""
-    return vendor_chains.audit_responses(vendor_chains.parse_responses(Market(spark, data_dir).table("vendor_chains")))
+    return vendor_chains.audit_responses(Market(spark, data_dir).table("vendor_chains"))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotewright.functions.calendar import TradingCalendar
 from quotewright.models.features import daily_inputs
 from quotewright.operators import bars, books, pricing, quotes, research, surface, volatility
-from quotewright.runtime import scratch_folder
+from quotewright.operators.census import Census, snapshot_sizes
+from quotewright.operators.sessions import ALL_SESSIONS
+from quotewright.runtime import checkpoint, run_together, scratch_folder
 from quotewright.sources import inputs
 from quotewright.sources.lake import Lake
 
@@ -69,12 +71,30 @@ class Market:
         """All raw quotes, with NaN and the infinities as null."""
         return quotes.conform_quotes(self.table("raw_options"))
 
+    @cached_property
+    def census(self) -> Census:
+        """The raw snapshots and their sizes."""
+        return Census(checkpoint(snapshot_sizes(self.table("raw_options"))))
+
+    @cached_property
+    def expected_snapshots(self) -> DataFrame:
+        """Every underlying on every session that the raw quotes span."""
+        return ALL_SESSIONS.requested(self.census.snapshots, self.calendar)
+
+    @cached_property
+    def closes(self) -> DataFrame:
+        """The clean bars that give the quotes their spots."""
+        if self._published:
+            return self.bars
+        census, clean_bars = run_together(self.spark, lambda: self.census, lambda: self.bars)
+        return census.closes(clean_bars)
+
     @cached_property
     def quotes(self) -> DataFrame:
         """The clean quotes, for queries that need no spot."""
         if self._published:
             return self._published.clean_options.require().drop("moneyness")
-        return quotes.clean_quotes(self.table("raw_options"))
+        return quotes.clean_quotes(self.table("raw_options"), self.census)
 
     @cached_property
     def traded_quotes(self) -> DataFrame:
@@ -88,7 +108,8 @@ class Market:
     @cached_property
     def options(self) -> DataFrame:
         """The clean quotes with spot and moneyness."""
-        return quotes.derive_option_fields(self.quotes, self.bars)
+        closes = self.closes
+        return quotes.derive_option_fields(self.quotes, closes)
 
     @cached_property
     def greeks(self) -> DataFrame:

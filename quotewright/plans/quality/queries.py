@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.jobs import clean, report
 from quotewright.operators import anomalies, bars, chain_profile, continuity, liquidity, parity
-from quotewright.operators.sessions import ALL_SESSIONS
 from quotewright.plans.market import Market
 from quotewright.runtime import run_together
 from quotewright.sources.schemas import SNAPSHOT
@@ -85,15 +84,14 @@ def missing_mid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def parity_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance of each near-the-money pair from put-call parity."""
     market = Market(spark, data_dir)
-    return parity.parity_residuals(market.quotes, market.bars)
+    return parity.parity_residuals(market.quotes, market.closes)
 
 
 def parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expected snapshot's parity verdict and first flags; flag 0 means there are none."""
     market = Market(spark, data_dir)
-    requested = ALL_SESSIONS.requested(market.raw_quotes, market.calendar)
     return (
-        parity.parity_summary(market.quotes, market.bars, requested)
+        parity.parity_summary(market.quotes, market.closes, market.expected_snapshots)
         .selectExpr("*", "posexplode_outer(flags) AS (position, flag)")
         .selectExpr(*SNAPSHOT, "coalesce(position + 1, 0) AS flag_no", "checked", "reason", "n_flags", "flag.*")
     )
@@ -127,5 +125,4 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each expected snapshot has about as many usable contracts as the ones before it."""
     market = Market(spark, data_dir)
-    requested = ALL_SESSIONS.requested(market.raw_quotes, market.calendar)
-    return chain_profile.snapshot_completeness(market.quotes, requested)
+    return chain_profile.snapshot_completeness(market.quotes, market.expected_snapshots)

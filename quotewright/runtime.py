@@ -39,12 +39,16 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Repartition ahead of work that is heavy for its input's size, which Spark would give too few tasks."""
-    spark = frame.sparkSession
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks among which a large step is shared."""
     # A cluster may have few of its executors yet, so the configured width counts there too.
     configured = 1 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Repartition ahead of work that is heavy for its input's size, which Spark would give too few tasks."""
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -22,7 +22,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders of the files that match a glob ``pattern``."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob ``pattern``."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().getParent().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.functions.expressions import named
+from quotewright.functions.expressions import columns, named
 from quotewright.functions.joins import null_safe_join
 from quotewright.runtime import cached
-from quotewright.sources.paths import create_marker, folders_holding, path_exists
+from quotewright.sources.paths import create_marker, matching_paths, path_exists
 from quotewright.sources.schemas import Schema, ddl, empty_frame
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_LAYOUT_MARKER = "_PARTITIONED_BY."
 
 
 @dataclass(frozen=True)
@@ -21,9 +24,9 @@ class Table:
     """A folder that is only ever written through Spark's dynamic partition overwrite.
 
     A partition holds many symbols, since a folder for each would make millions of tiny files. Replacing
-    some rows rewrites the partitions they fall in, and no others. Spark overwrites only partitions that it
-    has rows for, so one that loses all its rows is given a single all-null row, which ``read`` leaves out.
-    A table takes one writer at a time.
+    some rows lists, reads and rewrites the partitions they fall in, and no others. Spark overwrites only
+    partitions that it has rows for, so one that loses all its rows is given a single all-null row, which
+    ``read`` leaves out. A table takes one writer at a time.
 
     ``partitions`` maps each partition column to its SQL over a row, which must give a date or an integer.
     ``required`` names a column that is never null and is no partition column. With an ``order``, files hold
@@ -42,14 +45,13 @@ class Table:
         """Whether anything was ever written."""
         return path_exists(self.spark, self.path)
 
-    def read(self, partition_filter: str | None = None) -> DataFrame:
+    def read(self, partition_filter: str = "true") -> DataFrame:
         """The rows of all partitions, or of those that pass a filter; none if the table was never written."""
-        stored = self._scan().where(partition_filter) if partition_filter else self._files()
-        return stored.where(f"{self.required} IS NOT NULL").selectExpr(*self.schema)
+        return self._rows(self._open_all().where(partition_filter))
 
     def read_partitions_of(self, keys: DataFrame) -> DataFrame:
         """All rows of the partitions that the rows of ``keys`` fall in."""
-        return self.read(self._within(self._labels(self._placed(keys)))) if self.exists() else self.read()
+        return self._rows(self._open_folders(self._folders_of(keys))) if self.exists() else self.read()
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``, scanning only the partitions that can hold them."""
@@ -66,9 +68,9 @@ class Table:
         Such a write may have taken away a partition, with rows of other units, before putting its successor in
         place. The successors are still in Spark's staging folder, and are copied from there.
         """
-        for staged in folders_holding(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+        for staged in map(posixpath.dirname, matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")):
             if not path_exists(self.spark, f"{staged}/_RECOVERED"):
-                self._write(self._placed(self._load(staged).selectExpr(*self.schema)))
+                self._write(self._open([staged], staged))
                 create_marker(self.spark, f"{staged}/_RECOVERED")
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
@@ -80,79 +82,94 @@ class Table:
             self.replace_partitions(rows)
             return
         self.finish_interrupted_write()
-        with cached(rows), cached(keys):
-            fresh = self._placed(rows.selectExpr(*self.schema))
-            touched, filled = self._labels(self._placed(keys)), self._labels(fresh)
-            if not filled <= touched:
-                raise ValueError(f"no key covers the rows for {sorted(filled - touched)} of {self.path}")
-            if touched:
-                stored = self._scan().where(self._within(touched))
-                kept = null_safe_join(stored.where(f"{self.required} IS NOT NULL"), keys, keys.columns, "left_anti")
-                unfilled = self._within(touched - filled)
-                fillers = self._fillers(stored.where(unfilled), kept.where(unfilled))
-                self._write(fresh.unionByName(kept).unionByName(fillers, allowMissingColumns=True))
+        with cached(keys):
+            folders = self._folders_of(keys)
+            stored = self._open_folders(folders)
+            kept = null_safe_join(self._rows(stored), keys, keys.columns, "left_anti")
+            self._overwrite(stored, self._confined(self._placed(rows), folders).unionByName(self._placed(kept)))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with the same ``key``."""
-        self.replace(rows, rows.selectExpr(*key))
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The old rows stay readable until the new ones are complete."""
         if not self.exists():
             self.replace_partitions(rows)
             return
         self.finish_interrupted_write()
-        with cached(self._placed(rows.selectExpr(*self.schema))) as fresh:
-            self._write(fresh.unionByName(self._fillers(self._scan(), fresh), allowMissingColumns=True))
+        with cached(rows):
+            self.replace(rows, rows.selectExpr(*key))
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. The old rows stay readable until the new ones are complete."""
+        self.finish_interrupted_write()
+        self._overwrite(self._open_all(), self._placed(rows))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
         self.finish_interrupted_write()
-        self._write(self._placed(rows.selectExpr(*self.schema)))
+        self._write(self._placed(rows))
 
     @property
     def _derived(self) -> list[str]:
         return [name for name in self.partitions if name not in self.schema]
 
     @property
-    def _label(self) -> str:
-        return f"concat_ws('/', {', '.join(f'string({name})' for name in self.partitions)})"
+    def _folder(self) -> str:
+        """The SQL for the name of a row's partition folder."""
+        return " || '/' || ".join(f"'{name}=' || {name}" for name in self.partitions)
 
     @property
     def _options(self) -> Mapping[str, str]:
         return _JSON_OPTIONS if self.format == "json" else {}
 
-    def _placed(self, frame: DataFrame) -> DataFrame:
-        return frame.selectExpr("*", *(f"{self.partitions[name]} AS {name}" for name in self._derived))
-
-    def _labels(self, placed: DataFrame) -> set[str]:
-        """The partitions that have rows: at most one short text per day and bucket."""
-        return {label for (label,) in placed.selectExpr(*self.partitions).distinct().selectExpr(self._label).collect()}
-
-    def _within(self, labels: Collection[str]) -> str:
-        return f"{self._label} IN ({', '.join(map(repr, sorted(labels)))})" if labels else "false"
-
-    def _fillers(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        had_rows, has_rows = (frame.selectExpr(*self.partitions).distinct() for frame in (before, after))
-        return had_rows.join(has_rows, list(self.partitions), "left_anti")
-
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, self.format, ddl(self.schema), **self._options)
-
-    def _files(self) -> DataFrame:
-        return self._load(self.path) if self.exists() else empty_frame(self.spark, self.schema)
-
-    def _scan(self) -> DataFrame:
-        """The files with their partition columns, which must be the declared ones."""
-        stored = self._files()
-        layout = [name for name in stored.columns if name not in self.schema]
-        if layout == self._derived:
-            return stored
-        if stored.inputFiles():
-            raise ValueError(f"{self.path} is partitioned by {layout}, not by {self._derived}")
-        return self._placed(stored)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema, *(f"{self.partitions[name]} AS {name}" for name in self._derived))
+
+    def _rows(self, placed: DataFrame) -> DataFrame:
+        return placed.where(f"{self.required} IS NOT NULL").selectExpr(*self.schema)
+
+    def _folders_of(self, keys: DataFrame) -> list[str]:
+        """The partitions that ``keys`` fall in: at most one short text per day and bucket."""
+        partitions = keys.select(*named(**self.partitions)).distinct()
+        return sorted(folder for (folder,) in partitions.selectExpr(self._folder).collect())
+
+    def _confined(self, placed: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Fail the write on a row outside ``folders``, which would push out the rest of its partition."""
+        within = f"{self._folder} IN ({', '.join(map(repr, folders))})" if folders else "false"
+        checked = f"if({within}, {self.required}, raise_error('no key covers the rows for ' || {self._folder}))"
+        return placed.withColumns(columns(**{self.required: checked}))
+
+    def _check_layout(self) -> str:
+        """Refuse a table that was written with other partition columns, and return the marker that names these."""
+        marker, layout = f"{self.path}/{_LAYOUT_MARKER}", ".".join(self.partitions)
+        for found in matching_paths(self.spark, f"{marker}*"):
+            if (stored := found.rpartition(_LAYOUT_MARKER)[2]) != layout:
+                raise ValueError(f"{self.path} is partitioned by {stored}, not by {layout}")
+        return marker + layout
+
+    def _open(self, paths: list[str], root: str) -> DataFrame:
+        """The files at or under ``paths``, with the partition columns that their folders below ``root`` name."""
+        if not paths:
+            return self._placed(empty_frame(self.spark, self.schema))
+        stored = self.spark.read.load(paths, self.format, ddl(self.schema), basePath=root, **self._options)
+        return stored if set(self._derived) <= set(stored.columns) else self._placed(stored)
+
+    def _open_all(self) -> DataFrame:
+        return self._open([self.path] if self.exists() else [], self.path)
+
+    def _open_folders(self, folders: Sequence[str]) -> DataFrame:
+        self._check_layout()
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self._open([path for path in paths if path_exists(self.spark, path)], self.path)
+
+    def _overwrite(self, stored: DataFrame, placed: DataFrame) -> None:
+        """Write ``placed``, and then empty the partitions of ``stored`` whose files have outlived that write."""
+        one_file_each = {posixpath.dirname(file): unquote(file) for file in stored.inputFiles()}.values()
+        self._write(placed)
+        if stale := [file for file in one_file_each if path_exists(self.spark, file)]:
+            fillers = self._open(stale, self.path).selectExpr(*self.partitions).distinct()
+            self._write(self._open([], self.path).unionByName(fillers, allowMissingColumns=True))
 
     def _write(self, placed: DataFrame) -> None:
+        layout_marker = self._check_layout()
         if self.order:
             order = list(dict.fromkeys([*self.partitions, *self.order]))
             arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -160,6 +177,7 @@ class Table:
             arranged = placed.hint("rebalance", *self.partitions)
         writer = arranged.write.options(partitionOverwriteMode="dynamic", **self._options)
         writer.save(self.path, self.format, "overwrite", list(self.partitions))
+        create_marker(self.spark, layout_marker)
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.expressions import literal
+from quotewright.operators.census import take_census
 from quotewright.operators.parity import NEAR_THE_MONEY, PARITY_TOLERANCE, RESIDUAL
-from quotewright.operators.quotes import IS_CALL_OR_PUT, attach_spot, candidate_quotes, snapshot_closes
+from quotewright.operators.quotes import IS_CALL_OR_PUT, attach_spot, candidate_quotes
 from quotewright.runtime import cached, run_together
 from quotewright.sources.lake import Lake
-from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY, SNAPSHOT
+from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY
 from quotewright.streaming.runner import current_bars, start_merging
 
 MAX_MINUTES_APART = 10
@@ -79,8 +80,8 @@ def _append(arrivals: DataFrame, batch_id: int, lake: Lake) -> None:
 
 def merge_parity_alerts(batch: DataFrame, batch_id: int, bars: DataFrame, lake: Lake) -> None:
     """Append a batch's legs and the alerts that they complete, each to partitions that only this batch writes."""
-    with cached(batch.selectExpr(*SNAPSHOT).distinct()) as snapshots:
-        legs = parity_legs(batch, snapshot_closes(bars, snapshots))
+    with take_census(batch) as census:
+        legs = parity_legs(batch, census.closes(bars))
         with cached(legs.selectExpr("*", f"{batch_id}L AS batch_id")) as arrivals:
             _append(arrivals, batch_id, lake)
 

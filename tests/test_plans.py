@@ -43,11 +43,18 @@ def test_quote_filters_and_column_pruning_reach_the_scan(market):
     assert not re.search("mid|implied_vol|received_at", read)
 
 
-def test_repeated_quotes_are_reduced_before_their_only_shuffle(market):
+def test_skewed_quotes_are_reduced_before_their_only_shuffle(market):
     _, below = plan_of(market.quotes).split("Exchange hashpartitioning")
     assert re.search("WindowGroupLimit.*Partial", below)
 
 
+@pytest.mark.parametrize(
+    "name", ["parity_residuals", "constant_maturity_iv", "missing_mid_heatmap", "moneyness_histogram", "smile_fit"]
+)
+def test_evenly_spread_quotes_are_shuffled_once_for_a_whole_query(large, small_data, name):
+    assert plan_of(all_queries()[name](large, small_data)).count("Exchange hashpartitioning") == 1
+
+
 def test_rejected_symbols_are_dropped_before_the_one_shuffle_of_all_volatility_windows(market):
     days = realized_features(volatility.with_ewma_volatility(volatility.with_regime(market.returns)))
     _, below = plan_of(days).split("Exchange hashpartitioning")

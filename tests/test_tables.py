@@ -33,7 +33,7 @@ def data_files(table, pattern="**/part-*"):
 
 @pytest.mark.parametrize("snapshot_buckets", [1, 3])
 def test_publishing_replaces_only_the_given_units_and_can_empty_them(spark, tmp_path, snapshot_buckets):
-    lake = Lake(spark, str(tmp_path), snapshot_buckets=snapshot_buckets)
+    lake = Lake(spark, str(tmp_path / "a lake 100%25"), snapshot_buckets=snapshot_buckets)
     zone, snapshots = lake.clean_options, [("A", 2), ("B", 2), ("C", 2), ("A", 3), ("A", 4)]
     publish(lake, [quote(underlying=name, date=jan(day)) for name, day in snapshots], snapshots)
     untouched = data_files(zone.table, "date=2024-01-04/**/part-*")
@@ -93,8 +93,9 @@ def test_the_next_writer_completes_a_write_that_died_while_swapping_partitions(s
 
 def test_rows_outside_the_partitions_of_their_keys_are_refused(lake):
     publish(lake, [quote()], [("A", 2)])
-    with pytest.raises(ValueError, match="no key covers"):
+    with pytest.raises(PySparkException, match="no key covers the rows for date=2024-01-02"):
         publish(lake, [quote(underlying="B")], [("B", 3)])
+    assert rows_of(lake.clean_options.read(), "underlying") == ["A"]
 
 
 def test_another_bucket_count_can_read_a_lake_but_not_write_to_it(spark, lake):
