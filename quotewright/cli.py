@@ -166,7 +166,7 @@ class Commands:
         lake, status = self._lake, 0
         if not path_exists(self._spark, lake.root):
             raise FileNotFoundError(f"there is no lake at {lake.root}")
-        for zone in (lake.raw_bars, lake.raw_options, lake.clean_bars, lake.clean_options):
+        for zone in lake.zones:
             faults = zone.audit()
             n_faults = faults.count()
             print(f"{zone.table.path}: {n_faults} units disagree with their manifests")

@@ -1,4 +1,4 @@
-"""Faults in bars that cleaning lets through, and a repair for those that it does not."""
+"""Faults in bars and quotes that cleaning lets through, and a repair for the bars that it does not."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from quotewright.functions.expressions import SO_FAR, literal, named, over
 from quotewright.functions.joins import asof_join
 from quotewright.operators.bars import HAS_PRICES, IS_CONSISTENT
 from quotewright.operators.corporate_actions import daily_ratios
-from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, PRICES, SYMBOL
+from quotewright.operators.pricing import IS_LIVE
+from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, CONTRACT, PRICES, QUOTE_KEY, SYMBOL
 
 _BY_DATE = over(SYMBOL, "date")
 
@@ -48,6 +49,28 @@ def stale_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
+def stale_quotes(options: DataFrame) -> DataFrame:
+    """Live contracts quoted exactly as the last time, although their intrinsic value moved by more than the spread.
+
+    Such a quote passes every cleaning rule, but the vendor most likely just carried it forward.
+    """
+    by_date = over(CONTRACT, "date")
+    return (
+        options.where(IS_LIVE)
+        .selectExpr("*", "greatest(0D, if(cp = 'C', spot - strike, strike - spot)) AS intrinsic")
+        .selectExpr(
+            *QUOTE_KEY,
+            f"lag(date) {by_date} AS prev_date",
+            "bid",
+            "ask",
+            f"intrinsic - lag(intrinsic) {by_date} AS intrinsic_move",
+            f"bid = lag(bid) {by_date} AND ask = lag(ask) {by_date} AS is_unchanged",
+        )
+        .where("is_unchanged AND abs(intrinsic_move) > ask - bid")
+        .drop("is_unchanged")
+    )
+
+
 def reconcile_splits(bars: DataFrame, splits: DataFrame, tolerance: float = 0.15) -> DataFrame:
     """Hold the reported splits against those that the vendor built into its adjusted close.
 

@@ -6,6 +6,8 @@ have one row per symbol and session, which is what makes windows by symbol safe
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from quotewright.functions.calendar import TradingCalendar
@@ -27,6 +29,20 @@ def conform_bars(bars: DataFrame) -> DataFrame:
     return conform(bars, RAW_BARS)
 
 
+def with_span(bars: DataFrame, first: date, last: date) -> DataFrame:
+    """Hold every symbol to the span from ``first`` to ``last``, instead of its own, when it is cleaned or aligned.
+
+    Bars outside the span drop, and a symbol that lacks either end gets a bar without values there.
+    """
+    if last < first:
+        raise ValueError(f"the range ends on {last}, before it starts on {first}")
+    ends = f"array({', '.join(map(literal, {first, last}))})"
+    wanted = bars.selectExpr("symbol").distinct().selectExpr("symbol", f"explode({ends}) AS date")
+    present = bars.where(f"array_contains({ends}, date)").selectExpr(*BAR_KEY).distinct()
+    within = bars.where(f"date >= {literal(first)} AND date <= {literal(last)}")
+    return within.unionByName(wanted.join(present, BAR_KEY, "left_anti"), allowMissingColumns=True)
+
+
 def bar_key_integrity(bars: DataFrame) -> DataFrame:
     """The days that a symbol has more than once, and whether the copies disagree."""
     differs = " OR ".join(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in BAR_VALUES)

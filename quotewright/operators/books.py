@@ -126,6 +126,33 @@ def pnl_attribution(positions: DataFrame, greeks: DataFrame, calendar: TradingCa
     )
 
 
+def book_performance(attribution: DataFrame, tail: float = 0.05) -> DataFrame:
+    """Each book's overnight profit and its risk over all days of ``pnl_attribution``.
+
+    The hedged figures leave out what a free daily delta hedge would have offset. ``value_at_risk`` is the daily
+    loss exceeded on the share ``tail`` of the days, and ``max_drawdown`` the deepest fall of the running total.
+    """
+    so_far = over(["book_id"], "date", SO_FAR)
+    record = named(
+        n_days="count(*)",
+        first_date="min(date)",
+        last_date="max(date)",
+        total_pnl="sum(pnl)",
+        hedged_pnl="sum(pnl - delta_pnl)",
+        daily_deviation="stddev_samp(pnl)",
+        hedged_deviation="stddev_samp(pnl - delta_pnl)",
+        worst_pnl="min(pnl)",
+        value_at_risk=f"-percentile(pnl, {literal(tail)})",
+        max_drawdown="max(peak - level)",
+    )
+    return (
+        attribution.selectExpr("*", f"sum(pnl) {so_far} AS level")
+        .selectExpr("*", f"greatest(0D, max(level) {so_far}) AS peak")
+        .groupBy("book_id")
+        .agg(*record)
+    )
+
+
 def transaction_costs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per book, strategy and month: fees, the price paid beyond the day's mark, and half the quoted spread."""
     costs = named(

@@ -10,8 +10,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotewright.functions.expressions import literal, named
+from quotewright.functions.expressions import named
 from quotewright.runtime import broadcast_if_small, cached, shuffle_width
 from quotewright.sources.schemas import BAR_KEY, SNAPSHOT
 
@@ -26,12 +27,9 @@ class Census:
 
     def __init__(self, sizes: DataFrame):
         self.snapshots = sizes.selectExpr(*SNAPSHOT)
-        self._totals = sizes.selectExpr(
-            "count(*) AS n_snapshots",
-            "min(date) AS first_date",
-            "max(date) AS last_date",
-            f"max(n_rows) > sum(n_rows) / {shuffle_width(sizes.sparkSession)} AS is_skewed",
-        ).first()
+        fair_share = f"sum(n_rows) / {shuffle_width(sizes.sparkSession)}"
+        totals = sizes.selectExpr("count(*)", "min(date)", "max(date)", f"coalesce(max(n_rows) > {fair_share}, false)")
+        self.n_snapshots, self.first_date, self.last_date, self.is_skewed = totals.first()
 
     def colocate(self, quotes: DataFrame) -> DataFrame:
         """Bring each snapshot's quotes together, unless one snapshot has more than a task's fair share of all.
@@ -39,15 +37,13 @@ class Census:
         Everything by contract, expiry or snapshot that follows then needs no shuffle of its own. Skewed quotes
         are left as they are, so that each of those steps reduces them before it shuffles by its own, finer key.
         """
-        return quotes if self._totals.is_skewed else quotes.repartition(*SNAPSHOT)
+        return quotes if self.is_skewed else quotes.repartition(*SNAPSHOT)
 
     def closes(self, bars: DataFrame) -> DataFrame:
         """The clean bars of the snapshots, at most one each. If those are few, quotes join them without a shuffle."""
-        n_snapshots, first, last, _ = self._totals
-        in_span = f"date >= {literal(first)} AND date <= {literal(last)}" if first else "false"
-        days = broadcast_if_small(self.snapshots.toDF(*BAR_KEY), n_snapshots)
-        closes = bars.where(in_span).selectExpr(*BAR_KEY, "close").join(days, BAR_KEY, "left_semi")
-        return broadcast_if_small(closes, n_snapshots)
+        days = broadcast_if_small(self.snapshots.toDF(*BAR_KEY), self.n_snapshots)
+        in_span = bars.where(F.col("date").between(self.first_date, self.last_date)).selectExpr(*BAR_KEY, "close")
+        return broadcast_if_small(in_span.join(days, BAR_KEY, "left_semi"), self.n_snapshots)
 
 
 @contextmanager

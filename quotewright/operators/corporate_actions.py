@@ -1,4 +1,4 @@
-"""Adjust clean bars for splits and cash dividends."""
+"""Adjust clean bars for splits and cash dividends, and clean quotes for splits."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotewright.functions.expressions import SO_FAR, columns, named, over
 from quotewright.functions.joins import asof_join
 from quotewright.functions.values import conform, finite, require_columns
-from quotewright.sources.schemas import BAR_KEY, BARS, PRICES, SYMBOL
+from quotewright.sources.schemas import BAR_KEY, BARS, PRICES, SNAPSHOT, SYMBOL
 
 Mode = Literal["backward", "forward"]
 
@@ -119,6 +119,24 @@ def apply_corporate_actions(bars: DataFrame, splits: DataFrame | None = None, mo
     )
 
 
+def split_adjust_options(quotes: DataFrame, snapshots: DataFrame, splits: DataFrame) -> DataFrame:
+    """Restate the quotes of the distinct ``snapshots`` in current shares, to go with backward-adjusted bars.
+
+    Strikes and prices are divided by the split factor. Volume and open interest are multiplied by it, so they
+    can become fractional. ``listed_strike`` is the strike as it was quoted.
+    """
+    factors = split_factor(snapshots.selectExpr("underlying AS symbol", "date"), splits)
+    return quotes.join(factors.withColumnRenamed("symbol", "underlying"), SNAPSHOT).selectExpr(
+        *SNAPSHOT,
+        "expiry",
+        "cp",
+        "strike AS listed_strike",
+        "factor",
+        *(f"{name} / factor AS {name}" for name in ("strike", "bid", "ask", "mid")),
+        *(f"{name} * factor AS {name}" for name in ("volume", "open_interest")),
+    )
+
+
 def dividend_adjusted_close(bars: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
     """A close adjusted backward for both splits and dividends, and the vendor's adjusted close over it.
 

@@ -128,25 +128,22 @@ def earnings_drawdowns(earnings: DataFrame, returns: DataFrame, reach: int = 10)
 
 def earnings_iv_crush(earnings: DataFrame, returns: DataFrame, atm: DataFrame) -> DataFrame:
     """The move that the first surviving straddle priced before each announcement, against what happened."""
-    by_date = over(["underlying", "expiry"], "date")
-    straddles = atm.selectExpr(
-        "underlying AS symbol",
-        "date AS prev_date",
-        "expiry",
-        "atm_iv AS iv_before",
-        "(straddle_bid + straddle_ask) / 2 / spot AS implied_move",
-        f"lead(date) {by_date} AS next_quoted",
-        f"lead(atm_iv) {by_date} AS next_iv",
+    straddles = atm.withColumnsRenamed({"underlying": "symbol", "date": "quoted_on"})
+    both_sides = named(
+        iv_before="max(if(quoted_on < date, atm_iv, NULL))",
+        iv_after="max(if(quoted_on = date, atm_iv, NULL))",
+        implied_move="max(if(quoted_on < date, (straddle_bid + straddle_ask) / 2 / spot, NULL))",
+        log_return="max(log_return)",
     )
     return (
         _day_zeros(returns, earnings)
-        .join(straddles, ["symbol", "prev_date"])
+        .selectExpr("*", "explode(array(prev_date, date)) AS quoted_on")
+        .join(straddles, ["symbol", "quoted_on"])
         .where("expiry > date")
-        .selectExpr(
-            "*",
-            "if(next_quoted = date, next_iv, NULL) AS iv_after",
-            f"row_number() {over(['symbol', 'eve'], 'expiry')} AS expiry_no",
-        )
+        .groupBy(*BAR_KEY, "eve", "expiry")
+        .agg(*both_sides)
+        .where("iv_before IS NOT NULL")
+        .selectExpr("*", f"row_number() {over(['symbol', 'eve'], 'expiry')} AS expiry_no")
         .where("expiry_no = 1")
         .join(_announcements(earnings), ["symbol", "eve"])
         .selectExpr(

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quotewright.functions.expressions import columns, named, over
+from quotewright.functions.expressions import SO_FAR, columns, named, over
 from quotewright.functions.joins import null_safe_join
 from quotewright.functions.values import conform, mean_of_known, require_columns, strip
 from quotewright.operators.census import Census
+from quotewright.runtime import broadcast_if_small, checkpoint
 from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_ALIASES, QUOTE_KEY, RAW_OPTIONS, SNAPSHOT
 
 # Why a quote is unusable, in order of precedence. A quote can break several rules.
@@ -29,6 +30,7 @@ CLEAN_CP = f"if({IS_CALL_OR_PUT}, cp, upper({strip('cp')}))"
 # The price at which a clean quote is valued. The stored mid may be missing or stale.
 MARK = "((bid + ask) / 2)"
 
+_BEST_FIRST = over([*EXPIRY_KEY, "strike", "cp"], "open_interest DESC, ingest_seq", SO_FAR)
 _DEFAULTS = {"mid": mean_of_known("bid", "ask"), "cp": "''"}
 # Implied by the rules above, but stated on the stored values, which lets Parquet skip whole pages.
 _SCAN_FILTERS = {"bid": "bid > 0", "ask": "ask > 0", "strike": "strike IS NOT NULL"}
@@ -67,8 +69,7 @@ def dedupe_max_open_interest(quotes: DataFrame) -> DataFrame:
     If this needs a shuffle, Spark applies the rank limit before it too, so a much-repeated contract costs one
     row per task. The rows leave in order of strike, which is how most later windows want them.
     """
-    best_first = over([*EXPIRY_KEY, "strike", "cp"], "open_interest DESC, ingest_seq")
-    return quotes.selectExpr("*", f"row_number() {best_first} AS standing").where("standing = 1").drop("standing")
+    return quotes.selectExpr("*", f"row_number() {_BEST_FIRST} AS standing").where("standing = 1").drop("standing")
 
 
 def candidate_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
@@ -128,22 +129,26 @@ def cleaning_summary(quotes: DataFrame, requested: DataFrame) -> DataFrame:
     )
 
 
-def rejected_quotes(raw: DataFrame) -> DataFrame:
-    """The raw rows that cleaning drops, as they came, with the first ``reason`` and, for a repeat, the winner.
-
-    Winners are found by aggregation and joined back, which Spark can split if one contract dominates.
-    """
-    reason = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in DROP_RULES.items())
-    quotes = conform_quotes(raw.selectExpr("*", "struct(*) AS raw"), keep=["raw"])
-    unusable = quotes.selectExpr("raw.*", f"CASE {reason} WHEN strike IS NULL THEN 'null_strike' END AS reason")
-    candidates = normalize_contract_keys(filter_bad_quotes(quotes))
+def _with_winner(candidates: DataFrame, census: Census | None) -> DataFrame:
+    """The candidates, or at least those that have a rival, with the ``winner_seq`` of their contract."""
+    if census and not census.is_skewed:
+        return census.colocate(candidates).selectExpr("*", f"first(ingest_seq) {_BEST_FIRST} AS winner_seq")
+    # One contract may dominate. Unlike a window, an aggregation and a join are steps that Spark can split.
     contested = (
         candidates.groupBy(*QUOTE_KEY)
         .agg(*named(n_rows="count(*)", winner_seq="min(struct(~open_interest, ingest_seq)).ingest_seq"))
         .where("n_rows > 1")
     )
+    return null_safe_join(candidates, broadcast_if_small(checkpoint(contested)), QUOTE_KEY, "inner")
+
+
+def rejected_quotes(raw: DataFrame, census: Census | None = None) -> DataFrame:
+    """The raw rows that cleaning drops, as they came, with the first ``reason`` and, for a repeat, the winner."""
+    reason = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in DROP_RULES.items())
+    quotes = conform_quotes(raw.selectExpr("*", "struct(*) AS raw"), keep=["raw"])
+    unusable = quotes.selectExpr("raw.*", f"CASE {reason} WHEN strike IS NULL THEN 'null_strike' END AS reason")
     losers = (
-        null_safe_join(candidates, contested, QUOTE_KEY, "inner")
+        _with_winner(normalize_contract_keys(filter_bad_quotes(quotes)), census)
         .where("ingest_seq <> winner_seq")
         .selectExpr("raw.*", "'duplicate' AS reason", "winner_seq")
     )

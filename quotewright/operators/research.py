@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotewright.functions.expressions import over
-from quotewright.functions.joins import asof_join
-from quotewright.operators.correlation import market_index, rolling_index_correlation
+from quotewright.functions.expressions import SO_FAR, literal, named, over
+from quotewright.functions.statistics import annualized, correlation
+from quotewright.operators.correlation import CORRELATION_WINDOW, with_market_return
 from quotewright.operators.events import with_next_earnings
-from quotewright.operators.volatility import with_ewma_volatility, with_regime
-from quotewright.sources.schemas import BAR_KEY, SYMBOL
+from quotewright.operators.volatility import EWMA_DECAY, with_regime
+from quotewright.sources.schemas import SYMBOL
+
+
+def _latest_implied(returns: DataFrame, implied: DataFrame) -> DataFrame:
+    """Each symbol's latest snapshot up to its last return."""
+    return (
+        implied.withColumnRenamed("underlying", "symbol")
+        .join(returns.groupBy("symbol").agg(*named(last_date="max(date)")), "symbol")
+        .where("date <= last_date")
+        .groupBy("symbol")
+        .agg(*named(iv_date="max(date)", iv_30="max_by(iv_30, date)"))
+    )
 
 
 def daily_research_table(
@@ -17,27 +28,28 @@ def daily_research_table(
 ) -> DataFrame:
     """Each symbol on its last day: volatility, regime, market correlation, implied spread and next earnings.
 
-    The implied figures are those of the latest snapshot up to that day. Whatever is absent is null.
+    The implied figures are those of the latest snapshot up to that day. Whatever is absent is null. As only
+    the last day counts, the exponential mean and the correlation are plain aggregates, not running values.
     """
-    by_date = over(SYMBOL, "date")
-    snapshots = implied.selectExpr("underlying AS symbol", "date", "date AS iv_date", "iv_30")
-    days = with_regime(asof_join(returns, snapshots, SYMBOL)).selectExpr(
+    history, so_far = over(SYMBOL), over(SYMBOL, "date", SO_FAR)
+    days = with_regime(with_market_return(returns, index_levels)).selectExpr(
         "*",
-        f"lead(date) {by_date} IS NULL AS is_last",
-        f"last(if(date = iv_date, struct(date, vol_21), NULL), true) {by_date} AS last_quoted",
+        f"count(*) {history} - return_no AS age",
+        f"count(market_return) {history} - count(market_return) {so_far} AS later_pairs",
     )
-    latest = with_next_earnings(with_ewma_volatility(days).where("is_last"), earnings)
-    equity = rolling_index_correlation(returns, market_index(index_levels))
-    return latest.join(equity, BAR_KEY, "left").selectExpr(
-        *BAR_KEY,
-        "price",
-        "vol_21",
-        "vol_63",
-        "ewma_vol",
-        "regime",
-        "correlation AS equity_corr",
-        "iv_date",
-        "iv_30",
-        "if(last_quoted.date = iv_date, iv_30 - last_quoted.vol_21, NULL) AS iv_spread",
-        "next_earnings",
+    weight = f"if(return_no = 1, 1D, {literal(1 - EWMA_DECAY)}) * pow({literal(EWMA_DECAY)}, age)"
+    is_recent_pair = f"market_return IS NOT NULL AND later_pairs < {CORRELATION_WINDOW}"
+    recent = [f"if({is_recent_pair}, {name}, NULL)" for name in ("market_return", "log_return")]
+    has_window = f"count_if({is_recent_pair}) = {CORRELATION_WINDOW} AND bool_or({is_recent_pair} AND age = 0)"
+    latest = named(
+        date="max(date)",
+        **{name: f"max_by({name}, date)" for name in ("price", "vol_21", "vol_63")},
+        ewma_vol=annualized(f"sum({weight} * log_return * log_return)"),
+        regime="max_by(regime, date)",
+        equity_corr=f"if({has_window}, {correlation(*recent)}, NULL)",
+        iv_date="max(iv_date)",
+        iv_30="max(iv_30)",
+        iv_spread="max(if(date = iv_date, iv_30 - vol_21, NULL))",
     )
+    figures = days.join(_latest_implied(returns, implied), "symbol", "left").groupBy("symbol").agg(*latest)
+    return with_next_earnings(figures, earnings)

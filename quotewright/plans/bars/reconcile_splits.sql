@@ -10,7 +10,8 @@ SELECT *, CASE WHEN reported_ratio IS NULL THEN 'unreported'
                WHEN abs(ln(implied_ratio)) <= 0.15 THEN 'not_in_prices' ELSE 'ratio_differs' END AS status
 FROM (
     SELECT b.symbol, b.date, implied_ratio, product(ratio) AS reported_ratio
-    FROM steps b LEFT JOIN valid_splits s ON s.symbol = b.symbol AND s.date > prev_date AND s.date <= b.date AND ratio > 0
+    FROM steps b
+    LEFT JOIN valid_splits s ON s.symbol = b.symbol AND s.date > prev_date AND s.date <= b.date AND ratio > 0
     GROUP BY ALL
 )
 WHERE reported_ratio IS NOT NULL OR abs(ln(implied_ratio)) > 0.15

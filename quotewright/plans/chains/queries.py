@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.jobs import clean, report
+from quotewright.operators import corporate_actions
 from quotewright.operators.quotes import IS_LATE
 from quotewright.operators.sessions import Selection
 from quotewright.plans.market import Market
@@ -51,3 +52,9 @@ def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     clean.quarantine_quotes(market.scan_quotes(), market.lake)
     return market.lake.quarantine.read().selectExpr("ingest_seq", *SNAPSHOT, "reason", "winner_seq")
+
+
+def split_adjust_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean quotes restated in current shares, so that a chain can be followed across a split."""
+    market = Market(spark, data_dir)
+    return corporate_actions.split_adjust_options(market.quotes, market.census.snapshots, market.table("stock_splits"))

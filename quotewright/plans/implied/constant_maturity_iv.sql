@@ -8,7 +8,8 @@ WITH brackets AS (
 SELECT underlying, date, n_expiries, max(iv) FILTER (n = 30) AS iv_30, max(iv) FILTER (n = 60) AS iv_60,
        max(iv) FILTER (n = 90) AS iv_90, iv_90 - iv_30 AS term_slope
 FROM (
-    SELECT *, coalesce(on_the_day, sqrt((v0 * v0 * d0 * (d1 - n) + v1 * v1 * d1 * (n - d0)) / (d1 - d0) / n), v0, v1) AS iv
+    SELECT *,
+           coalesce(on_the_day, sqrt((v0 * v0 * d0 * (d1 - n) + v1 * v1 * d1 * (n - d0)) / (d1 - d0) / n), v0, v1) AS iv
     FROM brackets
 )
 GROUP BY underlying, date, n_expiries

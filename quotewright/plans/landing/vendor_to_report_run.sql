@@ -23,7 +23,8 @@ SELECT underlying, date, if(n_raw IS NULL, 'empty_raw', 'ok') AS status, coalesc
 FROM snapshots
 LEFT JOIN (SELECT underlying, date, count(*) AS n_raw FROM ingest_options GROUP BY ALL) USING (underlying, date)
 LEFT JOIN (
-    SELECT underlying, date, count(*) AS n_clean, avg(strike / nullif(spot, 0)) AS mean_moneyness FROM cleaned GROUP BY ALL
+    SELECT underlying, date, count(*) AS n_clean, avg(strike / nullif(spot, 0)) AS mean_moneyness
+    FROM cleaned GROUP BY ALL
 ) USING (underlying, date)
 LEFT JOIN (
     SELECT underlying, date, count(*) AS n_flagged FROM pairs

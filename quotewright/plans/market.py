@@ -73,19 +73,19 @@ class Market:
 
     @cached_property
     def census(self) -> Census:
-        """The raw snapshots and their sizes."""
+        """The snapshots and their sizes."""
+        if self._published:
+            return Census(self._published.clean_options.manifests.read())
         return Census(checkpoint(snapshot_sizes(self.table("raw_options"))))
 
     @cached_property
     def expected_snapshots(self) -> DataFrame:
-        """Every underlying on every session that the raw quotes span."""
+        """Every underlying on every session that the snapshots span."""
         return ALL_SESSIONS.requested(self.census.snapshots, self.calendar)
 
     @cached_property
     def closes(self) -> DataFrame:
         """The clean bars that give the quotes their spots."""
-        if self._published:
-            return self.bars
         census, clean_bars = run_together(self.spark, lambda: self.census, lambda: self.bars)
         return census.closes(clean_bars)
 

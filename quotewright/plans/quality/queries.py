@@ -122,6 +122,11 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.stale_price_runs(Market(spark, data_dir).bars)
 
 
+def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean quotes that stood still while the spot moved their value by more than the spread."""
+    return anomalies.stale_quotes(Market(spark, data_dir).options)
+
+
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each expected snapshot has about as many usable contracts as the ones before it."""
     market = Market(spark, data_dir)

@@ -1,5 +1,6 @@
 -- uses: expected_snapshots, winning_quotes
-SELECT *, CASE WHEN n_contracts = 0 THEN 'missing' WHEN n_contracts < usual_contracts / 2 THEN 'thin' ELSE 'ok' END AS status
+SELECT *, CASE WHEN n_contracts = 0 THEN 'missing'
+               WHEN n_contracts < usual_contracts / 2 THEN 'thin' ELSE 'ok' END AS status
 FROM (
     SELECT underlying, date, count(strike) AS n_contracts,
            median(nullif(count(strike), 0)) OVER (

@@ -8,7 +8,8 @@ WITH readable AS (
     FROM (SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS place FROM readable)
     QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY underlying, date)
 ), numbers AS (
-    SELECT *, [if(regexp_full_match(c, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND isfinite(TRY_CAST(c AS DOUBLE)),
+    SELECT *, [if(regexp_full_match(c, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                  AND isfinite(TRY_CAST(c AS DOUBLE)),
                   TRY_CAST(c AS DOUBLE), NULL) FOR c IN texts] AS n
     FROM fields
 )

@@ -31,6 +31,11 @@ def greeks_pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.pnl_attribution(*_positions_and_greeks(market), market.calendar)
 
 
+def book_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's total overnight profit, with and without a delta hedge, its value at risk and its drawdown."""
+    return books.book_performance(greeks_pnl_attribution(spark, data_dir))
+
+
 def transaction_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees and spread costs per book, strategy and month."""
     market = Market(spark, data_dir)

@@ -10,6 +10,10 @@ from quotewright.sources import schemas, stored
 from quotewright.sources.schemas import BAR_KEY, CONTRACT, QUOTE_KEY, SNAPSHOT, SYMBOL, Schema
 from quotewright.sources.tables import Table, Zone
 
+# Raw rows may repeat a key without end. With the arrival order last, even those copies spread over many files.
+_RAW_BAR_ORDER = [*BAR_KEY, "ingest_seq"]
+_RAW_QUOTE_ORDER = ["date", *CONTRACT, "ingest_seq"]
+
 
 def _by_month(day: str = "date") -> dict[str, str]:
     return {"year_month": f"year({day}) * 100 + month({day})"}
@@ -35,19 +39,19 @@ class Lake:
         by_batch = {**by_month, "batch_id": "batch_id"}
         parquet, json = self._parquet, self._json
 
-        def bar_zone(name: str, schema: Schema) -> Zone:
+        def bar_zone(name: str, schema: Schema, order: Sequence[str]) -> Zone:
             return Zone(
-                parquet(name, schema, by_symbol, "symbol", BAR_KEY),
+                parquet(name, schema, by_symbol, "symbol", order),
                 json(f"manifests/{name}", stored.BAR_MANIFESTS, by_symbol, "symbol"),
                 SYMBOL,
                 schemas.BAR_VALUES,
                 {"min_date": "min(date)", "max_date": "max(date)"},
             )
 
-        self.raw_bars = bar_zone("raw/bars", schemas.RAW_BARS)
-        self.clean_bars = bar_zone("clean/bars", schemas.BARS)
+        self.raw_bars = bar_zone("raw/bars", schemas.RAW_BARS, _RAW_BAR_ORDER)
+        self.clean_bars = bar_zone("clean/bars", schemas.BARS, BAR_KEY)
         self.raw_options = Zone(
-            parquet("raw/options", stored.INGESTED_QUOTES, by_day, "underlying", QUOTE_KEY),
+            parquet("raw/options", stored.INGESTED_QUOTES, by_day, "underlying", _RAW_QUOTE_ORDER),
             json("manifests/raw/options", stored.SNAPSHOT_MANIFESTS, by_month, "underlying"),
             SNAPSHOT,
             list(schemas.QUOTES),
@@ -59,6 +63,7 @@ class Lake:
             list(schemas.CLEAN_QUOTES),
             {"n_with_moneyness": "count(moneyness)", "mean_moneyness": "avg(moneyness)"},
         )
+        self.zones = (self.raw_bars, self.raw_options, self.clean_bars, self.clean_options)
         self.clean_rates = parquet("clean/rates", stored.RATES, {"year": "year(date)"}, "date")
         self.bar_history = parquet("history/bars", stored.BAR_HISTORY, by_symbol, "symbol")
 
@@ -79,7 +84,7 @@ class Lake:
 
         self.latest_quotes = parquet("live/latest_quotes", stored.LATEST_QUOTES, _by_month("expiry"), "date")
         self.quote_quality = parquet("live/quote_quality", stored.QUOTE_QUALITY, _by_month("received_day"), "n_rows")
-        self.parity_legs = parquet("live/parity_legs", stored.PARITY_LEGS, by_batch, "date", ["date", *CONTRACT])
+        self.parity_legs = parquet("live/parity_legs", stored.PARITY_LEGS, by_batch, "date", _RAW_QUOTE_ORDER)
         self.parity_alerts = parquet("live/parity_alerts", stored.PARITY_ALERTS, by_batch, "date")
         self.standing_closes = parquet("live/standing_closes", stored.STANDING_PRICES, by_month, "symbol")
         self.latest_closes = parquet("live/latest_closes", stored.LATEST_PRICES, by_symbol, "symbol")

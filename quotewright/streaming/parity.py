@@ -9,7 +9,7 @@ from quotewright.functions.expressions import literal
 from quotewright.operators.census import take_census
 from quotewright.operators.parity import NEAR_THE_MONEY, PARITY_TOLERANCE, RESIDUAL
 from quotewright.operators.quotes import IS_CALL_OR_PUT, attach_spot, candidate_quotes
-from quotewright.runtime import cached, run_together
+from quotewright.runtime import cached, run_together, shuffle_width
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY
 from quotewright.streaming.runner import current_bars, start_merging
@@ -35,28 +35,32 @@ def broken_pairs(legs: DataFrame, batch_id: int, tolerance: float = PARITY_TOLER
 
     Distinct prices in neighbouring time slots are compared first, and only those that break parity are expanded
     to their quotes. A contract that is repeated endlessly at fair prices therefore forms no pairs of quotes.
+    The repeats of a price are salted, so that many tasks share their expansion.
     """
     timed = legs.selectExpr(
-        "*", "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at) AS time"
-    ).selectExpr("*", f"time DIV {_MAX_MICROSECONDS_APART} AS slot")
+        "*",
+        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at) AS time",
+        f"pmod(xxhash64(ingest_seq), {shuffle_width(legs.sparkSession)}) AS salt",
+    ).selectExpr("*", f"time DIV {_MAX_MICROSECONDS_APART} AS slot", "ingest_seq AS seq", "batch_id AS batch")
 
     def side(cp: str, name: str) -> DataFrame:
-        own = {"mid": "mid", "slot": "slot", "time": "time", "seq": "ingest_seq", "batch": "batch_id", "atm": "atm"}
-        return timed.where(f"cp = '{cp}'").selectExpr(*_STRIKE, *(f"{v} AS {name}_{k}" for k, v in own.items()))
+        own = (f"{column} AS {name}_{column}" for column in ("mid", "atm", "slot", "salt", "time", "seq", "batch"))
+        return timed.where(f"cp = '{cp}'").selectExpr(*_STRIKE, *own)
 
     calls, puts = side("C", "call").withColumnRenamed("call_atm", "atm"), side("P", "put")
-    call_level, put_level = [*_STRIKE, "call_slot", "call_mid", "atm"], [*_STRIKE, "put_slot", "put_mid"]
-    broken_levels = (
+    call_level = [*_STRIKE, "call_slot", "call_mid", "call_salt", "atm"]
+    put_level = [*_STRIKE, "put_slot", "put_mid", "put_salt"]
+    broken = (
         calls.selectExpr(*call_level)
         .distinct()
         .selectExpr("*", "explode(sequence(call_slot - 1, call_slot + 1)) AS put_slot")
         .join(puts.selectExpr(*put_level).distinct(), [*_STRIKE, "put_slot"])
-        .selectExpr("*", f"{RESIDUAL} AS residual")
-        .where(f"abs(residual) > {literal(tolerance)}")
+        .where(f"abs({RESIDUAL}) > {literal(tolerance)}")
     )
     return (
-        broken_levels.join(calls, call_level)
-        .join(puts, put_level)
+        broken.join(calls, call_level)
+        .join(broken.join(puts, put_level), broken.columns)
+        .selectExpr("*", f"{RESIDUAL} AS residual")
         .where(f"abs(call_time - put_time) <= {_MAX_MICROSECONDS_APART} AND {batch_id} IN (call_batch, put_batch)")
         .selectExpr("call_seq", "put_seq", *_STRIKE, "atm AS spot", "residual", f"{batch_id}L AS batch_id")
     )

@@ -15,6 +15,10 @@ CLOSURES = [date(2024, 7, 4), date(2025, 7, 4), date(2025, 11, 6), date(2025, 11
 HEALTHY = ["0000007", "^A/B", "a=b %2F", "", "Ünï", "\U0001f4c8", "Ａ", "SPIKY"]
 UNDERLYINGS = [*HEALTHY[:5], "ZEROS", "TWICE", "NOBARS"]
 EXPIRIES = [date(2025, 10, 30) + timedelta(days) for days in (0, 5, 14, 22, 30, 34, 60, 95, 200, 420)]
+STRIKES = [80.0, 90.0, 95.0, 97.5, 100.0, 102.5, 105.0, 110.0, 125.0]
+SPELLINGS = ["impliedVolatility", "implied_volatility", "impliedVol", "impliedVols", "ImpliedVol", "open_interest"]
+NO_RECORDS = ['{"error": 1}', "[1]", "[{}, null]", '[""]', "[[]]", "null"]
+NO_JSON = ['[{"strike": 1', '[{"strike": "1', "<html></html>", "", "[{}] x", "[{'a': 1}]"]
 
 
 def _days(first: date, last: date) -> list[date]:
@@ -51,7 +55,8 @@ class _Maker(random.Random):
             price = close(n, price) if close else price
             adj_close = adjusted(n, price) if adjusted else price
             prices = {"open": price + 0.1, "high": price + 1, "low": price + self.rarely(-1, 2), "close": price}
-            rows.append({"symbol": symbol, "date": day, **prices, "adj_close": adj_close, "volume": self.rarely(n, None)})
+            volume = self.rarely(n, None)
+            rows.append({"symbol": symbol, "date": day, **prices, "adj_close": adj_close, "volume": volume})
         return rows
 
     def raw_bars(self) -> list[dict]:
@@ -108,7 +113,7 @@ class _Maker(random.Random):
             for underlying in UNDERLYINGS
             for day in self.sample(QUOTE_DAYS, 12)
             for expiry in self.sample(EXPIRIES, self.choice([1, 4, 5, 10]))
-            for strike in self.sample([80.0, 90.0, 95.0, 97.5, 100.0, 102.5, 105.0, 110.0, 125.0], self.choice([1, 3, 9]))
+            for strike in self.sample(STRIKES, self.choice([1, 3, 9]))
             for cp in "CP" * self.choice([1, 1, 2])
         ]
         repeated = [self.quote(HEALTHY[0], QUOTE_DAYS[0], EXPIRIES[4], "C", 100.0) for _ in range(len(rows) // 2)]
@@ -146,15 +151,14 @@ class _Maker(random.Random):
         return self.with_copies(rows)
 
     def side(self) -> object:
-        spellings = ["impliedVolatility", "implied_volatility", "impliedVol", "impliedVols", "ImpliedVol", "open_interest"]
-        keys = self.sample(spellings, self.randint(0, 3))
+        keys = self.sample(SPELLINGS, self.randint(0, 3))
         records = []
         for strike in self.choices([90, 95.0, "100", "1e2", 105, None], k=self.randint(0, 8)):
-            fields = record(strike, bid=self.number_text(self.randint(0, 2)), **{key: self.randint(1, 4) for key in keys})
+            bid = self.number_text(self.randint(0, 2))
+            fields = record(strike, bid=bid, **{key: self.randint(1, 4) for key in keys})
             odd = (None, True, [1], {"raw": 1}, 2.5, 1e30, "12.0")
             records.append({key: self.rarely(value, *odd) for key, value in fields.items() if self.random() > 0.1})
-        broken = ['[{"strike": 1', "<html></html>", '{"error": 1}', "[1]", "[{}, null]", "null", "", "[{}] x", "[{'a': 1}]"]
-        return self.rarely(records, None, " [ ] ", *broken, share=0.2)
+        return self.rarely(records, None, " [ ] ", *NO_RECORDS, *NO_JSON, share=0.2)
 
     def vendor_chains(self) -> list[dict]:
         rows = []

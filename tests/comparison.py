@@ -29,7 +29,7 @@ def expected(name: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, wanted: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal names, types and rows. Doubles may differ by ``tolerance``, absolutely or relatively."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert (actual.schema.names, actual.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert actual.num_rows == wanted.num_rows
     measures = [field.name for field in wanted.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(wanted.column_names, key=measures.__contains__)]

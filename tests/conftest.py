@@ -73,6 +73,13 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), symbol_buckets=2)
 
 
+@pytest.fixture(params=["caches kept", "caches lost"])
+def executors_may_be_lost(request: pytest.FixtureRequest, spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test a second time as if every cached block vanished, so that each use recomputes it from lineage."""
+    if request.param == "caches lost":
+        monkeypatch.setattr(type(spark.range(0)), "persist", lambda frame: frame)
+
+
 @pytest.fixture(scope="session")
 def calendar() -> TradingCalendar:
     """January 2024, in which the Mondays 1 and 15 are holidays."""

@@ -45,6 +45,14 @@ def test_alignment_drops_closed_days_and_reports_missing_sessions(spark, calenda
     ]
 
 
+def test_a_given_span_replaces_each_symbols_own(spark, calendar):
+    rows = raw(spark, *map(bar, (2, 4, 5, 8, 9)), bar(5, symbol="young"), bar(8, symbol="young"), bar(2, symbol="gone"))
+    spanned = bars.with_span(rows, jan(4), jan(7))
+    assert rows_of(bars.clean_bars(spanned, calendar), "symbol", "day(date)") == [("A", 4), ("A", 5)]
+    missing = bars.align_to_calendar(spanned, calendar).where("close IS NULL")
+    assert rows_of(missing, "symbol", "day(date)") == [("gone", 4), ("gone", 5), ("young", 4)]
+
+
 def test_examples_are_capped_but_counts_are_not(spark, calendar):
     report = bars.missing_price_report(bars.align_to_calendar(raw(spark, bar(2), bar(31)), calendar)).first()
     assert (report.n_missing, len(report.examples.split(", ")), report.truncated) == (19, 8, True)

@@ -45,7 +45,12 @@ def test_failures_give_status_one(lake, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["ingest-bars"], ["query", "nothing"], ["report", "--date", "2024-01-02", "--today"], ["report", "--date", "soon"]],
+    [
+        ["ingest-bars"],
+        ["query", "nothing"],
+        ["report", "--date", "2024-01-02", "--today"],
+        ["report", "--date", "soon"],
+    ],
 )
 def test_wrong_options_are_usage_errors(arguments):
     with pytest.raises(SystemExit, match="2"):

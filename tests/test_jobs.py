@@ -45,6 +45,7 @@ def test_bar_ingestion_replaces_only_symbols_with_a_readable_pull(spark, calenda
     assert lake.raw_bars.audit().isEmpty()
 
 
+@pytest.mark.usefixtures("executors_may_be_lost")
 def test_option_ingestion_keeps_arrival_order_and_survives_an_empty_pull(spark, calendar, lake):
     first = [
         response(2, [record(100, bid=9), record(90)]),
@@ -63,6 +64,7 @@ def test_option_ingestion_keeps_arrival_order_and_survives_an_empty_pull(spark,
     assert rows_of(lake.skipped_responses.read(), "response_id", "reason") == [(3, "bad_json"), (6, "bad_expiry")]
 
 
+@pytest.mark.usefixtures("executors_may_be_lost")
 def test_bar_history_ignores_the_order_and_repeats_of_pulls(spark, calendar, lake):
     old, new = pull(9, {2: 10, 3: 11, 4: 12}), pull(1, {3: 11, 4: 13, 5: 14}, pulled_at=at(13))
     for delivery in ([new], [old, old, new], [old, pull(2, {}, pulled_at=at(14))]):
@@ -108,6 +110,7 @@ def test_a_stopped_backfill_resumes_and_leaves_other_dates_alone(spark, calendar
     assert sorted(Path(lake.clean_options.table.path).glob("date=2024-01-03/*")) == done
 
 
+@pytest.mark.usefixtures("executors_may_be_lost")
 def test_late_quotes_change_only_what_they_beat_and_only_once(spark, calendar, lake):
     closes = bars(spark, bar(2))
     clean.clean_options(quotes(spark, *(quote(strike=k) for k in (1, 2, 3, 4)), start=10), closes, calendar, lake)
@@ -122,7 +125,8 @@ def test_late_quotes_change_only_what_they_beat_and_only_once(spark, calendar, l
     )
     for _ in range(2):
         clean.merge_quotes(late, closes, lake, log_changes=True)
-        assert rows_of(lake.clean_options.read(), "strike", "ingest_seq") == [(1, 20), (2, 11), (3, 0), (4, 13), (5, 24)]
+        winners = rows_of(lake.clean_options.read(), "strike", "ingest_seq")
+        assert winners == [(1, 20), (2, 11), (3, 0), (4, 13), (5, 24)]
         changes = rows_of(lake.quote_changes.read(), "strike", "change", "old_open_interest")
         assert changes == [(1, "updated", 10), (3, "updated", 10), (5, "inserted", None)]
         assert rows_of(lake.clean_options.manifests.read(), "n_rows") == [5]
@@ -180,6 +184,6 @@ def test_a_daily_run_that_stops_after_every_stage_still_ends_right(spark, calend
             run.run()
     outcome = [("A", jan(2), "ok", 3, 2, 2, 80, 1, 1), ("B", jan(2), "empty_raw", 0, 0, 0, None, None, 0)]
     assert rows_of(run.run()) == outcome
-    assert all(zone.audit().isEmpty() for zone in (lake.raw_bars, lake.raw_options, lake.clean_bars, lake.clean_options))
+    assert all(zone.audit().isEmpty() for zone in lake.zones)
     monkeypatch.setattr(Zone, "refresh_manifests", stop)
     assert rows_of(run.run()) == outcome

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from quotewright.operators import chain_profile, parity, quotes
+from quotewright.operators import census, chain_profile, parity, quotes
 from quotewright.plans.market import Market
+from tests.comparison import assert_same_rows
 from tests.frames import INF, NAN, bar, frame, jan, numbered, quote, rows_of
 
 # Bid, ask, volume and open interest, and the reason for which cleaning drops the row.
@@ -104,6 +105,23 @@ def test_every_raw_row_wins_or_is_rejected_and_cleaning_is_idempotent(spark, awk
     assert rows_of(quotes.clean_quotes(clean)) == rows_of(quotes.clean_quotes(rows.repartition(7)))
 
 
+@pytest.mark.parametrize(("n_copies", "is_skewed"), [(0, False), (5000, True)])
+def test_the_census_finds_a_snapshot_that_would_overload_a_task(spark, monkeypatch, n_copies, is_skewed):
+    monkeypatch.setattr(census, "shuffle_width", lambda _: 8)
+    chains = [quote(date=jan(day), strike=strike) for day in range(2, 22) for strike in range(500)]
+    with census.take_census(raw(spark, *chains, *[quote()] * n_copies)) as found:
+        assert (found.n_snapshots, found.first_date, found.last_date) == (20, jan(2), jan(21))
+        assert found.is_skewed == is_skewed
+
+
+@pytest.mark.parametrize("step", [quotes.clean_quotes, quotes.rejected_quotes])
+def test_colocating_snapshots_changes_no_result(spark, awkward_data, step):
+    rows = Market(spark, awkward_data).table("raw_options")
+    with census.take_census(rows) as even:
+        even.is_skewed = False
+        assert_same_rows(step(rows, even).toArrow(), step(rows).toArrow())
+
+
 @pytest.fixture
 def ladder(spark):
     mids = {80: (21, 0.5), 90: (11, 1), 100: (3, 2.5), 105: (1, None), 110: (0.5, 10.75)}

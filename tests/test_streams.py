@@ -70,6 +70,7 @@ def test_stream_survives_disorder_restarts_and_a_replay(spark, awkward_data, tmp
     assert merged == [0, 1, 1, 2]
 
 
+@pytest.mark.usefixtures("executors_may_be_lost")
 def test_a_late_or_corrected_bar_withdraws_an_alert(spark, calendar, lake):
     steps = [([bar(2, 100), bar(4, 130), bar(5, 13)], [4, 5]), ([bar(3, 115), bar(5, 131)], [])]
     for batch_no, (rows, alert_days) in enumerate(steps):

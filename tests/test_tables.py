@@ -131,7 +131,8 @@ def test_vendor_spellings_and_a_derived_mid_apply_file_by_file(spark, tmp_path):
     pd.DataFrame({"ingest_seq": [1], **shared}).to_parquet(tmp_path / "1.parquet")
     pd.DataFrame({"ingest_seq": [2], **shared, **standard, "implied_vol": [0.3]}).to_parquet(tmp_path / "2.parquet")
     quotes = inputs.scan_option_snapshots(spark, str(tmp_path))
-    assert rows_of(quotes, "ingest_seq", "mid", "open_interest", "implied_vol") == [(1, 1.5, 7, 0.5), (2, None, None, 0.3)]
+    values = rows_of(quotes, "ingest_seq", "mid", "open_interest", "implied_vol")
+    assert values == [(1, 1.5, 7, 0.5), (2, None, None, 0.3)]
 
 
 def test_bar_files_may_differ_in_format_and_header(spark, tmp_path):
@@ -148,8 +149,8 @@ def test_bar_files_may_differ_in_format_and_header(spark, tmp_path):
 
 
 def test_snapshot_files_resolve_their_columns_one_by_one(spark, tmp_path):
-    standard = {"underlying": ["B"], "bid": [1.0], "ask": [2.0], "mid": [None], "open_interest": [3], "openInterest": [4]}
-    pd.DataFrame(standard).to_parquet(tmp_path / "2024-01-02.parquet")
+    standard = {"underlying": ["B"], "bid": [1.0], "ask": [2.0], "mid": [None], "open_interest": [3]}
+    pd.DataFrame({**standard, "openInterest": [4]}).to_parquet(tmp_path / "2024-01-02.parquet")
     (tmp_path / "2024-01-03.csv").write_text("bid,ask,openInterest\n1,2,7\n,2,8\n")
     # A file that is corrupted on purpose, made up for the test.
     (tmp_path / "2024-01-04.parquet").write_text("this is no Parquet file")
