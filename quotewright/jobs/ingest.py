@@ -44,11 +44,12 @@ def ingest_options(
         with take_census(quotes) as census:
             pulled = census.snapshots
             rivals = quotes.unionByName(zone.table.read_for_update(pulled).drop("ingest_seq")) if merge else quotes
-            winners = vendor_chains.dedupe_first_seen(census.colocate(vendor_chains.latest_pull(rivals)))
+            newest = census.colocate(vendor_chains.latest_pull(rivals), in_ranges=True)
+            winners = vendor_chains.dedupe_first_seen(newest)
             run_together(
                 lake.spark,
                 lambda: lake.skipped_responses.upsert(vendor_chains.skipped_responses(chains), ["response_id", "date"]),
-                lambda: zone.table.replace(winners, pulled),
+                lambda: zone.table.replace(winners, pulled, in_ranges=not census.is_skewed),
             )
     zone.refresh_manifests(responses.selectExpr("underlying", "trade_date AS date").distinct())
 

@@ -31,13 +31,16 @@ class Census:
         totals = sizes.selectExpr("count(*)", "min(date)", "max(date)", f"coalesce(max(n_rows) > {fair_share}, false)")
         self.n_snapshots, self.first_date, self.last_date, self.is_skewed = totals.first()
 
-    def colocate(self, quotes: DataFrame) -> DataFrame:
+    def colocate(self, quotes: DataFrame, in_ranges: bool = False) -> DataFrame:
         """Bring each snapshot's quotes together, unless one snapshot has more than a task's fair share of all.
 
         Everything by contract, expiry or snapshot that follows then needs no shuffle of its own. Skewed quotes
         are left as they are, so that each of those steps reduces them before it shuffles by its own, finer key.
+        Partitioning ``in_ranges`` of dates costs a sampling pass, but is also how a zone wants its rows.
         """
-        return quotes if self.is_skewed else quotes.repartition(*SNAPSHOT)
+        if self.is_skewed:
+            return quotes
+        return quotes.repartitionByRange("date", "underlying") if in_ranges else quotes.repartition(*SNAPSHOT)
 
     def closes(self, bars: DataFrame) -> DataFrame:
         """The clean bars of the snapshots, at most one each. If those are few, quotes join them without a shuffle."""

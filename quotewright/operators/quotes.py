@@ -30,7 +30,8 @@ CLEAN_CP = f"if({IS_CALL_OR_PUT}, cp, upper({strip('cp')}))"
 # The price at which a clean quote is valued. The stored mid may be missing or stale.
 MARK = "((bid + ask) / 2)"
 
-_BEST_FIRST = over([*EXPIRY_KEY, "strike", "cp"], "open_interest DESC, ingest_seq", SO_FAR)
+_BY_STRIKE = (*EXPIRY_KEY, "strike", "cp")
+_BEST_FIRST = "open_interest DESC, ingest_seq"
 _DEFAULTS = {"mid": mean_of_known("bid", "ask"), "cp": "''"}
 # Implied by the rules above, but stated on the stored values, which lets Parquet skip whole pages.
 _SCAN_FILTERS = {"bid": "bid > 0", "ask": "ask > 0", "strike": "strike IS NOT NULL"}
@@ -63,13 +64,14 @@ def normalize_contract_keys(quotes: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_max_open_interest(quotes: DataFrame) -> DataFrame:
+def dedupe_max_open_interest(quotes: DataFrame, key: Sequence[str] = _BY_STRIKE) -> DataFrame:
     """Keep the quote with the most open interest for each contract of a snapshot, ties to the first to arrive.
 
     If this needs a shuffle, Spark applies the rank limit before it too, so a much-repeated contract costs one
-    row per task. The rows leave in order of strike, which is how most later windows want them.
+    row per task. The rows leave sorted by ``key``, the quote key in the order that suits the next step.
     """
-    return quotes.selectExpr("*", f"row_number() {_BEST_FIRST} AS standing").where("standing = 1").drop("standing")
+    ranked = quotes.selectExpr("*", f"row_number() {over(key, _BEST_FIRST)} AS standing")
+    return ranked.where("standing = 1").drop("standing")
 
 
 def candidate_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
@@ -132,7 +134,8 @@ def cleaning_summary(quotes: DataFrame, requested: DataFrame) -> DataFrame:
 def _with_winner(candidates: DataFrame, census: Census | None) -> DataFrame:
     """The candidates, or at least those that have a rival, with the ``winner_seq`` of their contract."""
     if census and not census.is_skewed:
-        return census.colocate(candidates).selectExpr("*", f"first(ingest_seq) {_BEST_FIRST} AS winner_seq")
+        winner = f"first(ingest_seq) {over(_BY_STRIKE, _BEST_FIRST, SO_FAR)}"
+        return census.colocate(candidates).selectExpr("*", f"{winner} AS winner_seq")
     # One contract may dominate. Unlike a window, an aggregation and a join are steps that Spark can split.
     contested = (
         candidates.groupBy(*QUOTE_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quotewright.functions.expressions import columns, over
 from quotewright.functions.values import mean_of_known, parse_count, parse_iso_date, parse_number
-from quotewright.sources.schemas import QUOTE_KEY, SNAPSHOT, ddl
+from quotewright.sources.schemas import SNAPSHOT, STORED_QUOTE_KEY, ddl
 
 # The vendor's spellings of two fields, the preferred one first.
 IMPLIED_VOL_KEYS = ("impliedVolatility", "implied_volatility", "impliedVol", "impliedVols")
@@ -143,5 +143,5 @@ def latest_pull(quotes: DataFrame) -> DataFrame:
 
 def dedupe_first_seen(quotes: DataFrame) -> DataFrame:
     """Keep the quote that arrived first for each contract of a snapshot."""
-    ranked = quotes.selectExpr("*", f"row_number() {over(QUOTE_KEY[::-1], 'ingest_seq')} AS arrival")
+    ranked = quotes.selectExpr("*", f"row_number() {over(STORED_QUOTE_KEY, 'ingest_seq')} AS arrival")
     return ranked.where("arrival = 1").drop("arrival")

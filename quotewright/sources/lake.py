@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from quotewright.sources import schemas, stored
-from quotewright.sources.schemas import BAR_KEY, CONTRACT, QUOTE_KEY, SNAPSHOT, SYMBOL, Schema
+from quotewright.sources.schemas import BAR_KEY, SNAPSHOT, STORED_QUOTE_KEY, SYMBOL, Schema
 from quotewright.sources.tables import Table, Zone
 
 # Raw rows may repeat a key without end. With the arrival order last, even those copies spread over many files.
 _RAW_BAR_ORDER = [*BAR_KEY, "ingest_seq"]
-_RAW_QUOTE_ORDER = ["date", *CONTRACT, "ingest_seq"]
+_RAW_QUOTE_ORDER = [*STORED_QUOTE_KEY, "ingest_seq"]
 
 
 def _by_month(day: str = "date") -> dict[str, str]:
@@ -57,7 +57,7 @@ class Lake:
             list(schemas.QUOTES),
         )
         self.clean_options = Zone(
-            parquet("clean/options", stored.CLEAN_OPTIONS, by_day, "underlying", QUOTE_KEY),
+            parquet("clean/options", stored.CLEAN_OPTIONS, by_day, "underlying", STORED_QUOTE_KEY),
             json("manifests/clean/options", stored.CLEAN_SNAPSHOT_MANIFESTS, by_month, "underlying"),
             SNAPSHOT,
             list(schemas.CLEAN_QUOTES),

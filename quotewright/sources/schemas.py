@@ -14,6 +14,8 @@ SNAPSHOT = ["underlying", "date"]
 EXPIRY_KEY = [*SNAPSHOT, "expiry"]
 QUOTE_KEY = [*EXPIRY_KEY, "cp", "strike"]
 CONTRACT = ["underlying", "expiry", "cp", "strike"]
+# The quote key in the order in which the zones store their rows.
+STORED_QUOTE_KEY = ["date", *CONTRACT]
 
 PRICES = ["open", "high", "low", "close"]
 BAR_VALUES = [*PRICES, "adj_close", "volume"]

@@ -70,23 +70,26 @@ class Table:
         """
         for staged in map(posixpath.dirname, matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")):
             if not path_exists(self.spark, f"{staged}/_RECOVERED"):
-                self._write(self._open([staged], staged))
+                self._write(self._shuffled(self._open([staged], staged)))
                 create_marker(self.spark, f"{staged}/_RECOVERED")
 
-    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame, in_ranges: bool = False) -> None:
         """Store ``rows`` in place of the stored rows that agree with a row of ``keys``.
 
-        ``keys`` must cover ``rows``. A key without new rows is left with none.
+        ``keys`` must cover ``rows``. A key without new rows is left with none. With ``in_ranges``, the caller has
+        partitioned ``rows`` by ranges of their keys, and they are written without a further shuffle.
         """
+        fresh = self._placed(rows)
         if not self.exists():
-            self.replace_partitions(rows)
+            self._write(fresh if in_ranges else self._shuffled(fresh))
             return
         self.finish_interrupted_write()
         with cached(keys):
             folders = self._folders_of(keys)
-            stored = self._open_folders(folders)
-            kept = null_safe_join(self._rows(stored), keys, keys.columns, "left_anti")
-            self._overwrite(stored, self._confined(self._placed(rows), folders).unionByName(self._placed(kept)))
+            fresh, stored = self._confined(fresh, folders), self._open_folders(folders)
+            kept = self._placed(null_safe_join(self._rows(stored), keys, keys.columns, "left_anti"))
+            both = fresh.unionByName(self._shuffled(kept)) if in_ranges else self._shuffled(fresh.unionByName(kept))
+            self._overwrite(stored, both)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with the same ``key``."""
@@ -100,17 +103,21 @@ class Table:
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the new ones are complete."""
         self.finish_interrupted_write()
-        self._overwrite(self._open_all(), self._placed(rows))
+        self._overwrite(self._open_all(), self._shuffled(self._placed(rows)))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
         self.finish_interrupted_write()
-        self._write(self._placed(rows))
+        self._write(self._shuffled(self._placed(rows)))
 
     @property
     def _derived(self) -> list[str]:
         return [name for name in self.partitions if name not in self.schema]
 
+    @property
+    def _sort_key(self) -> list[str]:
+        return list(dict.fromkeys([*self.partitions, *self.order]))
+
     @property
     def _folder(self) -> str:
         """The SQL for the name of a row's partition folder."""
@@ -168,13 +175,13 @@ class Table:
             fillers = self._open(stale, self.path).selectExpr(*self.partitions).distinct()
             self._write(self._open([], self.path).unionByName(fillers, allowMissingColumns=True))
 
+    def _shuffled(self, placed: DataFrame) -> DataFrame:
+        """Share the rows among tasks so that a partition gets few files, but a large one more than one."""
+        return placed.repartitionByRange(*self._sort_key) if self.order else placed.hint("rebalance", *self.partitions)
+
     def _write(self, placed: DataFrame) -> None:
         layout_marker = self._check_layout()
-        if self.order:
-            order = list(dict.fromkeys([*self.partitions, *self.order]))
-            arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            arranged = placed.hint("rebalance", *self.partitions)
+        arranged = placed.sortWithinPartitions(*self._sort_key)
         writer = arranged.write.options(partitionOverwriteMode="dynamic", **self._options)
         writer.save(self.path, self.format, "overwrite", list(self.partitions))
         create_marker(self.spark, layout_marker)
@@ -205,10 +212,10 @@ class Zone:
             raise FileNotFoundError(f"nothing is published at {self.table.path}")
         return self.read()
 
-    def publish(self, rows: DataFrame, units: DataFrame) -> None:
+    def publish(self, rows: DataFrame, units: DataFrame, in_ranges: bool = False) -> None:
         """Replace ``units`` with ``rows``; a unit without rows is emptied and gets a manifest all the same."""
         with cached(units):
-            self.table.replace(rows, units)
+            self.table.replace(rows, units, in_ranges)
             self.refresh_manifests(units)
 
     def refresh_manifests(self, units: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Live statistics of the bar feed, in which the last delivery of a symbol's day stands.
 
 A symbol whose new bars all follow its last known one continues from that bar alone. Only a symbol with a late
-or corrected bar has its stored history replayed.
+or corrected bar has its stored history replayed, and a batch without any does not read the history at all.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from quotewright.functions.statistics import annualized, with_exponential_mean
 from quotewright.functions.values import finite
 from quotewright.operators.continuity import with_moves
 from quotewright.operators.volatility import EWMA_DECAY
-from quotewright.runtime import cached
+from quotewright.runtime import broadcast_if_small, cached
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import BAR_KEY, SYMBOL
 from quotewright.sources.tables import Table
@@ -42,11 +42,12 @@ def _absorb(arrivals: DataFrame, standing: Table, latest: Table) -> DataFrame:
     starts = arrivals.groupBy("symbol").agg(*named(start="min(date)"))
     known = latest.read_for_update(starts.selectExpr("symbol")).join(starts, "symbol")
     revised = known.where("start <= date").selectExpr("symbol")
-    return (
-        arrivals.join(revised, "symbol", "left_anti")
-        .unionByName(standing.read().join(revised, "symbol", "left_semi"))
-        .unionByName(known.where("start > date").drop("start"), allowMissingColumns=True)
-    )
+    runs = arrivals
+    if n_revised := revised.count():
+        revised = broadcast_if_small(revised, n_revised)
+        histories = standing.read().join(revised, "symbol", "left_semi")
+        runs = arrivals.join(revised, "symbol", "left_anti").unionByName(histories)
+    return runs.unionByName(known.where("start > date").drop("start"), allowMissingColumns=True)
 
 
 def merge_return_alerts(batch: DataFrame, calendar: TradingCalendar, lake: Lake) -> None:

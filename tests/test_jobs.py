@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotewright.jobs import clean, ingest, report
 from quotewright.jobs.daily import DailyRun
+from quotewright.operators import census
 from quotewright.operators.sessions import Selection
 from quotewright.sources.tables import Zone
 from tests.frames import at, bar, frame, jan, numbered, pull, quote, record, response, rows_of
@@ -110,6 +114,24 @@ def test_a_stopped_backfill_resumes_and_leaves_other_dates_alone(spark, calendar
     assert sorted(Path(lake.clean_options.table.path).glob("date=2024-01-03/*")) == done
 
 
+@pytest.mark.parametrize("width", [1, 1000], ids=["even", "skewed"])
+def test_recleaning_some_snapshots_keeps_all_of_them_whole_and_ordered(spark, calendar, lake, monkeypatch, width):
+    monkeypatch.setattr(census, "shuffle_width", lambda _: width)
+    keys = list(product((3, 2), "BAC", "PC", (9.0, 1.0, 5.0)))
+    chains = [quote(date=jan(day), underlying=name, cp=cp, strike=strike) for day, name, cp, strike in keys]
+    clean.clean_options(quotes(spark, *chains), bars(spark), calendar, lake)
+    corrected = quotes(spark, *chains, *({**row, "open_interest": 11} for row in chains))
+    clean.clean_options(corrected, bars(spark), calendar, lake, Selection(symbol="B"))
+
+    in_files = defaultdict(list)
+    for path in sorted(Path(lake.clean_options.table.path).glob("*/part-*")):
+        for row in pq.ParquetFile(path).read().to_pylist():
+            in_files[path.parent.name, row["underlying"]].append((row["cp"], row["strike"], row["open_interest"]))
+    assert len(in_files) == 6
+    for (_, name), chain in in_files.items():
+        assert chain == list(product("CP", (1, 5, 9), [11 if name == "B" else 10]))
+
+
 @pytest.mark.usefixtures("executors_may_be_lost")
 def test_late_quotes_change_only_what_they_beat_and_only_once(spark, calendar, lake):
     closes = bars(spark, bar(2))
