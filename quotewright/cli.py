@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -52,6 +53,7 @@ _OPTIONS = {
     "--today": {**_DAY, "nargs": "?", "const": date.today(), "help": "today or the given day, if it is a session"},
     "--start": {**_DAY, "help": "the first day of a range of sessions"},
     "--end": {**_DAY, "help": "the last day of that range"},
+    "--cutoff": {**_DAY, "help": "the last day that a model may learn from"},
     "--raw": {"metavar": "PATH", "help": "a Parquet table to clean instead of the lake's raw zone"},
     "--strict": {**_FLAG, "help": "fail, and publish nothing, if any symbol is rejected"},
     "--resume": {**_FLAG, "help": "skip snapshots that are already published in full"},
@@ -63,6 +65,8 @@ _OPTIONS = {
     "stream": {"choices": sorted(_STREAMS)},
     "query": {"metavar": "QUERY", "choices": sorted(all_queries()), "help": "a name that the list command shows"},
 }
+# The options that some queries take, and the parameters that they set.
+_QUERY_PARAMETERS = {"start": "first", "end": "last", "cutoff": "cutoff"}
 _LAKE = ["--lake", "--symbol-buckets", "--snapshot-buckets"]
 _JOB = [*_LAKE, "--data", "--exchange"]
 _SELECTION = ["--symbol", "--date", "--today", "--start", "--end"]
@@ -80,7 +84,7 @@ _COMMANDS = {
     "research": [*_LAKE, "--data"],
     "audit": _LAKE,
     "stream": ["stream", *_JOB, "--every"],
-    "query": ["query", "--data", "--lake", "--out"],
+    "query": ["query", "--data", "--lake", "--out", "--start", "--end", "--cutoff"],
     "list": [],
 }
 
@@ -89,6 +93,11 @@ class UsageError(Exception):
     """The options do not say what to do."""
 
 
+def _tally(title: str, rows: DataFrame, column: str) -> None:
+    print(f"{title}:")
+    rows.groupBy(column).count().sort(column).show(truncate=False)
+
+
 class Commands:
     """One method per command. Spark starts when a command first needs it."""
 
@@ -98,10 +107,13 @@ class Commands:
     def ingest_bars(self) -> None:
         """Landed bar pulls to the raw bar zone."""
         ingest.ingest_bars(self._table("vendor_bars"), self._calendar, self._lake, self.args.symbol)
+        _tally("Failed pulls on record", only_symbol(self._lake.failed_pulls.read(), self.args.symbol), "missing")
 
     def ingest_options(self) -> None:
         """Landed chain responses to the raw option zone."""
-        ingest.ingest_options(self._table("vendor_chains"), self._calendar, self._lake, self._selection())
+        selection, calendar, lake = self._selection(), self._calendar, self._lake
+        ingest.ingest_options(self._table("vendor_chains"), calendar, lake, selection)
+        _tally("Skipped responses on record", selection.select(lake.skipped_responses.read(), calendar), "reason")
 
     def merge_bar_history(self) -> None:
         """Merge landed bar pulls into the growing history."""
@@ -121,7 +133,7 @@ class Commands:
         """Validate raw bars and publish the complete histories."""
         raw = inputs.scan_bars(self._spark, self.args.raw) if self.args.raw else self._lake.raw_bars.require()
         clean.clean_bars(raw, self._calendar, self._lake, self.args.symbol, self.args.strict)
-        only_symbol(self._lake.bar_verdicts.read(), self.args.symbol).groupBy("status").count().show()
+        _tally("Symbols", only_symbol(self._lake.bar_verdicts.read(), self.args.symbol), "status")
 
     def clean_options(self) -> None:
         """Publish clean snapshots, their cleaning summary and the quarantine of dropped rows."""
@@ -184,10 +196,16 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query; with --lake, on its published clean zones."""
-        data_dir = self._required("data")
+        data_dir, query = self._required("data"), all_queries()[self.args.query]
+        arguments = {}
+        for option, parameter in _QUERY_PARAMETERS.items():
+            if (value := getattr(self.args, option)) is not None:
+                if parameter not in inspect.signature(query).parameters:
+                    raise UsageError(f"{self.args.query} takes no --{option}")
+                arguments[parameter] = value
         if self.args.lake:
             self._spark.conf.set(PUBLISHED_LAKE_SETTING, self.args.lake)
-        result = all_queries()[self.args.query](self._spark, data_dir)
+        result = query(self._spark, data_dir, **arguments)
         if self.args.out:
             result.write.parquet(self.args.out)
         else:

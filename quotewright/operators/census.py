@@ -12,10 +12,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewright.functions.expressions import named
+from quotewright.functions.expressions import literal, named
 from quotewright.runtime import broadcast_if_small, cached, shuffle_width
 from quotewright.sources.schemas import BAR_KEY, SNAPSHOT
 
+# However many tasks there are, a snapshot within both of these bounds holds none of them up for long.
+HARMLESS_ROWS = 100_000
+HARMLESS_SHARE = 0.1
+
 
 def snapshot_sizes(quotes: DataFrame) -> DataFrame:
     """The ``n_rows`` of each snapshot."""
@@ -28,9 +32,15 @@ class Census:
     def __init__(self, sizes: DataFrame):
         self.snapshots = sizes.selectExpr(*SNAPSHOT)
         fair_share = f"sum(n_rows) / {shuffle_width(sizes.sparkSession)}"
-        totals = sizes.selectExpr("count(*)", "min(date)", "max(date)", f"coalesce(max(n_rows) > {fair_share}, false)")
+        limit = f"greatest({fair_share}, least({HARMLESS_ROWS}, sum(n_rows) * {literal(HARMLESS_SHARE)}))"
+        totals = sizes.selectExpr("count(*)", "min(date)", "max(date)", f"coalesce(max(n_rows) > {limit}, false)")
         self.n_snapshots, self.first_date, self.last_date, self.is_skewed = totals.first()
 
+    @property
+    def spans_date(self) -> Column:
+        """True for a ``date`` from the first snapshot to the last. As a filter, this prunes a scan."""
+        return F.col("date").between(self.first_date, self.last_date)
+
     def colocate(self, quotes: DataFrame, in_ranges: bool = False) -> DataFrame:
         """Bring each snapshot's quotes together, unless one snapshot has more than a task's fair share of all.
 
@@ -45,7 +55,7 @@ class Census:
     def closes(self, bars: DataFrame) -> DataFrame:
         """The clean bars of the snapshots, at most one each. If those are few, quotes join them without a shuffle."""
         days = broadcast_if_small(self.snapshots.toDF(*BAR_KEY), self.n_snapshots)
-        in_span = bars.where(F.col("date").between(self.first_date, self.last_date)).selectExpr(*BAR_KEY, "close")
+        in_span = bars.where(self.spans_date).selectExpr(*BAR_KEY, "close")
         return broadcast_if_small(in_span.join(days, BAR_KEY, "left_semi"), self.n_snapshots)
 
 

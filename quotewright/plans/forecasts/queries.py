@@ -52,7 +52,7 @@ def volatility_model_forecast(spark: SparkSession, data_dir: str, cutoff: date =
     """Next week's volatility from one model for all symbols. Its RMSE and bias are stored and logged."""
     market = Market(spark, data_dir)
     forecasts = pooled.volatility_forecast(market.daily_inputs, cutoff)
-    record_scores(pooled.forecast_scores(forecasts), "volatility_forecast", cutoff, market.lake)
+    record_scores(pooled.forecast_scores(forecasts), "volatility_forecast", cutoff, market.score_lake)
     return forecasts
 
 
@@ -60,7 +60,7 @@ def volatility_spike_signal(spark: SparkSession, data_dir: str, cutoff: date = T
     """The chance of a volatility spike next week. Its area under the ROC curve is stored and logged."""
     market = Market(spark, data_dir)
     signals = pooled.spike_signal(market.daily_inputs, cutoff)
-    record_scores(pooled.signal_scores(signals), "spike_signal", cutoff, market.lake)
+    record_scores(pooled.signal_scores(signals), "spike_signal", cutoff, market.score_lake)
     return signals
 
 

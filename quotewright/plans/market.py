@@ -142,3 +142,8 @@ class Market:
     def lake(self) -> Lake:
         """A new, empty lake on shared storage, for queries that run a job and read back what it stored."""
         return Lake(self.spark, scratch_folder(self.spark))
+
+    @property
+    def score_lake(self) -> Lake:
+        """Where models keep their scores: the published lake if there is one, so that they add up over time."""
+        return self._published or self.lake

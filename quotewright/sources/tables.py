@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -19,6 +19,11 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 _LAYOUT_MARKER = "_PARTITIONED_BY."
 
 
+def _folder_name(partitions: Iterable[str]) -> str:
+    """The SQL for the folder in which Spark keeps a row, such as ``date=2025-01-02``."""
+    return " || '/' || ".join(f"'{name}=' || {name}" for name in partitions)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder that is only ever written through Spark's dynamic partition overwrite.
@@ -45,13 +50,13 @@ class Table:
         """Whether anything was ever written."""
         return path_exists(self.spark, self.path)
 
-    def read(self, partition_filter: str = "true") -> DataFrame:
-        """The rows of all partitions, or of those that pass a filter; none if the table was never written."""
-        return self._rows(self._open_all().where(partition_filter))
+    def read(self) -> DataFrame:
+        """All rows; none if the table was never written."""
+        return self._rows(self._open_all())
 
-    def read_partitions_of(self, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions that the rows of ``keys`` fall in."""
-        return self._rows(self._open_folders(self._folders_of(keys))) if self.exists() else self.read()
+    def read_partitions_of(self, keys: DataFrame, levels: int | None = None) -> DataFrame:
+        """All rows of the partitions that the rows of ``keys`` fall in, by all or the first ``levels`` columns."""
+        return self._rows(self._open_folders(self._folders_of(keys, levels))) if self.exists() else self.read()
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``, scanning only the partitions that can hold them."""
@@ -118,11 +123,6 @@ class Table:
     def _sort_key(self) -> list[str]:
         return list(dict.fromkeys([*self.partitions, *self.order]))
 
-    @property
-    def _folder(self) -> str:
-        """The SQL for the name of a row's partition folder."""
-        return " || '/' || ".join(f"'{name}=' || {name}" for name in self.partitions)
-
     @property
     def _options(self) -> Mapping[str, str]:
         return _JSON_OPTIONS if self.format == "json" else {}
@@ -133,15 +133,16 @@ class Table:
     def _rows(self, placed: DataFrame) -> DataFrame:
         return placed.where(f"{self.required} IS NOT NULL").selectExpr(*self.schema)
 
-    def _folders_of(self, keys: DataFrame) -> list[str]:
+    def _folders_of(self, keys: DataFrame, levels: int | None = None) -> list[str]:
         """The partitions that ``keys`` fall in: at most one short text per day and bucket."""
-        partitions = keys.select(*named(**self.partitions)).distinct()
-        return sorted(folder for (folder,) in partitions.selectExpr(self._folder).collect())
+        partitions = keys.select(*named(**self.partitions)[:levels]).distinct()
+        return sorted(folder for (folder,) in partitions.selectExpr(_folder_name(partitions.columns)).collect())
 
     def _confined(self, placed: DataFrame, folders: Sequence[str]) -> DataFrame:
         """Fail the write on a row outside ``folders``, which would push out the rest of its partition."""
-        within = f"{self._folder} IN ({', '.join(map(repr, folders))})" if folders else "false"
-        checked = f"if({within}, {self.required}, raise_error('no key covers the rows for ' || {self._folder}))"
+        folder = _folder_name(self.partitions)
+        within = f"{folder} IN ({', '.join(map(repr, folders))})" if folders else "false"
+        checked = f"if({within}, {self.required}, raise_error('no key covers the rows for ' || {folder}))"
         return placed.withColumns(columns(**{self.required: checked}))
 
     def _check_layout(self) -> str:

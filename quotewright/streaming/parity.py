@@ -9,7 +9,7 @@ from quotewright.functions.expressions import literal
 from quotewright.operators.census import take_census
 from quotewright.operators.parity import NEAR_THE_MONEY, PARITY_TOLERANCE, RESIDUAL
 from quotewright.operators.quotes import IS_CALL_OR_PUT, attach_spot, candidate_quotes
-from quotewright.runtime import cached, run_together, shuffle_width
+from quotewright.runtime import cached, shuffle_width
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY
 from quotewright.streaming.runner import current_bars, start_merging
@@ -66,28 +66,19 @@ def broken_pairs(legs: DataFrame, batch_id: int, tolerance: float = PARITY_TOLER
     )
 
 
-def _append(arrivals: DataFrame, batch_id: int, lake: Lake) -> None:
-    first, last = arrivals.selectExpr("min(date)", "max(date)").first()
-    if first is None:
-        return
-    earlier = (
-        lake.parity_legs.read(f"batch_id < {batch_id} AND year_month BETWEEN {first:%Y%m} AND {last:%Y%m}")
-        .where(f"date >= {literal(first)} AND date <= {literal(last)}")
-        .join(arrivals.selectExpr(*_STRIKE).distinct(), _STRIKE, "left_semi")
-    )
-    run_together(
-        lake.spark,
-        lambda: lake.parity_alerts.replace_partitions(broken_pairs(arrivals.unionByName(earlier), batch_id)),
-        lambda: lake.parity_legs.replace_partitions(arrivals),
-    )
-
-
 def merge_parity_alerts(batch: DataFrame, batch_id: int, bars: DataFrame, lake: Lake) -> None:
     """Append a batch's legs and the alerts that they complete, each to partitions that only this batch writes."""
     with take_census(batch) as census:
         legs = parity_legs(batch, census.closes(bars))
         with cached(legs.selectExpr("*", f"{batch_id}L AS batch_id")) as arrivals:
-            _append(arrivals, batch_id, lake)
+            lake.parity_legs.replace_partitions(arrivals)
+            earlier = (
+                lake.parity_legs.read_partitions_of(census.snapshots, levels=1)
+                .where(f"batch_id < {batch_id}")
+                .where(census.spans_date)
+                .join(arrivals.selectExpr(*_STRIKE).distinct(), _STRIKE, "left_semi")
+            )
+            lake.parity_alerts.replace_partitions(broken_pairs(arrivals.unionByName(earlier), batch_id))
 
 
 def start_parity_alerts(

@@ -31,6 +31,34 @@ def test_one_symbol_and_day_from_landing_to_a_query(spark, lake, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "open_interest") == [10]
 
 
+def test_a_query_takes_its_own_dates(spark, tmp_path):
+    write_table(tmp_path, "exchange_closures", [("NYSE", jan(1), "holiday")])
+    places, span = ["--data", str(tmp_path), "--out", str(tmp_path / "out")], ["--start=2024-01-01", "--end=2024-01-03"]
+    assert main(["query", "trading_calendar", *places, *span]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "date") == [jan(2), jan(3)]
+
+
+def test_an_archive_is_imported_cleaned_and_corrected(lake, tmp_path):
+    # Both files are made up for the test.
+    for folder, name, text in [
+        ("bars", "A.csv", "Date,Open,High,Low,Close,Volume\n2024-01-02,80,80,80,80,5\n"),
+        ("options", "2024-01-02.csv", "expiry,cp,strike,bid,ask,volume,openInterest\n2024-01-19,c,100,1,2,3,4\n"),
+    ]:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / name).write_text(text)
+    write_table(tmp_path, "raw_options", numbered([quote(bid=1.25)], start=2))
+    for command in (
+        ["import-files", "--bars", str(tmp_path / "bars"), "--options", str(tmp_path / "options"), "--symbol", "A"],
+        ["clean-bars"],
+        ["clean-options"],
+        ["merge-quotes", "--raw", str(tmp_path / "raw_options.parquet")],
+        ["audit"],
+    ):
+        assert main([*command, "--lake", lake.root]) == 0
+    assert rows_of(lake.clean_options.read(), "bid", "moneyness") == [(1.25, 1.25)]
+    assert rows_of(lake.quote_changes.read(), "change", "old_bid", "old_open_interest") == [("updated", 1, 4)]
+
+
 def test_a_stream_takes_in_what_has_landed_and_ends(lake, tmp_path):
     write_table(tmp_path, "raw_options", numbered([quote(), quote(bid=0.0), quote(bid=9.0)]))
     assert main(["stream", "quote-quality", "--data", str(tmp_path), "--lake", lake.root]) == 0
@@ -48,6 +76,7 @@ def test_failures_give_status_one(lake, tmp_path):
     [
         ["ingest-bars"],
         ["query", "nothing"],
+        ["query", "date_gaps", "--data", "anywhere", "--cutoff", "2024-01-02"],
         ["report", "--date", "2024-01-02", "--today"],
         ["report", "--date", "soon"],
     ],
