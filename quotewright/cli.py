@@ -86,6 +86,7 @@ _COMMANDS = {
     "stream": ["stream", *_JOB, "--every"],
     "query": ["query", "--data", "--lake", "--out", "--start", "--end", "--cutoff"],
     "list": [],
+    "describe": ["query"],
 }
 
 
@@ -141,7 +142,8 @@ class Commands:
         if self.args.raw:
             raw, listing = inputs.scan_option_snapshots(self._spark, self.args.raw), None
         else:
-            raw, listing = lake.raw_options.read(), lake.raw_options.manifests.read()
+            listing = lake.raw_options.manifests.read()
+            raw = lake.raw_options.table.read_partitions_of(selection.select(listing, calendar))
         job = clean.clean_options if selection.first is None else clean.backfill_options
         job(raw, lake.clean_bars.read(), calendar, lake, selection, self.args.resume, listing)
         clean.quarantine_quotes(selection.select(raw, calendar), lake)
@@ -216,6 +218,10 @@ class Commands:
         for name, query in sorted(all_queries().items()):
             print(f"{name:29} {query.__doc__.splitlines()[0]}")
 
+    def describe(self) -> None:
+        """Explain what a ready-made query returns."""
+        print(inspect.getdoc(all_queries()[self.args.query]))
+
     def _required(self, option: str) -> str:
         if getattr(self.args, option) is None:
             raise UsageError(f"this command needs --{option}")

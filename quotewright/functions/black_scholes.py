@@ -53,7 +53,7 @@ def with_black_scholes(contracts: DataFrame, volatility: str) -> DataFrame:
             f"{volatility} * sqrt(years) AS _deviation",
             "strike * exp(-rate * years) AS _discounted",
         )
-        .selectExpr("*", "_sign * (ln(spot / _discounted) / _deviation + _deviation / 2) AS _d1")
+        .selectExpr("*", "_sign * ((ln(spot / strike) + rate * years) / _deviation + _deviation / 2) AS _d1")
         .selectExpr("*", "_d1 - _sign * _deviation AS _d2")
         .selectExpr(
             "*",

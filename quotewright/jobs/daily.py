@@ -107,7 +107,7 @@ class DailyRun:
         return self.selection.select(frame, self.calendar)
 
     def _raw_quotes(self) -> DataFrame:
-        return self._selected(self.lake.raw_options.read())
+        return self._selected(self.lake.raw_options.table.read_partitions_of(self._snapshots()))
 
     def _snapshots(self) -> DataFrame:
         return self._selected(self.lake.raw_options.manifests.read()).selectExpr(*SNAPSHOT)

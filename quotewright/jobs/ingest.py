@@ -11,7 +11,7 @@ from quotewright.operators.census import take_census
 from quotewright.operators.sessions import ALL_SESSIONS, Selection, only_symbol
 from quotewright.runtime import cached, run_together
 from quotewright.sources.lake import Lake
-from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, SNAPSHOT
+from quotewright.sources.schemas import BAR_KEY, BAR_VALUES
 from quotewright.sources.tables import Zone
 
 

@@ -31,9 +31,12 @@ _PARAMETERS = ["long_run_variance", "alpha", "beta", "gamma"]
 
 
 def _coefficients(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Map the unit box onto exactly the admissible ``alpha``, ``beta`` and ``gamma``."""
+    """Map the unit box onto exactly the admissible ``alpha``, ``beta`` and ``gamma``.
+
+    The map is finest near full persistence and little reaction to news, where the likelihood changes fastest.
+    """
     persistence = 1 - (1 - MAX_PERSISTENCE) ** point[0]
-    news = persistence * point[1] ** 2
+    news = persistence * point[1] ** 3
     asymmetry = point[2] if len(point) > 2 else np.zeros_like(news)
     return news * (1 - asymmetry), persistence - news, 2 * news * asymmetry
 

@@ -14,86 +14,141 @@ from quotewright.plans.market import Market
 def trading_calendar(
     spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = date(2026, 12, 31)
 ) -> DataFrame:
-    """The numbered sessions of every exchange in a range."""
+    """The numbered sessions of every exchange in a range.
+
+    A session is a weekday that is not listed as a closure. One row per exchange and session, with the session
+    before it, for tools that count in trading days.
+    """
     return sessions.trading_calendar(Market(spark, data_dir).table("exchange_closures"), first, last)
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the complete histories to the clean bar zone, and return the zone."""
+    """Publish the complete histories to the clean bar zone, and return the zone.
+
+    One row per accepted symbol and session, with prices as traded. A symbol with a repeated date or a missing price
+    is left out whole, so that no return is ever taken across a hole.
+    """
     market = Market(spark, data_dir)
     clean.clean_bars(market.scan_bars(), market.calendar, market.lake)
     return market.lake.clean_bars.read()
 
 
 def clean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a short rate for every session, and return the table."""
+    """Publish a short rate for every session, and return the table.
+
+    One row per session, with the latest rate known by then as a fraction. ``stale_days`` says how old that rate is.
+    """
     market = Market(spark, data_dir)
     clean.clean_rates(market.table("bill_rates"), market.calendar, market.lake)
     return market.lake.clean_rates.read()
 
 
 def bar_validation_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why cleaning accepts or rejects each symbol."""
+    """Why cleaning accepts or rejects each symbol.
+
+    One row per raw symbol, with its date bounds, a count of each kind of defect and the gravest one as ``status``.
+    Exactly the ``ok`` symbols get clean bars.
+    """
     market = Market(spark, data_dir)
     return bars.validation_status(market.raw_bars, market.calendar)
 
 
 def bar_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated days that get a symbol rejected, and whether their copies disagree."""
+    """The repeated days that get a symbol rejected, and whether their copies disagree.
+
+    One row per symbol and date that occurs more than once. Equal copies can simply be dropped; conflicting ones
+    need a decision.
+    """
     return bars.bar_key_integrity(Market(spark, data_dir).raw_bars)
 
 
 def align_bars_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session of every symbol's span, with nulls where a bar is missing."""
+    """Every session of every symbol's span, with nulls where a bar is missing.
+
+    For work that prefers a history with holes to none. Nothing is filled in, and symbols with a repeated date are
+    left out because their bars are ambiguous.
+    """
     market = Market(spark, data_dir)
     return bars.align_to_calendar(market.raw_bars, market.calendar)
 
 
 def missing_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions on which a symbol lacks each required price."""
+    """The sessions on which a symbol lacks each required price.
+
+    One row per symbol and price column with any gap, with the full count and the first eight dates to request from
+    the vendor again.
+    """
     market = Market(spark, data_dir)
     return bars.missing_price_report(bars.align_to_calendar(market.raw_bars, market.calendar, only_incomplete=True))
 
 
 def validate_adj_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's first differences between adjusted close and close; example 0 means there are none."""
+    """Each symbol's first differences between adjusted close and close; example 0 means there are none.
+
+    Every raw row with both values is compared. The counts cover the whole symbol and repeat on each of its up to
+    eight examples. Differences are normal after splits and dividends, so they block nothing.
+    """
     checks = bars.validate_adj_close(Market(spark, data_dir).scan_bars()).selectExpr("*", "inline_outer(examples)")
     example = ["date", "close", "adj_close", "diff"]
     return checks.selectExpr("symbol", "coalesce(example_no, 0) AS example_no", "n_compared", "n_mismatches", *example)
 
 
 def split_adjust_backward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars restated in current shares."""
+    """Clean bars restated in current shares.
+
+    Prices are divided by the product of all later split ratios, so that a split leaves no jump. One row per clean
+    bar; volume stays as traded.
+    """
     market = Market(spark, data_dir)
     return corporate_actions.apply_corporate_actions(market.bars, market.table("stock_splits"), "backward")
 
 
 def split_adjust_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars divided by the splits up to each bar, as older histories were made."""
+    """Clean bars divided by the splits up to each bar, as older histories were made.
+
+    One row per clean bar. This widens the jump at a split instead of closing it, so use it only to reproduce such
+    histories.
+    """
     market = Market(spark, data_dir)
     return corporate_actions.apply_corporate_actions(market.bars, market.table("stock_splits"), "forward")
 
 
 def snap_splits_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar on which each split takes effect in forward mode."""
+    """The bar on which each split takes effect in forward mode.
+
+    One row per distinct valid split of a clean symbol. It shows the splits that were moved off closed days, and
+    those that collide on one bar, of which only one is applied.
+    """
     market = Market(spark, data_dir)
     return corporate_actions.snap_splits(market.bars, market.table("stock_splits"))
 
 
 def dividend_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A total-return close, reconciled with the vendor's adjusted close."""
+    """A total-return close, reconciled with the vendor's adjusted close.
+
+    One row per clean bar. ``vendor_ratio`` is constant while both agree, and steps where one of them knows a split
+    or dividend that the other does not.
+    """
     market = Market(spark, data_dir)
     actions = market.table("stock_splits"), market.table("cash_dividends")
     return corporate_actions.dividend_adjusted_close(market.bars, *actions)
 
 
 def reconcile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the reported splits agree with those in the vendor's adjusted close."""
+    """Whether the reported splits agree with those in the vendor's adjusted close.
+
+    One row per bar on which a split is reported or shows in the prices. An unreported or wrong ratio would spoil
+    every earlier adjusted price.
+    """
     market = Market(spark, data_dir)
     return anomalies.reconcile_splits(market.bars, market.table("stock_splits"))
 
 
 def repaired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless history for every priced symbol, also those that cleaning rejects, with each repair named."""
+    """A gapless history for every priced symbol, also those that cleaning rejects, with each repair named.
+
+    One row per symbol and session. Filled sessions repeat the previous close and so understate volatility;
+    ``repair`` lets a study leave them out.
+    """
     market = Market(spark, data_dir)
     return anomalies.repaired_bars(market.raw_bars, market.calendar)

@@ -15,14 +15,22 @@ from quotewright.sources.schemas import QUOTE_KEY, QUOTE_VALUES, SNAPSHOT
 
 
 def clean_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one usable quote per contract and snapshot, with its moneyness, and return the zone."""
+    """Publish one usable quote per contract and snapshot, with its moneyness, and return the zone.
+
+    Quotes without a sound bid, ask and sign of trading are dropped first. Of the rest, the one with the most open
+    interest stands for its contract. Moneyness is null without a clean close on that very day.
+    """
     market = Market(spark, data_dir)
     clean.clean_options(market.scan_quotes(), market.bars, market.calendar, market.lake)
     return market.lake.clean_options.read().selectExpr(*QUOTE_KEY, *QUOTE_VALUES, "moneyness")
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write how many quotes each cleaning rule hit in every expected snapshot, and return the summary."""
+    """Write how many quotes each cleaning rule hit in every expected snapshot, and return the summary.
+
+    Every underlying is expected on every session that the quotes span, so a missed pull shows as ``empty_raw``. A
+    quote can break several rules, so the rule counts do not add up to the rows dropped.
+    """
     market = Market(spark, data_dir)
     report.cleaning_summary(market.scan_quotes(), market.calendar, market.lake)
     return market.lake.cleaning_summary.read()
@@ -31,7 +39,11 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_clean_options(
     spark: SparkSession, data_dir: str, first: date = date(2025, 11, 1), last: date = date(2025, 11, 30)
 ) -> DataFrame:
-    """Clean the sessions of a range into the zone, and return their stored manifests."""
+    """Clean the sessions of a range into the zone, and return their stored manifests.
+
+    One row per underlying and session, empty snapshots included. The counts are read back from the zone, so they
+    vouch for what is stored. Other dates are not touched.
+    """
     market = Market(spark, data_dir)
     sessions = Selection.between(first, last)
     manifests = clean.backfill_options(market.scan_quotes(), market.bars, market.calendar, market.lake, sessions)
@@ -39,7 +51,11 @@ def backfill_clean_options(
 
 
 def apply_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the quotes that came on time, merge in the late ones, and return the contracts that changed."""
+    """Publish the quotes that came on time, merge in the late ones, and return the contracts that changed.
+
+    A quote is late if it was received after its snapshot's day. One row per contract that a late quote added or
+    took over, with the values it replaced, so that results built on them can be redone.
+    """
     market = Market(spark, data_dir)
     raw = market.scan_quotes()
     clean.clean_options(raw.where(f"NOT {IS_LATE}"), market.bars, market.calendar, market.lake)
@@ -48,13 +64,21 @@ def apply_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw quotes that cleaning drops, and return each one's reason and winner."""
+    """Quarantine the raw quotes that cleaning drops, and return each one's reason and winner.
+
+    One row per dropped raw row, with the first rule that it breaks. A repeat names the row that was kept instead.
+    Every raw row is either here or in the clean zone.
+    """
     market = Market(spark, data_dir)
     clean.quarantine_quotes(market.scan_quotes(), market.lake)
     return market.lake.quarantine.read().selectExpr("ingest_seq", *SNAPSHOT, "reason", "winner_seq")
 
 
 def split_adjust_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean quotes restated in current shares, so that a chain can be followed across a split."""
+    """Clean quotes restated in current shares, so that a chain can be followed across a split.
+
+    One row per clean quote. Strikes and prices shrink by the later splits, and volume and open interest grow by
+    them.
+    """
     market = Market(spark, data_dir)
     return corporate_actions.split_adjust_options(market.quotes, market.census.snapshots, market.table("stock_splits"))

@@ -10,28 +10,48 @@ from quotewright.plans.market import Market
 
 
 def rolling_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's quarterly correlation and beta against every index."""
+    """Each symbol's quarterly correlation and beta against every index.
+
+    One row per symbol, index and day, over their latest 63 shared returns. Days on which the index has no close are
+    skipped, not filled.
+    """
     market = Market(spark, data_dir)
     return correlation.rolling_index_correlation(market.returns, market.table("index_levels"))
 
 
 def stress_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's correlation with every index on stressed and on calm days."""
+    """Each symbol's correlation with every index on stressed and on calm days.
+
+    A day is stressed if the volatility index closes at 25 or more. One row per symbol and index; it shows which
+    diversification holds when it is needed.
+    """
     market = Market(spark, data_dir)
     return correlation.stress_correlation(market.returns, market.table("index_levels"))
 
 
 def correlation_regime_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's mean pairwise correlation by month, and the months in which it jumps."""
+    """The market's mean pairwise correlation by month, and the months in which it jumps.
+
+    The mean is exact over all pairs of symbols with a complete month. A change of more than 0.1 is a shift: symbols
+    start or stop moving as one.
+    """
     return correlation.correlation_regime_shifts(Market(spark, data_dir).returns)
 
 
 def book_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations between the underlyings of each book."""
+    """The correlations between the underlyings of each book.
+
+    One row per book and pair, over all the returns that the two share, and null with fewer than 20. High values
+    show a book that is less diversified than it looks.
+    """
     market = Market(spark, data_dir)
     return pairs.book_correlation_matrix(market.table("option_trades"), market.returns)
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's five most correlated peers over the last trading year."""
+    """Each symbol's five most correlated peers over the last trading year.
+
+    Peers serve as hedges and as proxies for missing data. A small market is searched exactly, a large one through
+    an index that aims to find 95% of the true peers. Correlations are always exact.
+    """
     return peers.correlated_peers(Market(spark, data_dir).returns)

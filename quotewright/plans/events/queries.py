@@ -9,31 +9,51 @@ from quotewright.plans.market import Market
 
 
 def earnings_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns beyond a market model from five days before each announcement to five after."""
+    """Returns beyond a market model from five days before each announcement to five after.
+
+    One row per event and day. Day 0 is the first close after the announcement. The model is fitted on returns 130
+    to 11 days earlier, and an event with fewer than 60 of those is left out.
+    """
     market = Market(spark, data_dir)
     earnings, index_levels = market.table("earnings_events"), market.table("index_levels")
     return events.earnings_abnormal_returns(earnings, market.returns, index_levels)
 
 
 def earnings_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change in volatility and the deepest drawdown after each announcement."""
+    """The change in volatility and the deepest drawdown after each announcement.
+
+    One row per event with ten returns on either side. The drawdown counts from the last close before the
+    announcement or any later peak.
+    """
     market = Market(spark, data_dir)
     return events.earnings_drawdowns(market.table("earnings_events"), market.returns)
 
 
 def earnings_iv_crush(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priced and the real move of each announcement, and the fall in implied volatility."""
+    """The priced and the real move of each announcement, and the fall in implied volatility.
+
+    One row per event with quoted options on its eve, for the first expiry that outlives it. It shows whether buying
+    or selling the straddle would have paid.
+    """
     market = Market(spark, data_dir)
     return events.earnings_iv_crush(market.table("earnings_events"), market.returns, market.at_the_money)
 
 
 def macro_event_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volatility before, on and after each kind of macro announcement."""
+    """Each symbol's volatility before, on and after each kind of macro announcement.
+
+    One row per symbol and kind, pooled over the events with five returns on either side. A ``vol_ratio`` well above
+    1 marks a symbol that is sensitive to that news.
+    """
     market = Market(spark, data_dir)
     return events.macro_event_volatility(market.table("macro_events"), market.returns)
 
 
 def cross_asset_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly and how fast symbols and indexes react to each kind of macro announcement."""
+    """How strongly and how fast symbols and indexes react to each kind of macro announcement.
+
+    One row per asset and kind. ``speed`` is the share of five days' squared moves that falls on the first, so 0.2
+    means no reaction and 1 an instant one.
+    """
     market = Market(spark, data_dir)
     return events.cross_asset_reaction(market.table("macro_events"), market.returns, market.table("index_levels"))

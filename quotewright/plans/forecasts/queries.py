@@ -15,41 +15,69 @@ TRAINING_CUTOFF = date(2025, 6, 30)
 
 
 def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag, term-structure and event features per symbol and day, with forward volatility targets."""
+    """Lag, term-structure and event features per symbol and day, with forward volatility targets.
+
+    The training table of the forecasting models, from each symbol's 22nd return on. Only the targets look ahead,
+    and ``end_5`` and ``end_21`` say when each became known.
+    """
     market = Market(spark, data_dir)
     return features.volatility_features(market.daily_inputs, market.implied)
 
 
 def har_fit(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """HAR coefficients per symbol and horizon."""
+    """HAR coefficients per symbol and horizon.
+
+    Next week's and next month's volatility are regressed on that of the last day, week and month. A fit needs 100
+    targets that were known by the cutoff.
+    """
     return har.har_fit(features.realized_features(Market(spark, data_dir).returns), cutoff)
 
 
 def har_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-sample HAR forecasts from monthly refits."""
+    """Out-of-sample HAR forecasts from monthly refits.
+
+    One row per symbol, horizon and day. Each month's model knows only the targets that had ended before the month
+    began, as it would have in live use.
+    """
     forecasts = har.har_walk_forward(features.realized_features(Market(spark, data_dir).returns))
     return forecasts.selectExpr("symbol", "horizon", "date", "n_train", "forecast", "actual")
 
 
 def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of the HAR forecasts beside two simple benchmarks."""
+    """The errors of the HAR forecasts beside two simple benchmarks.
+
+    RMSE and bias per symbol, horizon and model on the same days, and pooled under a null symbol. A model is worth
+    its upkeep only if it beats the exponential and the trailing estimate.
+    """
     days = features.realized_features(volatility.with_ewma_volatility(Market(spark, data_dir).returns))
     return har.forecast_evaluation(har.har_walk_forward(days))
 
 
 def garch_fit(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """GARCH and GJR parameters per symbol."""
+    """GARCH and GJR parameters per symbol.
+
+    Maximum-likelihood fits for symbols with at least 250 returns by the cutoff. GJR lets falls raise volatility
+    more than rallies. The search is local, so a rare fit stops short of the best.
+    """
     return garch.garch_fit(Market(spark, data_dir).returns, cutoff)
 
 
 def garch_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Out-of-sample forecasts from each symbol's GARCH and GJR models."""
+    """Out-of-sample forecasts from each symbol's GARCH and GJR models.
+
+    One row per symbol, model, horizon and day after the cutoff. The parameters stay fixed, while the variance takes
+    in each new return.
+    """
     returns = Market(spark, data_dir).returns
     return garch.garch_forecast(returns, garch.garch_fit(returns, cutoff), cutoff)
 
 
 def volatility_model_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Next week's volatility from one model for all symbols. Its RMSE and bias are stored and logged."""
+    """Next week's volatility from one model for all symbols. Its RMSE and bias are stored and logged.
+
+    One row per symbol and day after the cutoff whose outcome is known. Pooling lets the model learn from earnings
+    and macro dates, and serve symbols that are too young for a fit of their own.
+    """
     market = Market(spark, data_dir)
     forecasts = pooled.volatility_forecast(market.daily_inputs, cutoff)
     record_scores(pooled.forecast_scores(forecasts), "volatility_forecast", cutoff, market.score_lake)
@@ -57,7 +85,11 @@ def volatility_model_forecast(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def volatility_spike_signal(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The chance of a volatility spike next week. Its area under the ROC curve is stored and logged."""
+    """The chance of a volatility spike next week. Its area under the ROC curve is stored and logged.
+
+    A spike is a week with more than 1.5 times the last month's volatility. One row per symbol and day after the
+    cutoff whose outcome is known.
+    """
     market = Market(spark, data_dir)
     signals = pooled.spike_signal(market.daily_inputs, cutoff)
     record_scores(pooled.signal_scores(signals), "spike_signal", cutoff, market.score_lake)
@@ -65,11 +97,19 @@ def volatility_spike_signal(spark: SparkSession, data_dir: str, cutoff: date = T
 
 
 def volatility_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's months in four regimes."""
+    """Every symbol's months in four regimes.
+
+    Months with at least 15 returns are grouped by volatility level, jump share and downside share. Regimes are
+    numbered from the calmest, and mean the same for all symbols.
+    """
     return clusters.volatility_regime_clusters(volatility.realized_diagnostics(Market(spark, data_dir).returns))
 
 
 def hidden_regime_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily chance of being in its stress state, with its switching rates."""
+    """Each symbol's daily chance of being in its stress state, with its switching rates.
+
+    One row per return of a symbol with at least 60. The states are learned from the symbol's whole history and the
+    market's, so they describe the past and are no trading signal.
+    """
     market = Market(spark, data_dir)
     return hidden_states.hidden_regime_model(market.returns, market.table("index_levels"))

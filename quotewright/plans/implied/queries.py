@@ -12,74 +12,126 @@ from quotewright.sources.schemas import QUOTE_KEY
 
 
 def option_greeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model price and Greeks of every live contract."""
+    """The model price and Greeks of every live contract.
+
+    One row per unexpired call or put with a spot and a plausible vendor volatility. Values are European
+    Black-Scholes per share, at the latest bill rate and without dividends.
+    """
     inputs = ["spot", "years", "rate", "implied_vol", "mark"]
     return Market(spark, data_dir).greeks.selectExpr(*QUOTE_KEY, *inputs, "model_price", *GREEKS)
 
 
 def solve_implied_vol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live contract's volatility as its own quote implies it."""
+    """Every live contract's volatility as its own quote implies it.
+
+    Vendor volatilities are often missing or far off, so this inverts Black-Scholes at the middle of bid and ask. A
+    quote that no volatility from 1% to 500% explains keeps its row and says so.
+    """
     market = Market(spark, data_dir)
     return pricing.solve_implied_vol(market.options, market.table("bill_rates"))
 
 
 def iv_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot's implied volatility on a grid of tenor by moneyness."""
+    """Each snapshot's implied volatility on a grid of tenor by moneyness.
+
+    One row per occupied cell, from out-of-the-money quotes only. Buckets are 5% of the spot wide, and bucket 20
+    starts at the money. Nothing is interpolated.
+    """
     return surface.iv_surface(Market(spark, data_dir).options)
 
 
 def atm_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At-the-money volatility by expiry, with the forward variance between expiries."""
+    """At-the-money volatility by expiry, with the forward variance between expiries.
+
+    One row per snapshot and expiry, read at the strike nearest the spot. A bump in forward variance shows where an
+    event is priced, and a negative one is a calendar arbitrage.
+    """
     return surface.term_structure(Market(spark, data_dir).at_the_money)
 
 
 def constant_maturity_iv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At-the-money volatility at 30, 60 and 90 days."""
+    """At-the-money volatility at 30, 60 and 90 days.
+
+    Listed expiries draw nearer every day; fixed maturities make days and underlyings comparable. One row per
+    snapshot, interpolated in total variance.
+    """
     return Market(spark, data_dir).implied
 
 
 def delta_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25-delta risk reversal and butterfly of every expiry."""
+    """The 25-delta risk reversal and butterfly of every expiry.
+
+    The first says how much dearer calls are than puts, and the second how much dearer both wings are than the
+    money. An expiry needs a call and a put between 10 and 40 delta.
+    """
     return surface.delta_skew(Market(spark, data_dir).greeks)
 
 
 def smile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level, slope and curvature of every expiry's smile."""
+    """The level, slope and curvature of every expiry's smile.
+
+    A parabola in log moneyness through at least five out-of-the-money quotes. No quote is left out, so a large
+    ``rmse`` points to stray ones.
+    """
     return surface.smile_fit(Market(spark, data_dir).options)
 
 
 def arbitrage_free_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parameters of each snapshot's arbitrage-free volatility surface, by quoted expiry."""
+    """The parameters of each snapshot's arbitrage-free volatility surface, by quoted expiry.
+
+    Unlike separate smiles, one such surface prices any strike and expiry consistently. Pass the rows to
+    ``ssvi.price_on_surface`` for that; ``median_error`` says how well the quotes are met.
+    """
     market = Market(spark, data_dir)
     return ssvi.calibrate_surfaces(market.options, market.table("bill_rates"))
 
 
 def unquoted_contract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices from the arbitrage-free surface for the contracts that a snapshot lists without a usable quote."""
+    """Prices from the arbitrage-free surface for the contracts that a snapshot lists without a usable quote.
+
+    One row per such live contract of a calibrated snapshot, with its volatility, model price and delta, for marking
+    what did not trade.
+    """
     market = Market(spark, data_dir)
     surfaces = ssvi.calibrate_surfaces(market.options, market.table("bill_rates"))
     return ssvi.price_on_surface(quotes.unquoted_contracts(market.raw_quotes), surfaces)
 
 
 def iv_rv_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Implied against recently realised volatility, and its rank in the trailing year."""
+    """Implied against recently realised volatility, and its rank in the trailing year.
+
+    One row per snapshot. A positive ``spread`` means that options cost more than the last month's moves would
+    justify. No later snapshot affects a row.
+    """
     market = Market(spark, data_dir)
     return premium.iv_rv_spread(market.implied, market.returns)
 
 
 def variance_risk_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far implied variance exceeded the variance that followed, per underlying and month."""
+    """How far implied variance exceeded the variance that followed, per underlying and month.
+
+    Each snapshot's 30-day implied variance is held against its next 21 returns, so the latest snapshots drop out.
+    The premium is what sellers of variance earned.
+    """
     market = Market(spark, data_dir)
     return premium.variance_risk_premium(market.implied, market.returns)
 
 
 def implied_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expiry's forward price and implied dividend yield."""
+    """Each expiry's forward price and implied dividend yield.
+
+    Read from put-call parity, with interest, at the strike where call and put cost most nearly the same. An odd
+    yield points to a special dividend, a borrowing fee or a wrong spot.
+    """
     market = Market(spark, data_dir)
     return forwards.implied_forward(market.quotes, market.closes, market.table("bill_rates"))
 
 
 def model_free_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expiry's implied variance, computed as a volatility index does."""
+    """Each expiry's implied variance, computed as a volatility index does.
+
+    All out-of-the-money prices of the expiry are weighted by their strike spacing, so neither a spot nor a pricing
+    model is needed. It takes at least three strikes.
+    """
     market = Market(spark, data_dir)
     return forwards.model_free_variance(market.quotes, market.table("bill_rates"))

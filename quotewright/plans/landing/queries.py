@@ -15,21 +15,34 @@ from quotewright.sources.schemas import BAR_VALUES, QUOTE_KEY, QUOTE_VALUES
 
 
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each symbol's current pull to the raw bar zone, and return the zone."""
+    """Write each symbol's current pull to the raw bar zone, and return the zone.
+
+    The current pull is the newest that has the required columns. Each of its lines within a year of the pull gives
+    a row, keyed by symbol and line. Unreadable cells become null; repeated and closed days stay, so that cleaning
+    can judge them.
+    """
     market = Market(spark, data_dir)
     ingest.ingest_bars(market.table("vendor_bars"), market.calendar, market.lake)
     return market.lake.raw_bars.read().selectExpr("symbol", "int(ingest_seq) AS line", "date", *BAR_VALUES)
 
 
 def ingest_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each session's newest chain pull to the raw option zone, and return the zone."""
+    """Write each session's newest chain pull to the raw option zone, and return the zone.
+
+    One row per snapshot and contract, the first that the vendor sent. Responses that cannot be read are recorded
+    and skipped. Bad quotes stay, so that the raw zone shows what was delivered.
+    """
     market = Market(spark, data_dir)
     ingest.ingest_options(market.table("vendor_chains"), market.calendar, market.lake)
     return market.lake.raw_options.read().selectExpr(*QUOTE_KEY, *QUOTE_VALUES)
 
 
 def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the bar history from the earlier pulls, merge the last day's pulls into it, and return it."""
+    """Build the bar history from the earlier pulls, merge the last day's pulls into it, and return it.
+
+    A pull covers only a year, so a longer history must be pieced together. One row per symbol and date, from the
+    newest pull that has the day; ``revised`` marks closes that the vendor changed between pulls.
+    """
     market = Market(spark, data_dir)
     pulls = market.table("vendor_bars")
     last_day = pulls.selectExpr("date(max(pulled_at))").first()[0]
@@ -40,18 +53,30 @@ def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily chain on the landed data, and return what became of each snapshot."""
+    """Run the whole daily chain on the landed data, and return what became of each snapshot.
+
+    One row per underlying and session that was pulled, even in vain, with its contracts before and after cleaning,
+    its spot and its parity flags. This is the table to look at after a night's run.
+    """
     market = Market(spark, data_dir)
     landed = market.table("vendor_bars"), market.table("vendor_chains")
     return DailyRun(*landed, market.calendar, market.lake, datetime.now(UTC)).run()
 
 
 def vendor_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each bar pull has the needed columns, and how many of its lines are usable."""
+    """Whether each bar pull has the needed columns, and how many of its lines are usable.
+
+    One row per distinct pull, to explain why a symbol's raw bars are missing or old. ``is_current`` marks the pull
+    that ingestion takes.
+    """
     market = Market(spark, data_dir)
     return vendor_bars.audit_pulls(vendor_bars.normalize_bar_columns(market.table("vendor_bars")), market.calendar)
 
 
 def vendor_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each side of each chain response can be read, and which field names it uses."""
+    """Whether each side of each chain response can be read, and which field names it uses.
+
+    Two rows per distinct response, one for calls and one for puts. A renamed field or a rise in error pages shows
+    here before it shows as missing data.
+    """
     return vendor_chains.audit_responses(Market(spark, data_dir).table("vendor_chains"))

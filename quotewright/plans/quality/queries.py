@@ -14,7 +14,11 @@ from quotewright.sources.schemas import SNAPSHOT
 
 
 def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both clean zones, check every expected snapshot in them, and return the headline figures."""
+    """Publish both clean zones, check every expected snapshot in them, and return the headline figures.
+
+    One row per underlying and session, with the continuity of its bars, its contract counts and its parity verdict.
+    A missing input is named and never removes a row. The stored JSON also holds examples.
+    """
     market = Market(spark, data_dir)
     calendar, lake = market.calendar, market.lake
     run_together(
@@ -27,25 +31,40 @@ def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in each symbol's raw dates, with the number of sessions that they skip."""
+    """The gaps in each symbol's raw dates, with the number of sessions that they skip.
+
+    One row per date that follows the previous one by more than a day. A weekend or holiday skips no session, so
+    only rows with ``missing_sessions`` above 0 mean lost data.
+    """
     market = Market(spark, data_dir)
     return continuity.date_gaps(market.raw_bars, market.calendar)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close-to-close returns per session, with the last close carried over missing ones."""
+    """Close-to-close returns per session, with the last close carried over missing ones.
+
+    One row per aligned session after a symbol's first known close. Closes are as traded, so splits show as jumps;
+    use ``adjusted_log_returns`` to measure risk.
+    """
     market = Market(spark, data_dir)
     return continuity.daily_returns(bars.align_to_calendar(market.raw_bars, market.calendar))
 
 
 def extreme_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily moves beyond 20%, and whether a split explains them."""
+    """The daily moves beyond 20%, and whether a split explains them.
+
+    One row per such clean bar. Those without a split are either real news or a bad price, and worth a look.
+    """
     market = Market(spark, data_dir)
     return continuity.extreme_returns(market.bars, market.table("stock_splits"))
 
 
 def spot_continuity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's holes and extreme returns, with the first examples as text."""
+    """Each symbol's holes and extreme returns, with the first examples as text.
+
+    One row per clean symbol. A hole is any step of more than a calendar day, weekends included. The counts are
+    complete, while only the earliest five holes and six moves are listed.
+    """
     return continuity.spot_continuity(Market(spark, data_dir).bars).selectExpr(
         "symbol",
         "n_rows",
@@ -57,38 +76,65 @@ def spot_continuity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def option_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean snapshot's contracts in total, by expiry and by side."""
+    """Each clean snapshot's contracts in total, by expiry and by side.
+
+    ``scope`` says which of the three a row counts. A lopsided side or a lost expiry points to a broken pull.
+    """
     return chain_profile.option_counts(Market(spark, data_dir).quotes)
 
 
 def open_interest_by_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open interest of each expiry of each clean snapshot."""
+    """The open interest of each expiry of each clean snapshot.
+
+    One row per snapshot and known expiry, numbered from the earliest. It shows where the positions in a chain are
+    concentrated.
+    """
     return chain_profile.open_interest_by_expiry(Market(spark, data_dir).quotes)
 
 
 def open_interest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts and open interest that came or went between successive snapshots."""
+    """The contracts and open interest that came or went between successive snapshots.
+
+    One row per snapshot and expiry, against the underlying's previous snapshot however old that is. Open interest
+    is compared only for contracts that are in both.
+    """
     return chain_profile.open_interest_changes(Market(spark, data_dir).quotes)
 
 
 def moneyness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean snapshot's moneyness in 60 equal bins."""
+    """Each clean snapshot's moneyness in 60 equal bins.
+
+    The bins run from the snapshot's lowest to its highest moneyness, empty ones included. A chain that is not
+    centred near 1 has lost a wing, or has a wrong spot.
+    """
     return chain_profile.moneyness_histogram(Market(spark, data_dir).options)
 
 
 def missing_mid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where mids are missing across the strikes of each snapshot's eight largest expiries."""
+    """Where mids are missing across the strikes of each snapshot's eight largest expiries.
+
+    Each expiry's contracts are cut into 30 buckets by strike rank. One row per occupied bucket, with the share of
+    it that has no mid.
+    """
     return chain_profile.missing_mid_heatmap(Market(spark, data_dir).quotes)
 
 
 def parity_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance of each near-the-money pair from put-call parity."""
+    """The distance of each near-the-money pair from put-call parity.
+
+    One row per call and put of equal terms within 10% of the spot, or of the median strike if there is no spot.
+    Interest and dividends are ignored, so long expiries are flagged more often.
+    """
     market = Market(spark, data_dir)
     return parity.parity_residuals(market.quotes, market.closes)
 
 
 def parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expected snapshot's parity verdict and first flags; flag 0 means there are none."""
+    """Each expected snapshot's parity verdict and first flags; flag 0 means there are none.
+
+    A flag is a near-the-money pair more than five cents off parity. All are counted and the first twenty listed. A
+    snapshot that could not be checked says why.
+    """
     market = Market(spark, data_dir)
     return (
         parity.parity_summary(market.quotes, market.closes, market.expected_snapshots)
@@ -98,36 +144,62 @@ def parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strike_arbitrage_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes that break monotonicity or convexity in the strike by more than the spread."""
+    """The quotes that break monotonicity or convexity in the strike by more than the spread.
+
+    One row per contract and kind of violation, with the riskless ``edge`` against its direct neighbours. In
+    end-of-day data, such an edge nearly always means a stale quote.
+    """
     return parity.strike_arbitrage_violations(Market(spark, data_dir).quotes)
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly quantiles of the relative spread, per underlying and for the whole market."""
+    """Monthly quantiles of the relative spread, per underlying and for the whole market.
+
+    The rows for the whole market have a null underlying. Counts are exact and quantiles are within about 0.05% in
+    rank. Repeated quotes count, as this describes the feed.
+    """
     return liquidity.spread_quantiles(Market(spark, data_dir).raw_quotes)
 
 
 def approx_contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly counts of listed and of usably quoted contracts, per underlying and for the whole market."""
+    """Monthly counts of listed and of usably quoted contracts, per underlying and for the whole market.
+
+    The rows for the whole market have a null underlying. The distinct counts are estimates with a standard error
+    below 1%. Their gap is the part of the listed market that cannot be studied.
+    """
     return liquidity.contract_coverage(Market(spark, data_dir).raw_quotes)
 
 
 def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars with impossible prices or a one-day spike."""
+    """Clean bars with impossible prices or a one-day spike.
+
+    Cleaning checks only that prices are present. This gives one row per bar and fault for those that are present
+    but can hardly be right.
+    """
     return anomalies.suspect_bars(Market(spark, data_dir).bars)
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of a week or more in which a clean close never changes."""
+    """Stretches of a week or more in which a clean close never changes.
+
+    One row per run. It marks a halted symbol or a frozen feed, either of which pulls volatility estimates toward 0.
+    """
     return anomalies.stale_price_runs(Market(spark, data_dir).bars)
 
 
 def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean quotes that stood still while the spot moved their value by more than the spread."""
+    """Clean quotes that stood still while the spot moved their value by more than the spread.
+
+    One row per such live contract and snapshot, with the date of the quote that it repeats.
+    """
     return anomalies.stale_quotes(Market(spark, data_dir).options)
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each expected snapshot has about as many usable contracts as the ones before it."""
+    """Whether each expected snapshot has about as many usable contracts as the ones before it.
+
+    One row per underlying and session, ``missing``, ``thin`` or ``ok``. A thin snapshot was typically pulled at
+    night, when most bids are 0.
+    """
     market = Market(spark, data_dir)
     return chain_profile.snapshot_completeness(market.quotes, market.expected_snapshots)

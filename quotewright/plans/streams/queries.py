@@ -10,49 +10,76 @@ from quotewright.streaming import bars, parity, quotes, zones
 
 
 def stream_ingest_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw option zone, with the response that supplied each row."""
+    """The raw option zone, with the response that supplied each row.
+
+    It ends with the rows of ``ingest_options`` in whatever order the responses land: a newer pull replaces its
+    snapshot, and an older or empty one changes nothing.
+    """
     market = Market(spark, data_dir)
     zones.start_option_ingestion(market.stream("vendor_chains"), market.calendar, market.lake).awaitTermination()
     return market.lake.raw_options.read().selectExpr(*QUOTE_KEY, *QUOTE_VALUES, "response_id")
 
 
 def stream_clean_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean option zone, with the raw row that won each contract."""
+    """The clean option zone, with the raw row that won each contract.
+
+    It ends with the rows of ``clean_options``. A quote replaces the stored one only if it would have won in a batch
+    run, however late it is.
+    """
     market = Market(spark, data_dir)
     zones.start_option_cleaning(market.stream("raw_options"), market.lake, market.bars).awaitTermination()
     return market.lake.clean_options.read().selectExpr(*QUOTE_KEY, *QUOTE_VALUES, "moneyness", "ingest_seq")
 
 
 def stream_quote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad, crossed, usable and late quotes per underlying and hour of arrival."""
+    """Bad, crossed, usable and late quotes per underlying and hour of arrival.
+
+    An hour in which less than half of the rows are usable raises ``alert``, while there is still time to pull the
+    chain again.
+    """
     market = Market(spark, data_dir)
     quotes.start_quote_quality(market.stream("raw_options"), market.lake).awaitTermination()
     return market.lake.quote_quality.read().drop("batch_id")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent usable quote of every contract."""
+    """The most recent usable quote of every contract.
+
+    One row per call or put, expired ones included. Neither a late quote for an earlier day nor an unusable newer
+    one displaces what is stored.
+    """
     market = Market(spark, data_dir)
     quotes.start_latest_quotes(market.stream("raw_options"), market.lake).awaitTermination()
     return market.lake.latest_quotes.read()
 
 
 def stream_parity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls and puts that arrived within ten minutes of each other and break parity."""
+    """The calls and puts that arrived within ten minutes of each other and break parity.
+
+    One row per pair of raw quotes near the money, repeats included, so that a feed fault can be traced to its rows.
+    """
     market = Market(spark, data_dir)
     parity.start_parity_alerts(market.stream("raw_options"), market.lake, market.bars).awaitTermination()
     return market.lake.parity_alerts.read().drop("batch_id")
 
 
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves beyond 20% that still stand after all late and corrected bars."""
+    """The moves beyond 20% that still stand after all late and corrected bars.
+
+    The last delivery of a symbol's day counts. An alert is withdrawn when a correction, or a bar that fills a gap,
+    explains it away.
+    """
     market = Market(spark, data_dir)
     bars.start_return_alerts(market.stream("raw_bars"), market.calendar, market.lake).awaitTermination()
     return market.lake.return_alerts.read()
 
 
 def stream_ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current exponentially weighted volatility of every symbol that has a return."""
+    """The current exponentially weighted volatility of every symbol that has a return.
+
+    One row per symbol, as of its latest bar. Late and corrected bars take their place by date, and gaps reject
+    nothing.
+    """
     market = Market(spark, data_dir)
     bars.start_ewma_volatility(market.stream("raw_bars"), market.calendar, market.lake).awaitTermination()
     current = market.lake.ewma_volatility.read().where("n_returns > 0")

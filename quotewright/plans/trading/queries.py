@@ -14,51 +14,84 @@ def _positions_and_greeks(market: Market) -> tuple[DataFrame, DataFrame]:
 
 
 def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's end-of-day positions at their latest usable quote."""
+    """Each book's end-of-day positions at their latest usable quote.
+
+    One row per book, contract and session with a holding, up to the expiry or the last trade day. ``mark_date``
+    shows how old the quote is.
+    """
     market = Market(spark, data_dir)
     return books.marked_positions(market.table("option_trades"), market.traded_quotes, market.calendar)
 
 
 def book_greek_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's net Greeks and delta hedge per underlying and day."""
+    """Each book's net Greeks and delta hedge per underlying and day.
+
+    Positions without Greeks on that day add nothing and are counted in ``n_unpriced``. ``rehedge_shares`` is the
+    trade that would bring the previous session's hedge up to date.
+    """
     market = Market(spark, data_dir)
     return books.greek_exposure(*_positions_and_greeks(market), market.calendar)
 
 
 def greeks_pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's overnight profit, split by delta, gamma, vega and theta."""
+    """Each book's overnight profit, split by delta, gamma, vega and theta.
+
+    One row per book and session, over the positions priced on both days. A large ``unexplained`` part means big
+    moves, a split or bad marks. Fees and same-day trades are not included.
+    """
     market = Market(spark, data_dir)
     return books.pnl_attribution(*_positions_and_greeks(market), market.calendar)
 
 
 def book_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's total overnight profit, with and without a delta hedge, its value at risk and its drawdown."""
+    """Each book's total overnight profit, with and without a delta hedge, its value at risk and its drawdown.
+
+    One row per book, summing up ``greeks_pnl_attribution``, and so without fees and same-day trades.
+    """
     return books.book_performance(greeks_pnl_attribution(spark, data_dir))
 
 
 def transaction_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fees and spread costs per book, strategy and month."""
+    """Fees and spread costs per book, strategy and month.
+
+    ``slippage`` is what trades paid beyond the middle of that day's quote, and ``half_spread_cost`` what crossing
+    the spread would have cost. Unquoted trades add only their fees.
+    """
     market = Market(spark, data_dir)
     return books.transaction_costs(market.table("option_trades"), market.traded_quotes)
 
 
 def straddle_expiry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each at-the-money straddle cost and paid at expiry."""
+    """What each at-the-money straddle cost and paid at expiry.
+
+    One row per snapshot and expiry that has been settled, long at the ask and short at the bid. Straddles that
+    lived through a split are left out, since their strikes changed.
+    """
     market = Market(spark, data_dir)
     return strategies.straddle_expiry_returns(market.at_the_money, market.bars, market.table("stock_splits"))
 
 
 def calendar_spread_carry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price and exposures of the call calendar between each two neighbouring expiries."""
+    """The price and exposures of the call calendar between each two neighbouring expiries.
+
+    The spread sells the near call and buys the far one at the shared strike nearest the spot. ``net_theta`` is its
+    carry, and ``net_vega`` its bet on volatility.
+    """
     return strategies.calendar_spread_carry(Market(spark, data_dir).greeks)
 
 
 def book_stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's daily gain or loss under large moves in price and volatility."""
+    """Each book's daily gain or loss under large moves in price and volatility.
+
+    One row per book, session and scenario. Positions are repriced in full, because Greeks understate large moves.
+    """
     return books.stress_scenarios(*_positions_and_greeks(Market(spark, data_dir)))
 
 
 def expiry_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each book finally made on each expired contract."""
+    """What each book finally made on each expired contract.
+
+    One row per book and contract: the payout at the expiry's close, less the premium paid and the fees.
+    """
     market = Market(spark, data_dir)
     return books.expiry_settlements(market.table("option_trades"), market.bars)

@@ -10,43 +10,74 @@ from quotewright.sources.schemas import BAR_KEY
 
 
 def adjusted_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily log returns that are free of split and dividend jumps."""
+    """Daily log returns that are free of split and dividend jumps.
+
+    All volatility work starts from these. One row per clean bar with a positive vendor-adjusted close, except a
+    symbol's first. A return spans any bars without one, and no outlier is removed.
+    """
     return Market(spark, data_dir).returns
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Historical volatility over the latest 10, 21, 63 and 252 returns."""
+    """Historical volatility over the latest 10, 21, 63 and 252 returns.
+
+    One row per return. Each figure is an annualised sample deviation, and null until its window is full.
+    """
     days = volatility.with_rolling_volatility(Market(spark, data_dir).returns)
     return days.selectExpr(*BAR_KEY, *(f"vol_{n}" for n in volatility.WINDOWS))
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially weighted volatility, and each return as a multiple of it."""
+    """Exponentially weighted volatility, and each return as a multiple of it.
+
+    One row per return. The variance keeps 94% of its level each day, so it answers a shock at once and then fades,
+    with no window for the shock to drop out of.
+    """
     return volatility.with_ewma_volatility(Market(spark, data_dir).returns).selectExpr(*BAR_KEY, "ewma_vol", "shock")
 
 
 def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly volatility from daily highs, lows, opens and closes."""
+    """Monthly volatility from daily highs, lows, opens and closes.
+
+    One row per consistent clean bar from a symbol's 21st on. Only ratios within a day are used, so splits do no
+    harm, but overnight moves are missed.
+    """
     return volatility.range_volatility(Market(spark, data_dir).bars)
 
 
 def realized_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volatility, jumps, downside share, skew and kurtosis per symbol and month."""
+    """Volatility, jumps, downside share, skew and kurtosis per symbol and month.
+
+    These tell months of equal volatility apart: one jump or steady noise, falls or rallies. The shares and moments
+    are null for a month without any move.
+    """
     return volatility.realized_diagnostics(Market(spark, data_dir).returns)
 
 
 def volatility_cone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each symbol's current volatility lies in its own history."""
+    """Where each symbol's current volatility lies in its own history.
+
+    One row per symbol and window length, with exact quartiles. It is the yardstick for whether an implied
+    volatility of that horizon is high or low.
+    """
     return volatility.volatility_cone(Market(spark, data_dir).returns)
 
 
 def volatility_regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's history cut into calm and turbulent spells."""
+    """Each symbol's history cut into calm and turbulent spells.
+
+    One row per spell. Turbulence starts when monthly volatility exceeds the quarterly by a quarter, and ends only
+    when it is no higher, so the regime does not flicker.
+    """
     return volatility.regime_spells(Market(spark, data_dir).returns)
 
 
 def daily_research_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each symbol's latest figures in place of the previous day's, and return the table."""
+    """Publish each symbol's latest figures in place of the previous day's, and return the table.
+
+    One row per symbol as of its last return, delisted ones included: volatility, regime, market correlation,
+    implied spread and next earnings. What is unknown is null.
+    """
     market = Market(spark, data_dir)
     market.lake.daily_research.replace_all(market.research)
     return market.lake.daily_research.read()

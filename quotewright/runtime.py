@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One run of a job compiles more classes than Spark keeps by default, so every batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

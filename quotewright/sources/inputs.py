@@ -48,7 +48,7 @@ def scan_option_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read raw quotes for cleaning. A missing or unreadable file counts as empty and stops no other.
 
     A file that lacks a standard column, as opposed to having nulls in it, gets the vendor's spelling of that
-    column or a derived ``mid`` instead.
+    column or a derived ``mid`` instead. Rows without an underlying or a date belong to no snapshot and are not read.
     """
     if not path_exists(spark, path):
         log.warning("no raw quotes at %s", path)
@@ -60,4 +60,5 @@ def scan_option_snapshots(spark: SparkSession, path: str) -> DataFrame:
     for name, stand_in in stand_ins.items():
         absent = schema[name].metadata["EXISTS_DEFAULT"] = _ABSENT[RAW_OPTIONS[name]]
         values[name] = f"if({name} <=> {absent}, {stand_in}, {name}) AS {name}"
-    return spark.read.options(**_SKIP_UNREADABLE).schema(schema).parquet(path).selectExpr(*values.values())
+    stored = spark.read.options(**_SKIP_UNREADABLE).schema(schema).parquet(path)
+    return stored.where("underlying IS NOT NULL AND date IS NOT NULL").selectExpr(*values.values())

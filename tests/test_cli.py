@@ -89,3 +89,5 @@ def test_wrong_options_are_usage_errors(arguments):
 def test_list_describes_the_queries(capsys):
     assert main(["list"]) == 0
     assert "parity_report" in capsys.readouterr().out
+    assert main(["describe", "parity_report"]) == 0
+    assert "five cents" in capsys.readouterr().out

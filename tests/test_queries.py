@@ -34,7 +34,7 @@ def outcomes(request, spark):
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys((params["name"], params["data"]) for params in selected)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

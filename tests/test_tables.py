@@ -126,7 +126,9 @@ def test_missing_bars_are_an_error_but_missing_or_unreadable_quotes_are_empty(sp
 
 
 def test_vendor_spellings_and_a_derived_mid_apply_file_by_file(spark, tmp_path):
-    shared = {"bid": [1.0], "ask": [2.0], "openInterest": [7], "impliedVolatility": [0.5]}
+    unplaced = {"bid": [1.0], "ask": [2.0], "openInterest": [7], "impliedVolatility": [0.5]}
+    shared = {"underlying": ["A"], "date": [jan(2)], **unplaced}
+    pd.DataFrame({"ingest_seq": [3], **unplaced}).to_parquet(tmp_path / "3.parquet")
     standard = {name: pd.array([None], kind) for name, kind in [("mid", "Float64"), ("open_interest", "Int64")]}
     pd.DataFrame({"ingest_seq": [1], **shared}).to_parquet(tmp_path / "1.parquet")
     pd.DataFrame({"ingest_seq": [2], **shared, **standard, "implied_vol": [0.3]}).to_parquet(tmp_path / "2.parquet")
