@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.expressions import literal, named, over
 from quotewright.runtime import checkpoint
-from quotewright.sources.schemas import BAR_KEY
+from quotewright.sources.schemas import BAR_KEY, SYMBOL
 
 SPIKE_RATIO = 1.5
 
@@ -67,21 +67,48 @@ def _fit(
     return " + ".join(f"{weight} * ({term})" for weight, term in zip(weights, ["1", *inputs]))
 
 
-def volatility_forecast(features: DataFrame, cutoff: date) -> DataFrame:
-    """Forecast ``target_5`` after ``cutoff``. With nothing to train on, the forecast is last month's volatility."""
-    training, scoring = _split(features, cutoff)
+def _is_spike(ratio: float) -> str:
+    return f"target_5 > {literal(ratio)} * rv_22"
+
+
+def _fit_forecast(training: DataFrame) -> str:
+    """With nothing to train on, the forecast is last month's volatility."""
     estimator = LinearRegression(solver="normal", regParam=1e-5)
     predictor = "rv_22" if training.isEmpty() else _fit(estimator, training, _FORECAST_INPUTS, "target_5")
-    return scoring.selectExpr(*BAR_KEY, f"greatest(0D, {predictor}) AS forecast", "target_5 AS actual")
+    return f"greatest(0D, {predictor})"
+
+
+def _fit_spike_probability(training: DataFrame, ratio: float) -> str:
+    """With nothing to train on, the chances are even."""
+    estimator = LogisticRegression(regParam=1e-3, tol=1e-5)
+    log_odds = "0D" if training.isEmpty() else _fit(estimator, training, _SPIKE_INPUTS, _is_spike(ratio))
+    return f"1 / (1 + exp(-({log_odds})))"
+
+
+def volatility_forecast(features: DataFrame, cutoff: date) -> DataFrame:
+    """Forecast the known values of ``target_5`` after ``cutoff``."""
+    training, scoring = _split(features, cutoff)
+    return scoring.selectExpr(*BAR_KEY, f"{_fit_forecast(training)} AS forecast", "target_5 AS actual")
 
 
 def spike_signal(features: DataFrame, cutoff: date, ratio: float = SPIKE_RATIO) -> DataFrame:
-    """The chance that next week's volatility exceeds ``ratio`` times last month's; even, with nothing to train on."""
+    """After ``cutoff``: the chance that next week's volatility exceeds ``ratio`` times last month's, and if it did."""
     training, scoring = _split(features, cutoff)
-    is_spike = f"target_5 > {literal(ratio)} * rv_22"
-    estimator = LogisticRegression(regParam=1e-3, tol=1e-5)
-    log_odds = "0D" if training.isEmpty() else _fit(estimator, training, _SPIKE_INPUTS, is_spike)
-    return scoring.selectExpr(*BAR_KEY, f"1 / (1 + exp(-({log_odds}))) AS probability", f"{is_spike} AS is_spike")
+    probability = _fit_spike_probability(training, ratio)
+    return scoring.selectExpr(*BAR_KEY, f"{probability} AS probability", f"{_is_spike(ratio)} AS is_spike")
+
+
+def volatility_outlook(features: DataFrame, ratio: float = SPIKE_RATIO) -> DataFrame:
+    """Train both models on every known target, and apply them to each symbol's latest day."""
+    is_latest = f"lead(date) {over(SYMBOL, 'date')} IS NULL AS is_latest"
+    days = checkpoint(features.selectExpr(*BAR_KEY, *_COLUMNS, "target_5", is_latest))
+    training = days.where("target_5 IS NOT NULL")
+    return days.where("is_latest").selectExpr(
+        *BAR_KEY,
+        "rv_22",
+        f"{_fit_forecast(training)} AS forecast",
+        f"{_fit_spike_probability(training, ratio)} AS spike_probability",
+    )
 
 
 def forecast_scores(forecasts: DataFrame) -> DataFrame:

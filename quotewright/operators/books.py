@@ -18,7 +18,7 @@ from quotewright.functions.values import finite, not_negative
 from quotewright.operators.quotes import MARK
 from quotewright.operators.rates import DAYS_PER_YEAR
 from quotewright.runtime import broadcast_if_small, checkpoint
-from quotewright.sources.schemas import CONTRACT, QUOTE_KEY
+from quotewright.sources.schemas import CONTRACT, QUOTE_KEY, SNAPSHOT
 
 SHARES_PER_CONTRACT = 100
 SHARES = f"({SHARES_PER_CONTRACT}D * quantity)"
@@ -194,6 +194,36 @@ def stress_scenarios(
     )
 
 
+def earnings_stress(positions: DataFrame, greeks: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """Per book and day of ``upcoming`` earnings: its gain if the largest past move came again, up or down.
+
+    Contracts that expire before the announcement are left out. Only the spot is moved.
+    """
+    event = ["next_earnings", "n_past_moves", "largest_move"]
+    shocked = (
+        greeks.join(upcoming.withColumnRenamed("symbol", "underlying"), SNAPSHOT)
+        .where("expiry >= next_earnings")
+        .selectExpr("*", "explode(array(1, -1)) AS direction")
+        .selectExpr(
+            *QUOTE_KEY,
+            *event,
+            "direction",
+            "spot * exp(direction * largest_move) AS spot",
+            "years",
+            "rate",
+            "implied_vol",
+            "model_price AS base_price",
+        )
+    )
+    outcomes = named(
+        n_positions="count_if(direction = 1)",
+        pnl_up=f"sum(if(direction = 1, {SHARES} * (model_price - base_price), 0D))",
+        pnl_down=f"sum(if(direction = -1, {SHARES} * (model_price - base_price), 0D))",
+    )
+    repriced = with_black_scholes(shocked, "implied_vol")
+    return positions.join(repriced, QUOTE_KEY).groupBy("book_id", *SNAPSHOT, *event).agg(*outcomes)
+
+
 def expiry_settlements(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """The final profit of each book's trades in each contract that expired by the last trade day.
 

@@ -75,6 +75,20 @@ def with_next_macro_event(days: DataFrame, macro_events: DataFrame) -> DataFrame
     return join_daily_series(days, upcoming, "forward")
 
 
+def upcoming_earnings(earnings: DataFrame, returns: DataFrame, within_days: int = 7) -> DataFrame:
+    """The days shortly before an announcement, with the ``largest_move`` in logs on the symbol's earlier ones."""
+    so_far = over(SYMBOL, "date", SO_FAR)
+    record = (
+        _day_zeros(returns, earnings)
+        .selectExpr(*BAR_KEY, "abs(log_return) AS move")
+        .distinct()
+        .selectExpr(*BAR_KEY, f"count(*) {so_far} AS n_past_moves", f"max(move) {so_far} AS largest_move")
+    )
+    days = with_next_earnings(returns.selectExpr(*BAR_KEY), earnings)
+    run_ups = days.where(f"datediff(next_earnings, date) <= {within_days}")
+    return asof_join(run_ups, record, SYMBOL).where("n_past_moves IS NOT NULL")
+
+
 def earnings_abnormal_returns(
     earnings: DataFrame, returns: DataFrame, index_levels: DataFrame, reach: int = 5
 ) -> DataFrame:

@@ -96,6 +96,15 @@ def volatility_spike_signal(spark: SparkSession, data_dir: str, cutoff: date = T
     return signals
 
 
+def volatility_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's expected volatility and chance of a spike in the week after its latest day.
+
+    This puts to use the two models that ``volatility_model_forecast`` and ``volatility_spike_signal`` score on
+    the past. One row per symbol with at least 22 returns; ``date`` shows those that no longer trade.
+    """
+    return pooled.volatility_outlook(Market(spark, data_dir).daily_inputs)
+
+
 def volatility_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's months in four regimes.
 

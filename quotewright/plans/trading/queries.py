@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.operators import books, pricing, quotes, strategies
+from quotewright.operators import books, events, pricing, quotes, strategies
 from quotewright.plans.market import Market
 
 
@@ -88,6 +88,17 @@ def book_stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.stress_scenarios(*_positions_and_greeks(Market(spark, data_dir)))
 
 
+def book_earnings_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each book stands to gain or lose on earnings that are at most a week away.
+
+    One row per book, underlying and session. Positions are repriced after the symbol's largest earlier earnings
+    move, in either direction. The fall in implied volatility that follows an announcement is not included.
+    """
+    market = Market(spark, data_dir)
+    upcoming = events.upcoming_earnings(market.table("earnings_events"), market.returns)
+    return books.earnings_stress(*_positions_and_greeks(market), upcoming)
+
+
 def expiry_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each book finally made on each expired contract.
 

@@ -123,6 +123,17 @@ def test_pooled_models_ignore_later_targets_and_partitioning(spark, awkward_data
     assert first == second
 
 
+def test_the_outlook_is_what_the_scored_models_say_with_the_same_knowledge(spark, awkward_data):
+    days, today = checkpoint(Market(spark, awkward_data).daily_inputs), "DATE '2025-09-17'"
+    known_target = f"if(end_5 <= '{CUTOFF}', target_5, NULL) AS target_5"
+    outlook = pooled.volatility_outlook(days.where(f"date <= {today}").selectExpr("* EXCEPT (target_5)", known_target))
+    scored = pooled.volatility_forecast(days, CUTOFF).join(pooled.spike_signal(days, CUTOFF), ["symbol", "date"])
+    wanted = rows_of(scored.where(f"date = {today}"), "symbol", "forecast", "probability")
+    assert len(wanted) > 5
+    assert rows_of(outlook.where(f"date = {today}"), "symbol", "forecast", "spike_probability") == wanted
+    assert rows_of(outlook.where(f"date < {today}"), "symbol") == ["DOUBLING", "SEESAW"]
+
+
 @pytest.mark.parametrize("model", [pooled.volatility_forecast, pooled.spike_signal])
 @pytest.mark.parametrize("history", ["false", "symbol = 'FLAT'", "symbol = '0000007' AND return_no = 30"])
 def test_pooled_models_cope_with_nothing_to_learn(spark, awkward_data, model, history):

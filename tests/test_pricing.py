@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -13,9 +13,9 @@ from quotewright.models import ssvi
 from quotewright.operators import books, pricing, quotes
 from quotewright.plans.implied import queries
 from quotewright.plans.market import Market
-from quotewright.plans.trading.queries import book_stress_scenarios
+from quotewright.plans.trading.queries import book_earnings_stress, book_stress_scenarios
 from quotewright.sources.schemas import QUOTE_KEY
-from tests.comparison import expected
+from tests.comparison import expected, run_duckdb
 from tests.frames import bar, frame, jan, quote
 
 
@@ -89,6 +89,24 @@ def test_stress_scenarios_reprice_every_priced_position(spark, awkward_data):
     assert found == pytest.approx(dict(wanted), abs=1e-6)
 
 
+def test_earnings_stress_repeats_the_largest_move_known_by_then(spark, awkward_data):
+    greeks, wanted = by_contract(expected("option_greeks", awkward_data)), defaultdict(float)
+    day_zeros = expected("earnings_days", awkward_data).to_pylist()
+    schedule = run_duckdb("FROM earnings_events WHERE event_ts IS NOT NULL", awkward_data).to_pylist()
+    for position in expected("daily_positions", awkward_data).to_pylist():
+        symbol, day = position["underlying"], position["date"]
+        row, close = greeks.get(tuple(position[name] for name in QUOTE_KEY)), datetime.combine(day, time(16))
+        moves = [abs(past["log_return"]) for past in day_zeros if past["symbol"] == symbol and past["date"] <= day]
+        ahead = [event["event_ts"] for event in schedule if event["symbol"] == symbol and event["event_ts"] >= close]
+        if row and moves and ahead and min(ahead).date() <= min(day + timedelta(7), position["expiry"]):
+            for side, move in (("pnl_up", max(moves)), ("pnl_down", -max(moves))):
+                gain = black_scholes(row, row["implied_vol"], math.exp(move)) - row["model_price"]
+                wanted[position["book_id"], symbol, day, side] += 100 * position["quantity"] * gain
+    rows = book_earnings_stress(spark, awkward_data).collect()
+    found = {(*row[:3], side): row[side] for row in rows for side in ("pnl_up", "pnl_down")}
+    assert found == pytest.approx(dict(wanted), abs=1e-6)
+
+
 def test_surface_recovers_its_own_form_despite_stray_quotes(spark):
     def true_vol(strike, days, rho=-0.4, eta=0.8):
         theta = 0.09 * days / 365
