@@ -64,16 +64,26 @@ def normalize_contract_keys(quotes: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_max_open_interest(quotes: DataFrame, key: Sequence[str] = _BY_STRIKE) -> DataFrame:
+def dedupe_max_open_interest(quotes: DataFrame) -> DataFrame:
     """Keep the quote with the most open interest for each contract of a snapshot, ties to the first to arrive.
 
     If this needs a shuffle, Spark applies the rank limit before it too, so a much-repeated contract costs one
-    row per task. The rows leave sorted by ``key``, the quote key in the order that suits the next step.
+    row per task.
     """
-    ranked = quotes.selectExpr("*", f"row_number() {over(key, _BEST_FIRST)} AS standing")
+    ranked = quotes.selectExpr("*", f"row_number() {over(_BY_STRIKE, _BEST_FIRST)} AS standing")
     return ranked.where("standing = 1").drop("standing")
 
 
+def dedupe_in_stored_order(candidates: DataFrame) -> DataFrame:
+    """``dedupe_max_open_interest`` for colocated candidates on their way to a zone.
+
+    With the strike in the window's order instead of its key, Spark sees that the write needs no further sort.
+    """
+    ladder = over(["date", "underlying", "expiry", "cp"], f"strike, {_BEST_FIRST}")
+    marked = candidates.selectExpr("*", f"strike <=> lag(strike) {ladder} AS is_repeat")
+    return marked.where("NOT is_repeat").drop("is_repeat")
+
+
 def candidate_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
     """The raw quotes that may stand for their contract, conformed and normalized, before repeats are settled."""
     early = [_SCAN_FILTERS[name] for name, kind in raw.dtypes if name in _SCAN_FILTERS and kind == "double"]

@@ -6,14 +6,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quotewright import runtime
-from quotewright.jobs import ingest
+from quotewright.jobs import clean, ingest
 from quotewright.models.features import realized_features
 from quotewright.operators import chain_profile, quotes, volatility
 from quotewright.operators.sessions import Selection
 from quotewright.plans.catalog import all_queries
 from quotewright.plans.market import Market
+from quotewright.sources.lake import Lake
 from tests.comparison import assert_same_rows, expected
 
 
@@ -55,6 +57,15 @@ def test_evenly_spread_quotes_are_shuffled_once_for_a_whole_query(large, small_d
     assert plan_of(all_queries()[name](large, small_data)).count("Exchange hashpartitioning") == 1
 
 
+def test_publishing_evenly_spread_quotes_takes_one_shuffle_and_one_sort(large, small_data, tmp_path, monkeypatch):
+    plans, market = {}, Market(large, small_data)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, path, *_: plans.update({path: plan_of(writer._df)}))
+    lake = Lake(large, str(tmp_path))
+    clean.clean_options(market.scan_quotes(), market.bars, market.calendar, lake)
+    quote_side, _ = plans[lake.clean_options.table.path].split("BroadcastExchange", 1)
+    assert re.findall(r"- (Sort|Exchange \w+)", quote_side) == ["Sort", "Exchange rangepartitioning"]
+
+
 def test_rejected_symbols_are_dropped_before_the_one_shuffle_of_all_volatility_windows(market):
     days = realized_features(volatility.with_ewma_volatility(volatility.with_regime(market.returns)))
     _, below = plan_of(days).split("Exchange hashpartitioning")

@@ -122,6 +122,13 @@ def test_colocating_snapshots_changes_no_result(spark, awkward_data, step):
         assert_same_rows(step(rows, even).toArrow(), step(rows).toArrow())
 
 
+def test_both_ways_of_settling_repeats_pick_the_same_winners(spark, awkward_data):
+    signed_zeros = raw(spark, quote(strike=0.0), quote(strike=-0.0, open_interest=11), quote(strike=0.0))
+    candidates = quotes.candidate_quotes(Market(spark, awkward_data).table("raw_options").union(signed_zeros))
+    winners = rows_of(quotes.dedupe_max_open_interest(candidates), "ingest_seq")
+    assert rows_of(quotes.dedupe_in_stored_order(candidates), "ingest_seq") == winners
+
+
 @pytest.fixture
 def ladder(spark):
     mids = {80: (21, 0.5), 90: (11, 1), 100: (3, 2.5), 105: (1, None), 110: (0.5, 10.75)}
