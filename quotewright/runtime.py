@@ -14,6 +14,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewright.sources.paths import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Rows of a key and at most one number; this many take about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -72,6 +74,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/quotewright-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder on shared storage, and remove it when the block ends."""
+    path = scratch_folder(spark)
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, where the loss of an executor cannot reach it."""
     context = frame.sparkSession.sparkContext

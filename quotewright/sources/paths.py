@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob ``pattern``."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
