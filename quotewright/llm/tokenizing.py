@@ -62,10 +62,11 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before the last of each run of white space, and between a letter and a full stop or comma.
 
     Returns the pieces and the offsets of the texts among them. Where the next character might be white space
-    beyond ASCII, whose encodings begin with the bytes C2 and E1 to E3, the text stays uncut.
+    beyond ASCII, whose encodings begin with the bytes C2 and E1 to E3, or the ``<`` of a special token, the text stays
+    uncut.
     """
     data, offsets = text_bytes(texts)
-    visible = (data > 32) & (data != 0xC2) & ~is_between(data, "\xe1", "\xe3")
+    visible = (data > 32) & (data != ord("<")) & (data != 0xC2) & ~is_between(data, "\xe1", "\xe3")
     visible[offsets[offsets < len(data)]] = False
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = is_space(data[:-1]) & visible[1:]
@@ -86,7 +87,7 @@ def pre_tokenize(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
 
 def splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether ``tokenizer`` treats the pieces of ``cut_into_words`` as it treats the whole of an awkward text."""
-    probe = _PROBE + " ".join(f"{token.content} a" for token in tokenizer.get_added_tokens_decoder().values())
+    probe = _PROBE + "".join(f"\n\n{token.content} a" for token in tokenizer.get_added_tokens_decoder().values())
     words = cut_into_words(pa.array([probe]))[0].cast(pa.string()).to_pylist()
     steps = pre_tokenize(tokenizer), lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     return all(step(probe) == [piece for word in words for piece in step(word)] for step in steps)
