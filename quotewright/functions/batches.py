@@ -19,6 +19,8 @@ from quotewright.runtime import ship_by_value, spread
 ship_by_value(__name__)
 
 MODELS_PER_BATCH = 256
+# Long arrays go in smaller batches, of at most this many values per field.
+VALUES_PER_BATCH = 1 << 18
 
 
 def pack(frame: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -36,9 +38,10 @@ def map_batches(packed: DataFrame, fit: Callable[[pd.DataFrame], pd.DataFrame],
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for _, alike in frame.groupby(frame[array].map(lambda values: len(values).bit_length())):
-                for start in range(0, len(alike), MODELS_PER_BATCH):
-                    yield fit(alike.iloc[start : start + MODELS_PER_BATCH].reset_index(drop=True))
+            for bits, alike in frame.groupby(frame[array].map(lambda values: len(values).bit_length())):
+                size = max(1, min(MODELS_PER_BATCH, VALUES_PER_BATCH >> bits))
+                for start in range(0, len(alike), size):
+                    yield fit(alike.iloc[start : start + size].reset_index(drop=True))
 
     return spread(packed).mapInPandas(run, schema)
 

@@ -8,6 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotewright.functions.expressions import literal
+
 DEFAULT_EXCHANGE = "NYSE"
 CLOSING_HOUR = 16
 # An exchange closes on about ten weekdays a year, so this is room for two thousand years.
@@ -29,10 +31,12 @@ class TradingCalendar:
     """Sessions are the Mondays to Fridays that are not closures.
 
     The closures become constants of the plan. Testing a date is therefore a set lookup that needs no
-    join, prunes partitions, works inside streams and is defined for every date.
+    join, prunes partitions, and works inside streams. If the closures are known only within a ``span`` of two dates,
+    a question about any other date fails the query.
     """
 
-    def __init__(self, closures: Iterable[date]):
+    def __init__(self, closures: Iterable[date], span: tuple[date, date] | None = None):
+        self.span = span
         self.closures = frozenset(day for day in closures if day.weekday() < 5)
         self._day_numbers = ", ".join(str((day - _EPOCH).days) for day in sorted(self.closures))
 
@@ -46,12 +50,23 @@ class TradingCalendar:
         return cls(row.date for row in rows)
 
     def __contains__(self, day: date) -> bool:
+        if self.span and not self.span[0] <= day <= self.span[1]:
+            raise ValueError(f"{self._refusal()}{day}")
         return day.weekday() < 5 and day not in self.closures
 
+    def _refusal(self) -> str:
+        return "the calendar covers {} to {}, but not ".format(*self.span)
+
+    def _checked(self, day: str) -> str:
+        if self.span is None:
+            return day
+        first, last = map(literal, self.span)
+        return f"if({day} < {first} OR {day} > {last}, raise_error('{self._refusal()}' || {day}), {day})"
+
     def is_session(self, day: str = "date") -> str:
         """True on a session."""
         is_open = f" AND unix_date({day}) NOT IN ({self._day_numbers})" if self.closures else ""
-        return f"(weekday({day}) < 5{is_open})"
+        return f"(weekday({self._checked(day)}) < 5{is_open})"
 
     def sessions(self, first: str, last: str) -> str:
         """The array of sessions from ``first`` to ``last``, inclusive; null if ``last`` is earlier."""
@@ -60,7 +75,8 @@ class TradingCalendar:
 
     def count_sessions(self, first: str, last: str) -> str:
         """The number of sessions from ``first`` to ``last``, inclusive, without listing them."""
-        weekdays = f"({_weekdays_through(last)} - {_weekdays_through(f'date_sub({first}, 1)')})"
+        eve = f"date_sub({self._checked(first)}, 1)"
+        weekdays = f"({_weekdays_through(self._checked(last))} - {_weekdays_through(eve)})"
         closed = f"""size(filter(CAST(array({self._day_numbers}) AS ARRAY<INT>),
                                  _day -> _day >= unix_date({first}) AND _day <= unix_date({last})))"""
         return f"if({weekdays} > 0, {weekdays} - {closed}, 0L)"

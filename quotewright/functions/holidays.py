@@ -49,9 +49,10 @@ def _holidays(year: int) -> Iterator[date]:
 
 
 def nyse_calendar(first_year: int = FIRST_YEAR, last_year: int = 2040) -> TradingCalendar:
-    """The NYSE calendar for the given years. Half days are sessions."""
+    """The NYSE calendar for the given years, which refuses dates outside them. Half days are sessions."""
     if first_year < FIRST_YEAR:
         raise ValueError(f"the holiday rules hold from {FIRST_YEAR} on")
     years = range(first_year, last_year + 1)
     unscheduled = [day for day in map(date.fromisoformat, UNSCHEDULED_CLOSURES) if day.year in years]
-    return TradingCalendar([*unscheduled, *(day for year in years for day in _holidays(year))])
+    closures = [*unscheduled, *(day for year in years for day in _holidays(year))]
+    return TradingCalendar(closures, span=(date(first_year, 1, 1), date(last_year, 12, 31)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,11 @@ from quotewright.functions.expressions import SO_FAR, over
 Direction = Literal["backward", "forward"]
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``frames``, with nulls in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

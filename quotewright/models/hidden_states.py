@@ -19,6 +19,7 @@ from quotewright.sources.schemas import BAR_KEY, SYMBOL
 
 ship_by_value(__name__)
 
+# A model of fewer returns than this mostly repeats its priors.
 MIN_RETURNS = 60
 # Returns are clipped at this many deviations, so that a lone jump does not pass for a regime.
 CLIP_DEVIATIONS = 4
@@ -27,7 +28,10 @@ VARIANCE_FLOOR = 0.2
 # Transitions counted before any data, from calm and from stress; they favour states that last.
 PRIOR_TRANSITIONS = np.array([[20.0, 0.5], [1.0, 20.0]])[:, :, None]
 
-_ITERATIONS = 30
+# A fit has converged when no day's probability moves by more than this in a step.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 300
+
 _PARAMETERS = ["calm_variance", "stress_variance", "calm_to_stress", "stress_to_calm"]
 
 
@@ -57,23 +61,29 @@ def _fit_batch(histories: pd.DataFrame) -> pd.DataFrame:
 
     variance = noise = np.array([[0.6], [2.5]])
     slope, counts = 0.0, np.zeros((2, 2, len(histories)))
-    for iteration in range(_ITERATIONS + 1):
+    smoothed = np.full((len(own), 2, len(histories)), np.inf)
+    for steps_left in reversed(range(MAX_ITERATIONS)):
         transition = (counts + PRIOR_TRANSITIONS) / (counts + PRIOR_TRANSITIONS).sum(axis=1, keepdims=True)
         deviance = present * (np.log(variance) + own**2 / variance)
         deviance += paired * (np.log(noise) + (market - slope * own) ** 2 / noise)
-        density = np.exp((deviance.min(axis=1, keepdims=True) - deviance) / 2)
-        filtered, smoothed, counts = _infer(density, transition, present)
-        if iteration < _ITERATIONS:
-            weights = smoothed * paired
-            variance = np.maximum(mean(own**2, smoothed * present), VARIANCE_FLOOR)
-            slope = mean(own * market, weights) / np.maximum(mean(own**2, weights), VARIANCE_FLOOR)
-            noise = np.maximum(mean((market - slope * own) ** 2, weights), VARIANCE_FLOOR)
+        density, before = np.exp((deviance.min(axis=1, keepdims=True) - deviance) / 2), smoothed
+        filtered, smoothed, expected_counts = _infer(density, transition, present)
+        # A converged symbol keeps its parameters, so its result does not depend on the others in the batch.
+        moving = (present & (np.abs(smoothed - before) > TOLERANCE)).any(axis=(0, 1))
+        if not (steps_left and moving.any()):
+            break
+        weights = smoothed * paired
+        counts = np.where(moving, expected_counts, counts)
+        variance = np.where(moving, np.maximum(mean(own**2, smoothed * present), VARIANCE_FLOOR), variance)
+        slope = np.where(moving, mean(own * market, weights) / np.maximum(mean(own**2, weights), VARIANCE_FLOOR), slope)
+        noise = np.where(moving, np.maximum(mean((market - slope * own) ** 2, weights), VARIANCE_FLOOR), noise)
 
     symbols, stress = np.arange(len(histories)), (variance[1] >= variance[0]).astype(int)
     paths = list(zip(symbols, stress, histories.own.map(len)))
     return histories[["symbol", "scale", "date"]].assign(
         filtered=[filtered[:days, state, symbol] for symbol, state, days in paths],
         smoothed=[smoothed[:days, state, symbol].clip(0, 1) for symbol, state, days in paths],
+        converged=~moving,
         calm_variance=variance[1 - stress, symbols],
         stress_variance=variance[stress, symbols],
         calm_to_stress=transition[1 - stress, stress, symbols],
@@ -82,10 +92,13 @@ def _fit_batch(histories: pd.DataFrame) -> pd.DataFrame:
 
 
 def hidden_regime_model(returns: DataFrame, index_levels: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """For each return of a symbol with enough history: the chance of the stress state, and the symbol's model.
+    """For each return of every symbol: the chance of the stress state, and the symbol's model.
 
     ``stress_probability`` weighs the whole history and ``filtered_probability`` only the returns up to that day,
     though both use parameters fitted on all of it. The two switching rates are probabilities per session.
+
+    ``status`` is ``ok``, or says why to distrust the model: ``never_moves`` (which leaves it null), ``short_history``
+    or ``not_converged``.
     """
 
     def scale(name: str) -> str:
@@ -97,27 +110,29 @@ def hidden_regime_model(returns: DataFrame, index_levels: DataFrame, min_returns
     scores = (
         with_market_return(returns, index_levels)
         .selectExpr("*", f"{scale('log_return')} AS scale", f"{scale('market_return')} AS market_scale")
-        .where("scale > 0")
         .selectExpr(
             *BAR_KEY,
             "scale",
-            f"{clipped('log_return / scale')} AS own",
+            f"{clipped('if(scale > 0, log_return / scale, 0D)')} AS own",
             f"{clipped('try_divide(market_return, market_scale)')} AS market",
         )
     )
-    histories = pack(scores, ["symbol", "scale"], ["date", "own", "market"]).where(f"size(date) >= {min_returns}")
-    schema = "symbol STRING, scale DOUBLE, date ARRAY<DATE>, filtered ARRAY<DOUBLE>, smoothed ARRAY<DOUBLE>"
+    paths = "symbol STRING, scale DOUBLE, date ARRAY<DATE>, filtered ARRAY<DOUBLE>, smoothed ARRAY<DOUBLE>"
+    schema = ", ".join([paths, "converged BOOLEAN", *(f"{name} DOUBLE" for name in _PARAMETERS)])
+    status = f"""CASE WHEN scale = 0 THEN 'never_moves' WHEN size(date) < {min_returns} THEN 'short_history'
+                      WHEN converged THEN 'ok' ELSE 'not_converged' END"""
+    model = {
+        "state": "if(smoothed > 0.5, 'stress', 'calm')",
+        "stress_probability": "smoothed",
+        "filtered_probability": "filtered",
+        "calm_vol": f"scale * {annualized('calm_variance')}",
+        "stress_vol": f"scale * {annualized('stress_variance')}",
+        "calm_to_stress": "calm_to_stress",
+        "stress_to_calm": "stress_to_calm",
+    }
     return (
-        map_batches(histories, _fit_batch, ", ".join([schema, *(f"{name} DOUBLE" for name in _PARAMETERS)]))
-        .selectExpr("symbol", "scale", *_PARAMETERS, "inline(arrays_zip(date, filtered, smoothed))")
-        .selectExpr(
-            *BAR_KEY,
-            "if(smoothed > 0.5, 'stress', 'calm') AS state",
-            "smoothed AS stress_probability",
-            "filtered AS filtered_probability",
-            f"scale * {annualized('calm_variance')} AS calm_vol",
-            f"scale * {annualized('stress_variance')} AS stress_vol",
-            "calm_to_stress",
-            "stress_to_calm",
-        )
+        map_batches(pack(scores, ["symbol", "scale"], ["date", "own", "market"]), _fit_batch, schema)
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr("symbol", "scale", "status", *_PARAMETERS, "inline(arrays_zip(date, filtered, smoothed))")
+        .selectExpr(*BAR_KEY, "status", *(f"if(scale > 0, {value}, NULL) AS {name}" for name, value in model.items()))
     )

@@ -1,9 +1,11 @@
-"""Each symbol's most correlated peers, through an inverted-file index (Sivic and Zisserman, 2003).
+"""Each symbol's most correlated peers, through a forest of random projections (Bawa, Condie and Ganesan, 2005).
 
-Centred returns of length 1 make correlation a dot product. k-means cuts these vectors into cells, and a
-symbol looks for peers only in the cells nearest to it. How many cells that takes depends on the market, so it
-is measured: a fixed number of symbols are searched exactly, and everyone probes as far as their true peers
-lay. Crowded cells are split into tiles of bounded size, and a tile emits only each symbol's best few.
+Centred returns of length 1 make correlation a dot product. A tree sorts the symbols by a code that names, level by
+level, the nearest of a few random directions, so that correlated symbols tend to lie close together. It cuts that
+order into leaves of equal size, and symbols are compared only within a leaf, however lopsided the market is.
+
+The forest doubles until new trees mostly find what the old ones have found already. Every size of market takes this
+same path, and nothing is sampled or broadcast.
 """
 
 from __future__ import annotations
@@ -13,14 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from quotewright.functions.batches import pack
 from quotewright.functions.expressions import named, over
-from quotewright.runtime import checkpoint, ship_by_value
+from quotewright.runtime import checkpoint, ship_by_value, spread
 from quotewright.sources.schemas import SYMBOL
 
 ship_by_value(__name__)
@@ -28,10 +27,10 @@ ship_by_value(__name__)
 N_PEERS = 5
 WINDOW_DATES = 252
 TARGET_RECALL = 0.95
-CELL_SIZE = 1024
-# Bounds the broadcast centroids at 33 MB for a year of returns.
-MAX_CELLS = 16_384
-CALIBRATION_SYMBOLS = 512
+LEAF_SIZE = 256
+FIRST_TREES = 4
+
+_LEVELS, _DIRECTIONS = 8, 64
 
 
 def _unit_vectors(returns: DataFrame, n_dates: int) -> DataFrame:
@@ -53,109 +52,81 @@ def _unit_vectors(returns: DataFrame, n_dates: int) -> DataFrame:
     return pack(scores, SYMBOL, ["date", "vector"]).drop("date")
 
 
-def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield from (frame.iloc[start : start + CELL_SIZE] for start in range(0, len(frame), CELL_SIZE))
-
-
-def _cells_by_nearness(members: pd.DataFrame, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(-np.stack(members.vector) @ centroids.T, axis=1, kind="stable").astype(np.int32)
+def _leaves(vectors: DataFrame, n_members: int, trees: range, n_leaves: int) -> DataFrame:
+    """The ``leaf`` of each symbol in each of ``trees``, numbered through all of them."""
 
+    def with_codes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for members in frames:
+            points = np.stack(members.vector)
+            for tree in trees:
+                directions = np.random.default_rng(tree).normal(size=(_LEVELS, points.shape[1], _DIRECTIONS))
+                codes = _DIRECTIONS ** np.arange(_LEVELS) @ (points @ directions).argmax(axis=2)
+                yield members[SYMBOL].assign(tree=tree, code=codes)
 
-def _best_matches(seekers: pd.DataFrame, residents: pd.DataFrame, n_peers: int) -> pd.DataFrame:
-    """Each seeker's best residents other than itself, with their positions in the two frames."""
-    scores = np.stack(seekers.vector) @ np.stack(residents.vector).T
-    keep = min(n_peers + 1, len(residents))
-    seeker = np.repeat(np.arange(len(seekers)), keep)
-    resident = np.argpartition(scores, -keep, axis=1)[:, -keep:].ravel()
-    matches = pd.DataFrame({"seeker": seeker, "resident": resident, "correlation": scores[seeker, resident]})
-    matches = matches.assign(symbol=seekers.symbol.to_numpy()[seeker], peer=residents.symbol.to_numpy()[resident])
-    return matches[matches.symbol != matches.peer]
+    coded = vectors.mapInPandas(with_codes, "symbol STRING, tree INT, code BIGINT")
+    position = "spark_partition_id() AS part", "monotonically_increasing_id() AS id"
+    ordered = checkpoint(coded.sort("tree", "code", "symbol").selectExpr("symbol", *position))
+    parts = ordered.groupBy("part").agg(*named(n="count(*)", first_id="min(id)"))
+    # This window has no key, but it runs over only one row per task.
+    shifts = parts.selectExpr("part", "sum(n) OVER (ORDER BY part) - n - first_id AS shift")
+    return ordered.join(shifts, "part").selectExpr("symbol", f"(id + shift) * {n_leaves} DIV {n_members} AS leaf")
 
 
 def _top(matches: DataFrame, n_peers: int) -> DataFrame:
-    ranked = matches.selectExpr("*", f"row_number() {over(SYMBOL, 'correlation DESC, peer')} AS peer_rank")
-    return ranked.where(f"peer_rank <= {n_peers}")
-
-
-def _probes_needed(vectors: DataFrame, centroids: Broadcast, n_peers: int, recall: float) -> int:
-    """How many of its nearest cells a symbol must search to find the share ``recall`` of its true peers."""
-    sample = vectors.sort(*named(draw="xxhash64(symbol)")).take(CALIBRATION_SYMBOLS)
-    seekers = pd.DataFrame(sample, columns=vectors.columns)
-
-    def search_exactly(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        probe_no = np.argsort(_cells_by_nearness(seekers, centroids.value), axis=1) + 1
-        for residents in _chunks(frames):
-            homes = _cells_by_nearness(residents, centroids.value)[:, 0]
-            matches = _best_matches(seekers, residents, n_peers)
-            depth = probe_no[matches.seeker, homes[matches.resident]]
-            yield matches[["symbol", "peer", "correlation"]].assign(depth=depth)
-
-    matches = vectors.mapInPandas(search_exactly, "symbol STRING, peer STRING, correlation DOUBLE, depth BIGINT")
-    return math.ceil(_top(matches, n_peers).selectExpr(f"percentile(depth, {recall})").first()[0])
-
-
-def _route(vectors: DataFrame, n_cells: int, n_peers: int, recall: float) -> DataFrame:
-    """Add ``cells``: the symbol's own cell, followed by the others that it searches."""
-    if n_cells <= 1:
-        return vectors.selectExpr("*", "array(0) AS cells")
-    points = vectors.select(array_to_vector("vector").alias("features"))
-    centres = np.array(KMeans(k=n_cells, initMode="random", maxIter=5, seed=1).fit(points).clusterCenters())
-    centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-12
-    centroids = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def with_cells(n_probes: int) -> DataFrame:
-        def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for members in _chunks(frames):
-                yield members.assign(cells=list(_cells_by_nearness(members, centroids.value)[:, :n_probes]))
-
-        return vectors.mapInPandas(assign, "symbol STRING, vector ARRAY<DOUBLE>, cells ARRAY<INT>")
-
-    # Even a symbol whose nearest cells are the emptiest must meet enough others to fill its list.
-    sizes = [row["count"] for row in with_cells(1).groupBy("cells").count().collect()]
-    emptiest_first = np.cumsum(sorted(sizes + [0] * (len(centres) - len(sizes))))
-    enough = int(np.searchsorted(emptiest_first, n_peers + 1)) + 1
-    return checkpoint(with_cells(max(enough, _probes_needed(vectors, centroids, n_peers, recall))))
-
-
-def _search(routed: DataFrame, n_peers: int, tile_size: int) -> DataFrame:
-    """Meet every batch of a cell's visitors with every shard of its residents."""
-    visits = routed.selectExpr("symbol", "vector", "posexplode(cells) AS (probe, cell)")
-    tiling = visits.groupBy("cell").agg(
-        *named(n_shards=f"ceil(count_if(probe = 0) / {tile_size})", n_batches=f"ceil(count(*) / {tile_size})")
+    """Each symbol's best distinct matches, and whether each is ``old``, ``new`` or both."""
+    merged = matches.groupBy("symbol", "peer").agg(
+        *named(correlation="max(correlation)", old="max(old)", new="max(new)")
     )
-    tiled = visits.join(tiling.where("n_shards > 0"), "cell")
-
-    def place(rows: DataFrame, seeks: bool, shard: str, batch: str) -> DataFrame:
-        return rows.selectExpr("symbol", "vector", f"{seeks} seeks", "cell", f"{shard} shard", f"{batch} batch")
+    ranked = merged.selectExpr("*", f"row_number() {over(SYMBOL, 'correlation DESC, peer')} AS peer_rank")
+    return ranked.where(f"peer_rank <= {n_peers}")
 
-    one_of, each_of = "pmod(xxhash64(symbol), {})".format, "explode(sequence(0L, {} - 1))".format
-    seekers = place(tiled, True, each_of("n_shards"), one_of("n_batches"))
-    residents = place(tiled.where("probe = 0"), False, one_of("n_shards"), each_of("n_batches"))
 
-    def match(tile):
-        if tile.seeks.all() or not tile.seeks.any():
-            return pd.DataFrame()
-        return _best_matches(tile[tile.seeks], tile[~tile.seeks], n_peers)[["symbol", "peer", "correlation"]]
+def _matches_within(leaves: DataFrame, n_peers: int) -> DataFrame:
+    def match(leaf):
+        leaf = leaf.sort_values("symbol")
+        points, symbols = np.stack(leaf.vector), leaf.symbol.to_numpy()
+        # Rounding makes equal correlations tie in every leaf alike, whatever the order of summation.
+        scores = (points @ points.T).round(12).clip(-1, 1)
+        np.fill_diagonal(scores, -np.inf)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, : min(n_peers, len(leaf) - 1)]
+        seeker, peer = np.repeat(np.arange(len(leaf)), best.shape[1]), best.ravel()
+        return pd.DataFrame({"symbol": symbols[seeker], "peer": symbols[peer], "correlation": scores[seeker, peer]})
 
-    tiles = seekers.unionByName(residents).groupBy("cell", "shard", "batch")
-    return tiles.applyInPandas(match, "symbol STRING, peer STRING, correlation DOUBLE")
+    return spread(leaves, "leaf").groupBy("leaf").applyInPandas(match, "symbol STRING, peer STRING, correlation DOUBLE")
 
 
-def correlated_peers(
+def search_peers(
     returns: DataFrame,
     n_peers: int = N_PEERS,
     n_dates: int = WINDOW_DATES,
     recall: float = TARGET_RECALL,
-    cell_size: int = CELL_SIZE,
-) -> DataFrame:
-    """The ranked peers of every symbol that moved and has a return on each of the latest ``n_dates`` dates.
+    leaf_size: int = LEAF_SIZE,
+) -> tuple[DataFrame, int]:
+    """``correlated_peers``, and the number of comparisons that it took per symbol.
 
-    The correlations are exact. About the share ``recall`` of the peers, or more, are the true ones.
+    The share of the new trees' best finds that the old ones lack estimates what half the forest misses. The whole
+    forest misses about the square of that.
     """
     vectors = checkpoint(_unit_vectors(returns, n_dates))
-    n_cells = min(MAX_CELLS, vectors.count() // cell_size)
-    matches = _search(_route(vectors, n_cells, n_peers, recall), n_peers, 2 * cell_size)
-    return _top(matches, n_peers).selectExpr(
-        "symbol", "peer_rank", "peer", "greatest(-1D, least(1D, correlation)) AS correlation"
-    )
+    n_members = max(1, vectors.count())
+    n_leaves = math.ceil(n_members / max(leaf_size, 2 * n_peers + 2))
+
+    def search(trees: range) -> DataFrame:
+        found = _matches_within(_leaves(vectors, n_members, trees, n_leaves).join(vectors, "symbol"), n_peers)
+        return found.selectExpr("*", "false AS old", "true AS new")
+
+    best, n_trees, missed = search(range(FIRST_TREES)), FIRST_TREES, 1.0
+    while missed**2 > 1 - recall:
+        known = best.selectExpr("symbol", "peer", "correlation", "true AS old", "false AS new")
+        best, n_trees = checkpoint(_top(known.union(search(range(n_trees, 2 * n_trees))), n_peers)), 2 * n_trees
+        missed = best.where("new").selectExpr("coalesce(avg(int(NOT old)), 0)").first()[0]
+    return best.selectExpr("symbol", "peer_rank", "peer", "correlation"), n_trees * math.ceil(n_members / n_leaves)
+
+
+def correlated_peers(returns: DataFrame, **settings: float) -> DataFrame:
+    """The ranked peers of every symbol that moved and has a return on each of the latest dates.
+
+    ``settings`` are those of ``search_peers``. The correlations are exact, and about the share ``recall`` of the
+    peers, or more, are the true ones.
+    """
+    return search_peers(returns, **settings)[0]

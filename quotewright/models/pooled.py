@@ -25,18 +25,18 @@ _COLUMNS = ["log_return", "rv_1", "rv_5", "rv_22", "rv_all", "vol_index", "days_
 # Earnings exactly a week ahead fall into the target only if they are announced before the close.
 _EARNINGS_FLAGS = ["if(days_to_earnings < 7, 1D, 0D)", "if(days_to_earnings = 7, 1D, 0D)"]
 _MACRO_FLAG = "if(days_to_macro <= 7, 1D, 0D)"
-# The volatility index as a fraction; where it is unknown, its usual level.
-_MARKET_VOL = "least(greatest(coalesce(vol_index, 20D) / 100, 0D), 1.5D)"
 
 
-def _capped(volatility: str) -> str:
-    """Keeps one bad price from steering the whole fit."""
-    return f"least({volatility}, 1.5D)"
+def _damped(volatility: str) -> str:
+    """Nearly the volatility itself at usual levels, and logarithmic beyond, so that no bad price steers a fit."""
+    return f"asinh({volatility})"
 
 
+# The volatility index as a fraction; where it is unknown, its usual level.
+_MARKET_VOL = _damped("coalesce(vol_index, 20D) / 100")
 _FORECAST_INPUTS = [
-    *map(_capped, ["rv_1", "rv_5", "rv_22", "rv_all", "least(rv_22, rv_all)", "if(log_return < 0, rv_1, 0D)"]),
-    *(f"{scale} * {_capped('rv_all')}" for scale in [*_EARNINGS_FLAGS, _MARKET_VOL]),
+    *map(_damped, ["rv_1", "rv_5", "rv_22", "rv_all", "least(rv_22, rv_all)", "if(log_return < 0, rv_1, 0D)"]),
+    *(f"{scale} * {_damped('rv_all')}" for scale in [*_EARNINGS_FLAGS, _MARKET_VOL]),
     _MACRO_FLAG,
     _MARKET_VOL,
 ]

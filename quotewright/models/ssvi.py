@@ -27,8 +27,6 @@ MAX_SKEW = 0.95
 # Relative volatility errors beyond this count linearly instead of squared, which blunts stray quotes.
 ERROR_SCALE = 0.02
 
-# Quotes are pooled into at most 161 nodes per expiry, closest together near the money.
-_NODE = "greatest(-80, least(80, floor(16 * asinh(4 * k / sqrt(years)))))"
 _MARKET = [*SNAPSHOT, "spot", "rate"]
 _ALTERNATIONS = 3
 
@@ -39,11 +37,11 @@ def _shape(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rho, (0.01 + 0.98 * point[1]) ** 2 * 2 / np.sqrt(1 + np.abs(rho))
 
 
-class _Nodes:
-    """The nodes of a batch of snapshots as flat arrays, in order of snapshot and expiry."""
+class _Quotes:
+    """The quotes of a batch of snapshots as flat arrays, in order of snapshot and expiry."""
 
     def __init__(self, snapshots: pd.DataFrame):
-        self.days, self.k, self.vol, self.n = (np.concatenate(snapshots[name]) for name in ("days", "k", "vol", "n"))
+        self.days, self.k, self.vol = (np.concatenate(snapshots[name]) for name in ("days", "k", "implied_vol"))
         self.snapshot = np.repeat(np.arange(len(snapshots)), snapshots.k.map(len))
         new_snapshot = np.diff(self.snapshot, prepend=-1) != 0
         new_expiry = new_snapshot | (np.diff(self.days, prepend=0) != 0)
@@ -52,7 +50,7 @@ class _Nodes:
         self.total_variance = self.vol**2 * self.days / DAYS_PER_YEAR
 
     def fitted_ratio(self, theta: np.ndarray, rho: np.ndarray, eta: np.ndarray) -> np.ndarray:
-        """The surface's volatility over the quoted one at every node."""
+        """The surface's volatility over the quoted one at every quote."""
         theta, rho = theta[self.expiry], rho[..., self.snapshot]
         x = eta[..., self.snapshot] * (self.k / np.sqrt(theta * (1 + theta)))
         return np.sqrt((1 + rho * x + np.sqrt(x * (x + 2 * rho) + 1)) * (theta / 2 / self.total_variance))
@@ -69,44 +67,40 @@ class _Nodes:
         def loss(points: np.ndarray) -> np.ndarray:
             points = np.broadcast_to(points, (*points.shape[:2], len(self.snapshot_starts)))
             errors = self.fitted_ratio(theta, *_shape(points)) - 1
-            return np.add.reduceat(self.n * np.sqrt(errors**2 + ERROR_SCALE**2), self.snapshot_starts, axis=1)
+            return np.add.reduceat(np.sqrt(errors**2 + ERROR_SCALE**2), self.snapshot_starts, axis=1)
 
         return _shape(minimize_in_box(loss, (6, 6), steps=10))
 
 
 def _calibrate_batch(snapshots: pd.DataFrame) -> pd.DataFrame:
-    nodes = _Nodes(snapshots)
-    theta = nodes.levels(nodes.total_variance)
+    quotes = _Quotes(snapshots)
+    theta = quotes.levels(quotes.total_variance)
     for _ in range(_ALTERNATIONS):
-        rho, eta = nodes.best_shape(theta)
+        rho, eta = quotes.best_shape(theta)
         for _ in range(2):
-            theta = nodes.levels(theta[nodes.expiry] / nodes.fitted_ratio(theta, rho, eta) ** 2)
-    errors = pd.Series(np.abs(nodes.vol * (nodes.fitted_ratio(theta, rho, eta) - 1)))
+            theta = quotes.levels(theta[quotes.expiry] / quotes.fitted_ratio(theta, rho, eta) ** 2)
+    errors = pd.Series(np.abs(quotes.vol * (quotes.fitted_ratio(theta, rho, eta) - 1)))
     surfaces = snapshots[_MARKET].assign(rho=rho, eta=eta)
-    return surfaces.iloc[nodes.snapshot[nodes.expiry_starts]].assign(
-        days=nodes.days[nodes.expiry_starts],
+    return surfaces.iloc[quotes.snapshot[quotes.expiry_starts]].assign(
+        days=quotes.days[quotes.expiry_starts],
         atm_variance=theta,
-        n_quotes=np.add.reduceat(nodes.n, nodes.expiry_starts),
-        median_error=errors.groupby(nodes.expiry).median().to_numpy(),
+        n_quotes=np.bincount(quotes.expiry),
+        median_error=errors.groupby(quotes.expiry).median().to_numpy(),
     )
 
 
 def calibrate_surfaces(options: DataFrame, bill_rates: DataFrame) -> DataFrame:
     """A row per snapshot and quoted expiry, with the snapshot's ``rho`` and ``eta`` and the expiry's level.
 
-    ``atm_variance`` is ``theta``, and ``median_error`` the typical distance from the quoted volatilities.
+    ``atm_variance`` is ``theta``, and ``median_error`` the typical distance from the quoted volatilities. Every
+    out-of-the-money quote takes part in both on its own.
     """
-    nodes = (
-        with_rate_and_years(out_of_the_money(options).where("spot > 0"), bill_rates)
-        .selectExpr("*", "datediff(expiry, date) AS days", "ln(moneyness) - rate * years AS k")
-        .selectExpr("*", f"{_NODE} AS node")
-        .groupBy(*_MARKET, "days", "node")
-        .agg(*named(k="avg(k)", vol="avg(implied_vol)", n="count(*)"))
-    )
+    live = with_rate_and_years(out_of_the_money(options).where("spot > 0"), bill_rates)
+    quotes = live.selectExpr("*", "datediff(expiry, date) AS days", "ln(moneyness) - rate * years AS k")
     schema = """underlying STRING, date DATE, spot DOUBLE, rate DOUBLE, rho DOUBLE, eta DOUBLE,
                 days INT, atm_variance DOUBLE, n_quotes BIGINT, median_error DOUBLE"""
     return (
-        map_batches(pack(nodes, _MARKET, ["days", "k", "vol", "n"]), _calibrate_batch, schema)
+        map_batches(pack(quotes, _MARKET, ["days", "k", "implied_vol"]), _calibrate_batch, schema)
         .selectExpr("*", "date_add(date, days) AS expiry", f"days / {DAYS_PER_YEAR} AS years")
         .selectExpr(
             *EXPIRY_KEY,

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from quotewright.functions import values
 from quotewright.functions.black_scholes import normal_cdf
@@ -74,6 +75,17 @@ def test_nyse_rules_agree_with_the_closure_table(spark, small_data):
     assert nyse_calendar(2022, 2029).closures == listed.closures
 
 
+@pytest.mark.parametrize("day", [date(1994, 12, 26), date(2041, 12, 25)])
+def test_the_nyse_rules_answer_for_no_date_outside_their_years(spark, day):
+    calendar = nyse_calendar()
+    with pytest.raises(ValueError, match=str(day)):
+        assert day in calendar
+    for question in (calendar.is_session("x"), calendar.count_sessions("x", "x")):
+        assert evaluate(spark, question, "DATE", [date(1995, 1, 1), date(2040, 12, 31)]) == [0, 1]
+        with pytest.raises(PySparkException, match=f"but not {day}"):
+            evaluate(spark, question, "DATE", [day])
+
+
 def test_calendars_refuse_what_they_cannot_hold(spark):
     with pytest.raises(ValueError, match="1995"):
         nyse_calendar(1990)

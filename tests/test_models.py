@@ -9,6 +9,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quotewright.models import clusters, hidden_states, peers, pooled
 from quotewright.operators import pairs
@@ -123,6 +124,18 @@ def test_pooled_models_ignore_later_targets_and_partitioning(spark, awkward_data
     assert first == second
 
 
+def test_forecasts_keep_rising_with_the_wildest_inputs(spark, awkward_data):
+    days, inputs = checkpoint(Market(spark, awkward_data).daily_inputs), ("rv_1", "rv_5", "rv_22", "rv_all")
+    wild = [
+        days.withColumns({name: F.expr(f"if(date > '{CUTOFF}', {level}, {name})") for name in inputs})
+        for level in (2, 4)
+    ]
+    lower, higher = (
+        pooled.volatility_forecast(features, CUTOFF).selectExpr("avg(forecast)").first()[0] for features in wild
+    )
+    assert higher > 1.2 * lower
+
+
 def test_the_outlook_is_what_the_scored_models_say_with_the_same_knowledge(spark, awkward_data):
     days, today = checkpoint(Market(spark, awkward_data).daily_inputs), "DATE '2025-09-17'"
     known_target = f"if(end_5 <= '{CUTOFF}', target_5, NULL) AS target_5"
@@ -188,8 +201,10 @@ def test_hidden_states_recover_planted_regimes(spark):
     levels = frame(spark, "index_levels", [("EQUITY", day(n), close) for n, close in enumerate(closes) if n % 17])
     histories = {"LONG": own, "HALF": own[:500], "BRIEF": own[:30], "FLAT": np.zeros(100)}
     rows = hidden_states.hidden_regime_model(returns_frame(spark, histories), levels).toPandas().sort_values("date")
-    assert rows.symbol.value_counts().to_dict() == {"LONG": 1000, "HALF": 500}
-    for _, found in rows.groupby("symbol"):
+    sizes = {("LONG", "ok"): 1000, ("HALF", "ok"): 500, ("BRIEF", "short_history"): 30, ("FLAT", "never_moves"): 100}
+    assert rows.value_counts(["symbol", "status"]).to_dict() == sizes
+    assert rows.state.isna().equals(rows.symbol == "FLAT")
+    for _, found in rows[rows.status == "ok"].groupby("symbol"):
         truth, model = stressed[: len(found)], found.iloc[0]
         assert np.mean((found.state == "stress") == truth) > 0.96
         assert np.mean((found.filtered_probability > 0.5) == truth) > 0.92
@@ -198,6 +213,14 @@ def test_hidden_states_recover_planted_regimes(spark):
         assert [model.calm_to_stress, model.stress_to_calm] == pytest.approx([1 / 75, 1 / 25], rel=0.4)
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    monkeypatch.setattr(hidden_states, "MAX_ITERATIONS", 2)
+    returns = returns_frame(spark, {"A": np.random.default_rng(0).normal(size=100)})
+    assert set(
+        rows_of(hidden_states.hidden_regime_model(returns, frame(spark, "index_levels", [])), "status")
+    ) == {"not_converged"}
+
+
 def share_of_true_peers(found, returns):
     correlations = returns.corr()
     assert found.groupby("symbol").peer.nunique().to_dict() == dict.fromkeys(returns, min(5, returns.shape[1] - 1))
@@ -218,7 +241,7 @@ def test_peers_in_a_small_market_are_exact(spark, folder):
 
 
 @pytest.mark.parametrize("market", ["sectors", "noise", "one third copies"])
-def test_the_peer_index_probes_as_far_as_the_market_needs(spark, market):
+def test_the_forest_grows_as_far_as_the_market_needs(spark, market):
     random = np.random.default_rng(0)
     returns = random.normal(size=(60, 900))
     if market == "sectors":
@@ -226,10 +249,21 @@ def test_the_peer_index_probes_as_far_as_the_market_needs(spark, market):
     elif market == "one third copies":
         returns[:, :300] = returns[:, :1]
     returns = pd.DataFrame(returns).add_prefix("S")
-    found = peers.correlated_peers(returns_frame(spark, returns), cell_size=40).toPandas()
+    found = peers.correlated_peers(returns_frame(spark, returns), leaf_size=40).toPandas()
     assert share_of_true_peers(found, returns) > 0.92
 
 
+def test_the_share_of_pairs_compared_falls_as_the_market_grows(spark):
+    random, shares = np.random.default_rng(0), []
+    for n_sectors in (25, 200):
+        sectors = np.repeat(random.normal(size=(30, n_sectors)), 10, axis=1)
+        returns = pd.DataFrame(2 * sectors + random.normal(size=sectors.shape)).add_prefix("S")
+        found, n_compared = peers.search_peers(returns_frame(spark, returns), leaf_size=20)
+        assert share_of_true_peers(found.toPandas(), returns) > 0.92
+        shares.append(n_compared / returns.shape[1])
+    assert shares[1] < shares[0] * 0.6 and shares[1] < 0.35
+
+
 def test_book_correlations_do_not_depend_on_the_tiling(spark, awkward_data):
     market = Market(spark, awkward_data)
     cells = pairs.book_correlation_matrix(market.table("option_trades"), market.returns, block_size=2)

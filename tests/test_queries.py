@@ -11,8 +11,7 @@ from tests.comparison import assert_same_rows, expected
 
 QUERIES = all_queries()
 DATA_SETS = ["awkward_data", "small_data", "empty_data"]
-USE_PYTHON_TASKS = {
-    "approx_correlated_peers",
+END_IN_PYTHON_TASKS = {
     "arbitrage_free_surface",
     "book_correlation_matrix",
     "garch_fit",
@@ -59,4 +58,4 @@ def test_plan_has_only_equi_joins_and_no_row_wise_python(outcomes, name, data):
     _, plan = outcomes[name, data].result()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
-    assert ("InPandas" in plan or "ArrowEvalPython" in plan) == (name in USE_PYTHON_TASKS)
+    assert ("InPandas" in plan or "ArrowEvalPython" in plan) == (name in END_IN_PYTHON_TASKS)
