@@ -13,6 +13,8 @@ from quotewright.operators.corporate_actions import daily_ratios
 from quotewright.operators.pricing import IS_LIVE
 from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, CONTRACT, PRICES, QUOTE_KEY, SYMBOL
 
+MAX_FILLED_SESSIONS = 5
+
 _BY_DATE = over(SYMBOL, "date")
 
 
@@ -96,11 +98,13 @@ def reconcile_splits(bars: DataFrame, splits: DataFrame, tolerance: float = 0.15
     )
 
 
-def repaired_bars(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
+def repaired_bars(bars: DataFrame, calendar: TradingCalendar, max_gap: int = MAX_FILLED_SESSIONS) -> DataFrame:
     """Raw bars mended so that cleaning accepts them, with each ``repair`` named.
 
     Of a session's fully priced bars the last to arrive stands (``deduplicated``). A session between two such
-    bars that has none gets a flat bar at the previous close, without volume (``filled``).
+    bars that has none gets a flat bar at the previous close, without volume (``filled``). A gap of more than
+    ``max_gap`` sessions is rather a wrong date or a suspension. It stays, as ``sessions_unfilled`` of the bar before
+    it.
     """
     newest = f"max_by(struct({', '.join(BAR_VALUES)}), if({HAS_PRICES}, ingest_seq, NULL))"
     return (
@@ -109,7 +113,9 @@ def repaired_bars(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
         .agg(*named(bar=newest, n_rows="count(*)"))
         .where("bar IS NOT NULL")
         .selectExpr("*", f"coalesce(date_sub(lead(date) {_BY_DATE}, 1), date) AS last_day")
-        .selectExpr("*", f"explode({calendar.sessions('date', 'last_day')}) AS session")
+        .selectExpr("*", f"{calendar.count_sessions('date_add(date, 1)', 'last_day')} AS gap")
+        .selectExpr("*", f"if(gap > {max_gap}, date, last_day) AS last_filled")
+        .selectExpr("*", f"explode({calendar.sessions('date', 'last_filled')}) AS session")
         .selectExpr(
             "symbol",
             "session AS date",
@@ -117,5 +123,6 @@ def repaired_bars(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
             "bar.adj_close",
             "if(session = date, bar.volume, NULL) AS volume",
             "CASE WHEN session > date THEN 'filled' WHEN n_rows > 1 THEN 'deduplicated' END AS repair",
+            f"if(gap > {max_gap}, gap, 0L) AS sessions_unfilled",
         )
     )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.black_scholes import with_black_scholes
 from quotewright.functions.calendar import TradingCalendar
-from quotewright.functions.expressions import SO_FAR, literal, named, over
+from quotewright.functions.expressions import SO_FAR, columns, literal, named, over
 from quotewright.functions.values import finite, not_negative
+from quotewright.operators.corporate_actions import daily_ratios
 from quotewright.operators.quotes import MARK
 from quotewright.operators.rates import DAYS_PER_YEAR
 from quotewright.runtime import broadcast_if_small, checkpoint
@@ -31,12 +32,12 @@ SCENARIOS = {
     "rally": (1.1, 0.85),
 }
 
-_HOLDING = ["book_id", *CONTRACT]
+HOLDING = ["book_id", *CONTRACT]
 _FINITE_AMOUNTS = [f"{finite(name)} AS {name}" for name in ("price", "fee")]
 
 
 def _distinct_trades(trades: DataFrame, *extra: str) -> DataFrame:
-    return trades.selectExpr("trade_id", *_HOLDING, "date(traded_at) AS date", "quantity", *extra).distinct()
+    return trades.selectExpr("trade_id", *HOLDING, "date(traded_at) AS date", "quantity", *extra).distinct()
 
 
 def _with_last_trade_day(frame: DataFrame, trades: DataFrame) -> DataFrame:
@@ -65,24 +66,37 @@ def open_positions(trades: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Each book's non-zero holding of each contract at the end of every session."""
     holdings = (
         _distinct_trades(trades)
-        .groupBy(*_HOLDING, "date")
+        .groupBy(*HOLDING, "date")
         .agg(*named(traded="sum(quantity)"))
-        .selectExpr("*", f"sum(traded) {over(_HOLDING, 'date', SO_FAR)} AS quantity")
+        .selectExpr("*", f"sum(traded) {over(HOLDING, 'date', SO_FAR)} AS quantity")
     )
-    daily = _until_superseded(_with_last_trade_day(holdings, trades), _HOLDING, calendar)
-    return daily.where("quantity <> 0").selectExpr(*_HOLDING, "session AS date", "quantity")
+    daily = _until_superseded(_with_last_trade_day(holdings, trades), HOLDING, calendar)
+    return daily.where("quantity <> 0").selectExpr(*HOLDING, "session AS date", "quantity")
+
+
+def _daily_marks(trades: DataFrame, quotes: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    quoted = quotes.selectExpr(*QUOTE_KEY, f"{MARK} AS mark")
+    marks = _until_superseded(_with_last_trade_day(quoted, trades), CONTRACT, calendar)
+    return marks.selectExpr(*CONTRACT, "session AS date", "mark", "date AS mark_date")
+
+
+def with_split_days(frame: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``split_days``, the distinct dates of the underlying's reported splits, or null."""
+    days = splits.groupBy(*named(underlying="symbol")).agg(*named(split_days="collect_set(date)"))
+    return frame.join(days, "underlying", "left")
+
+
+def splits_between(after: str, through: str) -> str:
+    """True if one of ``split_days`` lies after one day and not after another."""
+    return f"(exists(split_days, day -> day > {after} AND day <= {through}) <=> true)"
 
 
 def marked_positions(trades: DataFrame, quotes: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Open positions valued at the contract's latest clean quote, however old; null if it never had one."""
-    quoted = quotes.selectExpr(*QUOTE_KEY, f"{MARK} AS mark")
-    marks = _until_superseded(_with_last_trade_day(quoted, trades), CONTRACT, calendar).selectExpr(
-        *CONTRACT, "session AS date", "mark", "date AS mark_date"
-    )
     return (
         open_positions(trades, calendar)
-        .join(marks, QUOTE_KEY, "left")
-        .selectExpr(*_HOLDING, "date", "quantity", "mark", "mark_date", f"{SHARES} * mark AS market_value")
+        .join(_daily_marks(trades, quotes, calendar), QUOTE_KEY, "left")
+        .selectExpr(*HOLDING, "date", "quantity", "mark", "mark_date", f"{SHARES} * mark AS market_value")
     )
 
 
@@ -126,17 +140,47 @@ def pnl_attribution(positions: DataFrame, greeks: DataFrame, calendar: TradingCa
     )
 
 
-def book_performance(attribution: DataFrame, tail: float = 0.05) -> DataFrame:
-    """Each book's overnight profit and its risk over all days of ``pnl_attribution``.
+def overnight_pnl(trades: DataFrame, quotes: DataFrame, splits: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Per book and session: the change in the marks of all that it held the session before.
 
-    The hedged figures leave out what a free daily delta hedge would have offset. ``value_at_risk`` is the daily
-    loss exceeded on the share ``tail`` of the days, and ``max_drawdown`` the deepest fall of the running total.
+    A mark stands until the next quote, so a move across unquoted days counts on the day that ends them. A position
+    is ``n_unmarked`` if it has no earlier mark, or if a split lies between the two, which then price different terms.
+    """
+    by_date = over(CONTRACT, "date")
+    moves = _daily_marks(trades, quotes, calendar).selectExpr(
+        "*", f"lead(mark) {by_date} - mark AS move", f"lead(mark_date) {by_date} AS next_mark_date"
+    )
+    comparable = with_split_days(moves, splits).where(f"NOT {splits_between('mark_date', 'next_mark_date')}")
+    held = _with_last_trade_day(open_positions(trades, calendar), trades)
+    return (
+        held.selectExpr("*", f"{calendar.next_session('date')} AS morning")
+        .where("morning <= least(expiry, last_trade_day)")
+        .join(comparable, QUOTE_KEY, "left")
+        .groupBy("book_id", *named(date="morning"))
+        .agg(
+            *named(
+                n_positions="count(*)", n_unmarked="count_if(move IS NULL)", pnl=f"coalesce(sum({SHARES} * move), 0D)"
+            )
+        )
+    )
+
+
+def book_performance(profits: DataFrame, attribution: DataFrame, tail: float = 0.05) -> DataFrame:
+    """Each book's profit and its risk over all days of ``overnight_pnl``.
+
+    The hedged figures leave out what a free daily delta hedge would have offset, by ``pnl_attribution``; that has no
+    delta for ``n_unhedged`` of the position-days. ``value_at_risk`` is the daily loss exceeded on the share ``tail`` of
+    the days, and ``max_drawdown`` the deepest fall of the running total.
     """
     so_far = over(["book_id"], "date", SO_FAR)
+    hedges = attribution.selectExpr("book_id", "date", "delta_pnl", "n_positions AS n_hedged")
     record = named(
         n_days="count(*)",
         first_date="min(date)",
         last_date="max(date)",
+        n_position_days="sum(n_positions)",
+        n_unmarked="sum(n_unmarked)",
+        n_unhedged="sum(n_positions - n_hedged)",
         total_pnl="sum(pnl)",
         hedged_pnl="sum(pnl - delta_pnl)",
         daily_deviation="stddev_samp(pnl)",
@@ -146,7 +190,9 @@ def book_performance(attribution: DataFrame, tail: float = 0.05) -> DataFrame:
         max_drawdown="max(peak - level)",
     )
     return (
-        attribution.selectExpr("*", f"sum(pnl) {so_far} AS level")
+        profits.join(hedges, ["book_id", "date"], "left")
+        .fillna(0, ["delta_pnl", "n_hedged"])
+        .selectExpr("*", f"sum(pnl) {so_far} AS level")
         .selectExpr("*", f"greatest(0D, max(level) {so_far}) AS peak")
         .groupBy("book_id")
         .agg(*record)
@@ -175,9 +221,10 @@ def transaction_costs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def stress_scenarios(
     positions: DataFrame, greeks: DataFrame, scenarios: Mapping[str, tuple[float, float]] = SCENARIOS
 ) -> DataFrame:
-    """What each book would gain on each day in each scenario, by repricing its priced positions in full.
+    """What each book would gain on each day in each scenario, by repricing its positions in full.
 
-    Greeks understate large moves. A contract is repriced once per day, however many books hold it.
+    Greeks understate large moves. A contract is repriced once per day, however many books hold it. Positions without
+    a price on that day are counted in ``n_unpriced``, and ``pnl`` is null if there are no others.
     """
     shocks = ", ".join(
         f"struct({name!r} AS scenario, {literal(spot)} * spot AS spot, {literal(vol)} * implied_vol AS vol)"
@@ -188,60 +235,63 @@ def stress_scenarios(
     )
     gains = with_black_scholes(shocked, "vol").selectExpr(*QUOTE_KEY, "scenario", "model_price - base_price AS gain")
     return (
-        positions.join(gains, QUOTE_KEY)
+        positions.withColumn("scenario", F.explode(F.lit(list(scenarios))))
+        .join(gains, [*QUOTE_KEY, "scenario"], "left")
         .groupBy("book_id", "date", "scenario")
-        .agg(*named(n_positions="count(*)", pnl=f"sum({SHARES} * gain)"))
+        .agg(*named(n_positions="count(*)", n_unpriced="count_if(gain IS NULL)", pnl=f"sum({SHARES} * gain)"))
     )
 
 
 def earnings_stress(positions: DataFrame, greeks: DataFrame, upcoming: DataFrame) -> DataFrame:
     """Per book and day of ``upcoming`` earnings: its gain if the largest past move came again, up or down.
 
-    Contracts that expire before the announcement are left out. Only the spot is moved.
+    Contracts that expire before the announcement are left out. Only the spot is moved. Positions without a price on
+    that day are counted in ``n_unpriced``, and the gains are null if there are no others.
     """
     event = ["next_earnings", "n_past_moves", "largest_move"]
+    priced = greeks.selectExpr(*QUOTE_KEY, "spot", "years", "rate", "implied_vol", "model_price AS base_price")
     shocked = (
-        greeks.join(upcoming.withColumnRenamed("symbol", "underlying"), SNAPSHOT)
+        positions.join(upcoming.withColumnRenamed("symbol", "underlying"), SNAPSHOT)
         .where("expiry >= next_earnings")
+        .join(priced, QUOTE_KEY, "left")
         .selectExpr("*", "explode(array(1, -1)) AS direction")
-        .selectExpr(
-            *QUOTE_KEY,
-            *event,
-            "direction",
-            "spot * exp(direction * largest_move) AS spot",
-            "years",
-            "rate",
-            "implied_vol",
-            "model_price AS base_price",
-        )
+        .withColumns(columns(spot="spot * exp(direction * largest_move)"))
     )
     outcomes = named(
         n_positions="count_if(direction = 1)",
-        pnl_up=f"sum(if(direction = 1, {SHARES} * (model_price - base_price), 0D))",
-        pnl_down=f"sum(if(direction = -1, {SHARES} * (model_price - base_price), 0D))",
+        n_unpriced="count_if(direction = 1 AND base_price IS NULL)",
+        pnl_up=f"sum(if(direction = 1, {SHARES} * (model_price - base_price), NULL))",
+        pnl_down=f"sum(if(direction = -1, {SHARES} * (model_price - base_price), NULL))",
     )
-    repriced = with_black_scholes(shocked, "implied_vol")
-    return positions.join(repriced, QUOTE_KEY).groupBy("book_id", *SNAPSHOT, *event).agg(*outcomes)
+    return with_black_scholes(shocked, "implied_vol").groupBy("book_id", *SNAPSHOT, *event).agg(*outcomes)
+
+
+def _sum_if_known(amount: str) -> str:
+    return f"if(count({amount}) = count(*), sum({amount}), NULL)"
 
 
-def expiry_settlements(trades: DataFrame, bars: DataFrame) -> DataFrame:
+def expiry_settlements(trades: DataFrame, bars: DataFrame, splits: DataFrame) -> DataFrame:
     """The final profit of each book's trades in each contract that expired by the last trade day.
 
-    What is still held settles at its intrinsic value on the expiry's close. The profit is null if that close is
-    unknown, or if a trade has no finite price. Strikes are taken as traded, without regard to splits.
+    What is still held settles at its intrinsic value on the expiry's close. A contract keeps its worth through a split,
+    so that close is restated in the shares of each trade's day. The profit is null if the close is unknown, if a split
+    has no positive ratio, or if a trade has no finite price.
     """
-    totals = named(
-        quantity="sum(quantity)",
-        premium=f"if(count(price) = count(*), sum({SHARES} * price), NULL)",
-        fees="coalesce(sum(fee), 0D)",
-    )
-    intrinsic = not_negative("if(cp = 'C', close - strike, strike - close)")
+    ratios = daily_ratios(splits).groupBy(*named(underlying="symbol"))
+    later_ratios = "filter(ratios, split -> split.date > date AND split.date <= expiry).ratio"
+    factor = f"coalesce(aggregate({later_ratios}, 1D, (product, ratio) -> product * ratio), 1D)"
+    intrinsic = not_negative("if(cp = 'C', 1, -1) * (close * if(factor > 0, factor, NULL) - strike)")
+    totals = {"quantity": "sum(quantity)", "premium": _sum_if_known("premium"), "fees": "coalesce(sum(fees), 0D)"}
     return (
         _with_last_trade_day(_distinct_trades(trades, *_FINITE_AMOUNTS), trades)
         .where("date <= expiry AND expiry <= last_trade_day")
-        .groupBy(*_HOLDING)
-        .agg(*totals)
+        .join(ratios.agg(*named(ratios="sort_array(collect_list(struct(date, ratio)))")), "underlying", "left")
+        .selectExpr("*", f"{SHARES} * price AS premium", "fee AS fees")
+        .groupBy(*HOLDING, *named(factor=factor))
+        .agg(*named(**totals))
         .join(bars.selectExpr("symbol AS underlying", "date AS expiry", "close"), ["underlying", "expiry"], "left")
-        .selectExpr(*_HOLDING, "quantity", "premium", "fees", f"if(quantity = 0, 0D, {SHARES} * {intrinsic}) AS payout")
+        .selectExpr("*", f"if(quantity = 0, 0D, {SHARES} * {intrinsic}) AS payout")
+        .groupBy(*HOLDING)
+        .agg(*named(**totals, payout=_sum_if_known("payout"), spans_split="bool_or(factor <> 1)"))
         .selectExpr("*", "payout - premium - fees AS pnl")
     )

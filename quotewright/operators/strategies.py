@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotewright.functions.expressions import over
+from quotewright.functions.black_scholes import with_black_scholes
+from quotewright.functions.expressions import literal, named, over
 from quotewright.functions.joins import asof_join
+from quotewright.operators.rates import with_rate_and_years
 from quotewright.sources.schemas import BAR_KEY, EXPIRY_KEY, SNAPSHOT, SYMBOL
 
+# The net delta beyond which a hedge is reset, and what trading shares costs as a share of their value.
+HEDGE_BAND = 0.1
+SHARE_TRADING_COST = 0.0005
 
-def straddle_expiry_returns(atm: DataFrame, bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """The return of each at-the-money straddle held to expiry, bought at the ask or sold at the bid.
+_STRADDLE = [*EXPIRY_KEY, "atm_strike", "cost", "credit", "payoff"]
 
-    Strikes are not restated for splits, so a straddle that lives through one is left out.
-    """
+
+def _settled_straddles(atm: DataFrame, bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Strikes are not restated for splits, so a straddle that lives through one is left out."""
     split_days = splits.where("date IS NOT NULL").selectExpr(*BAR_KEY, "date AS last_split").distinct()
     settlements = asof_join(bars.selectExpr(*BAR_KEY, "close"), split_days, SYMBOL).selectExpr(
         "symbol AS underlying", "date AS expiry", "close", "last_split"
@@ -22,14 +27,60 @@ def straddle_expiry_returns(atm: DataFrame, bars: DataFrame, splits: DataFrame)
         atm.where("straddle_ask IS NOT NULL")
         .join(settlements, ["underlying", "expiry"])
         .where("last_split IS NULL OR last_split <= date")
+        .selectExpr("*", "straddle_ask AS cost", "straddle_bid AS credit", "abs(close - atm_strike) AS payoff")
+    )
+
+
+def straddle_expiry_returns(atm: DataFrame, bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """The return of each at-the-money straddle held to expiry without a split, bought at the ask or sold at the bid."""
+    returns = "payoff / cost - 1 AS long_return", "1 - payoff / credit AS short_return"
+    return _settled_straddles(atm, bars, splits).selectExpr(*_STRADDLE, *returns)
+
+
+def hedged_straddles(
+    atm: DataFrame,
+    bars: DataFrame,
+    splits: DataFrame,
+    bill_rates: DataFrame,
+    band: float = HEDGE_BAND,
+    trading_cost: float = SHARE_TRADING_COST,
+) -> DataFrame:
+    """The profit per share of the same straddles, if shares offset their delta whenever it strays beyond ``band``.
+
+    Each close before the expiry gives a delta at the entry's volatility. A straddle's closes, at most one per day, are
+    then folded in order, so no later price decides a hedge.
+    """
+    straddle = [*(name for name in _STRADDLE if name != "date"), "entry", "last_close"]
+    days = (
+        _settled_straddles(atm, bars, splits)
+        .withColumnsRenamed({"date": "entry", "close": "last_close"})
+        .selectExpr(*straddle, "atm_iv", "atm_strike AS strike", "'C' AS cp")
+        .selectExpr("*", "explode(sequence(entry, expiry - 1)) AS date")
+        .join(bars.where("close > 0").selectExpr("symbol AS underlying", "date", "close AS spot"), SNAPSHOT)
+    )
+    # A put's delta is its call's less 1.
+    path = "sort_array(collect_list(struct(date, spot, 2 * delta - 1 AS delta)))"
+    sold = "(day.delta + hedge.shares) * day.spot"
+    hedge = f"""aggregate({path}, struct(0D AS shares, 0L AS resets, 0D AS cash, 0D AS turnover), (hedge, day) -> if(
+        abs(day.delta + hedge.shares) > {literal(band)},
+        struct(-day.delta AS shares, hedge.resets + 1 AS resets, hedge.cash + {sold} AS cash,
+               hedge.turnover + abs({sold}) AS turnover),
+        hedge))"""
+    return (
+        with_black_scholes(with_rate_and_years(days, bill_rates), "atm_iv")
+        .groupBy(*straddle)
+        .agg(*named(hedge=hedge))
         .selectExpr(
-            *EXPIRY_KEY,
+            "underlying",
+            "entry AS date",
+            "expiry",
             "atm_strike",
-            "straddle_ask AS cost",
-            "straddle_bid AS credit",
-            "abs(close - atm_strike) AS payoff",
+            "hedge.resets AS n_hedges",
+            "hedge.cash + hedge.shares * last_close AS hedge_pnl",
+            f"{literal(trading_cost)} * (hedge.turnover + abs(hedge.shares * last_close)) AS hedge_cost",
+            "payoff - cost + hedge_pnl - hedge_cost AS long_pnl",
+            "credit - payoff - hedge_pnl - hedge_cost AS short_pnl",
         )
-        .selectExpr("*", "payoff / cost - 1 AS long_return", "1 - payoff / credit AS short_return")
     )
 
 

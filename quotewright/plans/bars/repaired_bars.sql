@@ -11,5 +11,8 @@ WITH standing AS (
 )
 SELECT d.symbol, d.date, if(d.date = b.date, open, close) AS open, if(d.date = b.date, high, close) AS high,
        if(d.date = b.date, low, close) AS low, close, adj_close, if(d.date = b.date, volume, NULL) AS volume,
-       CASE WHEN d.date <> b.date THEN 'filled' WHEN copies > 1 THEN 'deduplicated' END AS repair
+       CASE WHEN d.date <> b.date THEN 'filled' WHEN copies > 1 THEN 'deduplicated' END AS repair,
+       if(count(*) OVER reach > 6, count(*) OVER reach - 1, 0) AS sessions_unfilled
 FROM days d ASOF JOIN standing b ON d.symbol = b.symbol AND d.date >= b.date
+WINDOW reach AS (PARTITION BY b.symbol, b.date)
+QUALIFY d.date = b.date OR sessions_unfilled = 0

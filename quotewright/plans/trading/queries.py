@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.operators import books, events, pricing, quotes, strategies
+from quotewright.operators import books, events, pricing, quotes, round_trips, strategies, value_at_risk
 from quotewright.plans.market import Market
 
 
@@ -46,9 +46,32 @@ def greeks_pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's total overnight profit, with and without a delta hedge, its value at risk and its drawdown.
 
-    One row per book, summing up ``greeks_pnl_attribution``, and so without fees and same-day trades.
+    One row per book, from the changes in its marks, and so without fees, same-day trades and the final settlement.
+    ``n_unmarked`` of its ``n_position_days`` could not be valued and add nothing.
     """
-    return books.book_performance(greeks_pnl_attribution(spark, data_dir))
+    market = Market(spark, data_dir)
+    trades, splits = market.table("option_trades"), market.table("stock_splits")
+    profits = books.overnight_pnl(trades, market.traded_quotes, splits, market.calendar)
+    return books.book_performance(profits, books.pnl_attribution(*_positions_and_greeks(market), market.calendar))
+
+
+def book_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's daily 99% value at risk and expected shortfall under the past year's market moves.
+
+    One row per book and session. All positions are repriced in full under each past day's moves together, so the
+    figures reflect both their curvature and how their underlyings move with each other.
+    """
+    market = Market(spark, data_dir)
+    return value_at_risk.historical_var(*_positions_and_greeks(market), market.returns)
+
+
+def trade_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's closing trades matched to its opening ones, first in first out, and the lots left open.
+
+    One row per matched pair, with its holding time and its profit after fees, and one per open lot.
+    """
+    market = Market(spark, data_dir)
+    return round_trips.trade_round_trips(market.table("option_trades"), market.table("stock_splits"))
 
 
 def transaction_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +94,17 @@ def straddle_expiry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.straddle_expiry_returns(market.at_the_money, market.bars, market.table("stock_splits"))
 
 
+def hedged_straddle_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each at-the-money straddle made with a delta hedge, long and short, after the hedge's costs.
+
+    One row per row of ``straddle_expiry_returns``. With the direction hedged away on the recorded closes, what is
+    left is mostly the difference between realised and implied volatility.
+    """
+    market = Market(spark, data_dir)
+    context = market.table("stock_splits"), market.table("bill_rates")
+    return strategies.hedged_straddles(market.at_the_money, market.bars, *context)
+
+
 def calendar_spread_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and exposures of the call calendar between each two neighbouring expiries.
 
@@ -84,6 +118,7 @@ def book_stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's daily gain or loss under large moves in price and volatility.
 
     One row per book, session and scenario. Positions are repriced in full, because Greeks understate large moves.
+    Those without a price are counted in ``n_unpriced``.
     """
     return books.stress_scenarios(*_positions_and_greeks(Market(spark, data_dir)))
 
@@ -102,7 +137,8 @@ def book_earnings_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 def expiry_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each book finally made on each expired contract.
 
-    One row per book and contract: the payout at the expiry's close, less the premium paid and the fees.
+    One row per book and contract: the payout at the expiry's close, less the premium paid and the fees. A contract
+    that ``spans_split`` settles on its adjusted terms.
     """
     market = Market(spark, data_dir)
-    return books.expiry_settlements(market.table("option_trades"), market.bars)
+    return books.expiry_settlements(market.table("option_trades"), market.bars, market.table("stock_splits"))

@@ -129,7 +129,8 @@ def test_a_move_away_from_zero_is_extreme_but_has_no_return(spark):
 
 def test_cleaning_is_idempotent_and_accepts_every_repaired_history(spark, awkward_data):
     market = Market(spark, awkward_data)
-    for history in (market.bars, anomalies.repaired_bars(market.raw_bars, market.calendar).drop("repair")):
+    repaired = anomalies.repaired_bars(market.raw_bars, market.calendar).drop("repair", "sessions_unfilled")
+    for history in (market.bars, repaired):
         assert rows_of(bars.clean_bars(bars.conform_bars(history), market.calendar)) == rows_of(history)
 
 

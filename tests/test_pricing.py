@@ -13,11 +13,18 @@ from quotewright.models import ssvi
 from quotewright.operators import books, pricing, quotes
 from quotewright.plans.implied import queries
 from quotewright.plans.market import Market
-from quotewright.plans.trading.queries import book_earnings_stress, book_stress_scenarios
+from quotewright.plans.trading.queries import (
+    book_earnings_stress,
+    book_historical_var,
+    book_stress_scenarios,
+    hedged_straddle_backtest,
+)
 from quotewright.sources.schemas import QUOTE_KEY
 from tests.comparison import expected, run_duckdb
 from tests.frames import bar, frame, jan, quote
 
+SOME_PRICED = "n_unpriced < n_positions"
+
 
 def black_scholes(row, vol, spot_factor=1.0):
     sign, spot = (1 if row["cp"] == "C" else -1), row["spot"] * spot_factor
@@ -85,7 +92,7 @@ def test_stress_scenarios_reprice_every_priced_position(spark, awkward_data):
             for scenario, (spot, vol) in books.SCENARIOS.items():
                 gain = black_scholes(row, vol * row["implied_vol"], spot) - row["model_price"]
                 wanted[position["book_id"], position["date"], scenario] += 100 * position["quantity"] * gain
-    found = {row[:3]: row.pnl for row in book_stress_scenarios(spark, awkward_data).collect()}
+    found = {row[:3]: row.pnl for row in book_stress_scenarios(spark, awkward_data).where(SOME_PRICED).collect()}
     assert found == pytest.approx(dict(wanted), abs=1e-6)
 
 
@@ -102,11 +109,63 @@ def test_earnings_stress_repeats_the_largest_move_known_by_then(spark, awkward_d
             for side, move in (("pnl_up", max(moves)), ("pnl_down", -max(moves))):
                 gain = black_scholes(row, row["implied_vol"], math.exp(move)) - row["model_price"]
                 wanted[position["book_id"], symbol, day, side] += 100 * position["quantity"] * gain
-    rows = book_earnings_stress(spark, awkward_data).collect()
+    rows = book_earnings_stress(spark, awkward_data).where(SOME_PRICED).collect()
     found = {(*row[:3], side): row[side] for row in rows for side in ("pnl_up", "pnl_down")}
     assert found == pytest.approx(dict(wanted), abs=1e-6)
 
 
+@pytest.mark.parametrize("data", ["awkward_data", "small_data"])
+def test_value_at_risk_is_the_tail_of_full_repricings(request, spark, data):
+    folder = request.getfixturevalue(data)
+    greeks, held = by_contract(expected("option_greeks", folder)), defaultdict(list)
+    returns = {
+        (row["symbol"], row["date"]): row["log_return"] for row in expected("adjusted_log_returns", folder).to_pylist()
+    }
+    for position in expected("daily_positions", folder).to_pylist():
+        contract = greeks.get(tuple(position[name] for name in QUOTE_KEY))
+        held[position["book_id"], position["date"]].append((position["quantity"], contract))
+    found, days = book_historical_var(spark, folder).collect(), sorted({day for _, day in returns})
+
+    def loss(quantity, row, day):
+        moved = black_scholes(row, row["implied_vol"], math.exp(returns.get((row["underlying"], day), 0)))
+        return 100 * quantity * (row["model_price"] - moved)
+
+    assert sorted(row[:2] for row in found) == sorted(held)
+    for row in found:
+        scenarios, priced = [day for day in days if day <= row.date][-252:], [lot for lot in held[row[:2]] if lot[1]]
+        tail = sorted(sum(loss(*lot, day) for lot in priced) for day in scenarios)[-math.ceil(len(scenarios) / 100) :]
+        assert row[2:5] == (len(held[row[:2]]), len(held[row[:2]]) - len(priced), len(scenarios))
+        assert row[5:] == (pytest.approx((tail[0], np.mean(tail)), abs=1e-4) if priced and tail else (None, None))
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "small_data"])
+def test_hedges_follow_the_delta_close_by_close(request, spark, data):
+    folder, closes = request.getfixturevalue(data), defaultdict(dict)
+    for row in expected("clean_bars", folder).sort_by("date").to_pylist():
+        closes[row["symbol"]][row["date"]] = row["close"]
+    rates = expected("known_rates", folder).sort_by("rate_date").to_pylist()
+    straddles, terms = (
+        {tuple(row[key] for key in QUOTE_KEY[:3]): row for row in expected(name, folder).to_pylist()}
+        for name in ("straddle_expiry_returns", "atm_term_structure")
+    )
+    found = hedged_straddle_backtest(spark, folder).collect()
+    assert sorted(row[:3] for row in found) == sorted(straddles)
+    for row in found:
+        straddle, vol, shares, flows = straddles[row[:3]], terms[row[:3]]["atm_iv"], 0, []
+        for day, close in closes[row.underlying].items():
+            if row.date <= day < row.expiry and close > 0:
+                years = (row.expiry - day).days / 365
+                rate = next((known["rate"] for known in reversed(rates) if known["rate_date"] <= day), 0)
+                d1 = (math.log(close / row.atm_strike) + (rate + vol**2 / 2) * years) / (vol * math.sqrt(years))
+                if abs((delta := math.erf(d1 / math.sqrt(2))) + shares) > 0.1:
+                    flows.append((delta + shares) * close)
+                    shares = -delta
+        flows.append(shares * closes[row.underlying][row.expiry])
+        cash, cost, payoff = sum(flows), 0.0005 * sum(map(abs, flows)), straddle["payoff"]
+        profits = payoff - straddle["cost"] + cash - cost, straddle["credit"] - payoff - cash - cost
+        assert row[4:] == pytest.approx((len(flows) - 1, cash, cost, *profits), abs=1e-7)
+
+
 def test_surface_recovers_its_own_form_despite_stray_quotes(spark):
     def true_vol(strike, days, rho=-0.4, eta=0.8):
         theta = 0.09 * days / 365
@@ -126,6 +185,15 @@ def test_surface_recovers_its_own_form_despite_stray_quotes(spark):
     assert [row.surface_vol for row in priced] == pytest.approx([row.implied_vol for row in priced], rel=0.02)
 
 
+def test_a_stray_quote_does_not_taint_its_closest_neighbours(spark):
+    strikes = np.linspace(99, 101, 900)
+    rows = [
+        quote(strike=k, cp="P" if k < 100 else "C", implied_vol=0.3 if n % 10 else 4.0) for n, k in enumerate(strikes)
+    ]
+    (surface,) = ssvi.calibrate_surfaces(options_at_100(spark, rows), frame(spark, "bill_rates", [])).collect()
+    assert (surface.n_quotes, surface.atm_vol, surface.median_error) == pytest.approx((900, 0.3, 0), abs=1e-3)
+
+
 def test_surfaces_from_noisy_quotes_allow_no_arbitrage(spark, awkward_data):
     surfaces = queries.arbitrage_free_surface(spark, awkward_data)
     n_strikes, days = 81, (1, 5, 17, 30, 64, 200, 900)
