@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 from functools import cached_property
 
@@ -15,29 +16,31 @@ from quotewright.functions.calendar import DEFAULT_EXCHANGE, TradingCalendar
 from quotewright.functions.holidays import nyse_calendar
 from quotewright.jobs import clean, ingest, report
 from quotewright.jobs.daily import DailyRun
+from quotewright.operators.profiles import PROFILES, QualityProfile
 from quotewright.operators.sessions import Selection, only_symbol
 from quotewright.plans.catalog import all_queries
 from quotewright.plans.market import PUBLISHED_LAKE_SETTING, Market
 from quotewright.runtime import session_builder
 from quotewright.sources import files, inputs
-from quotewright.sources.lake import Lake
+from quotewright.sources.lake import SNAPSHOT_BUCKETS, SYMBOL_BUCKETS, Lake
 from quotewright.sources.paths import path_exists
-from quotewright.streaming import bars, parity, quotes, zones
+from quotewright.streaming import bars, checks, parity, quotes, zones
 
 log = logging.getLogger(__name__)
 
 # The streams by name, with their input tables. The first group needs the calendar.
 _SESSION_STREAMS = {
-    "ingest-options": ("vendor_chains", zones.start_option_ingestion),
-    "return-alerts": ("raw_bars", bars.start_return_alerts),
-    "ewma-volatility": ("raw_bars", bars.start_ewma_volatility),
+    "ingest-options": (["vendor_chains"], zones.start_option_ingestion),
+    "return-alerts": (["raw_bars"], bars.start_return_alerts),
+    "ewma-volatility": (["raw_bars"], bars.start_ewma_volatility),
+    "snapshot-checks": (["raw_options", "raw_bars"], checks.start_snapshot_checks),
 }
 _STREAMS = {
     **_SESSION_STREAMS,
-    "clean-options": ("raw_options", zones.start_option_cleaning),
-    "latest-quotes": ("raw_options", quotes.start_latest_quotes),
-    "quote-quality": ("raw_options", quotes.start_quote_quality),
-    "parity-alerts": ("raw_options", parity.start_parity_alerts),
+    "clean-options": (["raw_options"], zones.start_option_cleaning),
+    "latest-quotes": (["raw_options"], quotes.start_latest_quotes),
+    "quote-quality": (["raw_options"], quotes.start_quote_quality),
+    "parity-alerts": (["raw_options"], parity.start_parity_alerts),
 }
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -45,8 +48,8 @@ _FLAG = {"action": "store_true"}
 _OPTIONS = {
     "--data": {"metavar": "DIR", "help": "the folder of input tables"},
     "--lake": {"metavar": "ROOT", "help": "the folder that the jobs publish to"},
-    "--symbol-buckets": {"type": int, "default": 8, "help": "folders per table by symbol; fixed for a lake"},
-    "--snapshot-buckets": {"type": int, "default": 1, "help": "folders per day of snapshots; fixed for a lake"},
+    "--symbol-buckets": {"type": int, "default": SYMBOL_BUCKETS, "help": "folders per table by symbol; fixed"},
+    "--snapshot-buckets": {"type": int, "default": SNAPSHOT_BUCKETS, "help": "folders per day of snapshots; fixed"},
     "--exchange": {"default": DEFAULT_EXCHANGE, "help": "whose calendar to follow"},
     "--symbol": {"help": "one symbol instead of all"},
     "--date": {**_DAY, "help": "one date, even if the exchange was closed"},
@@ -56,6 +59,11 @@ _OPTIONS = {
     "--cutoff": {**_DAY, "help": "the last day that a model may learn from"},
     "--raw": {"metavar": "PATH", "help": "a Parquet table to clean instead of the lake's raw zone"},
     "--strict": {**_FLAG, "help": "fail, and publish nothing, if any symbol is rejected"},
+    "--profile": {"choices": list(PROFILES), "default": "default", "help": "a named set of the next four options"},
+    "--max-daily-return": {"type": float, "help": "the size of move beyond which a return is extreme"},
+    "--parity-tolerance": {"type": float, "help": "the distance from put-call parity beyond which a pair is flagged"},
+    "--adj-close-tolerance": {"type": float, "help": "the difference from the close that counts as a mismatch"},
+    "--keep-unknown-liquidity": {**_FLAG, "default": None, "help": "keep quotes of unknown volume and open interest"},
     "--resume": {**_FLAG, "help": "skip snapshots that are already published in full"},
     "--run-ts": {"type": datetime.fromisoformat, "help": "the run's time; repeat it to resume a daily run"},
     "--bars": {"metavar": "DIR", "help": "a folder with one file of bars per symbol"},
@@ -70,17 +78,19 @@ _QUERY_PARAMETERS = {"start": "first", "end": "last", "cutoff": "cutoff"}
 _LAKE = ["--lake", "--symbol-buckets", "--snapshot-buckets"]
 _JOB = [*_LAKE, "--data", "--exchange"]
 _SELECTION = ["--symbol", "--date", "--today", "--start", "--end"]
+_LIQUIDITY = ["--profile", "--keep-unknown-liquidity"]
+_CHECKS = ["--max-daily-return", "--parity-tolerance"]
 _COMMANDS = {
     "ingest-bars": [*_JOB, "--symbol"],
     "ingest-options": [*_JOB, *_SELECTION],
     "merge-bar-history": _JOB,
     "import-files": [*_LAKE, "--bars", "--options", "--symbol"],
-    "clean-bars": [*_JOB, "--raw", "--symbol", "--strict"],
-    "clean-options": [*_JOB, "--raw", *_SELECTION, "--resume"],
-    "merge-quotes": [*_LAKE, "--raw"],
+    "clean-bars": [*_JOB, "--raw", "--symbol", "--start", "--end", "--strict", "--profile", "--adj-close-tolerance"],
+    "clean-options": [*_JOB, "--raw", *_SELECTION, "--resume", *_LIQUIDITY],
+    "merge-quotes": [*_LAKE, "--raw", *_LIQUIDITY],
     "clean-rates": _JOB,
-    "report": [*_JOB, *_SELECTION, "--run-ts"],
-    "daily": [*_JOB, *_SELECTION, "--run-ts"],
+    "report": [*_JOB, *_SELECTION, "--run-ts", "--profile", *_CHECKS],
+    "daily": [*_JOB, *_SELECTION, "--run-ts", *_LIQUIDITY, *_CHECKS, "--adj-close-tolerance"],
     "research": [*_LAKE, "--data"],
     "audit": _LAKE,
     "stream": ["stream", *_JOB, "--every"],
@@ -132,28 +142,33 @@ class Commands:
 
     def clean_bars(self) -> None:
         """Validate raw bars and publish the complete histories."""
-        raw = inputs.scan_bars(self._spark, self.args.raw) if self.args.raw else self._lake.raw_bars.require()
-        clean.clean_bars(raw, self._calendar, self._lake, self.args.symbol, self.args.strict)
+        args, lake = self.args, self._lake
+        span = (self._required("start"), self._required("end")) if args.start or args.end else None
+        if args.raw:
+            raw = inputs.scan_bars(self._spark, args.raw, lake.file_verdicts["raw_bars"])
+        else:
+            raw = lake.raw_bars.require()
+        clean.clean_bars(raw, self._calendar, lake, args.symbol, args.strict, span, self._profile)
         _tally("Symbols", only_symbol(self._lake.bar_verdicts.read(), self.args.symbol), "status")
 
     def clean_options(self) -> None:
         """Publish clean snapshots, their cleaning summary and the quarantine of dropped rows."""
         selection, calendar, lake = self._selection(sessions_only=False), self._calendar, self._lake
         if self.args.raw:
-            raw, listing = inputs.scan_option_snapshots(self._spark, self.args.raw), None
+            raw, listing = self._raw_quotes(), None
         else:
             listing = lake.raw_options.manifests.read()
             raw = lake.raw_options.table.read_partitions_of(selection.select(listing, calendar))
         job = clean.clean_options if selection.first is None else clean.backfill_options
-        job(raw, lake.clean_bars.read(), calendar, lake, selection, self.args.resume, listing)
-        clean.quarantine_quotes(selection.select(raw, calendar), lake)
-        report.cleaning_summary(raw, calendar, lake, selection, listing)
+        job(raw, lake.clean_bars.read(), calendar, lake, selection, self.args.resume, listing, self._profile)
+        clean.quarantine_quotes(selection.select(raw, calendar), lake, self._profile)
+        report.cleaning_summary(raw, calendar, lake, selection, listing, self._profile)
         selection.select(lake.cleaning_summary.read(), calendar).groupBy("status").sum("initial", "rows_out").show()
 
     def merge_quotes(self) -> None:
         """Merge the late or corrected quotes at --raw into the clean option zone."""
-        arrivals = inputs.scan_option_snapshots(self._spark, self._required("raw"))
-        clean.merge_quotes(arrivals, self._lake.clean_bars.read(), self._lake, log_changes=True)
+        arrivals, lake = self._raw_quotes(), self._lake
+        clean.merge_quotes(arrivals, lake.clean_bars.read(), lake, log_changes=True, profile=self._profile)
 
     def clean_rates(self) -> None:
         """Publish a short rate for every session."""
@@ -162,13 +177,13 @@ class Commands:
     def report(self) -> None:
         """Write the sanity report on the clean zones."""
         selection = self._selection()
-        report.sanity_report(self._lake, self._calendar, self._run_ts(), selection)
+        report.sanity_report(self._lake, self._calendar, self._run_ts(), selection, self._profile)
         selection.select(report.sanity_overview(self._lake), self._calendar).show()
 
     def daily(self) -> None:
         """Run every stage from landed vendor data to the sanity report."""
         landed = self._table("vendor_bars"), self._table("vendor_chains")
-        DailyRun(*landed, self._calendar, self._lake, self._run_ts(), self._selection()).run().show()
+        DailyRun(*landed, self._calendar, self._lake, self._run_ts(), self._selection(), self._profile).run().show()
 
     def research(self) -> None:
         """Replace the daily research table from the clean zones."""
@@ -191,10 +206,11 @@ class Commands:
 
     def stream(self) -> None:
         """Run a streaming job over the files that land in an input table."""
-        table, start = _STREAMS[self.args.stream]
-        source = inputs.stream_table(self._spark, self._required("data"), table)
+        tables, start = _STREAMS[self.args.stream]
+        data_dir, audits = self._required("data"), self._lake.file_verdicts
+        feeds = [inputs.stream_table(self._spark, data_dir, table, audits.get(table)) for table in tables]
         context = {"calendar": self._calendar} if self.args.stream in _SESSION_STREAMS else {}
-        start(source, lake=self._lake, every=self.args.every, **context).awaitTermination()
+        start(*feeds, lake=self._lake, every=self.args.every, **context).awaitTermination()
 
     def query(self) -> None:
         """Run a ready-made query; with --lake, on its published clean zones."""
@@ -247,6 +263,15 @@ class Commands:
             raise UsageError(f"no exchange_closures table under --data lists {exchange}")
         return nyse_calendar()
 
+    @cached_property
+    def _profile(self) -> QualityProfile:
+        given = {setting.name: getattr(self.args, setting.name, None) for setting in fields(QualityProfile)}
+        changes = {name: value for name, value in given.items() if value is not None}
+        return replace(PROFILES[self.args.profile], **changes)
+
+    def _raw_quotes(self) -> DataFrame:
+        return inputs.scan_option_snapshots(self._spark, self._required("raw"), self._lake.file_verdicts["raw_options"])
+
     def _table(self, name: str) -> DataFrame:
         data_dir = self._required("data")
         return inputs.read_table(self._spark, data_dir, name)

@@ -14,6 +14,7 @@ from quotewright.functions.calendar import TradingCalendar
 from quotewright.jobs import clean, ingest, report
 from quotewright.operators import quotes
 from quotewright.operators.census import take_census
+from quotewright.operators.profiles import DEFAULT_PROFILE, QualityProfile
 from quotewright.operators.sessions import ALL_SESSIONS, Selection, only_symbol
 from quotewright.runtime import run_together
 from quotewright.sources.lake import Lake
@@ -37,6 +38,7 @@ class DailyRun:
     lake: Lake
     run_ts: datetime
     selection: Selection = ALL_SESSIONS
+    profile: QualityProfile = DEFAULT_PROFILE
 
     def run(self) -> DataFrame:
         """Run what is still to do, and return ``outcome``."""
@@ -54,7 +56,8 @@ class DailyRun:
 
     def clean_bars(self) -> None:
         """The raw bar zone to the clean one. An underlying without bars is left to the report."""
-        clean.clean_bars(only_symbol(self.lake.raw_bars.read(), self.selection.symbol), self.calendar, self.lake)
+        raw = only_symbol(self.lake.raw_bars.read(), self.selection.symbol)
+        clean.clean_bars(raw, self.calendar, self.lake, profile=self.profile)
 
     def ingest_options(self) -> None:
         """Landed responses to the raw option zone."""
@@ -62,17 +65,18 @@ class DailyRun:
 
     def summarize_cleaning(self) -> None:
         """The raw option zone to the cleaning summary."""
-        self.lake.cleaning_summary.upsert(quotes.cleaning_summary(self._raw_quotes(), self._snapshots()), SNAPSHOT)
+        summary = quotes.cleaning_summary(self._raw_quotes(), self._snapshots(), self.profile.keep_unknown_liquidity)
+        self.lake.cleaning_summary.upsert(summary, SNAPSHOT)
 
     def clean_options(self) -> None:
         """The raw option zone and the clean bars to the clean option zone."""
         raw = self._raw_quotes()
         with take_census(raw) as census:
-            clean.clean_snapshots(raw, census, self.lake.clean_bars.read(), self.lake, self._snapshots())
+            clean.clean_snapshots(raw, census, self.lake.clean_bars.read(), self.lake, self._snapshots(), self.profile)
 
     def check_snapshots(self) -> None:
         """Both clean zones to the sanity report."""
-        report.check_snapshots(self.lake, self._snapshots(), self.run_ts)
+        report.check_snapshots(self.lake, self._snapshots(), self.run_ts, self.profile)
 
     def outcome(self) -> DataFrame:
         """One row per attempted snapshot, put together from the stored manifests and reports."""
@@ -93,7 +97,7 @@ class DailyRun:
         )
 
     def _run_stages(self, *stages: Callable[[], None]) -> None:
-        run_id = f"{self.run_ts:%Y%m%dT%H%M%S.%f}-{zlib.crc32(repr(self.selection).encode()):08x}"
+        run_id = f"{self.run_ts:%Y%m%dT%H%M%S.%f}-{zlib.crc32(repr((self.selection, self.profile)).encode()):08x}"
         for stage in stages:
             marker = self.lake.stage_marker(run_id, stage.__name__)
             if path_exists(self.lake.spark, marker):

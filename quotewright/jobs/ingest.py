@@ -9,7 +9,7 @@ from quotewright.functions.values import conform
 from quotewright.operators import vendor_bars, vendor_chains
 from quotewright.operators.census import take_census
 from quotewright.operators.sessions import ALL_SESSIONS, Selection, only_symbol
-from quotewright.runtime import cached, run_together
+from quotewright.runtime import cached, checkpoint, run_together
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import BAR_KEY, BAR_VALUES
 from quotewright.sources.tables import Zone
@@ -21,11 +21,15 @@ def ingest_bars(landed: DataFrame, calendar: TradingCalendar, lake: Lake, symbol
     An empty pull leaves a manifest with zero rows. A pull that lacks columns goes to ``lake.failed_pulls`` and
     changes nothing else. A bar's line in its pull is stored as its ``ingest_seq``.
     """
-    pulls = vendor_bars.normalize_bar_columns(only_symbol(landed, symbol))
-    current = vendor_bars.current_pulls(pulls)
+    pulls = checkpoint(vendor_bars.normalize_bar_columns(only_symbol(landed, symbol)))
+    current = lake.raw_bars.table.ranges_of(vendor_bars.current_pulls(pulls), "symbol")
     bars = vendor_bars.conform_vendor_bars(current, calendar).selectExpr("*", "bigint(line) AS ingest_seq")
-    lake.failed_pulls.upsert(vendor_bars.failing_pulls(pulls), ["pull_id", "pulled_at"])
-    lake.raw_bars.publish(bars, pulls.where("status <> 'missing_columns'").selectExpr("symbol").distinct())
+    symbols = pulls.where("status <> 'missing_columns'").selectExpr("symbol").distinct()
+    run_together(
+        lake.spark,
+        lambda: lake.failed_pulls.upsert(vendor_bars.failing_pulls(pulls), ["pull_id", "pulled_at"]),
+        lambda: lake.raw_bars.publish(bars, symbols, in_ranges=True),
+    )
 
 
 def ingest_options(
@@ -39,13 +43,15 @@ def ingest_options(
     """
     zone = lake.raw_options
     responses = selection.select(landed, calendar, "trade_date")
-    with cached(vendor_chains.normalize_option_chain(responses)) as chains:
+    with cached(vendor_chains.normalize_option_chain(responses.dropDuplicates(["response_id"]))) as chains:
         quotes = vendor_chains.delivered_quotes(chains)
         with take_census(quotes) as census:
             pulled = census.snapshots
             rivals = quotes.unionByName(zone.table.read_for_update(pulled).drop("ingest_seq")) if merge else quotes
-            newest = census.colocate(vendor_chains.latest_pull(rivals), in_ranges=True)
-            winners = vendor_chains.dedupe_first_seen(newest)
+            newest = vendor_chains.latest_pull(rivals)
+            if not census.is_skewed:
+                newest = zone.table.ranges_of(newest, "underlying")
+            winners = vendor_chains.dedupe_first_seen(newest, () if census.is_skewed else zone.table.partitions)
             run_together(
                 lake.spark,
                 lambda: lake.skipped_responses.upsert(vendor_chains.skipped_responses(chains), ["response_id", "date"]),

@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.functions.calendar import TradingCalendar
-from quotewright.functions.expressions import columns, literal
+from quotewright.functions.expressions import columns, literal, named
 from quotewright.functions.values import conform
 from quotewright.operators import chain_profile, continuity, parity, quotes
-from quotewright.operators.census import snapshot_sizes
+from quotewright.operators.census import Census, snapshot_sizes
+from quotewright.operators.profiles import DEFAULT_PROFILE, QualityProfile
 from quotewright.operators.sessions import ALL_SESSIONS, Selection
-from quotewright.runtime import checkpoint, run_together
+from quotewright.runtime import broadcast_if_small, cached, checkpoint, run_together
 from quotewright.sources.lake import Lake
-from quotewright.sources.schemas import SNAPSHOT, empty_frame
-from quotewright.sources.stored import MODEL_SCORES, SANITY_CHECKS, SANITY_SUMMARY
+from quotewright.sources.schemas import BAR_KEY, QUOTE_KEY, SNAPSHOT
+from quotewright.sources.stored import MODEL_SCORES, PROFILE_COUNTS, SANITY_CHECKS, SANITY_SUMMARY
 from quotewright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 NO_BARS = "no clean bars for this underlying"
 NO_SNAPSHOT = "no clean snapshot was published for this date"
+DAMAGED = "%d rows can be read, but the manifest promises %d"
 
 
 def cleaning_summary(
@@ -36,104 +37,121 @@ def cleaning_summary(
     lake: Lake,
     selection: Selection = ALL_SESSIONS,
     listing: DataFrame | None = None,
+    profile: QualityProfile = DEFAULT_PROFILE,
 ) -> None:
     """Write, for every requested snapshot, how many raw quotes each cleaning rule hit.
 
     A ``listing`` of all raw snapshots, such as a zone's manifests, spares a pass over the whole of ``raw``.
     """
     requested = selection.requested(checkpoint(snapshot_sizes(raw)) if listing is None else listing, calendar)
-    summary = quotes.cleaning_summary(quotes.conform_quotes(selection.select(raw, calendar)), requested)
-    lake.cleaning_summary.upsert(summary, SNAPSHOT)
+    selected = quotes.conform_quotes(selection.select(raw, calendar))
+    lake.cleaning_summary.upsert(quotes.cleaning_summary(selected, requested, profile.keep_unknown_liquidity), SNAPSHOT)
 
 
-class _SanityRun:
-    """The parts of one report. Each is a Spark action of its own, so that its failure can be recorded."""
+def _as_struct(check: str, results: DataFrame, key: list[str]) -> DataFrame:
+    return checkpoint(results.selectExpr(*key, f"struct({', '.join(SANITY_CHECKS[check])}) AS {check}"))
 
-    def __init__(self, lake: Lake, requested: DataFrame):
-        self.lake = lake
-        self.requested = requested
-        self.errors: dict[str, str] = {}
-        self.bars, self.options = run_together(
-            lake.spark,
-            lambda: lake.clean_bars.table.read_matching(requested.selectExpr("underlying AS symbol").distinct()),
-            lambda: lake.clean_options.table.read_matching(requested),
-        )
-
-    def _attempt(self, part: str, action: Callable[[], DataFrame | None]) -> DataFrame | None:
-        try:
-            return action()
-        except (PySparkException, Py4JJavaError) as error:
-            self.errors[f"{part}_error"] = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
-            log.error("%s failed: %s", part, self.errors[f"{part}_error"])
-            return None
 
-    def _check(self, name: str, key: list[str], plan: Callable[[], DataFrame]) -> DataFrame:
-        """The summary's column ``name`` by ``key``; no rows if the check fails."""
-        value = f"struct({', '.join(SANITY_CHECKS[name])})" if name in SANITY_CHECKS else name
-        result = self._attempt(name, lambda: checkpoint(plan().selectExpr(*key, f"{value} AS {name}")))
-        if result is None:
-            return empty_frame(self.lake.spark, {column: SANITY_SUMMARY[column] for column in [*key, name]})
-        return result
+def _damage(n_read: str, n_promised: str) -> str:
+    """A message if a unit's readable rows are not those of its manifest."""
+    n_rows = f"coalesce({n_read}, 0)"
+    return f"if({n_rows} <> {n_promised}, format_string('{DAMAGED}', {n_rows}, {n_promised}), NULL)"
 
-    def check_continuity(self) -> DataFrame:
-        def plan() -> DataFrame:
-            return continuity.spot_continuity(self.bars).withColumnRenamed("symbol", "underlying")
 
-        return self._check("spot_continuity", ["underlying"], plan)
+def _check_histories(lake: Lake, symbols: DataFrame, bars: DataFrame, profile: QualityProfile) -> DataFrame:
+    """For each underlying that has clean bars or a manifest: ``spot_continuity``, and any ``bar_damage``."""
+    found = _as_struct("spot_continuity", continuity.spot_continuity(bars, profile.max_daily_return), ["symbol"])
+    damage = f"{_damage('spot_continuity.n_rows', 'n_rows')} AS bar_damage"
+    checked = found.join(lake.clean_bars.manifests.read_partitions_of(symbols), "symbol", "full")
+    return checked.selectExpr("symbol AS underlying", "spot_continuity", damage)
 
-    def check_counts(self) -> DataFrame:
-        return self._check("options_counts", SNAPSHOT, lambda: chain_profile.counts_summary(self.options))
 
-    def check_spot_and_parity(self) -> DataFrame:
-        spots = self._check("spot", SNAPSHOT, lambda: quotes.attach_spot(self.requested, self.bars))
-        closes = spots.selectExpr("underlying AS symbol", "date", "spot AS close")
-        verdicts = self._check("parity", SNAPSHOT, lambda: parity.parity_summary(self.options, closes, self.requested))
-        return self.requested.join(spots, SNAPSHOT, "left").join(verdicts, SNAPSHOT, "left")
+def _check_chains(lake: Lake, requested: DataFrame, bars: DataFrame, profile: QualityProfile) -> DataFrame:
+    """For each requested snapshot: its ``spot``, counts, parity verdict and any ``chain_damage``. Writes the charts.
 
-    def write_chart(self, name: str, table: Table, plan: Callable[[DataFrame], DataFrame]) -> None:
-        self._attempt(name, lambda: table.replace(plan(self.options), self.requested))
+    The zone is scanned and shuffled once, and all five results come from those rows.
+    """
+    manifests = lake.clean_options.manifests.read_partitions_of(requested).selectExpr(*SNAPSHOT, "n_rows")
+    promised = checkpoint(requested.join(manifests, SNAPSHOT, "left"))
+    census = Census(promised)
+    closes = census.closes(bars)
+    stored = lake.clean_options.table.salvage(broadcast_if_small(requested, census.n_snapshots))
+    with cached(census.colocate(stored.selectExpr(*QUOTE_KEY, "mid", "open_interest", "moneyness"))) as options:
+        counts = _as_struct("options_counts", chain_profile.counts_summary(options), SNAPSHOT)
+        damage = f"{_damage('options_counts.total_rows', 'n_rows')} AS chain_damage"
+        counted = checkpoint(promised.join(counts, SNAPSHOT, "left").selectExpr("*", damage))
+        sound = broadcast_if_small(counted.where("chain_damage IS NULL").selectExpr(*SNAPSHOT), census.n_snapshots)
+
+        def check_parity() -> DataFrame:
+            summary = parity.parity_summary(options, closes, requested, profile.parity_tolerance)
+            return _as_struct("parity", summary, SNAPSHOT)
+
+        def write_chart(table: Table, chart: Callable[[DataFrame], DataFrame]) -> None:
+            table.replace(chart(options).join(sound, SNAPSHOT, "left_semi"), requested)
+
+        verdicts, *_ = run_together(
+            lake.spark,
+            check_parity,
+            partial(write_chart, lake.moneyness_histogram, chain_profile.moneyness_histogram),
+            partial(write_chart, lake.missing_mid_heatmap, chain_profile.missing_mid_heatmap),
+            partial(write_chart, lake.open_interest, chain_profile.open_interest_by_expiry),
+        )
+    return quotes.attach_spot(counted, closes).join(verdicts, SNAPSHOT)
 
 
-def check_snapshots(lake: Lake, requested: DataFrame, run_ts: datetime) -> None:
+def check_snapshots(
+    lake: Lake, requested: DataFrame, run_ts: datetime, profile: QualityProfile = DEFAULT_PROFILE
+) -> None:
     """Check the ``requested`` snapshots of the clean zones, and write a JSON summary of each and three chart tables.
 
-    A missing input or a failed part fills its ``*_error`` field, and the other parts still run.
+    A snapshot or history is damaged if the rows that can be read are not those that its manifest promises. Its own
+    checks then give way to ``*_error`` fields, and all others stand. Any other failure fails the job.
     """
-    run = _SanityRun(lake, checkpoint(requested))
-    charts = [
-        ("moneyness_histogram", lake.moneyness_histogram, chain_profile.moneyness_histogram),
-        ("missing_mid_heatmap", lake.missing_mid_heatmap, chain_profile.missing_mid_heatmap),
-        ("open_interest", lake.open_interest, chain_profile.open_interest_by_expiry),
-    ]
-    snapshots, counts, histories, *_ = run_together(
-        lake.spark,
-        run.check_spot_and_parity,
-        run.check_counts,
-        run.check_continuity,
-        *(partial(run.write_chart, *chart) for chart in charts),
-    )
-    published = lake.clean_options.manifests.read_partitions_of(run.requested).selectExpr(*SNAPSHOT, "cols")
-    failures = {name: F.lit(run.errors.get(name)).cast("string") for name in SANITY_SUMMARY if name.endswith("_error")}
-    context = columns(
-        run_ts=literal(run_ts),
-        underlying_error=f"if(spot_continuity IS NULL, '{NO_BARS}', NULL)",
-        options_error=f"if(cols IS NULL AND options_counts IS NULL, '{NO_SNAPSHOT}', NULL)",
-    )
-    summary = (
-        snapshots.join(counts, SNAPSHOT, "left")
-        .join(published, SNAPSHOT, "left")
-        .join(histories, "underlying", "left")
-        .withColumns({**failures, **context})
-    )
-    if "options_counts_error" not in run.errors:
+    requested = checkpoint(requested)
+    symbols = requested.selectExpr("underlying AS symbol").distinct()
+    with cached(lake.clean_bars.table.salvage(symbols).selectExpr(*BAR_KEY, "close")) as bars:
+        chains, histories = run_together(
+            lake.spark,
+            partial(_check_chains, lake, requested, bars, profile),
+            partial(_check_histories, lake, symbols, bars, profile),
+        )
         nothing = f"CAST(struct(0, map(), map()) AS {SANITY_SUMMARY['options_counts']})"
-        summary = summary.withColumns(columns(options_counts=f"coalesce(options_counts, {nothing})"))
-    lake.sanity_summary.replace(summary, run.requested)
+        of_chains = ["options_counts", "parity", "moneyness_histogram", "missing_mid_heatmap", "open_interest"]
+        unpublished = "n_rows IS NULL AND options_counts IS NULL"
+        fields = columns(
+            run_ts=literal(run_ts),
+            spot_continuity="if(bar_damage IS NULL, spot_continuity, NULL)",
+            options_counts=f"if(chain_damage IS NULL, coalesce(options_counts, {nothing}), NULL)",
+            parity="if(chain_damage IS NULL, parity, NULL)",
+            underlying_error=f"coalesce(bar_damage, if(spot_continuity IS NULL, '{NO_BARS}', NULL))",
+            options_error=f"coalesce(chain_damage, if({unpublished}, '{NO_SNAPSHOT}', NULL))",
+            spot_error="if(spot IS NULL, bar_damage, NULL)",
+            spot_continuity_error="bar_damage",
+            **{f"{check}_error": "chain_damage" for check in of_chains},
+        )
+        lake.sanity_summary.replace(chains.join(histories, "underlying", "left").withColumns(fields), requested)
 
 
-def sanity_report(lake: Lake, calendar: TradingCalendar, run_ts: datetime, selection: Selection = ALL_SESSIONS) -> None:
+def sanity_report(
+    lake: Lake,
+    calendar: TradingCalendar,
+    run_ts: datetime,
+    selection: Selection = ALL_SESSIONS,
+    profile: QualityProfile = DEFAULT_PROFILE,
+) -> None:
     """Run ``check_snapshots`` for a selection. An open symbol or range stands for what the clean zone covers."""
-    check_snapshots(lake, selection.requested(lake.clean_options.manifests.read(), calendar), run_ts)
+    check_snapshots(lake, selection.requested(lake.clean_options.manifests.read(), calendar), run_ts, profile)
+
+
+def record_profiles(counts: DataFrame, profiles: Mapping[str, QualityProfile], lake: Lake) -> None:
+    """Write one JSON summary per profile: its settings, and the totals of its ``counts`` by symbol."""
+    totals = named(n_symbols="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in PROFILE_COUNTS})
+
+    def summary(name: str) -> DataFrame:
+        settings = {key: F.lit(value) for key, value in {"profile": name, **asdict(profiles[name])}.items()}
+        return counts.where(F.col("profile") == name).agg(*totals).withColumns(settings)
+
+    lake.profile_summary.upsert(reduce(DataFrame.union, map(summary, profiles)), ["profile"])
 
 
 def sanity_overview(lake: Lake) -> DataFrame:

@@ -19,6 +19,8 @@ from quotewright.sources.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES, RAW_B
 ADJ_CLOSE_TOLERANCE = 1e-6
 N_EXAMPLES = 8
 
+Span = tuple[date, date]
+
 HAS_PRICES = " AND ".join(f"{name} IS NOT NULL" for name in PRICES)
 IS_CONSISTENT = "(least(open, close) >= low AND greatest(open, close) <= high)"
 
@@ -29,17 +31,25 @@ def conform_bars(bars: DataFrame) -> DataFrame:
     return conform(bars, RAW_BARS)
 
 
+def in_span(span: Span | None) -> str:
+    """True for a ``date`` from the first to the last day of ``span``, and for any date without one."""
+    if span is None:
+        return "true"
+    first, last = span
+    if last < first:
+        raise ValueError(f"the range ends on {last}, before it starts on {first}")
+    return f"(date >= {literal(first)} AND date <= {literal(last)})"
+
+
 def with_span(bars: DataFrame, first: date, last: date) -> DataFrame:
     """Hold every symbol to the span from ``first`` to ``last``, instead of its own, when it is cleaned or aligned.
 
     Bars outside the span drop, and a symbol that lacks either end gets a bar without values there.
     """
-    if last < first:
-        raise ValueError(f"the range ends on {last}, before it starts on {first}")
+    within = bars.where(in_span((first, last)))
     ends = f"array({', '.join(map(literal, {first, last}))})"
     wanted = bars.selectExpr("symbol").distinct().selectExpr("symbol", f"explode({ends}) AS date")
     present = bars.where(f"array_contains({ends}, date)").selectExpr(*BAR_KEY).distinct()
-    within = bars.where(f"date >= {literal(first)} AND date <= {literal(last)}")
     return within.unionByName(wanted.join(present, BAR_KEY, "left_anti"), allowMissingColumns=True)
 
 
@@ -53,29 +63,32 @@ def bar_key_integrity(bars: DataFrame) -> DataFrame:
     )
 
 
-def symbol_verdicts(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
+def symbol_verdicts(bars: DataFrame, calendar: TradingCalendar, span: Span | None = None) -> DataFrame:
     """Each symbol's date bounds and defects, and as ``status`` its gravest defect or ``ok``.
 
+    A symbol must be complete over ``span``, or by default over its own. A date that it has twice counts anywhere.
     Days are counted as bits, 64 to a word, so the verdict is exact without shuffling a row per bar.
     """
     bounds = {
         "first_date": ("min", "date"),
         "last_date": ("max", "date"),
-        "first_session": ("min", "if(is_session, date, NULL)"),
-        "last_session": ("max", "if(is_session, date, NULL)"),
+        "first_session": ("min", "if(is_due, date, NULL)"),
+        "last_session": ("max", "if(is_due, date, NULL)"),
     }
     counts = {
         "raw_rows": "count(*)",
         "closed_day_rows": "count_if(NOT is_session)",
         "n_dates": "bit_count(bit_or(bit))",
-        "complete_sessions": f"bit_count(bit_or(if(is_session AND {HAS_PRICES}, bit, 0L)))",
+        "complete_sessions": f"bit_count(bit_or(if(is_due AND {HAS_PRICES}, bit, 0L)))",
     }
+    first, last = map(literal, span) if span else ("first_date", "last_date")
     status = """CASE WHEN n_sessions = 0 THEN 'no_sessions' WHEN NOT unique_dates THEN 'duplicate_dates'
                      WHEN complete_sessions < n_sessions THEN 'missing_prices' ELSE 'ok' END"""
     return (
         bars.selectExpr(
             "*",
             f"{calendar.is_session()} AS is_session",
+            f"is_session AND {in_span(span)} AS is_due",
             "shiftright(unix_date(date), 6) AS word",
             "shiftleft(1L, unix_date(date) & 63) AS bit",
         )
@@ -89,7 +102,7 @@ def symbol_verdicts(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
         .selectExpr(
             "*",
             "raw_rows = n_dates AS unique_dates",
-            f"{calendar.count_sessions('first_date', 'last_date')} AS n_sessions",
+            f"{calendar.count_sessions(first, last)} AS n_sessions",
         )
         .selectExpr("*", f"{status} AS status")
     )
@@ -104,9 +117,9 @@ def _symbols_where(condition: str, bars: DataFrame, calendar: TradingCalendar) -
     return checkpoint(symbol_verdicts(bars, calendar).where(condition).selectExpr("symbol"))
 
 
-def validation_status(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
+def validation_status(bars: DataFrame, calendar: TradingCalendar, span: Span | None = None) -> DataFrame:
     """The verdicts as a report. Repeated dates are counted in a second pass over the symbols that have any."""
-    verdicts = checkpoint(symbol_verdicts(bars, calendar))
+    verdicts = checkpoint(symbol_verdicts(bars, calendar, span))
     repeats = bar_key_integrity(_bars_of(bars, verdicts.where("NOT unique_dates")))
     return verdicts.join(repeats.groupBy("symbol").agg(*named(n_repeated="count(*)")), "symbol", "left").selectExpr(
         "symbol",
@@ -142,9 +155,12 @@ def align_to_calendar(bars: DataFrame, calendar: TradingCalendar, only_incomplet
     With ``only_incomplete``, so do the symbols that lack no price.
     """
     symbols = _symbols_where("status = 'missing_prices'" if only_incomplete else "unique_dates", bars, calendar)
+    return _aligned(_bars_of(bars, symbols), calendar)
+
+
+def _aligned(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return (
-        _bars_of(bars, symbols)
-        .selectExpr("*", f"coalesce(datediff(lead(date) {over(SYMBOL, 'date')}, date), 1) AS days_to_next")
+        bars.selectExpr("*", f"coalesce(datediff(lead(date) {over(SYMBOL, 'date')}, date), 1) AS days_to_next")
         .selectExpr("*", "explode(sequence(0, days_to_next - 1)) AS age")
         .selectExpr(
             "symbol",
@@ -170,16 +186,33 @@ def missing_price_report(aligned: DataFrame, n_examples: int = N_EXAMPLES) -> Da
     )
 
 
+def with_errors(verdicts: DataFrame, bars: DataFrame, calendar: TradingCalendar, span: Span | None = None) -> DataFrame:
+    """Add ``error`` to a ``validation_status``: for a symbol that lacks prices, a line on each column and its dates."""
+    incomplete = _bars_of(bars, verdicts.where("status = 'missing_prices'"))
+    examples = "examples || if(truncated, '...', '')"
+    line = f"format_string('%s: %d missing (examples: %s)', price_column, n_missing, {examples})"
+    place = f"array_position(array({', '.join(map(repr, PRICES))}), price_column)"
+    errors = (
+        missing_price_report(_aligned(with_span(incomplete, *span) if span else incomplete, calendar))
+        .groupBy("symbol")
+        .agg(*named(error=rf"array_join(sort_array(collect_list(struct({place}, {line} AS line))).line, '\n')"))
+    )
+    return verdicts.join(errors, "symbol", "left")
+
+
 def validate_adj_close(
     bars: DataFrame, tolerance: float = ADJ_CLOSE_TOLERANCE, n_examples: int = N_EXAMPLES
 ) -> DataFrame:
     """Compare the vendor's adjusted close with the close: a row per symbol, with its first mismatches.
 
-    Takes bars as they were read, so that ``present`` can tell whether they have the column at all.
+    Takes bars as they were read, so that ``present`` can tell whether any file of the symbol has the column.
     """
-    compared = conform_bars(bars).selectExpr("*", "abs(adj_close - close) AS diff")
+    require_columns(bars, BAR_KEY, "bars")
+    has_column = "has_adj_close" if "has_adj_close" in bars.columns else "adj_close" in bars.columns
+    compared = conform(bars, RAW_BARS, [f"{has_column} AS present"]).selectExpr("*", "abs(adj_close - close) AS diff")
     mismatch = f"diff > {literal(tolerance)}"
-    counts = compared.groupBy("symbol").agg(*named(n_compared="count(diff)", n_mismatches=f"count_if({mismatch})"))
+    totals = named(present="bool_or(present)", n_compared="count(diff)", n_mismatches=f"count_if({mismatch})")
+    counts = compared.groupBy("symbol").agg(*totals)
     examples = (
         compared.where(mismatch)
         .selectExpr("*", f"row_number() {over(SYMBOL, 'date, ingest_seq')} AS example_no")
@@ -189,7 +222,7 @@ def validate_adj_close(
     )
     return counts.join(examples, "symbol", "left").selectExpr(
         "symbol",
-        f"{'adj_close' in bars.columns} AS present",
+        "present",
         "n_compared",
         "n_mismatches",
         "coalesce(examples, array()) AS examples",

@@ -33,24 +33,24 @@ class Census:
         self.snapshots = sizes.selectExpr(*SNAPSHOT)
         fair_share = f"sum(n_rows) / {shuffle_width(sizes.sparkSession)}"
         limit = f"greatest({fair_share}, least({HARMLESS_ROWS}, sum(n_rows) * {literal(HARMLESS_SHARE)}))"
-        totals = sizes.selectExpr("count(*)", "min(date)", "max(date)", f"coalesce(max(n_rows) > {limit}, false)")
-        self.n_snapshots, self.first_date, self.last_date, self.is_skewed = totals.first()
+        totals = sizes.selectExpr("count(*)", "min(date)", "max(date)", "coalesce(max(n_rows), 0)", limit)
+        self.n_snapshots, self.first_date, self.last_date, largest, most_rows = totals.first()
+        self.is_skewed = largest > most_rows
+        # Each of these exceeds a task's share of the rows, so there are fewer of them than tasks.
+        self.hot_snapshots = F.broadcast(sizes.where(F.col("n_rows") > most_rows).selectExpr(*SNAPSHOT))
 
     @property
     def spans_date(self) -> Column:
         """True for a ``date`` from the first snapshot to the last. As a filter, this prunes a scan."""
         return F.col("date").between(self.first_date, self.last_date)
 
-    def colocate(self, quotes: DataFrame, in_ranges: bool = False) -> DataFrame:
+    def colocate(self, quotes: DataFrame) -> DataFrame:
         """Bring each snapshot's quotes together, unless one snapshot has more than a task's fair share of all.
 
         Everything by contract, expiry or snapshot that follows then needs no shuffle of its own. Skewed quotes
         are left as they are, so that each of those steps reduces them before it shuffles by its own, finer key.
-        Partitioning ``in_ranges`` of dates costs a sampling pass, but is also how a zone wants its rows.
         """
-        if self.is_skewed:
-            return quotes
-        return quotes.repartitionByRange("date", "underlying") if in_ranges else quotes.repartition(*SNAPSHOT)
+        return quotes if self.is_skewed else quotes.repartition(*SNAPSHOT)
 
     def closes(self, bars: DataFrame) -> DataFrame:
         """The clean bars of the snapshots, at most one each. If those are few, quotes join them without a shuffle."""

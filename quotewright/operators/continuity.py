@@ -40,16 +40,17 @@ def daily_returns(aligned: DataFrame) -> DataFrame:
     )
 
 
-def with_moves(bars: DataFrame, limit: float = MAX_DAILY_RETURN) -> DataFrame:
-    """Add the previous bar's date and close, the return ``ret`` and whether it ``is_extreme``.
+def is_extreme(limit: float) -> str:
+    """True for a return ``ret`` beyond ``limit``. A move away from a close of 0 has no return and counts as extreme."""
+    return f"coalesce(abs(ret) > {literal(limit)}, prev_close = 0 AND close <> 0, false)"
 
-    A move away from a close of 0 has no return and counts as extreme.
-    """
-    extreme = f"coalesce(abs(ret) > {literal(limit)}, prev_close = 0 AND close <> 0, false)"
+
+def with_moves(bars: DataFrame, limit: float = MAX_DAILY_RETURN) -> DataFrame:
+    """Add the previous bar's date and close, the return ``ret`` and whether it ``is_extreme``."""
     return (
         bars.selectExpr("*", f"lag(date) {_BY_DATE} AS prev_date", f"lag(close) {_BY_DATE} AS prev_close")
         .selectExpr("*", "try_divide(close, prev_close) - 1 AS ret")
-        .selectExpr("*", f"{extreme} AS is_extreme")
+        .selectExpr("*", f"{is_extreme(limit)} AS is_extreme")
     )
 
 

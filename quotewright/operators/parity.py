@@ -15,6 +15,12 @@ MIN_EDGE = 1e-6
 NEAR_THE_MONEY = "(try_divide(strike, atm) >= 0.9D AND try_divide(strike, atm) <= 1.1D)"
 # Parity without interest or dividends, in price units.
 RESIDUAL = "((call_mid - put_mid) - (atm - strike))"
+IS_COMPARED = f"(is_pair AND {NEAR_THE_MONEY})"
+
+
+def is_flagged(tolerance: float) -> str:
+    """True for a compared pair that is further from parity than ``tolerance``."""
+    return f"({IS_COMPARED} AND abs({RESIDUAL}) > {literal(tolerance)})"
 
 
 def pair_calls_puts(quotes: DataFrame, price: str = "mid") -> DataFrame:
@@ -22,21 +28,25 @@ def pair_calls_puts(quotes: DataFrame, price: str = "mid") -> DataFrame:
     sides = named(call_mid=f"max(if(cp = 'C', {price}, NULL))", put_mid=f"max(if(cp = 'P', {price}, NULL))")
     return (
         quotes.groupBy(*EXPIRY_KEY, "strike")
-        .agg(*sides)
+        .agg(*sides, *named(n_quotes="count(*)"))
         .selectExpr("*", "expiry IS NOT NULL AND call_mid IS NOT NULL AND put_mid IS NOT NULL AS is_pair")
     )
 
 
 def _with_residuals(strikes: DataFrame, bars: DataFrame, tolerance: float) -> DataFrame:
     middle_strike = f"median(if(is_pair AND spot IS NULL, strike, NULL)) {over(EXPIRY_KEY)}"
-    flagged = f"is_pair AND {NEAR_THE_MONEY} AND abs({RESIDUAL}) > {literal(tolerance)}"
     return (
         attach_spot(strikes, bars)
         .selectExpr("*", f"coalesce(spot, {middle_strike}) AS atm")
-        .selectExpr("*", f"{RESIDUAL} AS residual", f"{flagged} AS flagged")
+        .selectExpr("*", f"{RESIDUAL} AS residual", f"{is_flagged(tolerance)} AS flagged")
     )
 
 
+def strike_residuals(quotes: DataFrame, bars: DataFrame, tolerance: float = PARITY_TOLERANCE) -> DataFrame:
+    """Every strike of every expiry, paired or not, with its ``n_quotes``, its ``spot`` and its distance from parity."""
+    return _with_residuals(pair_calls_puts(quotes), bars, tolerance)
+
+
 def parity_residuals(quotes: DataFrame, bars: DataFrame, tolerance: float = PARITY_TOLERANCE) -> DataFrame:
     """How far each pair within 10% of the money is from parity.
 
@@ -73,7 +83,7 @@ def parity_summary(
         flags=f"slice(sort_array(flatten(collect_list(flags))), 1, {n_examples})",
     )
     found = (
-        _with_residuals(pair_calls_puts(quotes), bars, tolerance)
+        strike_residuals(quotes, bars, tolerance)
         .selectExpr("*", f"count_if(flagged) {over(EXPIRY_KEY, 'strike', SO_FAR)} AS flag_no")
         .groupBy(*EXPIRY_KEY)
         .agg(*per_expiry)

@@ -32,6 +32,7 @@ MARK = "((bid + ask) / 2)"
 
 _BY_STRIKE = (*EXPIRY_KEY, "strike", "cp")
 _BEST_FIRST = "open_interest DESC, ingest_seq"
+_MONEYNESS = "try_divide(strike, spot) AS moneyness"
 _DEFAULTS = {"mid": mean_of_known("bid", "ask"), "cp": "''"}
 # Implied by the rules above, but stated on the stored values, which lets Parquet skip whole pages.
 _SCAN_FILTERS = {"bid": "bid > 0", "ask": "ask > 0", "strike": "strike IS NOT NULL"}
@@ -50,11 +51,13 @@ def conform_quotes(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return conformed.withColumns(columns(**defaults)) if defaults else conformed
 
 
+def _usable(keep_unknown_liquidity: bool) -> str:
+    return f"({TWO_SIDED} AND NOT (volume <=> 0 AND open_interest <=> 0))" if keep_unknown_liquidity else USABLE
+
+
 def filter_bad_quotes(quotes: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
     """Keep quotes with a positive bid, an ask not below it, and some volume or open interest."""
-    if keep_unknown_liquidity:
-        return quotes.where(f"{TWO_SIDED} AND NOT (volume <=> 0 AND open_interest <=> 0)")
-    return quotes.where(USABLE)
+    return quotes.where(_usable(keep_unknown_liquidity))
 
 
 def normalize_contract_keys(quotes: DataFrame) -> DataFrame:
@@ -74,14 +77,25 @@ def dedupe_max_open_interest(quotes: DataFrame) -> DataFrame:
     return ranked.where("standing = 1").drop("standing")
 
 
-def dedupe_in_stored_order(candidates: DataFrame) -> DataFrame:
-    """``dedupe_max_open_interest`` for colocated candidates on their way to a zone.
+def with_close_rows(candidates: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add a row without a strike for each clean bar, which carries its close as ``spot`` through the shuffle."""
+    closes = bars.selectExpr("symbol AS underlying", "date", "close AS spot")
+    return candidates.unionByName(closes, allowMissingColumns=True)
+
 
-    With the strike in the window's order instead of its key, Spark sees that the write needs no further sort.
+def settle_snapshots(rows: DataFrame, snapshot: Sequence[str] = tuple(SNAPSHOT)) -> DataFrame:
+    """``dedupe_max_open_interest`` and ``derive_option_fields`` in one pass over the result of ``with_close_rows``.
+
+    Sorted by contract, a snapshot starts with its close, and each repeat follows the quote that beats it. If
+    ``snapshot`` lists a zone's partition columns first, Spark sees that the write needs no further sort.
     """
-    ladder = over(["date", "underlying", "expiry", "cp"], f"strike, {_BEST_FIRST}")
-    marked = candidates.selectExpr("*", f"strike <=> lag(strike) {ladder} AS is_repeat")
-    return marked.where("NOT is_repeat").drop("is_repeat")
+    in_order = snapshot, f"expiry, cp, strike, {_BEST_FIRST}"
+    is_repeat = " AND ".join(f"{term} <=> lag({term}) {over(*in_order)}" for term in ("strike", "cp", "expiry"))
+    return (
+        rows.withColumns(columns(spot=f"first(spot) {over(*in_order, SO_FAR)}", is_repeat=is_repeat))
+        .where("strike IS NOT NULL AND NOT is_repeat")
+        .selectExpr("* EXCEPT (is_repeat)", _MONEYNESS)
+    )
 
 
 def candidate_quotes(raw: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
@@ -107,28 +121,27 @@ def attach_spot(quotes: DataFrame, bars: DataFrame) -> DataFrame:
 
 def derive_option_fields(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """Add ``spot`` and ``moneyness``, the strike over the spot, which is null for a missing or zero spot."""
-    return attach_spot(quotes, bars).selectExpr("*", "try_divide(strike, spot) AS moneyness")
+    return attach_spot(quotes, bars).selectExpr("*", _MONEYNESS)
+
 
+def quote_drop_report(quotes: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
+    """Per snapshot: its raw rows, the hits of each rule, the rows ``kept`` and the contracts left ``after``.
 
-def quote_drop_report(quotes: DataFrame) -> DataFrame:
-    """Per snapshot: its raw rows, the hits of each rule, the rows ``kept`` and the contracts left ``after``."""
+    The rules are counted where the rows are read. Only the keys of usable quotes are shuffled.
+    """
     counts = {
         "initial": "count(*)",
         **{f"by_{rule}": f"count_if({broken})" for rule, broken in DROP_RULES.items()},
-        "kept": f"count_if({USABLE})",
+        "kept": f"count_if({_usable(keep_unknown_liquidity)})",
     }
-    return (
-        quotes.withColumns(columns(cp=CLEAN_CP))
-        .groupBy(*QUOTE_KEY)
-        .agg(*named(**counts))
-        .groupBy(*SNAPSHOT)
-        .agg(*named(**{name: f"sum({name})" for name in counts}, after="count_if(kept > 0 AND strike IS NOT NULL)"))
-    )
+    contracts = normalize_contract_keys(filter_bad_quotes(quotes, keep_unknown_liquidity)).selectExpr(*QUOTE_KEY)
+    left = contracts.distinct().groupBy(*SNAPSHOT).agg(*named(after="count(*)"))
+    return quotes.groupBy(*SNAPSHOT).agg(*named(**counts)).join(left, SNAPSHOT, "left").fillna(0, ["after"])
 
 
-def cleaning_summary(quotes: DataFrame, requested: DataFrame) -> DataFrame:
+def cleaning_summary(quotes: DataFrame, requested: DataFrame, keep_unknown_liquidity: bool = False) -> DataFrame:
     """The drop report of each requested snapshot. One without raw rows is ``empty_raw`` and has no counts."""
-    return requested.join(quote_drop_report(quotes), SNAPSHOT, "left").selectExpr(
+    return requested.join(quote_drop_report(quotes, keep_unknown_liquidity), SNAPSHOT, "left").selectExpr(
         *SNAPSHOT,
         "if(initial IS NULL, 'empty_raw', 'ok') AS status",
         "initial",
@@ -155,13 +168,14 @@ def _with_winner(candidates: DataFrame, census: Census | None) -> DataFrame:
     return null_safe_join(candidates, broadcast_if_small(checkpoint(contested)), QUOTE_KEY, "inner")
 
 
-def rejected_quotes(raw: DataFrame, census: Census | None = None) -> DataFrame:
+def rejected_quotes(raw: DataFrame, census: Census | None = None, keep_unknown_liquidity: bool = False) -> DataFrame:
     """The raw rows that cleaning drops, as they came, with the first ``reason`` and, for a repeat, the winner."""
-    reason = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in DROP_RULES.items())
+    waived = "unknown_liquidity" if keep_unknown_liquidity else None
+    reason = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in DROP_RULES.items() if rule != waived)
     quotes = conform_quotes(raw.selectExpr("*", "struct(*) AS raw"), keep=["raw"])
     unusable = quotes.selectExpr("raw.*", f"CASE {reason} WHEN strike IS NULL THEN 'null_strike' END AS reason")
     losers = (
-        _with_winner(normalize_contract_keys(filter_bad_quotes(quotes)), census)
+        _with_winner(normalize_contract_keys(filter_bad_quotes(quotes, keep_unknown_liquidity)), census)
         .where("ingest_seq <> winner_seq")
         .selectExpr("raw.*", "'duplicate' AS reason", "winner_seq")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -141,7 +141,11 @@ def latest_pull(quotes: DataFrame) -> DataFrame:
     return quotes.join(responses, "response_id").selectExpr(*quotes.columns, f"{arrival} AS ingest_seq")
 
 
-def dedupe_first_seen(quotes: DataFrame) -> DataFrame:
-    """Keep the quote that arrived first for each contract of a snapshot."""
-    ranked = quotes.selectExpr("*", f"row_number() {over(STORED_QUOTE_KEY, 'ingest_seq')} AS arrival")
+def dedupe_first_seen(quotes: DataFrame, laid_out_by: Iterable[str] = ()) -> DataFrame:
+    """Keep the quote that arrived first for each contract of a snapshot.
+
+    If the quotes are already ``laid_out_by`` columns that follow from the snapshot, naming these saves a shuffle.
+    """
+    key = list(dict.fromkeys([*laid_out_by, *STORED_QUOTE_KEY]))
+    ranked = quotes.selectExpr("*", f"row_number() {over(key, 'ingest_seq')} AS arrival")
     return ranked.where("arrival = 1").drop("arrival")

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotewright.functions.expressions import named
 from quotewright.jobs import clean
 from quotewright.operators import anomalies, bars, corporate_actions, sessions
 from quotewright.plans.market import Market
@@ -29,10 +30,26 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     is left out whole, so that no return is ever taken across a hole.
     """
     market = Market(spark, data_dir)
-    clean.clean_bars(market.scan_bars(), market.calendar, market.lake)
+    clean.clean_bars(market.delivered_bars, market.calendar, market.lake)
     return market.lake.clean_bars.read()
 
 
+def clean_bar_range(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 10, 18), last: date = date(2025, 12, 25)
+) -> DataFrame:
+    """Publish the symbols that are complete over a range, and say what each of the others lacks.
+
+    One row per raw symbol, with the figures of its stored bars or the columns and dates to request again. Gaps
+    outside the range do no harm, but a date that a symbol has twice rejects it wherever it lies.
+    """
+    market = Market(spark, data_dir)
+    clean.clean_bars(market.delivered_bars, market.calendar, market.lake, span=(first, last))
+    figures = named(n_rows="count(*)", min_date="min(date)", max_date="max(date)", mean_close="avg(close)")
+    stored = market.lake.clean_bars.read().groupBy("symbol").agg(*figures)
+    verdicts = market.lake.bar_verdicts.read().join(stored, "symbol", "left").fillna(0, ["n_rows"])
+    return verdicts.selectExpr("symbol", "status", "n_rows", "min_date", "max_date", "mean_close", "error")
+
+
 def clean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a short rate for every session, and return the table.
 
@@ -88,7 +105,7 @@ def validate_adj_close(spark: SparkSession, data_dir: str) -> DataFrame:
     Every raw row with both values is compared. The counts cover the whole symbol and repeat on each of its up to
     eight examples. Differences are normal after splits and dividends, so they block nothing.
     """
-    checks = bars.validate_adj_close(Market(spark, data_dir).scan_bars()).selectExpr("*", "inline_outer(examples)")
+    checks = bars.validate_adj_close(Market(spark, data_dir).delivered_bars).selectExpr("*", "inline_outer(examples)")
     example = ["date", "close", "adj_close", "diff"]
     return checks.selectExpr("symbol", "coalesce(example_no, 0) AS example_no", "n_compared", "n_mismatches", *example)
 
@@ -145,10 +162,11 @@ def reconcile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repaired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless history for every priced symbol, also those that cleaning rejects, with each repair named.
+    """A mended history for every priced symbol, also those that cleaning rejects, with each repair named.
 
     One row per symbol and session. Filled sessions repeat the previous close and so understate volatility;
-    ``repair`` lets a study leave them out.
+    ``repair`` lets a study leave them out. A gap of more than a week is not filled, but counted in the
+    ``sessions_unfilled`` of the bar before it.
     """
     market = Market(spark, data_dir)
     return anomalies.repaired_bars(market.raw_bars, market.calendar)

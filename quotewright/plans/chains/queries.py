@@ -21,7 +21,7 @@ def clean_options(spark: SparkSession, data_dir: str) -> DataFrame:
     interest stands for its contract. Moneyness is null without a clean close on that very day.
     """
     market = Market(spark, data_dir)
-    clean.clean_options(market.scan_quotes(), market.bars, market.calendar, market.lake)
+    clean.clean_options(*market.quotes_and_bars, market.calendar, market.lake)
     return market.lake.clean_options.read().selectExpr(*QUOTE_KEY, *QUOTE_VALUES, "moneyness")
 
 
@@ -32,7 +32,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     quote can break several rules, so the rule counts do not add up to the rows dropped.
     """
     market = Market(spark, data_dir)
-    report.cleaning_summary(market.scan_quotes(), market.calendar, market.lake)
+    report.cleaning_summary(market.delivered_quotes, market.calendar, market.lake)
     return market.lake.cleaning_summary.read()
 
 
@@ -46,7 +46,7 @@ def backfill_clean_options(
     """
     market = Market(spark, data_dir)
     sessions = Selection.between(first, last)
-    manifests = clean.backfill_options(market.scan_quotes(), market.bars, market.calendar, market.lake, sessions)
+    manifests = clean.backfill_options(*market.quotes_and_bars, market.calendar, market.lake, sessions)
     return manifests.selectExpr(*SNAPSHOT, "n_rows", "n_with_moneyness", "array_join(cols, ',') AS cols")
 
 
@@ -57,7 +57,7 @@ def apply_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     took over, with the values it replaced, so that results built on them can be redone.
     """
     market = Market(spark, data_dir)
-    raw = market.scan_quotes()
+    raw = market.delivered_quotes
     clean.clean_options(raw.where(f"NOT {IS_LATE}"), market.bars, market.calendar, market.lake)
     clean.merge_quotes(raw.where(IS_LATE), market.bars, market.lake, log_changes=True)
     return market.lake.quote_changes.read()
@@ -70,7 +70,7 @@ def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     Every raw row is either here or in the clean zone.
     """
     market = Market(spark, data_dir)
-    clean.quarantine_quotes(market.scan_quotes(), market.lake)
+    clean.quarantine_quotes(market.delivered_quotes, market.lake)
     return market.lake.quarantine.read().selectExpr("ingest_seq", *SNAPSHOT, "reason", "winner_seq")
 
 

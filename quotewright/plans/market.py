@@ -25,6 +25,8 @@ class Market:
     def __init__(self, spark: SparkSession, data_dir: str, published: Lake | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        # A new, empty lake on shared storage, for queries that run a job and read back what it stored.
+        self.lake = Lake(spark, scratch_folder(spark))
         published_root = spark.conf.get(PUBLISHED_LAKE_SETTING, None)
         self._published = published or (Lake(spark, published_root) if published_root else None)
 
@@ -32,17 +34,21 @@ class Market:
         """An input table as it is stored."""
         return inputs.read_table(self.spark, self.data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str) -> inputs.Feed:
         """An input table as a stream of its files."""
-        return inputs.stream_table(self.spark, self.data_dir, name)
+        return inputs.stream_table(self.spark, self.data_dir, name, self.lake.file_verdicts.get(name))
 
-    def scan_bars(self) -> DataFrame:
-        """The raw bars as the cleaning job takes them, with only the columns that they have."""
-        return inputs.scan_bars(self.spark, inputs.table_path(self.data_dir, "raw_bars"))
+    @cached_property
+    def delivered_bars(self) -> DataFrame:
+        """The rows of all readable files of raw bars. Everything else that needs bars starts from these."""
+        path = inputs.table_path(self.data_dir, "raw_bars")
+        return inputs.scan_bars(self.spark, path, self.lake.file_verdicts["raw_bars"])
 
-    def scan_quotes(self) -> DataFrame:
-        """The raw quotes as the cleaning jobs take them, in any known spelling and without unreadable files."""
-        return inputs.scan_option_snapshots(self.spark, inputs.table_path(self.data_dir, "raw_options"))
+    @cached_property
+    def delivered_quotes(self) -> DataFrame:
+        """The rows of all readable files of raw quotes. Everything else that needs quotes starts from these."""
+        path = inputs.table_path(self.data_dir, "raw_options")
+        return inputs.scan_option_snapshots(self.spark, path, self.lake.file_verdicts["raw_options"])
 
     @cached_property
     def calendar(self) -> TradingCalendar:
@@ -52,7 +58,7 @@ class Market:
     @cached_property
     def raw_bars(self) -> DataFrame:
         """All raw bars, with NaN and the infinities as null."""
-        return bars.conform_bars(self.table("raw_bars"))
+        return bars.conform_bars(self.delivered_bars)
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -69,14 +75,19 @@ class Market:
     @cached_property
     def raw_quotes(self) -> DataFrame:
         """All raw quotes, with NaN and the infinities as null."""
-        return quotes.conform_quotes(self.table("raw_options"))
+        return quotes.conform_quotes(self.delivered_quotes)
+
+    @cached_property
+    def quotes_and_bars(self) -> list[DataFrame]:
+        """``delivered_quotes`` and the clean ``bars``, prepared side by side."""
+        return run_together(self.spark, lambda: self.delivered_quotes, lambda: self.bars)
 
     @cached_property
     def census(self) -> Census:
         """The snapshots and their sizes."""
         if self._published:
             return Census(self._published.clean_options.manifests.read())
-        return Census(checkpoint(snapshot_sizes(self.table("raw_options"))))
+        return Census(checkpoint(snapshot_sizes(self.delivered_quotes)))
 
     @cached_property
     def expected_snapshots(self) -> DataFrame:
@@ -94,7 +105,7 @@ class Market:
         """The clean quotes, for queries that need no spot."""
         if self._published:
             return self._published.clean_options.require().drop("moneyness")
-        return quotes.clean_quotes(self.table("raw_options"), self.census)
+        return quotes.clean_quotes(self.delivered_quotes, self.census)
 
     @cached_property
     def traded_quotes(self) -> DataFrame:
@@ -102,7 +113,7 @@ class Market:
         trades = self.table("option_trades")
         if self._published:
             return books.likely_traded(self.quotes, trades)
-        candidates = quotes.candidate_quotes(self.table("raw_options"))
+        candidates = quotes.candidate_quotes(self.delivered_quotes)
         return quotes.dedupe_max_open_interest(books.likely_traded(candidates, trades))
 
     @cached_property
@@ -138,11 +149,6 @@ class Market:
         context = self.table("index_levels"), self.table("earnings_events")
         return research.daily_research_table(self.returns, self.implied, *context)
 
-    @cached_property
-    def lake(self) -> Lake:
-        """A new, empty lake on shared storage, for queries that run a job and read back what it stored."""
-        return Lake(self.spark, scratch_folder(self.spark))
-
     @property
     def score_lake(self) -> Lake:
         """Where models keep their scores: the published lake if there is one, so that they add up over time."""

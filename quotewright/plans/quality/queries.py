@@ -7,9 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.jobs import clean, report
-from quotewright.operators import anomalies, bars, chain_profile, continuity, liquidity, parity
+from quotewright.operators import anomalies, bars, chain_profile, continuity, liquidity, parity, profiles
 from quotewright.plans.market import Market
-from quotewright.runtime import run_together
+from quotewright.runtime import checkpoint, run_together
 from quotewright.sources.schemas import SNAPSHOT
 
 
@@ -21,15 +21,26 @@ def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = Market(spark, data_dir)
     calendar, lake = market.calendar, market.lake
-    run_together(
-        spark,
-        lambda: clean.clean_bars(market.scan_bars(), calendar, lake),
-        lambda: clean.clean_options(market.scan_quotes(), market.bars, calendar, lake),
+    raw_quotes, _ = run_together(
+        spark, lambda: market.delivered_quotes, lambda: clean.clean_bars(market.delivered_bars, calendar, lake)
     )
+    clean.clean_options(raw_quotes, lake.clean_bars.read(), calendar, lake)
     report.sanity_report(lake, calendar, datetime.now(UTC))
     return report.sanity_overview(lake)
 
 
+def quality_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning and the checks flag for each symbol under strict, default and lenient settings.
+
+    One row per profile and symbol, to choose thresholds by. Each profile's settings and totals are stored as JSON.
+    """
+    market = Market(spark, data_dir)
+    raw_quotes, clean_bars = market.quotes_and_bars
+    counts = checkpoint(profiles.compare_profiles(market.raw_bars, clean_bars, raw_quotes, market.census))
+    report.record_profiles(counts, profiles.PROFILES, market.score_lake)
+    return counts
+
+
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each symbol's raw dates, with the number of sessions that they skip.
 

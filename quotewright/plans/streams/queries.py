@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.plans.market import Market
 from quotewright.sources.schemas import QUOTE_KEY, QUOTE_VALUES
-from quotewright.streaming import bars, parity, quotes, zones
+from quotewright.streaming import bars, checks, parity, quotes, zones
 
 
 def stream_ingest_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,17 @@ def stream_parity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.lake.parity_alerts.read().drop("batch_id")
 
 
+def stream_snapshot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's counts, spot and parity flags, kept current from separate streams of quotes and bars.
+
+    Either may come first. The spot is the last delivered close of that day, and no symbol is rejected for its gaps.
+    """
+    market = Market(spark, data_dir)
+    feeds = market.stream("raw_options"), market.stream("raw_bars")
+    checks.start_snapshot_checks(*feeds, market.calendar, market.lake).awaitTermination()
+    return market.lake.snapshot_checks.read().drop("batch_id")
+
+
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves beyond 20% that still stand after all late and corrected bars.
 

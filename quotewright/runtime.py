@@ -19,6 +19,7 @@ from quotewright.sources.paths import resolve
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Rows of a key and at most one number; this many take about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_PARALLEL_ACTIONS = 16
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One run of a job compiles more classes than Spark keeps by default, so every batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few hundred partition folders are listed sooner than a job with a task for each is scheduled.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -123,7 +126,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     They may share only frames that read files or checkpoints. Over rows held in memory, Spark evaluates
     expressions while it plans, and some of them keep state that two threads would corrupt.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

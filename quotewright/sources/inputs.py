@@ -1,21 +1,25 @@
-"""Read the input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""Read the input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+Raw bars and raw quotes always go through ``RawFiles``, whether a job, a query or a stream asks for them.
+"""
 
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from quotewright.functions.values import finite, mean_of_known
-from quotewright.sources.paths import path_exists
-from quotewright.sources.schemas import INPUT_TABLES, QUOTE_ALIASES, RAW_BARS, RAW_OPTIONS, ddl, empty_frame
+from quotewright.sources.paths import is_folder, path_exists
+from quotewright.sources.raw_files import BAR_FORMAT, QUOTE_FORMAT, RAW_FORMATS, RawFiles
+from quotewright.sources.schemas import INPUT_TABLES, RAW_OPTIONS, ddl, empty_frame
+from quotewright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
-# Column defaults that no quote can hold. Spark fills them in for the files that lack the column.
-_ABSENT = {"DOUBLE": "-1.0E308D", "BIGINT": "-9223372036854775807L"}
+MAX_BATCH_FILES = 10_000
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -23,42 +27,63 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema. Absent columns are null; a missing table is an error."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(table_path(data_dir, table))
+def _audited(files: RawFiles, audit: Table | None) -> RawFiles:
+    """A table that has never met an unreadable file is not worth starting; after that, it also shows repairs."""
+    if audit is not None and (files.n_unreadable or audit.exists()):
+        audit.upsert(files.verdicts, ["file"])
+    return files
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """Read a table's files as they land, at most ``max_batch_bytes`` of them in one batch."""
-    # A file stream takes a folder or a pattern. As a pattern, the name may also be that of a single file.
-    pattern = table_path(data_dir, "{" + table + "}")
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+def scan_bars(spark: SparkSession, path: str, audit: Table | None = None) -> DataFrame:
+    """The raw bars of all readable files, with ``has_adj_close``, whether a bar's file has that column.
 
-
-def scan_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw bars for cleaning, with those declared columns that the table has. Missing input is an error."""
+    Missing input is an error. If a file is unreadable, the verdicts on all go to the ``audit`` table.
+    """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no raw bars at {path}")
-    stored = spark.read.parquet(path).columns
-    return spark.read.schema(ddl({name: kind for name, kind in RAW_BARS.items() if name in stored})).parquet(path)
+    return _audited(RawFiles(spark, BAR_FORMAT, [path]), audit).traced.drop("file")
 
 
-def scan_option_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw quotes for cleaning. A missing or unreadable file counts as empty and stops no other.
+def scan_option_snapshots(spark: SparkSession, path: str, audit: Table | None = None) -> DataFrame:
+    """The raw quotes of all readable files. Missing input counts as empty.
 
-    A file that lacks a standard column, as opposed to having nulls in it, gets the vendor's spelling of that
-    column or a derived ``mid`` instead. Rows without an underlying or a date belong to no snapshot and are not read.
+    If a file is unreadable, the verdicts on all go to the ``audit`` table.
     """
     if not path_exists(spark, path):
         log.warning("no raw quotes at %s", path)
         return empty_frame(spark, RAW_OPTIONS)
-    stand_ins = {name: alias for alias, name in QUOTE_ALIASES.items()}
-    schema = StructType.fromDDL(ddl({**RAW_OPTIONS, **{alias: RAW_OPTIONS[name] for name, alias in stand_ins.items()}}))
-    stand_ins["mid"] = mean_of_known(finite("bid"), finite("ask"))
-    values = {name: name for name in RAW_OPTIONS}
-    for name, stand_in in stand_ins.items():
-        absent = schema[name].metadata["EXISTS_DEFAULT"] = _ABSENT[RAW_OPTIONS[name]]
-        values[name] = f"if({name} <=> {absent}, {stand_in}, {name}) AS {name}"
-    stored = spark.read.options(**_SKIP_UNREADABLE).schema(schema).parquet(path)
-    return stored.where("underlying IS NOT NULL AND date IS NOT NULL").selectExpr(*values.values())
+    return _audited(RawFiles(spark, QUOTE_FORMAT, [path]), audit).rows
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table with its declared schema. Absent columns are null; a missing table is an error."""
+    if table in RAW_FORMATS:
+        return RawFiles(spark, RAW_FORMATS[table], [table_path(data_dir, table)]).rows
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(table_path(data_dir, table))
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and how to get a table's rows from one of its batches. By default the batch is those rows."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, audit: Table | None = None) -> Feed:
+    """Follow a table's files as they land. For a raw table, the stream lists them and each batch judges its own."""
+    # A file stream takes a folder or a pattern. As a pattern, the name may also be that of a single file.
+    path, pattern = table_path(data_dir, table), table_path(data_dir, "{" + table + "}")
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_BATCH_FILES)
+    if table not in RAW_FORMATS:
+        return Feed(reader.schema(ddl(INPUT_TABLES[table])).parquet(pattern))
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", row.path) for row in batch.collect()]
+        if not paths:
+            return empty_frame(spark, INPUT_TABLES[table])
+        files = RawFiles(spark, RAW_FORMATS[table], paths, root=path if is_folder(spark, path) else None)
+        return _audited(files, audit).rows
+
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return Feed(reader.load(pattern, "binaryFile", schema, recursiveFileLookup=True).selectExpr("path"), rows_of)

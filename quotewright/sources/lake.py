@@ -7,9 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from quotewright.sources import schemas, stored
+from quotewright.sources.raw_files import RAW_FORMATS
 from quotewright.sources.schemas import BAR_KEY, SNAPSHOT, STORED_QUOTE_KEY, SYMBOL, Schema
 from quotewright.sources.tables import Table, Zone
 
+SYMBOL_BUCKETS = 8
+SNAPSHOT_BUCKETS = 4
+
 # Raw rows may repeat a key without end. With the arrival order last, even those copies spread over many files.
 _RAW_BAR_ORDER = [*BAR_KEY, "ingest_seq"]
 _RAW_QUOTE_ORDER = [*STORED_QUOTE_KEY, "ingest_seq"]
@@ -31,12 +35,19 @@ class Lake:
     and a run for all write more files. Both are fixed once a lake is written; other values are refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, symbol_buckets: int = 8, snapshot_buckets: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        symbol_buckets: int = SYMBOL_BUCKETS,
+        snapshot_buckets: int = SNAPSHOT_BUCKETS,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         by_symbol, by_month = _by_bucket("symbol", symbol_buckets), _by_month()
         by_day = {"date": "date", **(_by_bucket("underlying", snapshot_buckets) if snapshot_buckets > 1 else {})}
-        by_batch = {**by_month, "batch_id": "batch_id"}
+        by_batch, by_history = {**by_month, "batch_id": "batch_id"}, {**by_symbol, **by_month}
+        by_file = _by_bucket("file", symbol_buckets)
         parquet, json = self._parquet, self._json
 
         def bar_zone(name: str, schema: Schema, order: Sequence[str]) -> Zone:
@@ -67,6 +78,9 @@ class Lake:
         self.clean_rates = parquet("clean/rates", stored.RATES, {"year": "year(date)"}, "date")
         self.bar_history = parquet("history/bars", stored.BAR_HISTORY, by_symbol, "symbol")
 
+        self.file_verdicts = {
+            table: json(f"audit/files/{table}", stored.FILE_VERDICTS, by_file, "file") for table in RAW_FORMATS
+        }
         self.failed_pulls = json("audit/failed_pulls", stored.FAILED_PULLS, _by_month("pulled_at"), "symbol")
         self.skipped_responses = json("audit/skipped_responses", stored.SKIPPED_RESPONSES, by_month, "underlying")
         self.bar_verdicts = json("audit/bar_verdicts", stored.BAR_VERDICTS, by_symbol, "symbol")
@@ -80,17 +94,22 @@ class Lake:
         self.missing_mid_heatmap = parquet("reports/missing_mid_heatmap", stored.HEATMAP, by_month, "underlying")
         self.open_interest = parquet("reports/open_interest", stored.OPEN_INTEREST, by_month, "underlying")
         self.daily_research = parquet("reports/daily_research", stored.DAILY_RESEARCH, by_symbol, "symbol")
+        self.profile_summary = json("reports/profiles", stored.PROFILE_SUMMARY, _by_bucket("profile", 1), "profile")
         self.model_scores = json("reports/model_scores", stored.MODEL_SCORES, {"cutoff": "cutoff"}, "model")
 
         self.latest_quotes = parquet("live/latest_quotes", stored.LATEST_QUOTES, _by_month("expiry"), "date")
         self.quote_quality = parquet("live/quote_quality", stored.QUOTE_QUALITY, _by_month("received_day"), "n_rows")
         self.parity_legs = parquet("live/parity_legs", stored.PARITY_LEGS, by_batch, "date", _RAW_QUOTE_ORDER)
+        self.parity_progress = parquet("live/parity_progress", stored.PARITY_PROGRESS, by_month, "underlying")
         self.parity_alerts = parquet("live/parity_alerts", stored.PARITY_ALERTS, by_batch, "date")
-        self.standing_closes = parquet("live/standing_closes", stored.STANDING_PRICES, by_month, "symbol")
+        self.standing_closes = parquet("live/standing_closes", stored.STANDING_PRICES, by_history, "symbol")
         self.latest_closes = parquet("live/latest_closes", stored.LATEST_PRICES, by_symbol, "symbol")
         self.return_alerts = parquet("live/return_alerts", stored.RETURN_ALERTS, {"year": "year(date)"}, "symbol")
-        self.standing_adj_closes = parquet("live/standing_adj_closes", stored.STANDING_PRICES, by_month, "symbol")
+        self.standing_adj_closes = parquet("live/standing_adj_closes", stored.STANDING_PRICES, by_history, "symbol")
         self.ewma_volatility = parquet("live/ewma_volatility", stored.EWMA_STATE, by_symbol, "symbol")
+        self.checked_quotes = parquet("live/checked_quotes", stored.CHECKED_QUOTES, by_day, "underlying")
+        self.checked_closes = parquet("live/checked_closes", stored.STANDING_PRICES, by_month, "symbol")
+        self.snapshot_checks = parquet("live/snapshot_checks", stored.SNAPSHOT_CHECKS, by_month, "underlying")
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress. It lies beside the tables, as it only makes sense with them."""

@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, location = resolve(spark, path)
@@ -24,6 +30,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob ``pattern``."""
+    """The files and folders that match a glob ``pattern``. They are joined in the JVM, which saves a call for each."""
     file_system, location = resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    statuses = file_system.globStatus(location)
+    if not statuses:
+        return []
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\n").split("\n")

@@ -25,6 +25,7 @@ CLEAN_OPTIONS = {**CLEAN_QUOTES, "ingest_seq": "BIGINT"}
 RATES = {"date": "DATE", "rate": "DOUBLE", "rate_date": "DATE", "stale_days": "INT"}
 BAR_HISTORY = {**BARS, **_typed("BIGINT", "pull_id n_pulls"), **_PULLED_AT, **_typed("DOUBLE", "min_close max_close")}
 
+FILE_VERDICTS = {**_typed("STRING", "file status"), "n_rows": "BIGINT", "error": "STRING"}
 FAILED_PULLS = {"pull_id": "BIGINT", **_SYMBOL, **_PULLED_AT, "missing": "STRING"}
 SKIPPED_RESPONSES = {"response_id": "BIGINT", **_SNAPSHOT, **_PULLED_AT, "reason": "STRING"}
 BAR_VERDICTS = {
@@ -32,6 +33,7 @@ BAR_VERDICTS = {
     "status": "STRING",
     **_typed("DATE", "first_date last_date"),
     **_typed("BIGINT", "raw_rows n_sessions duplicate_dates closed_day_rows incomplete_sessions"),
+    "error": "STRING",
 }
 ADJ_CLOSE_CHECKS = {
     **_SYMBOL,
@@ -98,6 +100,16 @@ DAILY_RESEARCH = {
     **_typed("DOUBLE", "iv_30 iv_spread"),
     "next_earnings": "DATE",
 }
+PROFILE_COUNTS = _typed(
+    "BIGINT", "n_adj_mismatches n_extreme_returns n_clean_quotes n_pairs n_flags n_flagged_snapshots"
+)
+PROFILE_SUMMARY = {
+    "profile": "STRING",
+    **_typed("DOUBLE", "max_daily_return parity_tolerance adj_close_tolerance"),
+    "keep_unknown_liquidity": "BOOLEAN",
+    "n_symbols": "BIGINT",
+    **PROFILE_COUNTS,
+}
 MODEL_SCORES = {"model": "STRING", "cutoff": "DATE", "n_rows": "BIGINT", **_typed("DOUBLE", "rmse bias auc")}
 
 LATEST_QUOTES = {
@@ -120,10 +132,11 @@ QUOTE_QUALITY = {
 PARITY_LEGS = {
     **_SNAPSHOT,
     **_TERMS,
-    **_typed("DOUBLE", "mid atm"),
+    "mid": "DOUBLE",
     "received_at": "TIMESTAMP_NTZ",
     **_typed("BIGINT", "ingest_seq batch_id"),
 }
+PARITY_PROGRESS = {**_SNAPSHOT, **_typed("BIGINT", "first_batch last_batch judged_in")}
 PARITY_ALERTS = {
     **_typed("BIGINT", "call_seq put_seq"),
     **_SNAPSHOT,
@@ -135,3 +148,10 @@ LATEST_PRICES = {**_BAR_KEY, "price": "DOUBLE"}
 STANDING_PRICES = {**LATEST_PRICES, "ingest_seq": "BIGINT"}
 RETURN_ALERTS = {**_BAR_KEY, "prev_date": "DATE", **_typed("DOUBLE", "prev_close close ret")}
 EWMA_STATE = {**LATEST_PRICES, "n_returns": "BIGINT", **_typed("DOUBLE", "variance ewma_vol")}
+CHECKED_QUOTES = {**_SNAPSHOT, **_TERMS, "mid": "DOUBLE", **_typed("BIGINT", "open_interest ingest_seq")}
+SNAPSHOT_CHECKS = {
+    **_SNAPSHOT,
+    **_typed("BIGINT", "raw_rows total_rows"),
+    **_typed("DOUBLE", "spot mean_moneyness"),
+    **_typed("BIGINT", "n_pairs n_flags batch_id"),
+}

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.functions.expressions import columns, named
 from quotewright.functions.joins import null_safe_join
-from quotewright.runtime import cached
+from quotewright.runtime import cached, run_together
 from quotewright.sources.paths import create_marker, matching_paths, path_exists
 from quotewright.sources.schemas import Schema, ddl, empty_frame
 
@@ -26,12 +25,11 @@ def _folder_name(partitions: Iterable[str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder that is only ever written through Spark's dynamic partition overwrite.
+    """A folder that is only ever changed by having Spark overwrite some of its partitions.
 
     A partition holds many symbols, since a folder for each would make millions of tiny files. Replacing
-    some rows lists, reads and rewrites the partitions they fall in, and no others. Spark overwrites only
-    partitions that it has rows for, so one that loses all its rows is given a single all-null row, which
-    ``read`` leaves out. A table takes one writer at a time.
+    some rows lists, reads and rewrites the partitions they fall in, and no others. A partition that loses all
+    its rows is overwritten with an empty file. A table takes one writer at a time.
 
     ``partitions`` maps each partition column to its SQL over a row, which must give a date or an integer.
     ``required`` names a column that is never null and is no partition column. With an ``order``, files hold
@@ -52,7 +50,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
-        return self._rows(self._open_all())
+        return self._rows(self._open([self.path] if self.exists() else []))
 
     def read_partitions_of(self, keys: DataFrame, levels: int | None = None) -> DataFrame:
         """All rows of the partitions that the rows of ``keys`` fall in, by all or the first ``levels`` columns."""
@@ -62,27 +60,30 @@ class Table:
         """The rows that agree with a row of ``keys``, scanning only the partitions that can hold them."""
         return null_safe_join(self.read_partitions_of(keys), keys, keys.columns, "left_semi")
 
+    def salvage(self, keys: DataFrame) -> DataFrame:
+        """``read_matching``, but skipping what cannot be decoded. The caller must compare the rows with a manifest."""
+        rows = self._rows(self._open_folders(self._folders_of(keys), ignoreCorruptFiles="true"))
+        return rows.join(keys, keys.columns, "left_semi")
+
     def read_for_update(self, keys: DataFrame) -> DataFrame:
         """``read_matching`` for the table's writer, who must not build on a half-finished write."""
         self.finish_interrupted_write()
         return self.read_matching(keys)
 
     def finish_interrupted_write(self) -> None:
-        """Complete a write whose process died while Spark was swapping in the finished partitions.
+        """Redo a change whose process died after its new partitions were computed.
 
-        Such a write may have taken away a partition, with rows of other units, before putting its successor in
-        place. The successors are still in Spark's staging folder, and are copied from there.
+        Spark takes a partition away before it puts the successor in place, so such a stop may have cost rows
+        that the change only had to carry over.
         """
-        for staged in map(posixpath.dirname, matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")):
-            if not path_exists(self.spark, f"{staged}/_RECOVERED"):
-                self._write(self._shuffled(self._open([staged], staged)))
-                create_marker(self.spark, f"{staged}/_RECOVERED")
+        if path_exists(self.spark, f"{self._pending}/_SUCCESS"):
+            self._apply_pending()
 
     def replace(self, rows: DataFrame, keys: DataFrame, in_ranges: bool = False) -> None:
         """Store ``rows`` in place of the stored rows that agree with a row of ``keys``.
 
         ``keys`` must cover ``rows``. A key without new rows is left with none. With ``in_ranges``, the caller has
-        partitioned ``rows`` by ranges of their keys, and they are written without a further shuffle.
+        laid out ``rows`` by ``ranges_of``, and a first write needs no further shuffle.
         """
         fresh = self._placed(rows)
         if not self.exists():
@@ -91,10 +92,12 @@ class Table:
         self.finish_interrupted_write()
         with cached(keys):
             folders = self._folders_of(keys)
-            fresh, stored = self._confined(fresh, folders), self._open_folders(folders)
-            kept = self._placed(null_safe_join(self._rows(stored), keys, keys.columns, "left_anti"))
-            both = fresh.unionByName(self._shuffled(kept)) if in_ranges else self._shuffled(fresh.unionByName(kept))
-            self._overwrite(stored, both)
+            kept = null_safe_join(self._rows(self._open_folders(folders)), keys, keys.columns, "left_anti")
+            self._overwrite(self._existing(folders), self._confined(fresh, folders).unionByName(self._placed(kept)))
+
+    def ranges_of(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add the partition columns, and shuffle into ranges of those and ``keys``, as the files will hold them."""
+        return self._with_partitions(rows).repartitionByRange(*dict.fromkeys([*self.partitions, *keys]))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with the same ``key``."""
@@ -108,7 +111,7 @@ class Table:
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the new ones are complete."""
         self.finish_interrupted_write()
-        self._overwrite(self._open_all(), self._shuffled(self._placed(rows)))
+        self._overwrite(self._existing(), self._placed(rows))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
@@ -124,11 +127,19 @@ class Table:
         return list(dict.fromkeys([*self.partitions, *self.order]))
 
     @property
-    def _options(self) -> Mapping[str, str]:
+    def _options(self) -> dict[str, str]:
         return _JSON_OPTIONS if self.format == "json" else {}
 
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_pending/rows"
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        absent = [name for name in self._derived if name not in rows.columns]
+        return rows.selectExpr("*", *(f"{self.partitions[name]} AS {name}" for name in absent)) if absent else rows
+
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema, *(f"{self.partitions[name]} AS {name}" for name in self._derived))
+        return self._with_partitions(rows).selectExpr(*self.schema, *self._derived)
 
     def _rows(self, placed: DataFrame) -> DataFrame:
         return placed.where(f"{self.required} IS NOT NULL").selectExpr(*self.schema)
@@ -153,28 +164,48 @@ class Table:
                 raise ValueError(f"{self.path} is partitioned by {stored}, not by {layout}")
         return marker + layout
 
-    def _open(self, paths: list[str], root: str) -> DataFrame:
-        """The files at or under ``paths``, with the partition columns that their folders below ``root`` name."""
+    def _open(self, paths: list[str], **options: str) -> DataFrame:
+        """The files at or under ``paths``, with the partition columns that their folders name."""
         if not paths:
-            return self._placed(empty_frame(self.spark, self.schema))
-        stored = self.spark.read.load(paths, self.format, ddl(self.schema), basePath=root, **self._options)
-        return stored if set(self._derived) <= set(stored.columns) else self._placed(stored)
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.load(paths, self.format, ddl(self.schema), basePath=self.path, **self._options | options)
 
-    def _open_all(self) -> DataFrame:
-        return self._open([self.path] if self.exists() else [], self.path)
-
-    def _open_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _existing(self, folders: Sequence[str] | None = None) -> list[str]:
+        """All stored partitions, or those among ``folders``, from a single listing."""
         self._check_layout()
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return self._open([path for path in paths if path_exists(self.spark, path)], self.path)
-
-    def _overwrite(self, stored: DataFrame, placed: DataFrame) -> None:
-        """Write ``placed``, and then empty the partitions of ``stored`` whose files have outlived that write."""
-        one_file_each = {posixpath.dirname(file): unquote(file) for file in stored.inputFiles()}.values()
-        self._write(placed)
-        if stale := [file for file in one_file_each if path_exists(self.spark, file)]:
-            fillers = self._open(stale, self.path).selectExpr(*self.partitions).distinct()
-            self._write(self._open([], self.path).unionByName(fillers, allowMissingColumns=True))
+        if folders == []:
+            return []
+        levels = [f"{name}=*" for name in self.partitions]
+        if folders:
+            tops = ",".join(sorted({folder.partition("/")[0] for folder in folders}))
+            levels = ["{" + tops + "}", *levels[1 : folders[0].count("/") + 1]]
+        paths = matching_paths(self.spark, "/".join([self.path, *levels]))
+        found = {"/".join(path.split("/")[-len(levels) :]) for path in paths}
+        return sorted(found if folders is None else found.intersection(folders))
+
+    def _open_folders(self, folders: Sequence[str], **options: str) -> DataFrame:
+        return self._open([f"{self.path}/{folder}" for folder in self._existing(folders)], **options)
+
+    def _overwrite(self, folders: Sequence[str], placed: DataFrame) -> None:
+        """Make ``placed`` the content of the stored ``folders`` and of any new ones that it has rows for."""
+        if not folders:
+            self._write(self._shuffled(placed))
+            return
+        placed.write.parquet(self._pending, "overwrite")
+        emptied = set(folders).difference(self._folders_of(self._read_pending()))
+        run_together(self.spark, *(partial(self._write_nothing, f"{self.path}/{folder}") for folder in emptied))
+        self._apply_pending()
+
+    def _read_pending(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(self._pending)
+
+    def _apply_pending(self) -> None:
+        self._write(self._shuffled(self._placed(self._read_pending())))
+        self._write_nothing(self._pending)
+
+    def _write_nothing(self, path: str) -> None:
+        writer = empty_frame(self.spark, self.schema).drop(*self.partitions).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(path, self.format, "overwrite")
 
     def _shuffled(self, placed: DataFrame) -> DataFrame:
         """Share the rows among tasks so that a partition gets few files, but a large one more than one."""

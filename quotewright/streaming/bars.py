@@ -1,7 +1,7 @@
 """Live statistics of the bar feed, in which the last delivery of a symbol's day stands.
 
 A symbol whose new bars all follow its last known one continues from that bar alone. Only a symbol with a late
-or corrected bar has its stored history replayed, and a batch without any does not read the history at all.
+or corrected bar has its stored history replayed, for which only its own bucket of symbols is read.
 """
 
 from __future__ import annotations
@@ -19,40 +19,46 @@ from quotewright.runtime import broadcast_if_small, cached
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import BAR_KEY, SYMBOL
 from quotewright.sources.tables import Table
-from quotewright.streaming.runner import start_merging
+from quotewright.streaming.runner import Source, start_merging
 
 
 def _standing(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*BAR_KEY).agg(*named(price="max_by(price, ingest_seq)", ingest_seq="max(ingest_seq)"))
 
 
-def _arrivals(batch: DataFrame, price: str, calendar: TradingCalendar) -> DataFrame:
+def arriving_prices(batch: DataFrame, price: str, calendar: TradingCalendar) -> DataFrame:
+    """The last positive ``price`` that a batch has for each symbol and session."""
     valid = batch.where(f"{calendar.is_session()} AND {finite(price)} > 0")
     return _standing(valid.selectExpr(*BAR_KEY, f"{price} AS price", "ingest_seq"))
 
 
+def store_prices(arrivals: DataFrame, standing: Table) -> None:
+    """Keep each of ``arrivals`` unless a later delivery of its day stands."""
+    days = arrivals.selectExpr(*BAR_KEY)
+    standing.replace(_standing(arrivals.unionByName(standing.read_for_update(days))), days)
+
+
 def _absorb(arrivals: DataFrame, standing: Table, latest: Table) -> DataFrame:
     """Store ``arrivals``, and return the run of prices from which each of their symbols must be recomputed.
 
     A run is either a whole history, or the symbol's row of ``latest`` followed by its arrivals. The caller
     updates ``latest`` last of all, so a replayed batch is recomputed in one of these two ways again.
     """
-    days = arrivals.selectExpr(*BAR_KEY)
-    standing.replace(_standing(arrivals.unionByName(standing.read_for_update(days))), days)
+    store_prices(arrivals, standing)
     starts = arrivals.groupBy("symbol").agg(*named(start="min(date)"))
     known = latest.read_for_update(starts.selectExpr("symbol")).join(starts, "symbol")
     revised = known.where("start <= date").selectExpr("symbol")
     runs = arrivals
     if n_revised := revised.count():
         revised = broadcast_if_small(revised, n_revised)
-        histories = standing.read().join(revised, "symbol", "left_semi")
+        histories = standing.read_partitions_of(revised, levels=1).join(revised, "symbol", "left_semi")
         runs = arrivals.join(revised, "symbol", "left_anti").unionByName(histories)
     return runs.unionByName(known.where("start > date").drop("start"), allowMissingColumns=True)
 
 
 def merge_return_alerts(batch: DataFrame, calendar: TradingCalendar, lake: Lake) -> None:
     """Raise the alerts that a batch causes, and withdraw those that it explains away."""
-    with cached(_arrivals(batch, "close", calendar)) as arrivals:
+    with cached(arriving_prices(batch, "close", calendar)) as arrivals:
         runs = _absorb(arrivals, lake.standing_closes, lake.latest_closes)
         with cached(with_moves(runs.selectExpr(*BAR_KEY, "price AS close"))) as moves:
             judged = moves.where("prev_date IS NOT NULL").selectExpr(*BAR_KEY)
@@ -69,7 +75,7 @@ def merge_ewma_volatility(batch: DataFrame, calendar: TradingCalendar, lake: Lak
         n_returns="coalesce(max(n_returns), 0) + count(*) - 1",
         variance="max_by(weighted, date)",
     )
-    with cached(_arrivals(batch, "adj_close", calendar)) as arrivals:
+    with cached(arriving_prices(batch, "adj_close", calendar)) as arrivals:
         # A continued run starts from its stored variance. The very first price of a history has no return.
         steps = (
             _absorb(arrivals, lake.standing_adj_closes, lake.ewma_volatility)
@@ -82,18 +88,18 @@ def merge_ewma_volatility(batch: DataFrame, calendar: TradingCalendar, lake: Lak
 
 
 def start_return_alerts(
-    bars: DataFrame, calendar: TradingCalendar, lake: Lake, every: str | None = None
+    bars: Source, calendar: TradingCalendar, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Maintain ``lake.return_alerts``, the moves of more than 20% between standing closes."""
     return start_merging(
-        bars, lake, "return_alerts", lambda batch, _: merge_return_alerts(batch, calendar, lake), every
+        [bars], lake, "return_alerts", lambda batch, _: merge_return_alerts(batch, calendar, lake), every
     )
 
 
 def start_ewma_volatility(
-    bars: DataFrame, calendar: TradingCalendar, lake: Lake, every: str | None = None
+    bars: Source, calendar: TradingCalendar, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Maintain ``lake.ewma_volatility``, each symbol's last adjusted close and its volatility as of then."""
     return start_merging(
-        bars, lake, "ewma_volatility", lambda batch, _: merge_ewma_volatility(batch, calendar, lake), every
+        [bars], lake, "ewma_volatility", lambda batch, _: merge_ewma_volatility(batch, calendar, lake), every
     )

@@ -1,95 +1,149 @@
-"""Alerts for calls and puts that arrive close together and break put-call parity."""
+"""Alerts for calls and puts that arrive close together and break put-call parity.
+
+Each batch stores its legs, and notes for each snapshot the first batch whose legs are still to be judged. They are
+judged as soon as the snapshot has a close, be that in the same batch or days later.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotewright.functions.expressions import literal
-from quotewright.operators.census import take_census
+from quotewright.functions.expressions import literal, named, over
 from quotewright.operators.parity import NEAR_THE_MONEY, PARITY_TOLERANCE, RESIDUAL
 from quotewright.operators.quotes import IS_CALL_OR_PUT, attach_spot, candidate_quotes
-from quotewright.runtime import cached, shuffle_width
+from quotewright.runtime import broadcast_if_small, cached, checkpoint, shuffle_width, spread
 from quotewright.sources.lake import Lake
-from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY
-from quotewright.streaming.runner import current_bars, start_merging
+from quotewright.sources.schemas import EXPIRY_KEY, QUOTE_KEY, SNAPSHOT
+from quotewright.streaming.runner import Source, current_bars, start_merging
 
 MAX_MINUTES_APART = 10
+# The distinct call prices of one strike and time slot are compared in tiles of this many.
+PRICES_PER_TILE = 256
 
-_STRIKE = [*EXPIRY_KEY, "strike"]
+_STRIKE = [*EXPIRY_KEY, "strike", "atm"]
 _MAX_MICROSECONDS_APART = MAX_MINUTES_APART * 60_000_000
 
 
-def parity_legs(quotes: DataFrame, bars: DataFrame) -> DataFrame:
-    """The usable calls and puts that have a mid and lie near a known spot, repeats included."""
+def parity_legs(quotes: DataFrame) -> DataFrame:
+    """The usable calls and puts that have a mid, repeats included."""
     usable = candidate_quotes(quotes).where(f"{IS_CALL_OR_PUT} AND expiry IS NOT NULL AND mid IS NOT NULL")
-    return (
-        attach_spot(usable, bars)
-        .selectExpr(*QUOTE_KEY, "mid", "spot AS atm", "received_at", "ingest_seq")
-        .where(f"atm > 0 AND {NEAR_THE_MONEY}")
-    )
-
+    return usable.selectExpr(*QUOTE_KEY, "mid", "received_at", "ingest_seq")
 
-def broken_pairs(legs: DataFrame, batch_id: int, tolerance: float = PARITY_TOLERANCE) -> DataFrame:
-    """The pairs of ``legs`` that break parity and that batch ``batch_id`` completes.
 
-    Distinct prices in neighbouring time slots are compared first, and only those that break parity are expanded
-    to their quotes. A contract that is repeated endlessly at fair prices therefore forms no pairs of quotes.
-    The repeats of a price are salted, so that many tasks share their expansion.
-    """
-    timed = legs.selectExpr(
+def _timed(legs: DataFrame) -> DataFrame:
+    return legs.selectExpr(
         "*",
         "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at) AS time",
+        f"time DIV {_MAX_MICROSECONDS_APART} AS slot",
+        "ingest_seq AS seq",
         f"pmod(xxhash64(ingest_seq), {shuffle_width(legs.sparkSession)}) AS salt",
-    ).selectExpr("*", f"time DIV {_MAX_MICROSECONDS_APART} AS slot", "ingest_seq AS seq", "batch_id AS batch")
-
-    def side(cp: str, name: str) -> DataFrame:
-        own = (f"{column} AS {name}_{column}" for column in ("mid", "atm", "slot", "salt", "time", "seq", "batch"))
-        return timed.where(f"cp = '{cp}'").selectExpr(*_STRIKE, *own)
-
-    calls, puts = side("C", "call").withColumnRenamed("call_atm", "atm"), side("P", "put")
-    call_level = [*_STRIKE, "call_slot", "call_mid", "call_salt", "atm"]
-    put_level = [*_STRIKE, "put_slot", "put_mid", "put_salt"]
-    broken = (
-        calls.selectExpr(*call_level)
-        .distinct()
-        .selectExpr("*", "explode(sequence(call_slot - 1, call_slot + 1)) AS put_slot")
-        .join(puts.selectExpr(*put_level).distinct(), [*_STRIKE, "put_slot"])
-        .where(f"abs({RESIDUAL}) > {literal(tolerance)}")
     )
+
+
+def _sides(rows: DataFrame, *columns: str) -> list[DataFrame]:
+    """The calls and the puts, with the side's name ahead of each of ``columns``."""
+    return [
+        rows.where(f"cp = '{cp}'").selectExpr(*_STRIKE, *(f"{column} AS {side}_{column}" for column in columns))
+        for cp, side in (("C", "call"), ("P", "put"))
+    ]
+
+
+def compared_prices(legs: DataFrame) -> DataFrame:
+    """Each distinct call price beside each distinct put price of a neighbouring time slot, if either has a new leg.
+
+    A price is compared once, however often it is repeated, and lists the salts of its repeats.
+    """
+    repeats = named(salts="collect_set(salt)", new="max(is_new)")
+    prices = _timed(legs).groupBy(*_STRIKE, "cp", "slot", "mid").agg(*repeats)
+    calls, puts = _sides(prices, "slot", "mid", "salts", "new")
+    slot = [*_STRIKE, "call_slot"]
+    tiled = calls.selectExpr(
+        "*", f"(row_number() {over(slot, 'call_new, call_mid')} - 1) DIV {PRICES_PER_TILE} AS tile"
+    )
+    tiles = tiled.groupBy(*slot).agg(*named(last_tile="max(tile)", first_new_tile="min(if(call_new, tile, NULL))"))
+    visitors = (
+        puts.selectExpr("*", "explode(sequence(put_slot - 1, put_slot + 1)) AS call_slot")
+        .join(tiles, slot)
+        .selectExpr("*", "explode(sequence(if(put_new, 0, first_new_tile), last_tile)) AS tile")
+    )
+    # On a floating-point key, Spark would shuffle again and merge the small tiles, however much work they hold.
+    key, as_text = [*EXPIRY_KEY, "strike_text", "call_slot", "tile"], "string(strike) AS strike_text"
+    hosts = spread(tiled.selectExpr("*", as_text), *key).hint("merge")
+    return hosts.join(visitors.selectExpr("* EXCEPT (strike, atm)", as_text), key).where("call_new OR put_new")
+
+
+def broken_pairs(legs: DataFrame, tolerance: float = PARITY_TOLERANCE) -> DataFrame:
+    """The pairs of ``legs`` that break parity around ``atm``, and of which at least one leg ``is_new``.
+
+    Only prices that break parity are expanded to their quotes, salt by salt, so that many tasks share the repeats
+    of one price. A contract that is repeated endlessly at fair prices forms no pairs of quotes at all.
+    """
+    calls, puts = _sides(_timed(legs), "slot", "mid", "salt", "time", "seq", "is_new")
     return (
-        broken.join(calls, call_level)
-        .join(broken.join(puts, put_level), broken.columns)
-        .selectExpr("*", f"{RESIDUAL} AS residual")
-        .where(f"abs(call_time - put_time) <= {_MAX_MICROSECONDS_APART} AND {batch_id} IN (call_batch, put_batch)")
-        .selectExpr("call_seq", "put_seq", *_STRIKE, "atm AS spot", "residual", f"{batch_id}L AS batch_id")
+        compared_prices(legs)
+        .where(f"abs({RESIDUAL}) > {literal(tolerance)}")
+        .selectExpr("*", "explode(call_salts) AS call_salt")
+        .join(calls, [*_STRIKE, "call_slot", "call_mid", "call_salt"])
+        .where("call_is_new OR put_new")
+        .selectExpr("*", "explode(put_salts) AS put_salt")
+        .join(puts, [*_STRIKE, "put_slot", "put_mid", "put_salt"])
+        .where(f"(call_is_new OR put_is_new) AND abs(call_time - put_time) <= {_MAX_MICROSECONDS_APART}")
+        .selectExpr("call_seq", "put_seq", *EXPIRY_KEY, "strike", "atm AS spot", f"{RESIDUAL} AS residual")
+    )
+
+
+def _store_legs(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+    with cached(parity_legs(batch).selectExpr("*", f"{batch_id}L AS batch_id")) as legs:
+        lake.parity_legs.replace_partitions(legs)
+        snapshots = legs.selectExpr(*SNAPSHOT).distinct()
+        unjudged = lake.parity_progress.read_for_update(snapshots).where(f"coalesce(judged_in = {batch_id}, true)")
+        batches = f"coalesce(first_batch, {batch_id}) AS first_batch", f"{batch_id}L AS last_batch", "judged_in"
+        progress = snapshots.join(unjudged, SNAPSHOT, "left").selectExpr(*SNAPSHOT, *batches)
+        lake.parity_progress.replace(progress, snapshots)
+
+
+def _raise_alerts(batch_id: int, bars: DataFrame, lake: Lake) -> None:
+    """Judge the waiting snapshots that now have a close. The alerts go to partitions that only ``batch_id`` writes.
+
+    Run again for the same batch, this writes all of that batch's alerts again.
+    """
+    lake.parity_progress.finish_interrupted_write()
+    waiting = lake.parity_progress.read().where(f"coalesce(judged_in = {batch_id}, true)")
+    due = checkpoint(attach_spot(waiting, bars).where("spot > 0").withColumnRenamed("spot", "atm"))
+    n_due, first, last = due.selectExpr("count(*)", "min(date)", "max(date)").first()
+    if not n_due:
+        return
+    legs = (
+        lake.parity_legs.read_partitions_of(due, levels=1)
+        .where(f"batch_id <= {batch_id} AND date >= {literal(first)} AND date <= {literal(last)}")
+        .join(broadcast_if_small(due, n_due), SNAPSHOT)
+        .where(NEAR_THE_MONEY)
     )
+    with cached(legs.selectExpr("*", "batch_id >= first_batch AS is_new")) as near:
+        lake.parity_alerts.replace_partitions(broken_pairs(near).selectExpr("*", f"{batch_id}L AS batch_id"))
+    lake.parity_progress.upsert(due.selectExpr("* EXCEPT (judged_in)", f"{batch_id}L AS judged_in"), SNAPSHOT)
 
 
 def merge_parity_alerts(batch: DataFrame, batch_id: int, bars: DataFrame, lake: Lake) -> None:
-    """Append a batch's legs and the alerts that they complete, each to partitions that only this batch writes."""
-    with take_census(batch) as census:
-        legs = parity_legs(batch, census.closes(bars))
-        with cached(legs.selectExpr("*", f"{batch_id}L AS batch_id")) as arrivals:
-            lake.parity_legs.replace_partitions(arrivals)
-            earlier = (
-                lake.parity_legs.read_partitions_of(census.snapshots, levels=1)
-                .where(f"batch_id < {batch_id}")
-                .where(census.spans_date)
-                .join(arrivals.selectExpr(*_STRIKE).distinct(), _STRIKE, "left_semi")
-            )
-            lake.parity_alerts.replace_partitions(broken_pairs(arrivals.unionByName(earlier), batch_id))
+    """Store a batch's legs, and raise the alerts that they or newly known closes complete."""
+    _store_legs(batch, batch_id, lake)
+    _raise_alerts(batch_id, bars, lake)
 
 
 def start_parity_alerts(
-    quotes: DataFrame, lake: Lake, bars: DataFrame | None = None, every: str | None = None
+    quotes: Source, lake: Lake, bars: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Maintain ``lake.parity_alerts``. A pair is found whichever batches its two quotes come in.
 
-    A day's close must be in ``bars``, or by default in the lake, before that day's quotes arrive.
+    The closes come from ``bars``, or by default from the lake. Quotes that precede theirs are judged in the first
+    batch after it lands, or when the stream is next started.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_parity_alerts(batch, batch_id, current_bars(bars, lake), lake)
 
-    return start_merging(quotes, lake, "parity_alerts", merge, every)
+    lake.parity_progress.finish_interrupted_write()
+    if (last_batch := lake.parity_progress.read().selectExpr("max(last_batch)").first()[0]) is not None:
+        _raise_alerts(last_batch, current_bars(bars, lake), lake)
+    return start_merging([quotes], lake, "parity_alerts", merge, every)

@@ -10,7 +10,7 @@ from quotewright.operators.quotes import DROP_RULES, IS_CALL_OR_PUT, IS_LATE, US
 from quotewright.runtime import cached
 from quotewright.sources.lake import Lake
 from quotewright.sources.schemas import CONTRACT
-from quotewright.streaming.runner import start_merging
+from quotewright.streaming.runner import Source, start_merging
 
 _HOUR = ["underlying", "received_day", "received_hour"]
 _HOURLY_COUNTS = {
@@ -54,11 +54,11 @@ def merge_quote_quality(batch: DataFrame, batch_id: int, lake: Lake) -> None:
         table.upsert(totals, _HOUR)
 
 
-def start_latest_quotes(quotes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_latest_quotes(quotes: Source, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Maintain ``lake.latest_quotes``."""
-    return start_merging(quotes, lake, "latest_quotes", lambda batch, _: merge_latest_quotes(batch, lake), every)
+    return start_merging([quotes], lake, "latest_quotes", lambda batch, _: merge_latest_quotes(batch, lake), every)
 
 
-def start_quote_quality(quotes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_quote_quality(quotes: Source, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Maintain ``lake.quote_quality``, with an alert for each hour in which less than half the rows are usable."""
-    return start_merging(quotes, lake, "quote_quality", lambda batch, n: merge_quote_quality(batch, n, lake), every)
+    return start_merging([quotes], lake, "quote_quality", lambda batch, n: merge_quote_quality(batch, n, lake), every)

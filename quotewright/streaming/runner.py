@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotewright.functions.joins import stacked
+from quotewright.sources.inputs import Feed
 from quotewright.sources.lake import Lake
 
+# Landing files, or any streaming DataFrame with the columns of the input table.
+Source = Feed | DataFrame
+
 
 def current_bars(bars: DataFrame | None, lake: Lake) -> DataFrame:
     """The given clean bars, or else the lake's as they are now; a frame would not see them being republished."""
@@ -16,13 +21,20 @@ def current_bars(bars: DataFrame | None, lake: Lake) -> DataFrame:
 
 
 def start_merging(
-    stream: DataFrame, lake: Lake, name: str, merge: Callable[[DataFrame, int], None], every: str | None
+    sources: Sequence[Source], lake: Lake, name: str, merge: Callable[..., None], every: str | None
 ) -> StreamingQuery:
-    """Pass each batch and its number to ``merge``, resuming from the lake's checkpoint of that ``name``.
+    """Pass ``merge`` each source's rows of a batch and the batch's number, resuming from the checkpoint ``name``.
 
     With an interval such as ``"5 minutes"`` the query keeps running. Without one it takes in what has landed
-    and ends.
+    and ends. The sources share one query, so the tables that they feed have one writer.
     """
+    feeds = {f"source_{n}": source if isinstance(source, Feed) else Feed(source) for n, source in enumerate(sources)}
+
+    def split_and_merge(batch: DataFrame, batch_id: int) -> None:
+        parts = (feed.rows_of(batch.where(f"{tag} IS NOT NULL").selectExpr(f"{tag}.*")) for tag, feed in feeds.items())
+        merge(*parts, batch_id)
+
+    stream = stacked(feed.stream.selectExpr(f"struct(*) AS {tag}") for tag, feed in feeds.items())
+    writer = stream.writeStream.foreachBatch(split_and_merge).option("checkpointLocation", lake.stream_checkpoint(name))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", lake.stream_checkpoint(name))
     return writer.trigger(**trigger).start()

@@ -6,29 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.calendar import TradingCalendar
-from quotewright.jobs.clean import merge_quotes
+from quotewright.jobs.clean import fill_moneyness, merge_quotes
 from quotewright.jobs.ingest import ingest_options
 from quotewright.sources.lake import Lake
-from quotewright.streaming.runner import current_bars, start_merging
+from quotewright.streaming.runner import Source, current_bars, start_merging
 
 
 def start_option_ingestion(
-    responses: DataFrame, calendar: TradingCalendar, lake: Lake, every: str | None = None
+    responses: Source, calendar: TradingCalendar, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Merge chain responses into the raw zone. A newer pull replaces its snapshot; an older one changes nothing."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         ingest_options(batch, calendar, lake, merge=True)
 
-    return start_merging(responses, lake, "ingest_options", merge, every)
+    return start_merging([responses], lake, "ingest_options", merge, every)
 
 
 def start_option_cleaning(
-    quotes: DataFrame, lake: Lake, bars: DataFrame | None = None, every: str | None = None
+    quotes: Source, lake: Lake, bars: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the winning raw quotes into the clean zone, however late they come. ``bars`` give the spots."""
+    """Upsert the winning raw quotes into the clean zone, however late they come.
+
+    The spots come from ``bars``, or by default from the lake. Quotes that precede their close get their moneyness in
+    the first batch after it lands, or when the stream is next started.
+    """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_quotes(batch, current_bars(bars, lake), lake)
+        closes = current_bars(bars, lake)
+        if bars is None:
+            fill_moneyness(closes, lake)
+        merge_quotes(batch, closes, lake)
 
-    return start_merging(quotes, lake, "clean_options", merge, every)
+    fill_moneyness(current_bars(bars, lake), lake)
+    return start_merging([quotes], lake, "clean_options", merge, every)

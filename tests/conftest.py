@@ -15,8 +15,15 @@ from quotewright.sources.schemas import INPUT_TABLES
 from tests.awkward_market import awkward_tables
 from tests.frames import write_table
 
-# Tiny inputs never repay the optimizing compiler or a large young generation.
-JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xmn768m"]
+# Tiny inputs never repay the optimizing compiler or a large young generation. Hadoop starts a process for each
+# local file that it writes, so that has to be cheap.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xmn768m",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+]
 
 
 @pytest.fixture(scope="session")

@@ -65,6 +65,27 @@ def test_a_stream_takes_in_what_has_landed_and_ends(lake, tmp_path):
     assert rows_of(lake.quote_quality.read(), "n_rows", "n_usable", "alert") == [(3, 1, True)]
 
 
+def test_a_range_and_thresholds_reach_the_jobs(lake, tmp_path):
+    write_table(tmp_path, "raw_bars", numbered([bar(2), bar(9, 90, adj_close=89.5), bar(10)]))
+    write_table(tmp_path, "raw_options", numbered([quote(date=jan(10), volume=None, open_interest=None)]))
+    for command in (
+        [
+            "clean-bars",
+            f"--raw={tmp_path}/raw_bars.parquet",
+            "--start=2024-01-09",
+            "--end=2024-01-10",
+            "--profile=lenient",
+        ],
+        ["clean-options", f"--raw={tmp_path}/raw_options.parquet", "--keep-unknown-liquidity"],
+        ["report", "--max-daily-return=0.1"],
+    ):
+        assert main([*command, "--lake", lake.root]) == 0
+    assert rows_of(lake.adj_close_checks.read(), "n_mismatches") == [0]
+    assert rows_of(
+        lake.sanity_summary.read(), "spot_continuity.n_extreme_returns", "options_counts.total_rows"
+    ) == [(1, 1)]
+
+
 def test_failures_give_status_one(lake, tmp_path):
     write_table(tmp_path, "raw_bars", numbered([bar(2), bar(2)]))
     assert main(["clean-bars", "--lake", lake.root]) == 1

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from quotewright.jobs import clean, ingest, report
 from quotewright.jobs.daily import DailyRun
 from quotewright.operators import census
+from quotewright.operators.profiles import PROFILES
 from quotewright.operators.sessions import Selection
 from quotewright.sources.tables import Zone
 from tests.frames import at, bar, frame, jan, numbered, pull, quote, record, response, rows_of
@@ -97,12 +99,31 @@ def test_a_rejected_symbol_keeps_its_published_history(spark, calendar, lake):
         clean.clean_bars(later, calendar, lake, symbol="Z")
 
 
+def test_a_range_ignores_outside_gaps_and_strict_mode_names_what_is_missing(spark, calendar, lake):
+    complete, holed = [bar(2), bar(9), bar(10), bar(12)], [bar(10, symbol="B", low=None)]
+    raw = bars(spark, *complete, *holed, *(bar(day, symbol="C") for day in (2, 2, 9, 10)))
+    with pytest.raises(clean.RejectedBars) as refusal:
+        clean.clean_bars(raw, calendar, lake, strict=True, span=(jan(9), jan(10)))
+    assert str(refusal.value).splitlines() == [
+        "rejected symbols: 2",
+        "B: missing_prices",
+        "open: 1 missing (examples: 2024-01-09)",
+        "high: 1 missing (examples: 2024-01-09)",
+        "low: 2 missing (examples: 2024-01-09, 2024-01-10)",
+        "close: 1 missing (examples: 2024-01-09)",
+        "C: duplicate_dates",
+    ]
+    assert not Path(lake.root).exists()
+    clean.clean_bars(raw, calendar, lake, span=(jan(9), jan(10)))
+    assert rows_of(lake.clean_bars.read(), "symbol", "day(date)") == [("A", 9), ("A", 10)]
+
+
 def test_a_stopped_backfill_resumes_and_leaves_other_dates_alone(spark, calendar, lake, monkeypatch):
     raw = quotes(spark, *(quote(date=jan(day), bid=bid) for day, bid in {2: 1, 3: 1, 4: 0, 5: 1, 6: 1}.items()))
     closes, sessions = bars(spark, bar(3)), Selection.between(jan(3), jan(8))
     clean.clean_options(quotes(spark, quote(bid=0.5)), closes, calendar, lake, Selection.on(jan(2)))
     clean.backfill_options(raw, closes, calendar, lake, Selection.between(jan(3), jan(4)))
-    done = sorted(Path(lake.clean_options.table.path).glob("date=2024-01-03/*"))
+    done = sorted(Path(lake.clean_options.table.path).glob("date=2024-01-03/*/*"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Zone, "refresh_manifests", stop)
         clean.backfill_options(raw, closes, calendar, lake, sessions, resume=True)
@@ -111,7 +132,7 @@ def test_a_stopped_backfill_resumes_and_leaves_other_dates_alone(spark, calendar
 
     assert rows_of(manifests, "day(date)", "n_rows", "n_with_moneyness") == [(3, 1, 1), (4, 0, 0), (5, 1, 0), (8, 0, 0)]
     assert rows_of(lake.clean_options.read(), "day(date)", "bid") == [(2, 0.5), (3, 1), (5, 1)]
-    assert sorted(Path(lake.clean_options.table.path).glob("date=2024-01-03/*")) == done
+    assert sorted(Path(lake.clean_options.table.path).glob("date=2024-01-03/*/*")) == done
 
 
 @pytest.mark.parametrize("width", [1, 1000], ids=["even", "skewed"])
@@ -124,9 +145,9 @@ def test_recleaning_some_snapshots_keeps_all_of_them_whole_and_ordered(spark, ca
     clean.clean_options(corrected, bars(spark), calendar, lake, Selection(symbol="B"))
 
     in_files = defaultdict(list)
-    for path in sorted(Path(lake.clean_options.table.path).glob("*/part-*")):
+    for path in sorted(Path(lake.clean_options.table.path).glob("date=*/*/part-*")):
         for row in pq.ParquetFile(path).read().to_pylist():
-            in_files[path.parent.name, row["underlying"]].append((row["cp"], row["strike"], row["open_interest"]))
+            in_files[path.parent, row["underlying"]].append((row["cp"], row["strike"], row["open_interest"]))
     assert len(in_files) == 6
     for (_, name), chain in in_files.items():
         assert chain == list(product("CP", (1, 5, 9), [11 if name == "B" else 10]))
@@ -154,6 +175,41 @@ def test_late_quotes_change_only_what_they_beat_and_only_once(spark, calendar, l
         assert rows_of(lake.clean_options.manifests.read(), "n_rows") == [5]
 
 
+def test_one_late_quote_rewrites_only_its_own_bucket(spark, calendar, lake):
+    clean.clean_options(quotes(spark, *(quote(underlying=name) for name in "ABCDEFGH")), bars(spark), calendar, lake)
+    before = set(Path(lake.clean_options.table.path).glob("date=*/*/part-*"))
+    clean.merge_quotes(quotes(spark, quote(open_interest=99), start=20), bars(spark), lake)
+    assert len(before) > 2 and sum(not path.exists() for path in before) == 1
+
+
+def test_a_profile_reaches_cleaning_and_every_check(spark, calendar, lake):
+    history = bars(spark, bar(4, 70, adj_close=69.5), bar(5))
+    chain = quotes(
+        spark, quote(date=jan(5), mid=2.25), quote(date=jan(5), cp="P", mid=2.0, volume=None, open_interest=0)
+    )
+    profile = PROFILES["lenient"]
+    clean.clean_bars(history, calendar, lake, profile=profile)
+    clean.clean_options(chain, history, calendar, lake, profile=profile)
+    clean.quarantine_quotes(chain, lake, profile)
+    report.cleaning_summary(chain, calendar, lake, profile=profile)
+    report.sanity_report(lake, calendar, at(9), profile=profile)
+    assert rows_of(lake.adj_close_checks.read(), "n_mismatches") == [0] and lake.quarantine.read().isEmpty()
+    assert rows_of(lake.cleaning_summary.read(), "by_unknown_liquidity", "rows_out") == [(1, 2)]
+    assert rows_of(report.sanity_overview(lake), "n_extreme_returns", "total_rows", "n_flags") == [(0, 2, 0)]
+
+
+def test_a_damaged_day_leaves_the_summaries_of_all_others_as_they_were(spark, calendar, lake):
+    chains = quotes(spark, *(quote(date=jan(day), cp=cp) for day in (2, 3, 4) for cp in "CP"))
+    clean.clean_options(chains, bars(spark), calendar, lake)
+    report.sanity_report(lake, calendar, at(9))
+    before = lake.sanity_summary.read().sort("date").collect()
+    next(Path(lake.clean_options.table.path).glob("date=2024-01-03/*/part-*")).write_text("corrupted on purpose")
+    report.sanity_report(lake, calendar, at(9))
+    first, damaged, last = lake.sanity_summary.read().sort("date").collect()
+    assert [first, last] == before[::2] and rows_of(lake.open_interest.read(), "day(date)") == [2, 4]
+    assert (damaged.parity, damaged.options_error) == (None, "0 rows can be read, but the manifest promises 2")
+
+
 @pytest.fixture
 def published(spark, calendar, lake):
     clean.clean_bars(bars(spark, bar(4, 70), bar(5), bar(8)), calendar, lake)
@@ -180,7 +236,7 @@ def test_sanity_summary_holds_examples_and_names_a_missing_snapshot(published, c
     [("clean_bars", "spot_continuity", "parity"), ("clean_options", "parity", "spot_continuity")],
 )
 def test_a_failed_check_is_recorded_and_the_others_still_run(published, calendar, zone, failed, survivor):
-    for path in Path(getattr(published, zone).table.path).glob("*/*.parquet"):
+    for path in Path(getattr(published, zone).table.path).glob("**/*.parquet"):
         path.write_text("corrupted on purpose")
     report.sanity_report(published, calendar, at(9), Selection.on(jan(5), "A"))
     summary = published.sanity_summary.read().first()
@@ -188,6 +244,13 @@ def test_a_failed_check_is_recorded_and_the_others_still_run(published, calendar
     assert summary[survivor] is not None and summary[f"{survivor}_error"] is None
 
 
+def test_a_failure_that_is_not_damage_fails_the_report(published, calendar, monkeypatch):
+    monkeypatch.setattr(report.parity, "RESIDUAL", "double(raise_error('lost cluster'))")
+    with pytest.raises(PySparkException, match="lost cluster"):
+        report.sanity_report(published, calendar, at(9))
+    assert not published.sanity_summary.exists()
+
+
 def test_a_daily_run_that_stops_after_every_stage_still_ends_right(spark, calendar, lake, monkeypatch):
     pulls = frame(spark, "vendor_bars", [pull(1, {2: 80, 3: 81})])
     chains = [response(1, [record(80), record(120, bid=0)], [record(80, ask=5)]), response(2, [], underlying="B")]

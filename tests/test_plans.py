@@ -57,13 +57,48 @@ def test_evenly_spread_quotes_are_shuffled_once_for_a_whole_query(large, small_d
     assert plan_of(all_queries()[name](large, small_data)).count("Exchange hashpartitioning") == 1
 
 
-def test_publishing_evenly_spread_quotes_takes_one_shuffle_and_one_sort(large, small_data, tmp_path, monkeypatch):
-    plans, market = {}, Market(large, small_data)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, path, *_: plans.update({path: plan_of(writer._df)}))
-    lake = Lake(large, str(tmp_path))
-    clean.clean_options(market.scan_quotes(), market.bars, market.calendar, lake)
-    quote_side, _ = plans[lake.clean_options.table.path].split("BroadcastExchange", 1)
-    assert re.findall(r"- (Sort|Exchange \w+)", quote_side) == ["Sort", "Exchange rangepartitioning"]
+@pytest.fixture
+def written(monkeypatch):
+    """The plan of the latest write to each path."""
+    plans, save = {}, DataFrameWriter.save
+
+    def record(writer, path, *args):
+        plans[path] = plan_of(writer._df)
+        save(writer, path, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    return plans
+
+
+def test_publishing_evenly_spread_quotes_takes_one_shuffle_and_one_sort(
+    large, small_data, tmp_path, written, monkeypatch
+):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    market, lake = Market(large, small_data), Lake(large, str(tmp_path))
+    clean.clean_options(market.delivered_quotes, runtime.checkpoint(market.bars), market.calendar, lake)
+    steps = re.findall(r"- (Sort|\w*Exchange \w+|\w*Join)", written[lake.clean_options.table.path])
+    assert steps == ["Sort", "Exchange rangepartitioning"]
+
+
+def test_a_hot_snapshot_costs_the_other_quotes_no_second_shuffle(large, awkward_data, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    market, lake = Market(large, awkward_data), Lake(large, str(tmp_path))
+    clean.clean_options(market.delivered_quotes, runtime.checkpoint(market.bars), market.calendar, lake)
+    ordinary, hot = written[lake.clean_options.table.path].split("LeftAnti")
+    assert re.findall(r"- (\w*Exchange \w+)", ordinary) == ["Exchange rangepartitioning"]
+    assert re.search("WindowGroupLimit.*Partial", hot)
+
+
+def test_the_cleaning_summary_shuffles_no_counter_by_contract(market):
+    plan = plan_of(quotes.quote_drop_report(market.raw_quotes))
+    assert set(re.findall(r"HashAggregate\(keys=\[[^\]]*strike.*functions=(\[.*?\])", plan)) == {"[]"}
+
+
+def test_every_write_of_a_daily_run_has_only_equi_joins_and_no_python(large, awkward_data, written):
+    all_queries()["vendor_to_report_run"](large, awkward_data)
+    assert len(written) > 15 and not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", "".join(written.values()))
+    (raw_bars,) = (plan for path, plan in written.items() if path.endswith("raw/bars") and "manifests" not in path)
+    assert "Exchange" not in raw_bars.partition("Generate")[0]
 
 
 def test_rejected_symbols_are_dropped_before_the_one_shuffle_of_all_volatility_windows(market):

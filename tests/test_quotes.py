@@ -126,7 +126,8 @@ def test_both_ways_of_settling_repeats_pick_the_same_winners(spark, awkward_data
     signed_zeros = raw(spark, quote(strike=0.0), quote(strike=-0.0, open_interest=11), quote(strike=0.0))
     candidates = quotes.candidate_quotes(Market(spark, awkward_data).table("raw_options").union(signed_zeros))
     winners = rows_of(quotes.dedupe_max_open_interest(candidates), "ingest_seq")
-    assert rows_of(quotes.dedupe_in_stored_order(candidates), "ingest_seq") == winners
+    settled = quotes.settle_snapshots(quotes.with_close_rows(candidates, frame(spark, "raw_bars", [bar(2), bar(3)])))
+    assert rows_of(settled, "ingest_seq") == winners
 
 
 @pytest.fixture

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotewright.plans import market
 from quotewright.plans.streams import queries
-from quotewright.streaming import bars, parity
+from quotewright.sources.inputs import stream_table
+from quotewright.streaming import bars, checks, parity, zones
 from tests.comparison import assert_same_rows, expected
-from tests.frames import bar, frame, numbered, quote, rows_of
+from tests.frames import bar, frame, numbered, quote, rows_of, write_table
 
 # Each stream's input, and the column by which that input would normally arrive.
 FEEDS = {
@@ -24,6 +25,7 @@ FEEDS = {
     "stream_quote_quality": ("raw_options", "received_at"),
     "stream_latest_quotes": ("raw_options", "received_at"),
     "stream_parity_alerts": ("raw_options", "received_at"),
+    "stream_snapshot_checks": ("raw_options", "received_at"),
     "stream_return_alerts": ("raw_bars", "date"),
     "stream_ewma_volatility": ("raw_bars", "date"),
 }
@@ -78,8 +80,63 @@ def test_a_late_or_corrected_bar_withdraws_an_alert(spark, calendar, lake):
         assert rows_of(lake.return_alerts.read(), "day(date)") == alert_days
 
 
-def test_endless_repeats_at_fair_prices_form_no_pairs(spark):
-    legs = parity.parity_legs(frame(spark, "raw_options", [quote(), quote(cp="P")]), frame(spark, "raw_bars", [bar(2)]))
-    repeats = legs.selectExpr("* EXCEPT (ingest_seq)", "0L AS batch_id", "explode(sequence(1, 200000)) AS ingest_seq")
-    one_bad_put = repeats.selectExpr("* EXCEPT (mid)", "if(cp = 'P' AND ingest_seq = 1, 9D, mid) AS mid")
-    assert parity.broken_pairs(one_bad_put, batch_id=0).count() == 200_000
+def test_a_corrected_bar_reads_only_its_own_bucket(spark, calendar, lake):
+    history = [bar(day, symbol=name) for name in "ABCDEFGH" for day in (2, 3)]
+    bars.merge_return_alerts(frame(spark, "raw_bars", numbered(history)), calendar, lake)
+    files = Path(lake.standing_closes.path).glob("bucket*/*/part-*")
+    (other,) = (path for path in files if "A" not in pq.ParquetFile(path).read()["symbol"].to_pylist())
+    other.write_text("corrupted on purpose")
+    bars.merge_return_alerts(frame(spark, "raw_bars", numbered([bar(2, 50)], 99)), calendar, lake)
+    assert rows_of(lake.return_alerts.read(), "symbol", "ret") == [("A", 1)]
+
+
+def test_quotes_that_precede_their_close_are_judged_when_it_lands(spark, lake, tmp_path):
+    def run(*closes):
+        for start in (parity.start_parity_alerts, zones.start_option_cleaning):
+            start(
+                stream_table(spark, str(tmp_path), "raw_options"), lake, frame(spark, "raw_bars", closes)
+            ).awaitTermination()
+        return rows_of(lake.parity_alerts.read(), "call_seq", "put_seq"), rows_of(
+            lake.clean_options.read(), "moneyness"
+        )
+
+    write_table(tmp_path, "raw_options", numbered([quote(mid=9.0), quote(cp="P")]))
+    assert run() == ([], [None, None])
+    assert run(bar(2)) == ([(1, 2)], [1, 1])
+    write_table(tmp_path, "raw_options", numbered([quote(cp="P")], 3))
+    assert run(bar(2)) == ([(1, 2), (1, 3)], [1, 1])
+
+
+def test_a_late_and_a_corrected_close_revise_a_snapshots_checks(spark, calendar, lake):
+    steps = [
+        ([quote(mid=6.25), quote(cp="P"), quote(bid=0.0)], [], (3, 2, None, 1, 1)),
+        ([], [bar(2, 105), bar(3)], (3, 2, 105, 1, 0)),
+        ([quote()], [bar(2, 200)], (4, 2, 200, 0, 0)),
+    ]
+    for n, (quotes, closes, wanted) in enumerate(steps):
+        batches = frame(spark, "raw_options", numbered(quotes, 10 * n)), frame(
+            spark, "raw_bars", numbered(closes, 10 * n)
+        )
+        checks.merge_snapshot_checks(*batches, n, calendar, lake)
+        assert rows_of(lake.snapshot_checks.read(), "raw_rows", "total_rows", "spot", "n_pairs", "n_flags") == [wanted]
+
+
+def repeated_legs(spark, n, mid, is_new="true"):
+    legs = parity.parity_legs(frame(spark, "raw_options", [quote(), quote(cp="P")]))
+    repeats = legs.selectExpr("* EXCEPT (ingest_seq)", "100D AS atm", f"explode(sequence(1, {n})) AS ingest_seq")
+    return repeats.selectExpr("* EXCEPT (mid)", f"{mid} AS mid", f"{is_new} AS is_new")
+
+
+@pytest.mark.parametrize("width", [8, 400])
+def test_endless_repeats_are_compared_once_and_form_no_pairs_at_fair_prices(spark, monkeypatch, width):
+    monkeypatch.setattr(parity, "shuffle_width", lambda _: width)
+    one_bad_put = repeated_legs(spark, 200_000, "if(cp = 'P' AND ingest_seq = 1, 9D, mid)")
+    assert parity.compared_prices(one_bad_put).count() == 2
+    assert parity.broken_pairs(one_bad_put).count() == 200_000
+
+
+def test_the_prices_of_a_hot_contract_spread_over_tasks_and_old_ones_never_meet_again(spark, monkeypatch):
+    monkeypatch.setattr(parity, "PRICES_PER_TILE", 10)
+    compared = parity.compared_prices(repeated_legs(spark, 300, "double(ingest_seq)", is_new="ingest_seq > 100"))
+    loads = rows_of(compared.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(loads) == 300**2 - 100**2 and max(loads) < sum(loads) * 2 / 3

@@ -16,6 +16,7 @@ from quotewright import runtime
 from quotewright.functions.values import conform
 from quotewright.sources import files, inputs
 from quotewright.sources.lake import Lake
+from quotewright.sources.tables import Table
 from tests.frames import bar, frame, jan, quote, rows_of, write_table
 
 SNAPSHOTS = "underlying STRING, date DATE"
@@ -48,7 +49,8 @@ def test_publishing_replaces_only_the_given_units_and_can_empty_them(spark, tmp_
     assert zone.audit().isEmpty()
 
 
-def test_symbols_come_back_exactly_and_files_are_sorted(lake):
+def test_symbols_come_back_exactly_and_files_are_sorted(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), snapshot_buckets=1)
     rows = [quote(underlying=name, cp=cp, strike=k) for name in AWKWARD_SYMBOLS for k in (9, 1, 5) for cp in "PC"]
     publish(lake, rows, [(name, 2) for name in AWKWARD_SYMBOLS])
     in_files = [row for path in data_files(lake.clean_options.table) for row in pq.ParquetFile(path).read().to_pylist()]
@@ -80,15 +82,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     assert rows_of(table.read(), "symbol", "close") == [("A", 100)]
 
 
-def test_the_next_writer_completes_a_write_that_died_while_swapping_partitions(spark, lake):
-    table = lake.clean_options.table
-    staged = conform(frame(spark, "raw_options", [quote(), quote(underlying="B")]), table.schema)
-    staged.write.partitionBy("date").parquet(f"{table.path}/.spark-staging-1")
-    for strike in (1.0, 2.0):
-        publish(lake, [quote(strike=strike)], [("A", 2)])
-        assert rows_of(table.read(), "underlying", "strike") == [("A", strike), ("B", 100)]
+def test_the_next_writer_redoes_a_change_that_died_while_swapping_partitions(lake, monkeypatch):
+    table, snapshots = lake.clean_options.table, [(name, 2) for name in "ABCDEFGH"]
+    publish(lake, [quote(underlying=name) for name, _ in snapshots], snapshots)
+
+    def lose_the_partitions_and_stop(self, placed):
+        for folder in self._folders_of(placed):
+            self._write_nothing(f"{self.path}/{folder}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_write", lose_the_partitions_and_stop)
+        publish(lake, [quote(strike=1.0)], [("A", 2)])
+    assert table.read().count() < 7
+    publish(lake, [quote(strike=2.0)], [("A", 2)])
     table.finish_interrupted_write()
-    assert rows_of(table.read(), "strike") == [2, 100]
+    assert rows_of(table.read(), "strike") == [2, *[100] * 7]
+
+
+def test_an_emptied_partition_is_empty_for_any_reader(spark, lake):
+    publish(lake, [quote(), quote(date=jan(3))], [("A", 2), ("A", 3)])
+    publish(lake, [], [("A", 2)])
+    assert rows_of(spark.read.parquet(lake.clean_options.table.path), "date") == [jan(3)]
 
 
 def test_rows_outside_the_partitions_of_their_keys_are_refused(lake):
