@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from quotewright.functions.joins import null_safe_join
 from quotewright.llm.words import SLICE_BYTES, slices
+from quotewright.runtime import broadcast_if_small
 
 # ``variant`` is a hash of the text. It separates rows that share an id, or that have none.
 KEY = ["doc_id", "variant"]
@@ -31,7 +32,12 @@ def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, also_by: Sequence[str] = (), **results: str) -> DataFrame:
-    """Add ``results`` to ``docs``, as SQL over ``text`` and ``findings``, which has at most one row per key."""
+    """Add ``results`` to ``docs``, as SQL over ``text`` and ``findings``, a table with at most one row per key.
+
+    While the findings and the entries of their arrays are few enough to broadcast, no text is shuffled.
+    """
+    sizes = (f"coalesce(array_size({name}), 0)" for name, kind in findings.dtypes if kind.startswith("array"))
+    findings = broadcast_if_small(findings, findings.selectExpr(f"sum({' + '.join(['1', *sizes])})").first()[0] or 0)
     rows = keyed(docs.drop(*results), *also_by, F.struct("*").alias("original"))
     joined = null_safe_join(rows, findings, [*KEY, *also_by], "left")
     return joined.selectExpr("original.*", *(f"{value} AS {name}" for name, value in results.items()))
