@@ -51,7 +51,7 @@ def book_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's five most correlated peers over the last trading year.
 
-    Peers serve as hedges and as proxies for missing data. A small market is searched exactly, a large one through
-    an index that aims to find 95% of the true peers. Correlations are always exact.
+    Peers serve as hedges and as proxies for missing data. They are searched through a forest of random projections
+    that aims to find 95% of the true ones. Correlations are always exact.
     """
     return peers.correlated_peers(Market(spark, data_dir).returns)

@@ -117,8 +117,8 @@ def volatility_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_regime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily chance of being in its stress state, with its switching rates.
 
-    One row per return of a symbol with at least 60. The states are learned from the symbol's whole history and the
-    market's, so they describe the past and are no trading signal.
+    One row per return, with a ``status`` that marks short, flat and unconverged fits. The states are learned from the
+    symbol's whole history and the market's, so they describe the past and are no trading signal.
     """
     market = Market(spark, data_dir)
     return hidden_states.hidden_regime_model(market.returns, market.table("index_levels"))

@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files under it."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, location = resolve(spark, path)

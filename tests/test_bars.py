@@ -127,11 +127,14 @@ def test_a_move_away_from_zero_is_extreme_but_has_no_return(spark):
     assert by_date(moves, "struct(ret, is_extreme)") == [(None, False), (None, False), (None, True)]
 
 
-def test_cleaning_is_idempotent_and_accepts_every_repaired_history(spark, awkward_data):
+def test_cleaning_is_idempotent_and_accepts_exactly_the_fully_repaired_histories(spark, awkward_data):
     market = Market(spark, awkward_data)
-    repaired = anomalies.repaired_bars(market.raw_bars, market.calendar).drop("repair", "sessions_unfilled")
-    for history in (market.bars, repaired):
-        assert rows_of(bars.clean_bars(bars.conform_bars(history), market.calendar)) == rows_of(history)
+    repaired = anomalies.repaired_bars(market.raw_bars, market.calendar)
+    gapless = repaired.join(repaired.where("sessions_unfilled > 0").select("symbol"), "symbol", "left_anti")
+    all_filled = anomalies.repaired_bars(market.raw_bars, market.calendar, max_gap=1000)
+    for history, accepted in ((market.bars, market.bars), (repaired, gapless), (all_filled, all_filled)):
+        cleaned = bars.clean_bars(bars.conform_bars(history), market.calendar)
+        assert rows_of(cleaned) == rows_of(accepted, *cleaned.columns)
 
 
 @pytest.mark.parametrize(
