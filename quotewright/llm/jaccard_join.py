@@ -27,6 +27,7 @@ from quotewright.llm.components import connected_components
 from quotewright.llm.documents import KEY, attach, keyed, map_column, unused_name
 from quotewright.llm.words import Words, as_lists, filter_rows, offsets_of, ranges, run_starts
 from quotewright.llm.workspace import Store, stored, workspace
+from quotewright.runtime import broadcast_if_small
 
 MAX_MATCHES = 4
 # Verifying this many shingles costs about as much as counting one match of two prefixes.
@@ -99,8 +100,8 @@ class _Join:
             .join(private, "owner", "left")
             .where(f"n_owners > 1 OR coalesce(n_private, 0) <= {self.slack}")
         )
-        chosen = texts.join(self.store(unproven.select("first.*", "set_id", "size")), KEY).dropDuplicates(KEY)
-        shingle = self.shingle
+        wanted = broadcast_if_small(self.store(unproven.select("first.*", "set_id", "size")))
+        chosen, shingle = texts.join(wanted, KEY).dropDuplicates(KEY), self.shingle
 
         def kernel(batches: Iterator[pa.Array]) -> Iterator[list]:
             for hashes, offsets in (shingle_sets(batch, shingle) for batch in batches):
