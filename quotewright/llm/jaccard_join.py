@@ -34,6 +34,7 @@ MAX_MATCHES = 4
 SHINGLES_PER_MATCH = 16
 # The sets that have one shingle in their prefix are compared in tiles of this many.
 TILE = 512
+BITMAP_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,12 +115,13 @@ class _Join:
 
         Shingles that no other set has come first in the order and match nothing, so they only shorten the prefix.
         A prefix costs one match per other holder of each of its shingles, and since a candidate takes m of those,
-        at most one in m leads to a verification.
+        at most one in m leads to a verification. ``typicality`` says how common even a set's rarest shingles are.
         """
         held = contenders.select("set_id", "size", F.explode("shingles").alias("shingle"))
         counts = self.store(held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
         found = "aggregate(slice(holders, 1, shortest + m - 1), 0L, (sum, n) -> sum + n - 1)"
         cost = f"{found} * (1 + size / ({SHINGLES_PER_MATCH} * m))"
+        typicality = f"aggregate(slice(holders, 1, shortest), 0D, (sum, n) -> sum + ln(n)) / ({self.slack} + 1)"
         choices = f"sequence(1, int(least({MAX_MATCHES}, size - {self.slack})))"
         return self.store(
             held.join(counts, "shingle")
@@ -135,13 +137,15 @@ class _Join:
                 "ranked.shingle AS shared",
                 "matches",
                 "shortest + matches - 1 AS prefix",
-                f"aggregate(slice(holders, 1, shortest), 0D, (sum, n) -> sum + ln(n)) / ({self.slack} + 1) AS typicality",
+                f"{typicality} AS typicality",
             )
         )
 
     def postings(self, sets: DataFrame) -> DataFrame:
         """One row per shingle of a prefix. ``reach`` bounds the overlap if it is among the first ``matches`` shared."""
-        prefixes = sets.selectExpr("*", "size(shared) AS n_shared", "posexplode(slice(shared, 1, prefix)) AS (i, shingle)")
+        prefixes = sets.selectExpr(
+            "*", "size(shared) AS n_shared", "posexplode(slice(shared, 1, prefix)) AS (i, shingle)"
+        )
         reach = "n_shared - greatest(i - matches + 1, 0) AS reach"
         return self.store(prefixes.selectExpr("shingle", "set_id", "size", "matches", "typicality", reach))
 
@@ -153,8 +157,12 @@ class _Join:
             .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"))
             .where("enough")
         )
-        a, b = (sets.select(F.col("set_id").alias(side), F.struct("size", "shared").alias(name)) for side, name in [("left", "a"), ("right", "b")])
-        compared = candidates.join(a, "left").join(b, "right").selectExpr("*", "size(array_intersect(a.shared, b.shared)) AS overlap")
+        a, b = (
+            sets.select(F.col("set_id").alias(side), F.struct("size", "shared").alias(name))
+            for side, name in [("left", "a"), ("right", "b")]
+        )
+        overlap = "size(array_intersect(a.shared, b.shared)) AS overlap"
+        compared = candidates.join(a, "left").join(b, "right").selectExpr("*", overlap)
         similarity = "overlap / (a.size + b.size - overlap) AS similarity"
         return compared.where(self.suffices("overlap")).selectExpr("left", "right", similarity)
 
@@ -172,7 +180,9 @@ class _Join:
     def links_across(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
         """All links between sets whose postings differ in ``component``.
 
-        The holders of a shingle that belong to its largest component are never paired with each other.
+        The holders of a shingle that belong to its largest component are never paired with each other. Near
+        misses fall to a bitmap filter (Sandes, Teodoro and Melo, 2020) within the join: each shingle flips one bit of
+        its set's bitmap, so two sets differ in at least as many shingles as their bitmaps do in bits.
         """
         sizes = postings.groupBy("shingle", "component").count()
         mixed = sizes.groupBy("shingle").agg(
@@ -180,11 +190,18 @@ class _Join:
             F.ceil(F.sum("count") / TILE).alias("n_tiles"),
             F.count("*").alias("n_components"),
         )
-        listed = self.store(postings.join(self.store(mixed.where("n_components > 1")), "shingle"))
+        word, bit = f"pmod(shiftright(s, 6), {BITMAP_WORDS})", "shiftleft(1L, int(s & 63))"
+        flips = (f"if({word} = {i}, {bit}, 0)" for i in range(BITMAP_WORDS))
+        bitmap = ", ".join(f"aggregate(shared, 0L, (bits, s) -> bits ^ {flip})" for flip in flips)
+        bitmaps = sets.selectExpr("set_id", "size(shared) AS n_shared", f"array({bitmap}) AS bitmap")
+        contested = self.store(mixed.where("n_components > 1"))
+        listed = self.store(postings.join(contested, "shingle").join(bitmaps, "set_id"))
         probes = listed.where("component != largest").selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
         tiles = listed.selectExpr("*", "pmod(xxhash64(set_id), n_tiles) AS tile")
         once = "b.component = b.largest OR a.component < b.component"
-        return self.verified(probes.alias("a").join(tiles.alias("b"), ["shingle", "tile"]).where(once), sets)
+        differing = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
+        matches = probes.alias("a").join(tiles.alias("b"), ["shingle", "tile"]).where(once)
+        return self.verified(matches.where(self.suffices(f"((a.n_shared + b.n_shared - ({differing})) DIV 2)")), sets)
 
     def components(self, sets: DataFrame) -> DataFrame:
         """The components of the sets. Only pairs that the leaders have not connected are examined one by one."""
@@ -214,8 +231,11 @@ def similar_pairs(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) ->
         links = join.links_across(join.postings(sets).withColumn("component", F.col("set_id")), sets)
         for side in ("left", "right"):
             links = links.join(classes.selectExpr(f"set_id AS {side}", f"first.doc_id AS {side}_id"), side)
-        ordered = links.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "similarity")
-        copies = profiles.select(*KEY, "digest").distinct().join(classes, "digest").where("struct(doc_id, variant) > first")
+        ordered = links.selectExpr(
+            "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "similarity"
+        )
+        members = profiles.select(*KEY, "digest").distinct().join(classes, "digest")
+        copies = members.where("struct(doc_id, variant) > first")
         return stored(ordered.union(copies.selectExpr("first.doc_id", "doc_id", "1D")))
 
 
@@ -230,7 +250,8 @@ def _memberships(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
         heads = placed.join(store(placed.groupBy("component").agg(F.min("first").alias("head"))), "component")
         rows = profiles.groupBy(*KEY, "size", "digest").agg(F.count("*").alias("n_rows"))
         head = "if(doc_id IS NULL OR head IS NULL, struct(doc_id, variant), head) AS head"
-        return stored(rows.join(heads.select("digest", "head"), "digest", "left").selectExpr(*KEY, "size", "n_rows", head))
+        headed = rows.join(heads.select("digest", "head"), "digest", "left")
+        return stored(headed.selectExpr(*KEY, "size", "n_rows", head))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -244,7 +265,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, threshold: float =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``: that with the least id, and only once if it is repeated."""
+    """Keep one row of each of the ``near_duplicate_groups``: that with the least id, once even if it is repeated."""
     mark = unused_name(docs)
     verdict = "struct(head <=> struct(doc_id, variant) AS is_head, n_rows, variant)"
     heads = attach(docs, _memberships(docs, shingle, threshold), **{mark: verdict}).where(f"{mark}.is_head")
