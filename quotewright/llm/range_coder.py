@@ -1,203 +1,204 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
 Three models predict each id. Order 0 counts the block's ids so far. Order 1 guesses the id that last followed the
-same id, and order 2 that which last followed the same two. Their predictions are mixed linearly, with weights
-that expectation-maximisation keeps adapting, and the mixture drives the arithmetic coding.
+same id, and order 2 that which last followed the same two. Their predictions are mixed linearly, and the mixture
+drives the arithmetic coding. A guess's weight depends on how many times in a row it has come true, and
+expectation-maximisation keeps adapting these weights. All of this starts afresh in each block, in integers only.
 
-All state starts afresh in each block, so any block decodes on its own. That also lets many blocks advance side by
-side, one id per step, with each step a few operations on arrays that have one *lane* per block.
+A block is cut into *lanes* of consecutive ids. Each has its own coder, but they share the models and advance together,
+so one step codes an id in every lane with a few operations on arrays.
 
 A coded block consists of:
 
 - four little-endian 32-bit integers: the CRC-32 of all that follows it, the CRC-32 of the ids, the number of ids, and
   that of distinct ones;
 - the gaps between the sorted distinct ids as bytes, then as 32-bit integers those that the byte 255 stands in for;
-- the range coder's output, most significant byte first.
+- for each lane, a byte with the number of its 32-bit digits, and then the digits of all lanes, big-endian.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections import deque
 
 import numpy as np
 
-from quotewright.llm.words import offsets_of, ranges
+from quotewright.llm.words import offsets_of
 
-BLOCK_IDS = 8192
+BLOCK_IDS = 1 << 20
+LANE_IDS = 256
 
 _HEADER = "<III"
-_HEADER_SIZE = struct.calcsize(_HEADER)
 _LONG_GAP = 255
 # The range lies between these two powers of two, and 32 bits move out or in whenever it falls below the lower.
 _LOW_BITS, _HIGH_BITS = 24, 56
-_ORDER2_BITS = 11
+# Counts are scaled to about this total, and a guess weighs at most that much. Together they fit the narrowest range.
+_COUNT_TOTAL, _MAX_WEIGHT = 1 << 16, 1 << 22
+_ORDER2_BITS = 17
 # Odd multipliers that spread a pair of symbols over the slots of order 2.
-_SPREADERS = np.uint16(0x9E37), np.uint16(0x6A09)
+_SPREADERS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
+_STREAK_BITS, _MAX_STREAK = 2, 3
 # Counts and weights are brought up to date at these steps: often at first, when each id still tells much.
-_REFRESH_STEPS = frozenset([0, *(32 << n for n in range(8))])
-_STEPS_WEIGHED = 256
+_REFRESH_STEPS = frozenset([0, 1, 2, 4, 8, 16, 32, 64, 128, 192])
+_IDS_WEIGHED = 4096
 
 
-class _Mixture:
-    """The models of all lanes, over ``symbols[step, lane]``, the rank of each id among those of its block."""
-
-    def __init__(self, symbols: np.ndarray, alphabet_sizes: np.ndarray):
-        n_lanes = len(alphabet_sizes)
-        self.symbols, self.sizes, self.firsts = symbols, alphabet_sizes, offsets_of(alphabet_sizes)[:-1]
-        self.counts, self.counted = np.ones(alphabet_sizes.sum(), np.int32), 0
-        self.after_one, self.context_one = np.zeros(len(self.counts), np.uint16), self.firsts
-        self.after_two = np.zeros(n_lanes << _ORDER2_BITS, np.uint16)
-        self.context_two = self.slots = np.arange(n_lanes) << _ORDER2_BITS
-        self.previous = np.zeros(n_lanes, np.uint16)
-        self.credits = deque(maxlen=_STEPS_WEIGHED)
-
-    def refresh(self, step: int) -> None:
-        """Count the symbols before ``step``, and give each guess the share of recent ids that it explained."""
-        for start in range(self.counted, step, _STEPS_WEIGHED * 4):
-            seen = self.symbols[start : min(step, start + _STEPS_WEIGHED * 4)].T + self.firsts[:, None]
-            self.counts += np.bincount(seen.ravel(), minlength=len(self.counts))
-        self.counted = step
-        below = offsets_of(self.counts)[:-1]
-        self.lane_starts = below[self.firsts]
-        self.below = (below - np.repeat(self.lane_starts, self.sizes)).astype(np.int32)
-        explained = np.full((2, len(self.sizes)), 1 << 8)
-        for one, two, size in self.credits:
-            explained[0] += (one << 8) // size
-            explained[1] += (two << 8) // size
-        unexplained = ((len(self.credits) + 10) << 8) - explained.sum(axis=0)
-        self.weight_one, self.weight_two = ((self.sizes + step) * explained // unexplained).astype(np.int32)
-        self.total = self.sizes + step + self.weight_one + self.weight_two
+class _Guesser:
+    """For each context, the symbol that last followed it and how many times in a row it has done so again."""
+
+    def __init__(self, n_contexts: int, n_lanes: int):
+        self.table, self.context = np.zeros(n_contexts, np.int32), np.zeros(n_lanes, np.intp)
+        self.recent = deque(maxlen=1 + _IDS_WEIGHED // n_lanes)
+
+    def reweigh(self, count_total: int) -> None:
+        """Weigh each streak against the counts as it compared with them in explaining the recent symbols."""
+        credits = np.tile([[1 << 8], [8 << 8]], _MAX_STREAK + 1)
+        if self.recent:
+            streak, *shares, size = map(np.concatenate, zip(*self.recent))
+            for credit, share in zip(credits, shares):
+                np.add.at(credit, streak, (share.astype(np.int64) << 8) // size)
+        self.weights = np.minimum(count_total * credits[0] // credits[1], _MAX_WEIGHT).astype(np.int32)
 
     def predict(self) -> None:
-        """Look up the two guesses for the next symbol."""
-        self.guess_one, self.guess_two = self.after_one.take(self.context_one), self.after_two.take(self.context_two)
+        entry = self.table.take(self.context)
+        self.guess, self.streak = entry >> _STREAK_BITS, entry & _MAX_STREAK
+        self.weight = self.weights.take(self.streak)
+
+    def learn(self, symbol: np.ndarray, next_context: np.ndarray) -> np.ndarray:
+        """Remember ``symbol``, and return the weight that the guess gave it."""
+        hit = self.guess == symbol
+        self.table[self.context] = symbol << _STREAK_BITS | np.minimum(self.streak + 1, _MAX_STREAK) * hit
+        self.context = next_context.astype(np.intp)
+        return self.weight * hit
 
-    def order_zero_position(self, position: np.ndarray) -> np.ndarray:
-        """Map a position in the mixture to one of the same symbol in the counts, by cutting out the guesses' weights."""
-        two_first = self.guess_two < self.guess_one
-        past_one = position - self.below.take(self.guess_one + self.firsts) - self.weight_two * two_first
-        past_two = position - self.below.take(self.guess_two + self.firsts) - self.weight_one * ~two_first
-        cut_one = np.minimum(np.maximum(past_one, 0), self.weight_one)
-        return position - cut_one - np.minimum(np.maximum(past_two, 0), self.weight_two)
+
+class _Mixture:
+    """The three models over ``symbols[step, lane]``, the rank of each id among the distinct ones of its block."""
+
+    def __init__(self, symbols: np.ndarray, n_distinct: int):
+        n_lanes = symbols.shape[1]
+        self.symbols, self.seen, self.n_counted = symbols, np.zeros(n_distinct, np.int64), 0
+        self.one, self.two = _Guesser(n_distinct, n_lanes), _Guesser(1 << _ORDER2_BITS, n_lanes)
+        self.previous = np.zeros(n_lanes, np.uint32)
+
+    def _refresh(self, step: int) -> None:
+        self.seen += np.bincount(self.symbols[self.n_counted : step].ravel(), minlength=len(self.seen))
+        self.counts, self.n_counted = (1 + self.seen * _COUNT_TOTAL // (self.seen.sum() + 1)).astype(np.int32), step
+        self.below = offsets_of(self.counts).astype(np.int32)
+        self.symbol_at = np.repeat(np.arange(len(self.seen), dtype=np.int32), self.counts)
+        for guesser in (self.one, self.two):
+            guesser.reweigh(len(self.symbol_at))
+
+    def predict(self, step: int) -> np.ndarray:
+        """Mix the predictions for ``step``, and return each lane's total weight."""
+        if step in _REFRESH_STEPS:
+            self._refresh(step)
+        self.one.predict()
+        self.two.predict()
+        return self.one.weight + self.two.weight + len(self.symbol_at)
+
+    def locate(self, position: np.ndarray) -> np.ndarray:
+        """The symbol whose share of the total holds ``position``. Without the guesses' weights, the counts remain."""
+        one, two = self.one, self.two
+        two_first = two.guess < one.guess
+        past_one = position - self.below.take(one.guess) - two.weight * two_first
+        past_two = position - self.below.take(two.guess) - one.weight * ~two_first
+        guessed = np.minimum(np.maximum(past_one, 0), one.weight) + np.minimum(np.maximum(past_two, 0), two.weight)
+        return self.symbol_at.take(position - guessed)
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from ``symbol``, and return the start and size of the share of ``total`` that it had."""
-        entry = symbol + self.firsts
-        start = self.below.take(entry) + self.weight_one * (self.guess_one < symbol)
-        start += self.weight_two * (self.guess_two < symbol)
-        one, two = self.weight_one * (self.guess_one == symbol), self.weight_two * (self.guess_two == symbol)
-        size = self.counts.take(entry) + one + two
-        self.credits.append((one, two, size))
-        self.after_one[self.context_one] = self.after_two[self.context_two] = symbol
-        pair = symbol * _SPREADERS[0] + self.previous * _SPREADERS[1]
-        self.context_one, self.context_two, self.previous = entry, (pair >> (16 - _ORDER2_BITS)) + self.slots, symbol
+        """Learn from ``symbol``, and return the start and the size of the share of the total that it had."""
+        one, two, index, latest = self.one, self.two, symbol.astype(np.intp), symbol.view(np.uint32)
+        start = self.below.take(index) + one.weight * (one.guess < symbol) + two.weight * (two.guess < symbol)
+        pair, self.previous = (latest * _SPREADERS[0] + self.previous * _SPREADERS[1]) >> (32 - _ORDER2_BITS), latest
+        by_count, by_one, by_two = self.counts.take(index), one.learn(symbol, index), two.learn(symbol, pair)
+        size = by_count + by_one + by_two
+        one.recent.append((one.streak, by_one, by_count, size))
+        two.recent.append((two.streak, by_two, by_count, size))
         return start, size
 
 
-def _lanes_by_length(lengths: Sequence[int]) -> dict[int, list[int]]:
-    lanes = defaultdict(list)
-    for lane, length in enumerate(lengths):
-        lanes[length].append(lane)
-    return lanes
+def _shape(n_ids: int) -> tuple[int, int]:
+    """The steps and the lanes of a block. The last lanes are padded."""
+    n_lanes = -(-n_ids // LANE_IDS)
+    return -(-n_ids // n_lanes), n_lanes
 
 
-def _encode_lanes(symbols: np.ndarray, sizes: np.ndarray, lengths: Sequence[int]) -> list[bytes]:
-    model, ending, n_lanes = _Mixture(symbols, sizes), _lanes_by_length(lengths), len(sizes)
+def _encode_symbols(symbols: np.ndarray, n_distinct: int) -> bytes:
+    model, n_lanes = _Mixture(symbols, n_distinct), symbols.shape[1]
     low, width = np.zeros(n_lanes, np.int64), np.full(n_lanes, 1 << _HIGH_BITS)
-    last_digits, running = np.zeros(n_lanes, np.int64), np.ones(n_lanes, bool)
     writers, digits = [], []
     for step, symbol in enumerate(symbols):
-        if step in _REFRESH_STEPS:
-            model.refresh(step)
-        model.predict()
+        width //= model.predict(step)
         start, size = model.observe(symbol)
-        width //= model.total
         low += width * start
         width *= size
         narrow = np.flatnonzero(width < 1 << _LOW_BITS)
-        writers.append(narrow[running[narrow]])
-        digits.append(low[writers[-1]] >> _LOW_BITS)
-        low[narrow] = (low[narrow] & (1 << _LOW_BITS) - 1) << 32
+        settled = low[narrow]
+        writers.append(narrow)
+        digits.append(settled >> _LOW_BITS)
+        low[narrow] = (settled & (1 << _LOW_BITS) - 1) << 32
         width[narrow] <<= 32
-        if ended := ending.get(step + 1):
-            last_digits[ended], running[ended] = -(-low[ended] >> _LOW_BITS), False
     writers = np.concatenate([*writers, np.arange(n_lanes)]).astype(np.min_scalar_type(n_lanes))
-    digits = np.concatenate([*digits, last_digits])[np.argsort(writers, kind="stable")]
+    digits = np.concatenate([*digits, -(-low >> _LOW_BITS)])[np.argsort(writers, kind="stable")]
     # A digit may have overflowed into the one before it. A lane's first never does.
     while (carries := digits >> 32).any():
         digits = (digits & 0xFFFFFFFF) + np.roll(carries, -1)
-    return [part.tobytes() for part in np.split(digits.astype(">u4"), offsets_of(np.bincount(writers))[1:-1])]
-
-
-def _decode_lanes(codes: Sequence[bytes], sizes: np.ndarray, lengths: Sequence[int]) -> np.ndarray:
-    symbols = np.zeros((max(lengths), len(codes)), np.uint16)
-    model, ending = _Mixture(symbols, sizes), _lanes_by_length(lengths)
-    # With a zero byte ahead, a lane's first two digits are the bits that the coder starts with. Zeros follow its last.
-    digits = np.frombuffer(b"".join(b"\0" + code + bytes(7) for code in codes), ">u4").astype(np.uint32)
-    cursor = offsets_of(np.array([len(code) // 4 + 2 for code in codes]))[:-1] + 2
-    code, width = digits[cursor - 2].astype(np.int64) << 32 | digits[cursor - 1], np.full(len(codes), 1 << _HIGH_BITS)
-    alphabets = ranges(np.zeros_like(sizes), sizes).astype(np.uint16)
+    return np.bincount(writers).astype(np.uint8).tobytes() + digits.astype(">u4").tobytes()
+
+
+def _decode_symbols(code: bytes, n_ids: int, n_distinct: int) -> np.ndarray:
+    symbols = np.zeros(_shape(n_ids), np.int32)
+    model, n_lanes = _Mixture(symbols, n_distinct), symbols.shape[1]
+    bounds = offsets_of(np.frombuffer(code, np.uint8, n_lanes))
+    # Each lane is followed by zeros. Moved along by one byte, its first two digits are the 56 bits that it starts with.
+    padded = np.insert(np.frombuffer(code, ">u4", offset=n_lanes), np.repeat(bounds[1:], 2), 0)
+    digits = np.roll(padded.view(np.uint8), 1).view(">u4").astype(np.int64)
+    cursor = bounds[:-1] + 2 * np.arange(1, n_lanes + 1)
+    value, width = digits[cursor - 2] << 32 | digits[cursor - 1], np.full(n_lanes, 1 << _HIGH_BITS)
     for step in range(len(symbols)):
-        if step in _REFRESH_STEPS:
-            model.refresh(step)
-            symbol_at = np.repeat(alphabets, model.counts)
-        model.predict()
-        width //= model.total
-        position = model.order_zero_position((code // width).astype(np.int32))
-        symbol = symbols[step] = symbol_at.take(position + model.lane_starts)
+        width //= model.predict(step)
+        symbol = symbols[step] = model.locate((value // width).astype(np.int32))
         start, size = model.observe(symbol)
-        code -= width * start
+        value -= width * start
         width *= size
         narrow = np.flatnonzero(width < 1 << _LOW_BITS)
-        code[narrow] = code[narrow] << 32 | digits.take(cursor[narrow], mode="clip")
-        cursor[narrow] += 1
+        unread = cursor[narrow]
+        value[narrow], cursor[narrow] = value[narrow] << 32 | digits[unread], unread + 1
         width[narrow] <<= 32
-        if ended := ending.get(step + 1):
-            code[ended], cursor[ended] = 0, len(digits)
     return symbols
 
 
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Code blocks of 1 to ``BLOCK_IDS`` ids. A block's bytes do not depend on the others."""
-    if not all(0 < len(ids) <= BLOCK_IDS for ids in blocks):
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code 1 to ``BLOCK_IDS`` ids."""
+    if not 0 < len(ids) <= BLOCK_IDS:
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids")
-    lengths = [len(ids) for ids in blocks]
-    symbols, sizes, heads = np.zeros((len(blocks), max(lengths)), np.uint16), [], []
-    ranks = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
-    for row, ids in zip(symbols, blocks):
-        present, places = np.zeros(len(ranks), bool), ids.astype(np.intp)
-        present[places] = True
-        alphabet = np.flatnonzero(present)
-        ranks[alphabet] = np.arange(len(alphabet))
-        row[: len(ids)] = ranks.take(places)
-        gaps = np.diff(alphabet, prepend=0).astype("<u4")
-        header = struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(alphabet))
-        heads.append(header + np.minimum(gaps, _LONG_GAP).astype(np.uint8).tobytes() + gaps[gaps >= _LONG_GAP].tobytes())
-        sizes.append(len(alphabet))
-    bodies = map(bytes.__add__, heads, _encode_lanes(symbols.T.copy(), np.array(sizes), lengths))
-    return [zlib.crc32(body).to_bytes(4, "little") + body for body in bodies]
-
-
-def _parse(block: bytes) -> tuple[int, int, np.ndarray, bytes]:
-    """A block's checksum of ids, their number, its alphabet and its code."""
-    body = block[4:]
-    if len(body) < _HEADER_SIZE or int.from_bytes(block[:4], "little") != zlib.crc32(body):
+    present = np.bincount(ids) > 0
+    gaps = np.diff(np.flatnonzero(present), prepend=0).astype("<u4")
+    lanes = np.zeros(_shape(len(ids))[::-1], np.int32)
+    lanes.ravel()[: len(ids)] = (np.cumsum(present, dtype=np.int32) - 1).take(ids)
+    parts = [
+        struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(gaps)),
+        np.minimum(gaps, _LONG_GAP).astype(np.uint8),
+        gaps[gaps >= _LONG_GAP],
+        _encode_symbols(lanes.T.copy(), len(gaps)),
+    ]
+    body = b"".join(parts)
+    return zlib.crc32(body).to_bytes(4, "little") + body
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a coded block. Raises ``ValueError`` if its bytes or its ids fail their checksum."""
+    body, header_size = block[4:], struct.calcsize(_HEADER)
+    if len(body) < header_size or int.from_bytes(block[:4], "little") != zlib.crc32(body):
         raise ValueError("a block of token ids is damaged: its bytes fail their checksum")
-    checksum, length, size = struct.unpack_from(_HEADER, body)
-    gaps = np.frombuffer(body, np.uint8, size, _HEADER_SIZE).astype("<u4")
+    checksum, n_ids, n_distinct = struct.unpack_from(_HEADER, body)
+    gaps = np.frombuffer(body, np.uint8, n_distinct, header_size).astype("<u4")
     long = np.flatnonzero(gaps == _LONG_GAP)
-    gaps[long] = np.frombuffer(body, "<u4", len(long), _HEADER_SIZE + size)
-    return checksum, length, np.cumsum(gaps, dtype="<u4"), body[_HEADER_SIZE + size + 4 * len(long) :]
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of coded blocks. Raises ``ValueError`` if a block's bytes or ids fail their checksum."""
-    checksums, lengths, alphabets, codes = zip(*map(_parse, blocks))
-    symbols = _decode_lanes(codes, np.array([len(alphabet) for alphabet in alphabets]), lengths).T.copy()
-    decoded = [alphabet.take(row[:length]) for alphabet, row, length in zip(alphabets, symbols, lengths)]
-    if tuple(map(zlib.crc32, decoded)) != checksums:
+    gaps[long] = np.frombuffer(body, "<u4", len(long), header_size + n_distinct)
+    symbols = _decode_symbols(body[header_size + n_distinct + 4 * len(long) :], n_ids, n_distinct)
+    ids = np.cumsum(gaps, dtype="<u4").take(symbols).T.ravel()[:n_ids]
+    if zlib.crc32(ids) != checksum:
         raise ValueError("a block of token ids is damaged: its ids fail their checksum")
-    return decoded
+    return ids

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.llm.documents import KEY, keyed
-from quotewright.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from quotewright.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from quotewright.llm.tokenizing import (
     SLICE_BYTES,
     Ragged,
@@ -35,9 +34,8 @@ from quotewright.llm.words import cut_by_size, gathered, offsets_of, slices
 from quotewright.runtime import broadcast_if_small
 
 TEXT_BYTES_PER_PART = 256 << 20
-BLOCKS_PER_SEGMENT = 64
-# How many blocks a task codes side by side.
-LANES = 1024
+# A segment ends with the document that reaches this many ids. Unless that is a long one, it fits in one block.
+SEGMENT_IDS = BLOCK_IDS * 7 // 8
 
 _SEGMENT = pa.schema(
     {
@@ -68,29 +66,21 @@ def _library_encoder(definition: str) -> WordwiseEncoder:
     return WordwiseEncoder(tokenizer, encode_words)
 
 
-def _segments(batches: Iterator[pa.RecordBatch], encoder: WordwiseEncoder, end_id: int) -> Iterator[dict]:
-    """The rows of one part, with their blocks not yet coded."""
+def _segments(batches: Iterator[pa.RecordBatch], encoder: WordwiseEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The rows of one part."""
     offset = 0
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
         all_ids, bounds = encoder.encode(docs["text"])
         lengths = np.diff(bounds) + 1
-        for rows in cut_by_size(lengths, BLOCKS_PER_SEGMENT * BLOCK_IDS):
+        for rows in cut_by_size(lengths, SEGMENT_IDS):
             first, ends = bounds[rows.start], bounds[1:][rows]
             ids = np.insert(all_ids[first : ends[-1]], ends - first, end_id)
-            blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
-            doc_ids = docs["doc_id"][rows].to_pylist()
-            yield {"offset": offset, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": lengths[rows], "blocks": blocks}
+            blocks = [encode_block(block) for block in np.array_split(ids, math.ceil(len(ids) / BLOCK_IDS))]
+            row = offset, len(ids), docs["doc_id"][rows].to_pylist(), lengths[rows], blocks
+            yield pa.record_batch([[value] for value in row], schema=_SEGMENT)
             offset += len(ids)
 
 
-def _recoded(segments: Iterator[dict], code) -> Iterator[dict]:
-    """Replace the blocks of each segment by what ``code`` makes of them, for about ``LANES`` blocks at a time."""
-    for lot in gathered(segments, lambda segment: len(segment["blocks"]), LANES):
-        coded = iter(code([block for segment in lot for block in segment["blocks"]]))
-        for segment in lot:
-            yield segment | {"blocks": list(islice(coded, len(segment.pop("blocks"))))}
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, n_parts: int | None = None) -> None:
     """Encode each ``text`` with the ``tokenizers`` library, append ``end_id``, and store all ids by ascending ``doc_id``.
 
@@ -105,8 +95,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, n
         n_parts = max(spark.sparkContext.defaultParallelism, math.ceil(size / TEXT_BYTES_PER_PART))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in _recoded(_segments(batches, _library_encoder(definition.value), end_id), encode_blocks):
-            yield pa.RecordBatch.from_pylist([segment], _SEGMENT)
+        return _segments(batches, _library_encoder(definition.value), end_id)
 
     ordered = texts.repartitionByRange(n_parts, *KEY).sortWithinPartitions(*KEY)
     segments = ordered.mapInArrow(write_part, _SEGMENT_DDL).withColumn("part", F.spark_partition_id())
@@ -128,14 +117,13 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = True) -> DataFram
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
-        for segment in _recoded(segments, decode_blocks):
+        for segment in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
             offsets = offsets_of(np.array(segment["lengths"]))
             columns = {
                 "doc_id": pa.array(segment["doc_ids"], pa.int64()),
                 "start": segment["start"] + segment["offset"] + offsets[:-1],
                 "n_tokens": np.diff(offsets),
-                "ids": ids_column(np.concatenate(segment["blocks"]), offsets, packed),
+                "ids": ids_column(np.concatenate(list(map(decode_block, segment["blocks"]))), offsets, packed),
             }
             yield pa.record_batch(columns)
 
