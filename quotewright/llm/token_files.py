@@ -11,18 +11,19 @@ storage that Spark can write to:
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quotewright.llm.documents import KEY, keyed
 from quotewright.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from quotewright.llm.tokenizing import (
     SLICE_BYTES,
-    Ragged,
     WordwiseEncoder,
     flattened,
     ids_column,
@@ -30,7 +31,7 @@ from quotewright.llm.tokenizing import (
     load_tokenizer,
     share_tokenizer,
 )
-from quotewright.llm.words import cut_by_size, gathered, offsets_of, slices
+from quotewright.llm.words import cut_by_size, offsets_of, slices
 from quotewright.runtime import broadcast_if_small
 
 TEXT_BYTES_PER_PART = 256 << 20
@@ -54,16 +55,32 @@ _LAYOUT = {
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
 }
+# Latin letters, up to the end of the block Latin Extended-B.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def _byte_spellings(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How a tokenizer spells each character of a plain word, if it is one that does nothing else to such a word."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    only_splits = isinstance(splitter, pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
+    if not only_splits or tokenizer.normalizer is not None:
+        return None
+    if any(token.content == " " or _PLAIN_WORD.fullmatch(token.content) for token in added):
+        return None
+    return {point: splitter.pre_tokenize_str(chr(point))[0][0] for point in range(ord(" "), ord("ɏ") + 1)}
 
 
 def _library_encoder(definition: str) -> WordwiseEncoder:
+    """The library's own encoding. Plain words go straight to its model, which takes a third of the time."""
     tokenizer = load_tokenizer(definition)
+    spellings, merge = _byte_spellings(tokenizer), tokenizer.model.tokenize
 
-    def encode_words(words: list[str]) -> Ragged:
-        lots = (tokenizer.encode_batch_fast(lot, add_special_tokens=False) for lot in gathered(words, len, 1 << 14))
-        return flattened([encoding.ids for lot in lots for encoding in lot])
+    def encode_word(word: str) -> list[int]:
+        if spellings and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in merge(word.translate(spellings))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return WordwiseEncoder(tokenizer, encode_words)
+    return WordwiseEncoder(tokenizer, lambda words: flattened(map(encode_word, words)))
 
 
 def _segments(batches: Iterator[pa.RecordBatch], encoder: WordwiseEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -82,7 +99,7 @@ def _segments(batches: Iterator[pa.RecordBatch], encoder: WordwiseEncoder, end_i
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, n_parts: int | None = None) -> None:
-    """Encode each ``text`` with the ``tokenizers`` library, append ``end_id``, and store all ids by ascending ``doc_id``.
+    """Encode each ``text`` with the ``tokenizers`` library, append ``end_id``, and store the ids by ``doc_id``.
 
     No other special token is added, and a null or empty text is the end id alone. Every row is written: those without
     an id first, and those that share one in the order of a hash of their texts. Other columns are not stored. An empty

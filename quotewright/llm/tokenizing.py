@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quotewright.llm.words import as_binary, as_lists, is_between, is_space, offsets_of, text_bytes
+from quotewright.llm.words import as_binary, as_lists, is_between, is_space, text_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Texts are encoded in slices of this size. The known words are indexed anew for each, so it must not be small.
@@ -22,7 +22,7 @@ MAX_KNOWN_WORDS = 1_000_000
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
-_PROBE = "It's  one, Two.\n\n three \t4.5 é,\u00a0 x... y.'s\r\nz "
+_PROBE = "It's  one, Two.\n\n three \t4.5 é,\u00a0 x... y.'s\r\nz-z! "
 
 
 def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -52,14 +52,17 @@ def ids_column(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
     return as_binary(ids.astype("<u4", copy=False), 4 * offsets) if packed else as_lists(ids.astype(np.int32), offsets)
 
 
-def flattened(lists: list[list[int]]) -> Ragged:
-    """Lists of ids as a ragged array."""
-    offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
-    return np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
+def flattened(lists: Iterable[list[int]]) -> Ragged:
+    """Lists of ids as a ragged array. They are not held on to, which spares the garbage collector."""
+    ids, offsets = array("I"), array("q", [0])
+    for more in lists:
+        ids.fromlist(more)
+        offsets.append(len(ids))
+    return np.asarray(ids), np.asarray(offsets)
 
 
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before the last of each run of white space, and between a letter and a full stop or comma.
+    """Cut texts before the last of each run of white space, after it if it ends a line, and before a word's marks.
 
     Returns the pieces and the offsets of the texts among them. Where the next character might be white space
     beyond ASCII, whose encodings begin with the bytes C2 and E1 to E3, or the ``<`` of a special token, the text stays
@@ -70,7 +73,8 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     visible[offsets[offsets < len(data)]] = False
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = is_space(data[:-1]) & visible[1:]
-    cuts[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_between(data[:-1] | 32, "a", "z")
+    cuts[1:-1] |= (data[:-1] == ord("\n")) & visible[1:]
+    cuts[1:-1] |= is_between(data[1:], "!", "/") & is_between(data[:-1] | 32, "a", "z")
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return as_binary(data, bounds), np.searchsorted(bounds, offsets)
@@ -105,10 +109,11 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts."""
-        words, offsets = cut_into_words(texts) if self._by_word else (texts.cast(pa.binary()), np.arange(len(texts) + 1))
+        whole = texts.cast(pa.binary()), np.arange(len(texts) + 1)
+        words, offsets = cut_into_words(texts) if self._by_word else whole
         numbered = pa.chunked_array([self._words, words]).dictionary_encode().combine_chunks()
-        unseen = numbered.dictionary[len(self._words) :].to_pylist()
-        known = pa.concat_arrays([self._ids, as_lists(*self._encode_words([w.decode(errors="replace") for w in unseen]))])
+        unseen = [word.decode(errors="replace") for word in numbered.dictionary[len(self._words) :].to_pylist()]
+        known = pa.concat_arrays([self._ids, as_lists(*self._encode_words(unseen))])
         ids = known.take(numbered.indices[len(self._words) :])
         # Common words tend to come early, so the first ones are those worth remembering.
         n_kept = min(MAX_KNOWN_WORDS, np.searchsorted(text_bytes(numbered.dictionary)[1], 2 * SLICE_BYTES))
