@@ -17,8 +17,9 @@ from quotewright.llm.words import as_binary, as_lists, is_between, is_space, tex
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Texts are encoded in slices of this size. The known words are indexed anew for each, so it must not be small.
-SLICE_BYTES = 12 << 20
-MAX_KNOWN_WORDS = 1_000_000
+SLICE_BYTES = 8 << 20
+# Together with a slice's new words these stay under 2**20, where Arrow's hash table would grow fourfold.
+MAX_KNOWN_WORDS = 750_000
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -118,4 +119,5 @@ class WordwiseEncoder:
         # Common words tend to come early, so the first ones are those worth remembering.
         n_kept = min(MAX_KNOWN_WORDS, np.searchsorted(text_bytes(numbered.dictionary)[1], 2 * SLICE_BYTES))
         self._words, self._ids = numbered.dictionary[:n_kept], known[:n_kept]
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
