@@ -17,9 +17,14 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewright.functions.expressions import named
+from quotewright.functions.joins import null_safe_join
+
 RESETS = ("message", "edit", "regenerate", "delete")
 TURNS_PER_PART = 512
 
+_TURN = ["conv_id", "turn"]
+
 
 def _literal(marker: str) -> str:
     return rf"\Q{marker}\E"
@@ -55,24 +60,22 @@ class ChatTemplate:
 def fold_events(events: DataFrame) -> DataFrame:
     """Fold a log into its final messages: ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Each turn of a conversation is folded on its own, so a long conversation is no large group. The order of the rows
-    does not matter, and an event that was delivered twice counts once. Events with the same ``seq`` apply with
-    deltas last, and otherwise by kind and text; a null ``seq`` comes first. The latest role given holds. Null texts
-    and roles are empty, a null id or turn is a value like any other, and unknown kinds are ignored.
+    Each turn of a conversation is folded on its own, from its last replacing event on, so all that is ever gathered
+    is one final message. The order of the rows does not matter, and an event that was delivered twice counts once.
+    Events with the same ``seq`` apply with deltas last, and otherwise by kind and text; a null ``seq`` comes first. The
+    latest role given holds. Null texts and roles are empty, a null id or turn is a value like any other, and unknown
+    kinds are ignored.
     """
     event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "text", "role")
+    log = events.where(F.col("kind").isin("delta", *RESETS)).select(*_TURN, event.alias("event"))
+    latest = log.groupBy(*_TURN).agg(
+        *named(reset="max(if(event.appends, NULL, event))", role="max(if(event.role IS NULL, NULL, event)).role")
+    )
     return (
-        events.where(F.col("kind").isin("delta", *RESETS))
-        .groupBy("conv_id", "turn")
-        .agg(F.sort_array(F.collect_set(event)).alias("log"))
-        .selectExpr("*", "array_max(transform(log, (event, i) -> if(event.appends, 0, i))) AS last_reset")
-        .where("log[last_reset].kind != 'delete'")
-        .selectExpr(
-            "conv_id",
-            "turn",
-            "aggregate(log.role, '', (held, role) -> coalesce(role, held)) AS role",
-            "array_join(slice(log.text, last_reset + 1, size(log)), '') AS text",
-        )
+        null_safe_join(log, latest.where("NOT reset.kind <=> 'delete'"), _TURN, "inner")
+        .where("reset IS NULL OR event >= reset")
+        .groupBy(*_TURN, *named(role="coalesce(role, '')"))
+        .agg(*named(text="array_join(sort_array(collect_set(event)).text, '')"))
     )
 
 
@@ -124,4 +127,6 @@ def read_back(rendered: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     pieces = F.array_remove(F.split("formatted", _literal(template.end + "\n")), "")
     masked = F.transform("loss_mask", lambda span: F.substr("formatted", span.start + 1, span.length))
-    return rendered.withColumns({"turns": F.transform(pieces, parse), "loss_text": template.unescape(F.array_join(masked, ""))})
+    return rendered.withColumns(
+        {"turns": F.transform(pieces, parse), "loss_text": template.unescape(F.array_join(masked, ""))}
+    )
