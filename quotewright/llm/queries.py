@@ -19,21 +19,33 @@ from quotewright.llm.quality_rules import fit_label_model, judge_quality, measur
 from quotewright.llm.substring_dedup import remove_repeated_spans
 from quotewright.llm.token_files import read_tokens, write_tokens
 from quotewright.llm.workspace import stored
-from quotewright.runtime import scratch_folder
+from quotewright.runtime import scratch_folder, spread
 from quotewright.sources.inputs import table_path
+from quotewright.sources.paths import stored_bytes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
+# By default, Spark gives no task less of a table than this.
+_BYTES_PER_TASK = 4 << 20
+
 
 def read_text_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``benchmark``, ``labels`` or ``conversations`` with the columns that it has."""
+    """Read ``benchmark``, ``labels`` or ``conversations`` with the columns that it has."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``documents``. A table too small for Spark to split is spread, as text is a lot of work for its size."""
+    path = table_path(data_dir, "documents")
+    docs = spark.read.parquet(path)
+    fills_all_cores = stored_bytes(spark, path) >= _BYTES_PER_TASK * spark.sparkContext.defaultParallelism
+    return docs if fills_all_cores else spread(docs, "doc_id")
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return read_text_table(spark, data_dir, "documents").select("doc_id", "text", *more)
+    return read_documents(spark, data_dir).select("doc_id", "text", *more)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +88,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of word-level BPE tokens, with the digests of the ids and of the text decoded from them."""
+    """Each document's number of word-level BPE tokens, with the digests of the ids and of their decoded text."""
     encoded = bpe.encode(_documents(spark, data_dir), WORD_TOKENIZER, with_decoded=True)
     digests = ["sha2(ids, 256) AS ids_sha256", "sha2(decoded_text, 256) AS decoded_sha256"]
     return encoded.selectExpr("doc_id", "n_tokens", *digests)
