@@ -15,7 +15,7 @@ from quotewright.llm.documents import SPACES
 from quotewright.llm.jaccard_join import drop_near_duplicates
 from quotewright.llm.language_id import fit_language_identifier, identify_languages
 from quotewright.llm.line_dedup import remove_repeated_lines
-from quotewright.llm.queries import WORD_TOKENIZER, read_text_table
+from quotewright.llm.queries import WORD_TOKENIZER, read_documents, read_text_table
 from quotewright.llm.workspace import stored, workspace
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -40,7 +40,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the runs of three lines that came before, and correct ``n_chars``.
 
-    A document goes if the cuts leave it blank. Rows without a cut, such as those with a null id or text, stay as they are.
+    A document goes if the cuts leave it blank. Rows without a cut, such as those with a null id or text, stay as they
+    are.
     """
     untouched = F.col("n_removed_lines") == 0
     shortened = F.col("row").withField("text", F.col("kept_text"))
@@ -79,7 +80,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_text_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
     with workspace(spark) as store:
         for _, stage in filters:
