@@ -37,6 +37,7 @@ from quotewright.llm.words import as_lists, cut_by_size, text_bytes
 WORDS_PER_TRIE = 20_000
 _IDS_PER_BATCH = 1 << 19
 _NONE = -1
+_LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 class TrieEncoder:
@@ -122,7 +123,7 @@ class TrieEncoder:
 def _text_encoder(definition: str) -> WordwiseEncoder:
     """The file's own normalizer and splitting rules, around the trie."""
     tokenizer, config = load_tokenizer(definition), json.loads(definition)
-    if any(token[option] for token in config["added_tokens"] for option in ("single_word", "lstrip", "rstrip", "normalized")):
+    if any(token[option] for token in config["added_tokens"] for option in _LOOSE_MATCHING):
         raise ValueError("added tokens must match literally")
     trie, split = TrieEncoder(config["model"]), pre_tokenize(tokenizer)
     added = {token["content"]: token["id"] for token in config["added_tokens"]}
@@ -135,7 +136,7 @@ def _text_encoder(definition: str) -> WordwiseEncoder:
         pieces = list(map(pieces_of, words))
         ids = trie.encode(piece for word in pieces for piece in word if isinstance(piece, str))
         ids.update({token: [token] for token in added.values()})
-        return flattened([ids[word[0]] if len(word) == 1 else [i for piece in word for i in ids[piece]] for word in pieces])
+        return flattened([token for piece in word for token in ids[piece]] for word in pieces)
 
     return WordwiseEncoder(tokenizer, encode_words)
 

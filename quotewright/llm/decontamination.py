@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewright.functions.joins import null_safe_join
-from quotewright.llm.documents import KEY, attach, keyed
+from quotewright.llm.documents import KEY, attach, broadcast_if_few, keyed
 from quotewright.llm.workspace import stored, workspace
 from quotewright.runtime import broadcast_if_small, spread
 
@@ -58,9 +58,12 @@ def with_fingerprint(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("*", f"aggregate(sequence(0, 15), 0L, (bits, bit) -> bits | {bits}) AS fingerprint")
 
 
+def _block_values(bits: str) -> list[str]:
+    return [f"int(shiftright({bits}, {i * BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1})" for i in range(BLOCKS)]
+
+
 def _blocks(frame: DataFrame) -> DataFrame:
-    values = (f"int(shiftright(fingerprint, {i * BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1})" for i in range(BLOCKS))
-    return frame.selectExpr("*", f"posexplode(array({', '.join(values)})) AS (block, value)")
+    return frame.selectExpr("*", f"posexplode(array({', '.join(_block_values('fingerprint'))})) AS (block, value)")
 
 
 def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
@@ -77,7 +80,7 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFram
         .withColumnRenamed("fingerprint", "indexed_fingerprint")
     )
     difference = "fingerprint ^ indexed_fingerprint"
-    close = (f"bit_count(shiftright({difference}, {i * BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}) <= {reach}" for i in range(BLOCKS))
+    close = (f"bit_count({block}) <= {reach}" for block in _block_values(difference))
     return (
         _blocks(probes)
         .join(index, ["size", "block", "value"])
@@ -116,7 +119,7 @@ def _stretches(docs: DataFrame, vocabulary: DataFrame, shingle: int) -> DataFram
 
 
 def _windows(stretches: DataFrame, pieces: DataFrame, threshold: float) -> DataFrame:
-    """The item-sized windows of each distinct stretch that are heavy enough to match the lightest item of their size."""
+    """The item-sized windows of each distinct stretch that are heavy enough to match some item of their size."""
     lightest = pieces.groupBy("size").agg(F.min("weight").alias("lightest"))
     sizes = lightest.select(F.collect_list(F.struct("size", "lightest"))).scalar()
     return (
@@ -150,7 +153,9 @@ def benchmark_matches(
         stretches = store(_stretches(docs, vocabulary, shingle))
         windows = store(with_fingerprint(_windows(stretches, pieces, threshold)))
         near = hamming_join(*(side.select("size", "fingerprint").distinct() for side in (windows, pieces)), radius)
-        items = pieces.selectExpr("item_id", "size", "fingerprint AS indexed_fingerprint", "features AS wanted", "weight AS whole")
+        items = pieces.selectExpr(
+            "item_id", "size", "fingerprint AS indexed_fingerprint", "features AS wanted", "weight AS whole"
+        )
         verified = (
             near.join(items, ["size", "indexed_fingerprint"])
             .join(windows, ["size", "fingerprint"])
@@ -173,7 +178,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **search: float) -
     found = benchmark_matches(docs, benchmark, **search).groupBy(*KEY)
     summary = found.agg(F.sort_array(F.collect_list("item_id")).alias("items"), F.max("similarity").alias("best"))
     return attach(
-        docs, stored(summary), contaminated="best IS NOT NULL", item_ids="coalesce(items, array())", similarity="coalesce(best, 0)"
+        docs,
+        broadcast_if_few(stored(summary)),
+        contaminated="best IS NOT NULL",
+        item_ids="coalesce(items, array())",
+        similarity="coalesce(best, 0)",
     )
 
 

@@ -31,13 +31,17 @@ def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(*key_columns(), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *more)
 
 
-def attach(docs: DataFrame, findings: DataFrame, also_by: Sequence[str] = (), **results: str) -> DataFrame:
-    """Add ``results`` to ``docs``, as SQL over ``text`` and ``findings``, a table with at most one row per key.
+def broadcast_if_few(findings: DataFrame) -> DataFrame:
+    """Mark stored findings on a part of the documents for broadcast, if their rows and array entries are few enough.
 
-    While the findings and the entries of their arrays are few enough to broadcast, no text is shuffled.
+    Attaching them then shuffles no text.
     """
     sizes = (f"coalesce(array_size({name}), 0)" for name, kind in findings.dtypes if kind.startswith("array"))
-    findings = broadcast_if_small(findings, findings.selectExpr(f"sum({' + '.join(['1', *sizes])})").first()[0] or 0)
+    return broadcast_if_small(findings, findings.selectExpr(f"sum({' + '.join(['1', *sizes])})").first()[0] or 0)
+
+
+def attach(docs: DataFrame, findings: DataFrame, also_by: Sequence[str] = (), **results: str) -> DataFrame:
+    """Add ``results`` to ``docs``, as SQL over ``text`` and ``findings``, which has at most one row per key."""
     rows = keyed(docs.drop(*results), *also_by, F.struct("*").alias("original"))
     joined = null_safe_join(rows, findings, [*KEY, *also_by], "left")
     return joined.selectExpr("original.*", *(f"{value} AS {name}" for name, value in results.items()))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.llm.components import connected_components
-from quotewright.llm.documents import KEY, attach, keyed, map_column, unused_name
+from quotewright.llm.documents import KEY, attach, broadcast_if_few, keyed, map_column, unused_name
 from quotewright.llm.words import Words, as_lists, filter_rows, offsets_of, ranges, run_starts
 from quotewright.llm.workspace import Store, stored, workspace
 from quotewright.runtime import broadcast_if_small
@@ -267,7 +267,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, threshold: float =
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``: that with the least id, once even if it is repeated."""
     mark = unused_name(docs)
-    verdict = "struct(head <=> struct(doc_id, variant) AS is_head, n_rows, variant)"
-    heads = attach(docs, _memberships(docs, shingle, threshold), **{mark: verdict}).where(f"{mark}.is_head")
+    is_head = "head <=> struct(doc_id, variant) AS is_head"
+    members = _memberships(docs, shingle, threshold).selectExpr(*KEY, "n_rows", is_head)
+    verdict = "struct(coalesce(is_head, true) AS is_head, coalesce(n_rows, 1) AS n_rows, variant)"
+    judged = attach(docs, broadcast_if_few(members.where("NOT is_head OR n_rows > 1")), **{mark: verdict})
+    heads = judged.where(f"{mark}.is_head")
     repeated = heads.where(f"{mark}.n_rows > 1").dropDuplicates(["doc_id", mark])
     return heads.where(f"{mark}.n_rows = 1").union(repeated).drop(mark)

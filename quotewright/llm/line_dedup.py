@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewright.llm.documents import KEY, SPACES, attach, keyed
+from quotewright.llm.documents import KEY, SPACES, attach, broadcast_if_few, keyed
 from quotewright.llm.workspace import stored, workspace
 
 _LINES = r"split(text, '\n')"
 # Windows have equally many lines, so in the order of their starts their ends rise too.
 _MERGED_STARTS = "filter(spans, (span, i) -> i = 0 OR span.start > spans[i - 1].end).start"
 _MERGED_ENDS = "filter(spans, (span, i) -> i = size(spans) - 1 OR spans[i + 1].start > span.end).end"
-_BETWEEN_CUTS = (
-    "zip_with(array_prepend(ends, 0), array_append(starts, size(lines)), (from, to) -> slice(lines, from + 1, to - from))"
-)
+_BETWEEN_CUTS = """zip_with(array_prepend(ends, 0), array_append(starts, size(lines)),
+                            (from, to) -> slice(lines, from + 1, to - from))"""
 
 
 def line_windows(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -65,7 +64,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     remainder = rf"transform(array({_LINES}), lines -> array_join(flatten({_BETWEEN_CUTS}), '\n'))[0]"
     return attach(
         docs,
-        repeated_lines(docs, window),
+        broadcast_if_few(repeated_lines(docs, window)),
         n_lines=f"if(text = '', 0L, size({_LINES}))",
         n_removed_lines="coalesce(aggregate(zip_with(starts, ends, (a, b) -> b - a), 0L, (sum, n) -> sum + n), 0L)",
         kept_text=f"if(starts IS NULL, text, {remainder})",

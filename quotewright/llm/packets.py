@@ -26,8 +26,9 @@ def pack(shards: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
 
 def unpack(packets: Iterable[pa.RecordBatch], *fields: str) -> list[np.ndarray]:
     """The values of each field in all ``packets``."""
-    parts = [[text_bytes(batch[name])[0] for name in fields] for batch in packets]
-    return [np.concatenate([np.empty(0, np.uint8), *(part[i] for part in parts)]).view(np.int64) for i in range(len(fields))]
+    batches, nothing = list(packets), np.empty(0, np.uint8)
+    pieces = ([text_bytes(batch[name])[0] for batch in batches] for name in fields)
+    return [np.concatenate([nothing, *field]).view(np.int64) for field in pieces]
 
 
 def runs_by(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:

@@ -25,8 +25,8 @@ def filter_by_perplexity(
 
     ``trusted`` lists the ``doc_id`` of good documents. Most of them train a Kneser-Ney model, which scores all
     documents; it has seen its own training texts, so theirs are flattering scores. A language's cutoff is the higher
-    of two quantiles: ``corpus_quantile`` of all its documents, which limits how many can go, and ``trusted_quantile`` of
-    its held-out trusted ones, which protects a corpus that has little junk. Documents on the cutoff are kept.
+    of two quantiles: ``corpus_quantile`` of all its documents, which limits how many can go, and ``trusted_quantile``
+    of its held-out trusted ones, which protects a corpus that has little junk. Documents on the cutoff are kept.
 
     A null or blank text is scored on its end alone, takes no part in the quantiles, and is never kept. A null
     ``lang`` is a language of its own. Rows without an id are scored but not trusted. Without any trusted text, all

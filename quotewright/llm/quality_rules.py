@@ -88,7 +88,8 @@ def _count_lines(words: Words, owners: np.ndarray) -> tuple[np.ndarray, np.ndarr
     first_words = np.searchsorted(words.starts, starts)
     filled = first_words < np.searchsorted(words.starts, ends)
     texts = owners[first_words[filled]]
-    _, firsts = np.unique(words.hash_spans(starts[filled], ends[filled]) + mix(texts.view(np.uint64)), return_index=True)
+    hashes = words.hash_spans(starts[filled], ends[filled]) + mix(texts.view(np.uint64))
+    _, firsts = np.unique(hashes, return_index=True)
     n_lines, n_distinct = (np.bincount(rows, minlength=len(words.counts)) for rows in (texts, texts[firsts]))
     return n_lines, n_lines - n_distinct
 

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewright.llm.documents import KEY, attach, keyed, map_column, with_fields
-from quotewright.llm.words import Words, as_lists, covered, filter_rows, row_numbers, run_starts, slices
+from quotewright.llm.documents import KEY, attach, broadcast_if_few, keyed, map_column, with_fields
+from quotewright.llm.words import Words, as_lists, covered, filter_rows, row_numbers, row_sums, run_starts, slices
 from quotewright.llm.workspace import Store, stored, workspace
 
 _SOURCE = ["source_id", "source_variant"]
@@ -51,7 +51,7 @@ def _profiles(texts: DataFrame, k: int) -> DataFrame:
 
     def kernel(batches: Iterator[pa.Array]) -> Iterator[list]:
         for words in map(Words, batches):
-            firsts, anchors, offsets = _anchored_edges(words, k)
+            _, anchors, offsets = _anchored_edges(words, k)
             changes = run_starts(anchors) | run_starts(row_numbers(offsets))
             yield [words.counts, as_lists(*filter_rows(anchors, offsets, changes))]
 
@@ -92,7 +92,8 @@ def _repeated_edges(walks: DataFrame, store: Store) -> DataFrame:
         F.max("doc_id").alias("last_id"),
     )
     repeated = steps.join(store(sources.where("source_id < last_id").drop("last_id")), "edge")
-    return repeated.where("source_id < doc_id").selectExpr(*KEY, *_SOURCE, "source_position - position AS shift", "position")
+    later = repeated.where("source_id < doc_id")
+    return later.selectExpr(*KEY, *_SOURCE, "source_position - position AS shift", "position")
 
 
 def _compact(edges: DataFrame, k: int) -> DataFrame:
@@ -105,7 +106,8 @@ def _compact(edges: DataFrame, k: int) -> DataFrame:
         .where("leaves IS NULL OR arrives IS NULL")
         .withColumn("last_node", F.lead("node").over(Window.partitionBy(*track).orderBy("node")))
         .where("leaves")
-        .selectExpr(*KEY, "node AS start", f"last_node - node + {k - 1} AS length", *_SOURCE, "node + shift AS source_start")
+        .withColumn("length", F.expr(f"last_node - node + {k - 1}"))
+        .selectExpr(*KEY, "node AS start", "length", *_SOURCE, "node + shift AS source_start")
     )
 
 
@@ -146,7 +148,9 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         profiles = store(_profiles(texts, window))
         ranked = profiles.join(store(profiles.groupBy("digest").agg(F.min("doc_id").alias("source_id"))), "digest")
-        copies = ranked.where("source_id < doc_id").selectExpr(*KEY, "0L AS start", "length", "source_id", "0L AS source_start")
+        copies = ranked.where("source_id < doc_id").selectExpr(
+            *KEY, "0L AS start", "length", "source_id", "0L AS source_start"
+        )
         suspects = store(_with_shared_anchors(texts, ranked.where("source_id = doc_id"), store))
         edges = store(_repeated_edges(store(_walks(suspects, window)), store))
         paths = _verified(store(_compact(edges, window)), suspects, store)
@@ -158,8 +162,8 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words, found = Words(texts), spans.flatten()
         starts = np.repeat(words.offsets[:-1], spans.value_lengths().to_numpy()) + found.field("start").to_numpy()
         removed = covered(len(words.starts), starts, starts + found.field("length").to_numpy())
-        n_removed = np.diff(np.searchsorted(np.flatnonzero(removed), words.offsets))
-        return pa.StructArray.from_arrays([words.counts, n_removed, words.without(removed)], ["n_words", "n_removed", "kept_text"])
+        fields = [words.counts, row_sums(removed, words.offsets), words.without(removed)]
+        return pa.StructArray.from_arrays(fields, ["n_words", "n_removed", "kept_text"])
 
     return pa.concat_arrays([cut(texts[rows].fill_null(""), spans[rows]) for rows in slices(texts)])
 
@@ -175,6 +179,6 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     span = F.struct("start", "length", "source_id", "source_start")
     spans = stored(repeated_spans(docs, window).groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("spans")))
-    marked = attach(docs, spans, repeated_spans="coalesce(spans, array())")
+    marked = attach(docs, broadcast_if_few(spans), repeated_spans="coalesce(spans, array())")
     cut = F.arrow_udf(_cut_spans, "n_words long, n_removed long, kept_text string")
     return with_fields(marked, cut(F.col("text").cast("string"), "repeated_spans"))
