@@ -216,9 +216,8 @@ def test_hidden_states_recover_planted_regimes(spark):
 def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
     monkeypatch.setattr(hidden_states, "MAX_ITERATIONS", 2)
     returns = returns_frame(spark, {"A": np.random.default_rng(0).normal(size=100)})
-    assert set(
-        rows_of(hidden_states.hidden_regime_model(returns, frame(spark, "index_levels", [])), "status")
-    ) == {"not_converged"}
+    model = hidden_states.hidden_regime_model(returns, frame(spark, "index_levels", []))
+    assert set(rows_of(model, "status")) == {"not_converged"}
 
 
 def share_of_true_peers(found, returns):
