@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotewright.functions.expressions import named
+from quotewright.functions.joins import stacked
 from quotewright.llm.documents import KEY, keyed
 from quotewright.llm.packets import pack, runs_by, unpack
 from quotewright.llm.words import Words, gathered, mix, offsets_of, ranges, run_starts, slices
 from quotewright.llm.workspace import Store, stored, workspace
-from quotewright.runtime import broadcast_if_small
+from quotewright.runtime import broadcast_if_small, shuffle_width
 
 WORD_BITS = 20
 VOCABULARY = 1 << WORD_BITS
@@ -79,26 +80,26 @@ def _shard_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
     return (mix(pairs.view(np.uint64)) >> 33).view(np.int64) * n_shards >> 31
 
 
-def _text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def _sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in slices(batch[column]))
 
 
 def _in_lots(packets: Iterable[pa.RecordBatch], *fields: str) -> Iterator[list[np.ndarray]]:
-    for lot in gathered(_text_slices(packets, "gram"), lambda part: part["gram"].nbytes // 8, _RECORDS_PER_BATCH):
+    for lot in gathered(_sliced(packets, fields[0]), lambda part: part[fields[0]].nbytes // 8, _RECORDS_PER_BATCH):
         yield unpack(lot, *fields)
 
 
-def _add_up(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys, kind="stable")
     firsts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(amounts[order], firsts)
+    return [keys[order[firsts]], *(np.add.reduceat(values[order], firsts) for values in amounts)]
 
 
 def _count_grams(texts: DataFrame, n_shards: int) -> DataFrame:
     """Count trigrams in shards of their last two words, where continuation counts are local, and deal them anew."""
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in gathered((_trigrams(part["text"])[0] for part in _text_slices(batches)), len, _RECORDS_PER_BATCH):
+        for lot in gathered((_trigrams(part["text"])[0] for part in _sliced(batches)), len, _RECORDS_PER_BATCH):
             grams = np.concatenate(lot)
             grams, counts = np.unique(grams[grams & _WORD != START], return_counts=True)
             yield pack(_shard_of(grams & _PAIR, n_shards), gram=grams, count=counts)
@@ -212,7 +213,7 @@ def _shard_copies(texts: DataFrame, n_shards: int) -> DataFrame:
     """The shards that are too busy for one task, and how many copies each needs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _text_slices(batches):
+        for part in _sliced(batches):
             shards = pa.array(_shard_of(_trigrams(part["text"])[0] >> WORD_BITS, n_shards))
             yield pa.record_batch(shards.value_counts().flatten(), ["shard", "n"])
 
@@ -220,9 +221,11 @@ def _shard_copies(texts: DataFrame, n_shards: int) -> DataFrame:
     return loads.agg(F.ceil(F.sum("n") / LOOKUPS_PER_COPY).alias("copies")).where("copies > 1")
 
 
-def _join_shards(texts: DataFrame, model: KneserNeyModel, words: Broadcast, copies: DataFrame, shards: range) -> DataFrame:
+def _join_shards(
+    texts: DataFrame, model: KneserNeyModel, words: Broadcast, copies: DataFrame, shards: range
+) -> DataFrame:
     """For each ``owner`` of a text, the sum and the number of its terms that lie in ``shards``."""
-    n_shards, discounts = model.n_shards, model.discounts
+    n_shards, discounts, n_collectors = model.n_shards, model.discounts, shuffle_width(texts.sparkSession)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def select(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -231,7 +234,7 @@ def _join_shards(texts: DataFrame, model: KneserNeyModel, words: Broadcast, copi
             wanted = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
             return shard[wanted], grams[wanted], np.repeat(part["owner"].to_numpy(), n_grams)[wanted]
 
-        for lot in gathered(map(select, _text_slices(batches)), lambda found: len(found[0]), _RECORDS_PER_BATCH):
+        for lot in gathered(map(select, _sliced(batches)), lambda found: len(found[0]), _RECORDS_PER_BATCH):
             shard, grams, owners = map(np.concatenate, zip(*lot))
             yield pack(shard, gram=grams, owner=owners)
 
@@ -246,7 +249,7 @@ def _join_shards(texts: DataFrame, model: KneserNeyModel, words: Broadcast, copi
                 firsts = np.flatnonzero(run_starts(owners))
                 sums = np.add.reduceat(loaded.get(shard, empty).terms(grams), firsts)
                 n_tokens = np.add.reduceat(grams & _WORD != START, firsts, dtype=np.int64)
-                yield pa.record_batch({"owner": owners[firsts], "log_probability": sums, "n_tokens": n_tokens})
+                yield pack(_shard_of(owners[firsts], n_collectors), owner=owners[firsts], sum=sums, n_tokens=n_tokens)
 
     lookups = (
         texts.mapInArrow(ask, "shard long, gram binary, owner binary")
@@ -261,11 +264,16 @@ def _join_shards(texts: DataFrame, model: KneserNeyModel, words: Broadcast, copi
     )
     together = counts.unionByName(lookups, allowMissingColumns=True).repartition("shard", "copy")
     ordered = together.sortWithinPartitions("shard", "copy", "asks")
-    return _sum_by_owner(ordered.mapInArrow(answer, "owner long, log_probability double, n_tokens long"))
+    answers = ordered.mapInArrow(answer, "shard long, owner binary, sum binary, n_tokens binary")
+    by_collector = answers.repartition("shard")
+    return by_collector.mapInArrow(_collect_answers, "owner long, log_probability double, n_tokens long")
 
 
-def _sum_by_owner(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("owner").agg(*(F.sum(name).alias(name) for name in ("log_probability", "n_tokens")))
+def _collect_answers(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the shards' answers for each owner. An owner whose answers fall in several lots gets a row for each."""
+    for owners, sums, n_tokens in _in_lots(packets, "owner", "sum", "n_tokens"):
+        totals = _add_up(owners, sums.view(np.float64), n_tokens)
+        yield pa.record_batch(totals, ["owner", "log_probability", "n_tokens"])
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 6) -> DataFrame:
@@ -282,5 +290,6 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 6) -> Dat
         lots = (range(first, first + step) for first in range(0, model.n_shards, step))
         parts = [store(_join_shards(texts, model, words, copies, shards)) for shards in lots]
         words.destroy()
-        sums = rows.groupBy(*KEY, "owner").count().join(_sum_by_owner(reduce(DataFrame.union, parts)), "owner")
-        return stored(sums.selectExpr(*KEY, "n_tokens DIV count AS n_tokens", "exp(-log_probability / n_tokens) AS perplexity"))
+        totals = stacked(parts).groupBy("owner").agg(*named(n="sum(n_tokens)", log_probability="sum(log_probability)"))
+        sums = rows.groupBy(*KEY, "owner").count().join(totals, "owner")
+        return stored(sums.selectExpr(*KEY, "n DIV count AS n_tokens", "exp(-log_probability / n) AS perplexity"))
