@@ -36,12 +36,12 @@ WORD_BITS = 20
 VOCABULARY = 1 << WORD_BITS
 # ``START`` is never predicted, so the trigram ``a b START`` is free to stand for the bigram ``a b``.
 START, END = 0, 1
-TEXT_BYTES_PER_SHARD = 4 << 20
+TEXT_BYTES_PER_SHARD = 3 << 20
 # A shard that more trigrams than this are joined with is copied, and they are dealt among the copies.
 LOOKUPS_PER_COPY = 4_000_000
 
 _WORD, _PAIR = VOCABULARY - 1, VOCABULARY**2 - 1
-_RECORDS_PER_BATCH = 1_000_000
+_RECORDS_PER_BATCH = 250_000
 _COUNTS = ["gram", "count", "suffix_count"]
 
 
