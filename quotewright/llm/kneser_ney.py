@@ -144,7 +144,9 @@ def estimate_discounts(n_with_count: np.ndarray) -> np.ndarray:
 
 
 def _per_word(bigrams: DataFrame, word: str, *totals: Column) -> np.ndarray:
-    table = bigrams.groupBy(F.col(word).cast("int")).agg(*totals).toArrow()
+    """One row of the vocabulary's size per total. Going through a table releases the shuffle's files at once."""
+    with workspace(bigrams.sparkSession) as store:
+        table = store(bigrams.groupBy(F.col(word).cast("int")).agg(*totals)).toArrow()
     dense = np.zeros((len(totals), VOCABULARY))
     dense[:, table[0].to_numpy()] = [column.to_numpy() for column in table.columns[1:]]
     return dense
@@ -159,11 +161,11 @@ def train_kneser_ney(docs: DataFrame, store: Store = stored) -> KneserNeyModel:
     for order, count, n_grams in grams.where("count <= 4").groupBy("order", "count").count().collect():
         rare[order - 1, count - 1] = n_grams
     bigrams = grams.where("order = 2")
-    continuations = _per_word(bigrams, "b", F.count("*"))[0].astype(np.int64)
+    continuations = _per_word(bigrams, "b", F.count("*").alias("n"))[0].astype(np.int64)
     rare[0] = np.bincount(np.minimum(continuations, 5), minlength=6)[1:5]
     discounts = np.array([estimate_discounts(row) for row in rare])
     discount = F.lit(discounts[1].tolist())[F.least("count", F.lit(3))]
-    totals, freed = _per_word(bigrams, "a", F.sum("count"), F.sum(discount))
+    totals, freed = _per_word(bigrams, "a", F.sum("count").alias("total"), F.sum(discount).alias("freed"))
     unigrams = (continuations - discounts[0][np.minimum(continuations, 3)]) / max(continuations.sum(), 1)
     unigrams += (1 - unigrams.sum()) / VOCABULARY
     lower_order_weights = np.divide(freed, totals, out=np.ones(VOCABULARY), where=totals > 0)
