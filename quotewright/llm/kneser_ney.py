@@ -227,7 +227,7 @@ def _join_shards(
     texts: DataFrame, model: KneserNeyModel, words: Broadcast, copies: DataFrame, shards: range
 ) -> DataFrame:
     """For each ``owner`` of a text, the sum and the number of its terms that lie in ``shards``."""
-    n_shards, discounts, n_collectors = model.n_shards, model.discounts, shuffle_width(texts.sparkSession)
+    n_shards, discounts, width = model.n_shards, model.discounts, shuffle_width(texts.sparkSession)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def select(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -251,7 +251,7 @@ def _join_shards(
                 firsts = np.flatnonzero(run_starts(owners))
                 sums = np.add.reduceat(loaded.get(shard, empty).terms(grams), firsts)
                 n_tokens = np.add.reduceat(grams & _WORD != START, firsts, dtype=np.int64)
-                yield pack(_shard_of(owners[firsts], n_collectors), owner=owners[firsts], sum=sums, n_tokens=n_tokens)
+                yield pack(_shard_of(owners[firsts], width), owner=owners[firsts], sum=sums, n_tokens=n_tokens)
 
     lookups = (
         texts.mapInArrow(ask, "shard long, gram binary, owner binary")
@@ -264,7 +264,10 @@ def _join_shards(
         .join(copies, "shard", "left")
         .selectExpr("shard", "explode(sequence(0, coalesce(copies, 1) - 1)) AS copy", "false AS asks", *_COUNTS)
     )
-    together = counts.unionByName(lookups, allowMissingColumns=True).repartition("shard", "copy")
+    # Dealt in turn and not by a hash, no two shards share a task while others are idle.
+    n_tasks = min(width, len(shards) * (copies.select(F.max("copies")).first()[0] or 1))
+    task = F.expr(f"int((shard + copy * {len(shards)}) % {n_tasks})")
+    together = stacked([counts, lookups]).repartitionById(n_tasks, task)
     ordered = together.sortWithinPartitions("shard", "copy", "asks")
     answers = ordered.mapInArrow(answer, "shard long, owner binary, sum binary, n_tokens binary")
     by_collector = answers.repartition("shard")
