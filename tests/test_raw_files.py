@@ -84,7 +84,7 @@ def test_a_file_with_one_damaged_page_is_left_out_whole_by_every_reader_and_list
 
 
 def test_every_file_is_accounted_for(spark, calendar, lake, tmp_path):
-    write(tmp_path / "bars/a.parquet", [bar(5), bar(6)], without=["adj_close"])
+    write(tmp_path / "bars/a.parquet", [bar(1), bar(2)], without=["adj_close"])
     write(tmp_path / "options/b.parquet", [quote(), quote(), quote(strike=5.0)])
     write(tmp_path / "options/c.parquet", [quote(open_interest=20.0, implied_vol=None)], 10)
     (tmp_path / "options/d.parquet").write_text("this is no Parquet file")
