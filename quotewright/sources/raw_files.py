@@ -101,7 +101,7 @@ class RawFiles:
 
     def __init__(self, spark: SparkSession, raw_format: RawFormat, paths: Sequence[str], root: str | None = None):
         self._spark, self._format, self._paths, self._root = spark, raw_format, list(paths), root
-        self._counts = checkpoint(self._count_rows())
+        self._counts = self._count_rows()
         # Spark's own index of the table lists every file on this machine already; these are some of them.
         self._odd = [row.file for row in self._counts.where("NOT regular").collect()]
         if self._odd:
@@ -117,7 +117,8 @@ class RawFiles:
         files = self._counts.selectExpr("file", "n_rows", "string(NULL) AS error")
         if self._odd:
             outcomes = self._decoded.where("n_rows IS NOT NULL").selectExpr("file", "n_rows AS n_decoded", "error")
-            files = self._counts.join(outcomes, "file", "left").selectExpr(
+            judged = self._counts.withColumn("regular", ~F.col("file").isin(self._odd))
+            files = judged.join(outcomes, "file", "left").selectExpr(
                 "file",
                 "if(regular, n_rows, coalesce(n_decoded, 0)) AS n_rows",
                 "if(regular OR n_decoded IS NOT NULL, error, 'the storage cannot deliver its bytes') AS error",
