@@ -138,7 +138,7 @@ def benchmark_matches(
     """One row per document key and ``item_id`` found in it, with the ``similarity`` of the best window.
 
     The similarity is the share of the item's shingle weight that the window has. A verbatim copy has the item's own
-    fingerprint and is always found. A window with just 80% of it lies within the default radius 97 times in 100.
+    fingerprint and is always found. A window with just 80% of it nearly always lies within the default radius.
     """
     with workspace(docs.sparkSession) as store:
         item_shingles = store(_item_shingles(benchmark, shingle))
