@@ -17,8 +17,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewright.functions.expressions import named
-from quotewright.functions.joins import null_safe_join
+from quotewright.functions.expressions import named, over
 
 RESETS = ("message", "edit", "regenerate", "delete")
 TURNS_PER_PART = 512
@@ -68,12 +67,13 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "text", "role")
     log = events.where(F.col("kind").isin("delta", *RESETS)).select(*_TURN, event.alias("event"))
-    latest = log.groupBy(*_TURN).agg(
-        *named(reset="max(if(event.appends, NULL, event))", role="max(if(event.role IS NULL, NULL, event)).role")
+    latest = named(
+        reset=f"max(if(event.appends, NULL, event)) {over(_TURN)}",
+        role=f"(max(if(event.role IS NULL, NULL, event)) {over(_TURN)}).role",
     )
     return (
-        null_safe_join(log, latest.where("NOT reset.kind <=> 'delete'"), _TURN, "inner")
-        .where("reset IS NULL OR event >= reset")
+        log.select("*", *latest)
+        .where("reset IS NULL OR (reset.kind != 'delete' AND event >= reset)")
         .groupBy(*_TURN, *named(role="coalesce(role, '')"))
         .agg(*named(text="array_join(sort_array(collect_set(event)).text, '')"))
     )
