@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,8 @@ KEY = ["doc_id", "variant"]
 # The characters that separate words.
 SPACES = " \t\n\v\f\r"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 Kernel = Callable[[Iterator[pa.Array]], Iterator[list]]
 
 
@@ -59,6 +62,22 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return held.drop(*held.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send texts to Python in small batches.
+
+    An executor buffers each batch several times outside its heap, and keeps that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand a finished task's memory back. Its worker lives on, and would hold it beside a busy executor."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_column(
     frame: DataFrame, kernel: Kernel, fields: str, column: Column | None = None, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -67,6 +86,7 @@ def map_column(
     ``kernel`` gets a task's values in slices of about ``slice_bytes``, with nulls made empty, and yields one array
     per field for each slice.
     """
+    prefer_small_batches(frame.sparkSession)
     schema = StructType.fromDDL(fields)
 
     @F.arrow_udf(schema)
@@ -74,6 +94,7 @@ def map_column(
         values = (batch[rows].fill_null("") for batch in batches for rows in slices(batch, slice_bytes))
         for arrays in kernel(values):
             yield pa.StructArray.from_arrays(arrays, schema.names)
+        _release_memory()
 
     # Spark copies a deterministic function into every filter on its result, and then runs each copy.
     return with_fields(frame, compute.asNondeterministic()(F.col("text").cast("string") if column is None else column))

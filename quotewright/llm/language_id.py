@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewright.llm.documents import map_column
+from quotewright.llm.documents import map_column, prefer_small_batches
 from quotewright.llm.words import filter_rows, offsets_of, row_sums, slices
 
 UNDETERMINED = "und"
@@ -85,6 +85,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def fit_language_identifier(docs: DataFrame, smoothing: float = 0.1) -> LanguageIdentifier:
     """Learn from all rows that have both a ``text`` and a ``lang``. Without any, the model knows no language."""
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

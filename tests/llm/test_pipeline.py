@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from quotewright.llm.queries import WORD_TOKENIZER
@@ -73,9 +74,12 @@ def test_an_empty_corpus_passes_through(spark, folder):
     assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids"], 0)
 
 
-def test_a_workspace_removes_its_tables_even_after_a_failure(spark):
-    with pytest.raises(ZeroDivisionError), workspace(spark) as store:
+def test_a_workspace_leaves_no_table_or_setting_behind_even_after_a_failure(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    with pytest.raises(PySparkException, match="lost task"), workspace(spark) as store:
         file = Path(urlparse(store(spark.range(1)).inputFiles()[0]).path)
         assert file.exists()
-        raise ZeroDivisionError
+        store(spark.range(1).selectExpr("int(raise_error('lost task')) AS id"))
     assert not file.parents[1].exists()
+    assert spark.conf.get(setting) == before
