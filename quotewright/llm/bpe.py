@@ -35,6 +35,7 @@ from quotewright.llm.words import as_lists, cut_by_size, text_bytes
 
 # Sorted words go into tries of this many, which bounds memory and loses almost no shared prefix.
 WORDS_PER_TRIE = 20_000
+_MAX_TRANSITIONS = 80_000
 _IDS_PER_BATCH = 1 << 19
 _NONE = -1
 _LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
@@ -50,7 +51,9 @@ class TrieEncoder:
         self._vocabulary, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         size = max(self._vocabulary.values()) + 1
         self._length, self._rank, self._right_part = [1] * size, [_NONE] * size, [_NONE] * size
-        self._merges: dict[tuple[int, int], int] = {}
+        # Both are keyed by ``left * size + right``, which takes less than half the memory of a pair.
+        self._merges: dict[int, int] = {}
+        self._transitions: dict[int, int] = {}
         parts: set[int] = set()
         for rank, merge in enumerate(model["merges"]):
             names = merge.split(" ") if isinstance(merge, str) else merge
@@ -58,7 +61,7 @@ class TrieEncoder:
             if merged in parts or self._rank[merged] != _NONE:
                 raise ValueError("each token must come from one merge, ahead of the merges that use it")
             parts.update((left, right))
-            self._merges[left, right] = merged
+            self._merges[left * size + right] = merged
             self._length[merged] = self._length[left] + self._length[right]
             self._rank[merged], self._right_part[merged] = rank, right
 
@@ -68,9 +71,10 @@ class TrieEncoder:
         While merges were applied, that prefix ended in the right part of ``before``, and earlier in the right part of
         that. ``token`` takes the first of these that it can merge with before the prefix itself uses it up.
         """
-        grown, used_up = _NONE, len(self._rank)
+        size = len(self._rank)
+        grown, used_up = _NONE, size
         while before != _NONE:
-            merged = self._merges.get((before, token))
+            merged = self._merges.get(before * size + token)
             if merged is not None and self._rank[merged] < used_up:
                 grown = merged
             before, used_up = self._right_part[before], self._rank[before]
@@ -87,15 +91,16 @@ class TrieEncoder:
             node.setdefault(None, []).append(word)
         return root
 
-    def _walk(self, root: dict, transitions: dict[tuple[int, int], int]) -> Iterator[tuple[str, list[int]]]:
-        length, last, pending = self._length, [], [(0, _NONE, root)]
+    def _walk(self, root: dict) -> Iterator[tuple[str, list[int]]]:
+        length, size, transitions = self._length, len(self._length), self._transitions
+        last, pending = [], [(0, _NONE, root)]
         while pending:
             depth, token, node = pending.pop()
             start = depth - 1
             while start > 0:
-                step = last[start], token
+                step = last[start] * size + token
                 if (grown := transitions.get(step)) is None:
-                    grown = transitions[step] = self._grown(*step)
+                    grown = transitions[step] = self._grown(last[start], token)
                 if grown == _NONE:
                     break
                 token, start = grown, depth - length[grown]
@@ -114,9 +119,11 @@ class TrieEncoder:
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct word."""
-        encodings, transitions = {}, {}
+        encodings = {}
         for neighbours in batched(sorted(set(words)), WORDS_PER_TRIE):
-            encodings.update(self._walk(self._trie(neighbours), transitions))
+            if len(self._transitions) > _MAX_TRANSITIONS:
+                self._transitions.clear()
+            encodings.update(self._walk(self._trie(neighbours)))
         return encodings
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,6 +21,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 SLICE_BYTES = 8 << 20
 # Together with a slice's new words these stay under 2**20, where Arrow's hash table would grow fourfold.
 MAX_KNOWN_WORDS = 750_000
+# As Python objects, a word and its ids take some 500 bytes, so new words leave Arrow only this many at a time.
+WORDS_PER_CALL = 2_000
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -108,13 +111,21 @@ class WordwiseEncoder:
         self._encode_words, self._by_word = encode_words, splits_at_words(tokenizer)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
+    def _encode_unseen(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words that start alike, but for case and spacing, are handed over together."""
+        order = pc.sort_indices(pc.ascii_lower(pc.ascii_ltrim_whitespace(words.view(pa.string()))))
+        encoded = [self._ids[:0]]
+        for start in range(0, len(words), WORDS_PER_CALL):
+            neighbours = words.take(order[start : start + WORDS_PER_CALL]).to_pylist()
+            encoded.append(as_lists(*self._encode_words([word.decode(errors="replace") for word in neighbours])))
+        return pa.concat_arrays(encoded).take(pc.sort_indices(order))
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts."""
         whole = texts.cast(pa.binary()), np.arange(len(texts) + 1)
         words, offsets = cut_into_words(texts) if self._by_word else whole
         numbered = pa.chunked_array([self._words, words]).dictionary_encode().combine_chunks()
-        unseen = [word.decode(errors="replace") for word in numbered.dictionary[len(self._words) :].to_pylist()]
-        known = pa.concat_arrays([self._ids, as_lists(*self._encode_words(unseen))])
+        known = pa.concat_arrays([self._ids, self._encode_unseen(numbered.dictionary[len(self._words) :])])
         ids = known.take(numbered.indices[len(self._words) :])
         # Common words tend to come early, so the first ones are those worth remembering.
         n_kept = min(MAX_KNOWN_WORDS, np.searchsorted(text_bytes(numbered.dictionary)[1], 2 * SLICE_BYTES))

@@ -68,6 +68,7 @@ def test_models_that_the_trie_cannot_follow_are_refused():
 @pytest.mark.parametrize("looks_across_words", [False, True])
 def test_forgetting_words_or_not_cutting_at_all_changes_no_id(monkeypatch, looks_across_words):
     monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "WORDS_PER_CALL", 7)
     library = library_tokenizer(BYTE_TOKENIZER)
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=not looks_across_words)
 
