@@ -1,22 +1,121 @@
-"""Value at risk of option books, by repricing their positions under the market's past daily moves."""
+"""Value at risk of option books, by repricing their positions under the market's past daily moves.
+
+Neighbouring days share all but a few of their scenarios. So the work is cut into *tiles*, each a book's positions over
+a block of days together with one run of returns per underlying. A task reprices a tile and keeps only each day's worst
+losses, and nothing is shuffled per position and scenario. A book too large for one tile is split by contract, and the
+losses of its parts are added up afterwards.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotewright.functions.black_scholes import with_black_scholes
-from quotewright.functions.expressions import columns, named
+from quotewright.functions.black_scholes import TAIL_DENOMINATOR, TAIL_NUMERATOR
+from quotewright.functions.expressions import named
 from quotewright.functions.joins import join_daily_series
 from quotewright.operators.books import SHARES
-from quotewright.runtime import checkpoint, spread
-from quotewright.sources.schemas import QUOTE_KEY, SNAPSHOT
+from quotewright.runtime import checkpoint, ship_by_value, shuffle_width
+from quotewright.sources.schemas import CONTRACT, QUOTE_KEY
+
+ship_by_value(__name__)
 
 N_SCENARIOS = 252
 # One scenario in this many lies in the tail, which makes the confidence 99%.
 TAIL_ONE_IN = 100
+DAYS_PER_TILE = 32
+POSITIONS_PER_TILE = 50_000
 
 _BOOK_DAY = ["book_id", "date"]
 _MEAN_OF_TAIL = "aggregate(tail, 0D, (sum, loss) -> sum + loss) / size(tail)"
+_SUM_OF_PARTS = """aggregate(slice(parts, 2, size(parts)), parts[0],
+                             (total, part) -> zip_with(total, part, (a, b) -> a + b))"""
+_POSITION = f"""struct(unix_date(date) AS day, day_no, {SHARES} AS shares, if(cp = 'C', 1D, -1D) AS sign, spot,
+                       strike * exp(-rate * years) AS discounted, implied_vol * sqrt(years) AS deviation, base_price)"""
+_POSITIONS_PER_TASK = 200_000
+_TILES_AT_ONCE = 64
+# The prices of this many positions in all scenarios stay in the processor's caches.
+_POSITIONS_AT_ONCE = 64
+
+
+def _polynomial(coefficients: tuple[float, ...], x: np.ndarray) -> np.ndarray:
+    total = np.full_like(x, coefficients[0])
+    for coefficient in coefficients[1:]:
+        total *= x
+        total += coefficient
+    return total
+
+
+def _normal_cdf(x: np.ndarray) -> np.ndarray:
+    distance = np.abs(x)
+    tail = np.exp(x * x * -0.5) * _polynomial(TAIL_NUMERATOR, distance) / _polynomial(TAIL_DENOMINATOR, distance)
+    return np.abs((x > 0) - tail)
+
+
+def _losses(log_returns, shares, sign, spot, discounted, deviation, base_price) -> np.ndarray:
+    """What each position, a row, loses in each scenario, a column."""
+    d1 = sign * ((np.log(spot / discounted) + log_returns) / deviation + deviation / 2)
+    value = spot * np.exp(log_returns) * _normal_cdf(d1) - discounted * _normal_cdf(d1 - sign * deviation)
+    return shares * (base_price - sign * value)
+
+
+def _reprice(tiles: pa.RecordBatch, n_scenarios: int, tail_one_in: int) -> pa.RecordBatch:
+    """The ``losses`` per tile and day: the tail for a whole book, and all of them in order for a part of one."""
+    holdings = tiles["holdings"].flatten()
+    runs, positions = holdings.field("log_returns"), holdings.field("positions")
+    holding = positions.value_parent_indices().to_numpy()
+    tile = tiles["holdings"].value_parent_indices().to_numpy()[holding]
+    flat = positions.flatten()
+    terms = {field.name: flat.field(field.name).to_numpy() for field in flat.type}
+    day, day_no = terms.pop("day"), terms.pop("day_no")
+    _, firsts, row = np.unique((tile << 32) + day, return_index=True, return_inverse=True)
+
+    windows = np.lib.stride_tricks.sliding_window_view(runs.values.to_numpy(), n_scenarios)
+    window = runs.offsets.to_numpy()[holding] + day_no % DAYS_PER_TILE
+    totals, order = np.zeros((len(firsts), n_scenarios)), np.argsort(row, kind="stable")
+    for lot in np.split(order, range(_POSITIONS_AT_ONCE, len(order), _POSITIONS_AT_ONCE)):
+        losses = _losses(windows[window[lot]], **{name: values[lot, None] for name, values in terms.items()})
+        rows, starts = np.unique(row[lot], return_index=True)
+        totals[rows] += np.add.reduceat(losses, starts)
+
+    age, n_known = np.arange(n_scenarios)[::-1], np.minimum(day_no[firsts], n_scenarios)
+    is_whole = tiles["n_parts"].to_numpy()[tile[firsts]] == 1
+    totals[age >= n_known[:, None]] = -np.inf
+    totals[is_whole] = np.sort(totals[is_whole])
+    n_kept = np.where(is_whole, -(-n_known // tail_one_in), n_known)
+    offsets = np.cumulative_sum(n_kept, dtype=np.int32, include_initial=True)
+    kept = pa.ListArray.from_arrays(offsets, totals[age < n_kept[:, None]])
+    dates = pa.array(day[firsts]).cast(pa.date32())
+    return pa.record_batch({"book_id": tiles["book_id"].take(tile[firsts]), "date": dates, "losses": kept})
+
+
+def _tiles(priced: DataFrame, past: DataFrame, n_scenarios: int) -> DataFrame:
+    """One row per tile, whose ``holdings`` have each underlying's ``positions`` and the ``log_returns`` they need."""
+    priced = priced.selectExpr("*", f"int(day_no DIV {DAYS_PER_TILE}) * {DAYS_PER_TILE} AS block")
+    runs = (
+        priced.selectExpr("underlying", "block")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(block - {n_scenarios - 1}, block + {DAYS_PER_TILE - 1})) AS scenario")
+        .join(past.hint("merge"), ["underlying", "scenario"], "left")
+        .groupBy("underlying", "block")
+        .agg(*named(log_returns="sort_array(collect_list(struct(scenario, coalesce(log_return, 0D) AS move))).move"))
+    )
+    sizes = checkpoint(priced.groupBy("book_id", "block").agg(*named(n="count(*)")))
+    n_positions = sizes.selectExpr("coalesce(sum(n), 0)").first()[0]
+    tile = ["book_id", "block", "n_parts", "part"]
+    return (
+        priced.join(sizes.selectExpr("*", f"ceil(n / {POSITIONS_PER_TILE}) AS n_parts"), ["book_id", "block"])
+        .selectExpr("*", f"pmod(xxhash64({', '.join(CONTRACT)}), n_parts) AS part")
+        .groupBy(*tile, "underlying")
+        .agg(*named(positions=f"collect_list({_POSITION})"))
+        .join(runs.hint("merge"), ["underlying", "block"])
+        .repartition(max(shuffle_width(priced.sparkSession), n_positions // _POSITIONS_PER_TASK), *tile)
+        .groupBy(*tile)
+        .agg(*named(holdings="collect_list(struct(positions, log_returns))"))
+    )
 
 
 def historical_var(
@@ -37,26 +136,21 @@ def historical_var(
     terms = ["book_id", "quantity", "years", "rate", "implied_vol"]
     held = positions.join(greeks, QUOTE_KEY, "left").selectExpr(*QUOTE_KEY, *terms, "spot", "model_price AS base_price")
     held = checkpoint(join_daily_series(held, days).fillna(0, ["day_no"]))
-    priced = held.where("base_price IS NOT NULL AND day_no > 0")
+    priced = held.where("base_price IS NOT NULL AND quantity IS NOT NULL AND day_no > 0")
     past = returns.join(days, "date").selectExpr("symbol AS underlying", "day_no AS scenario", "log_return")
-    moves = (
-        priced.selectExpr(*SNAPSHOT, "day_no")
-        .distinct()
-        .selectExpr(*SNAPSHOT, f"explode(sequence(greatest(1, day_no - {n_scenarios - 1}), day_no)) AS scenario")
-        .join(past, ["underlying", "scenario"], "left")
-        .groupBy(*SNAPSHOT)
-        .agg(*named(moves="sort_array(collect_list(struct(scenario, exp(coalesce(log_return, 0)) AS move))).move"))
-    )
-    # A book's positions in one underlying stay together, so their losses add up before they are shuffled.
-    exposed = spread(priced.join(moves, SNAPSHOT), "book_id", *SNAPSHOT)
-    moved = exposed.selectExpr("*", "posexplode(moves) AS (scenario, move)")
-    tails = (
-        with_black_scholes(moved.withColumns(columns(spot="spot * move")), "implied_vol")
-        .groupBy(*_BOOK_DAY, "scenario")
-        .agg(*named(loss=f"sum({SHARES} * (base_price - model_price))"))
+
+    def reprice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _TILES_AT_ONCE):
+                yield _reprice(batch[first : first + _TILES_AT_ONCE], n_scenarios, tail_one_in)
+
+    losses = (
+        _tiles(priced, past, n_scenarios)
+        .mapInArrow(reprice, f"book_id {dict(positions.dtypes)['book_id']}, date date, losses array<double>")
         .groupBy(*_BOOK_DAY)
-        .agg(*named(tail=f"slice(sort_array(collect_list(loss), false), 1, int(ceil(count(*) / {tail_one_in})))"))
+        .agg(*named(parts="collect_list(losses)"))
     )
+    tail = f"slice(sort_array({_SUM_OF_PARTS}, false), 1, int(ceil(n_scenarios / {tail_one_in})))"
     counts = named(
         n_positions="count(*)",
         n_unpriced="count_if(base_price IS NULL)",
@@ -65,7 +159,8 @@ def historical_var(
     return (
         held.groupBy(*_BOOK_DAY)
         .agg(*counts)
-        .join(tails, _BOOK_DAY, "left")
+        .join(losses, _BOOK_DAY, "left")
+        .selectExpr("* EXCEPT (parts)", f"{tail} AS tail")
         .selectExpr(
             "* EXCEPT (tail)",
             "array_min(tail) AS value_at_risk",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from quotewright import runtime
 from quotewright.jobs import clean, ingest
 from quotewright.models.features import realized_features
-from quotewright.operators import chain_profile, quotes, volatility
+from quotewright.operators import chain_profile, quotes, value_at_risk, volatility
 from quotewright.operators.sessions import Selection
 from quotewright.plans.catalog import all_queries
 from quotewright.plans.market import Market
@@ -132,3 +132,12 @@ def test_nothing_is_broadcast_beyond_the_bound(large, awkward_data, monkeypatch)
 def test_results_are_the_same_without_any_broadcast(large, awkward_data, monkeypatch, name):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 3)
     assert_same_rows(all_queries()[name](large, awkward_data).toArrow(), expected(name, awkward_data))
+
+
+def test_value_at_risk_shuffles_no_row_per_book_and_scenario_even_for_split_books(large, small_data, monkeypatch):
+    whole = all_queries()["book_historical_var"](large, small_data).toArrow()
+    monkeypatch.setattr(value_at_risk, "POSITIONS_PER_TILE", 20)
+    result = all_queries()["book_historical_var"](large, small_data)
+    assert not re.search(r"hashpartitioning\(book_id[^)]*scenario", plan_of(result))
+    assert whole["value_at_risk"].null_count < len(whole)
+    assert_same_rows(result.toArrow(), whole)
