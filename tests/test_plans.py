@@ -141,3 +141,17 @@ def test_value_at_risk_shuffles_no_row_per_book_and_scenario_even_for_split_book
     assert not re.search(r"hashpartitioning\(book_id[^)]*scenario", plan_of(result))
     assert whole["value_at_risk"].null_count < len(whole)
     assert_same_rows(result.toArrow(), whole)
+
+
+def assert_rows_decide_the_tasks(session, data, monkeypatch, name, table, key):
+    n_tasks = 2 * session.sparkContext.defaultParallelism
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", Market(session, data).table(table).count() // n_tasks + 1)
+    result = all_queries()[name](session, data)
+    assert set(re.findall(rf"Exchange hashpartitioning\({key}#\d+, (\d+)\), (\w+)", plan_of(result))) == {
+        (str(n_tasks), "REPARTITION_BY_NUM")
+    }
+    assert_same_rows(result.toArrow(), expected(name, data))
+
+
+def test_more_bars_are_evaluated_in_more_tasks(large, small_data, monkeypatch):
+    assert_rows_decide_the_tasks(large, small_data, monkeypatch, "forecast_evaluation", "raw_bars", "symbol")
