@@ -155,3 +155,8 @@ def assert_rows_decide_the_tasks(session, data, monkeypatch, name, table, key):
 
 def test_more_bars_are_evaluated_in_more_tasks(large, small_data, monkeypatch):
     assert_rows_decide_the_tasks(large, small_data, monkeypatch, "forecast_evaluation", "raw_bars", "symbol")
+
+
+def test_more_quotes_are_ranked_in_more_tasks(large, small_data, monkeypatch):
+    snapshot = r"underlying#\d+, date"
+    assert_rows_decide_the_tasks(large, small_data, monkeypatch, "missing_mid_heatmap", "raw_options", snapshot)
