@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.operators import books, events, pricing, quotes, round_trips, strategies, value_at_risk
 from quotewright.plans.market import Market
+from quotewright.runtime import broadcast_if_small, checkpoint
 
 
-def _positions_and_greeks(market: Market) -> tuple[DataFrame, DataFrame]:
-    greeks = pricing.option_greeks(quotes.attach_spot(market.traded_quotes, market.bars), market.table("bill_rates"))
-    return books.open_positions(market.table("option_trades"), market.calendar), greeks
+def _positions_and_greeks(market: Market, quoted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    trades = market.table("option_trades")
+    closes = books.since_first_trade(market.traded_bars, trades)
+    options = quotes.attach_spot(market.traded_quotes if quoted is None else quoted, closes)
+    return books.open_positions(trades, market.calendar), pricing.option_greeks(options, market.table("bill_rates"))
 
 
 def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +133,10 @@ def book_earnings_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     move, in either direction. The fall in implied volatility that follows an announcement is not included.
     """
     market = Market(spark, data_dir)
-    upcoming = events.upcoming_earnings(market.table("earnings_events"), market.returns)
-    return books.earnings_stress(*_positions_and_greeks(market), upcoming)
+    run_ups = events.upcoming_earnings(market.table("earnings_events"), market.traded_returns)
+    upcoming = broadcast_if_small(checkpoint(books.since_first_trade(run_ups, market.table("option_trades"))))
+    quoted = market.traded_quotes_of(upcoming.selectExpr("symbol AS underlying", "date"))
+    return books.earnings_stress(*_positions_and_greeks(market, quoted), upcoming)
 
 
 def expiry_settlements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,3 +160,10 @@ def test_more_bars_are_evaluated_in_more_tasks(large, small_data, monkeypatch):
 def test_more_quotes_are_ranked_in_more_tasks(large, small_data, monkeypatch):
     snapshot = r"underlying#\d+, date"
     assert_rows_decide_the_tasks(large, small_data, monkeypatch, "missing_mid_heatmap", "raw_options", snapshot)
+
+
+def test_the_earnings_stress_shuffles_only_the_quotes_and_closes_that_it_can_use(large, small_data):
+    plan = plan_of(all_queries()["book_earnings_stress"](large, small_data))
+    before_first_shuffle = re.split("WindowGroupLimit.*Partial", plan)[1].partition("FileScan")[0]
+    assert re.search(r"BroadcastHashJoin \[underlying#\d+, date#\d+\].*LeftSemi", before_first_shuffle)
+    assert re.search(r"date#\d+ >= Subquery", plan)
