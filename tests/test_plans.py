@@ -167,3 +167,7 @@ def test_the_earnings_stress_shuffles_only_the_quotes_and_closes_that_it_can_use
     before_first_shuffle = re.split("WindowGroupLimit.*Partial", plan)[1].partition("FileScan")[0]
     assert re.search(r"BroadcastHashJoin \[underlying#\d+, date#\d+\].*LeftSemi", before_first_shuffle)
     assert re.search(r"date#\d+ >= Subquery", plan)
+
+
+def test_more_bars_are_forecast_in_more_tasks(large, small_data, monkeypatch):
+    assert_rows_decide_the_tasks(large, small_data, monkeypatch, "har_walk_forward", "raw_bars", "symbol")
