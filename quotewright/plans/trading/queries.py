@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotewright.operators import books, events, pricing, quotes, round_trips, strategies, value_at_risk
 from quotewright.plans.market import Market
 from quotewright.runtime import broadcast_if_small, checkpoint
+from quotewright.sources.schemas import QUOTE_KEY
 
 
 def _positions_and_greeks(market: Market, quoted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -54,8 +55,10 @@ def book_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = Market(spark, data_dir)
     trades, splits = market.table("option_trades"), market.table("stock_splits")
-    profits = books.overnight_pnl(trades, market.traded_quotes, splits, market.calendar)
-    return books.book_performance(profits, books.pnl_attribution(*_positions_and_greeks(market), market.calendar))
+    quoted = checkpoint(market.traded_quotes.selectExpr(*QUOTE_KEY, "bid", "ask", "implied_vol"))
+    profits = books.overnight_pnl(trades, quoted, splits, market.calendar)
+    attribution = books.pnl_attribution(*_positions_and_greeks(market, quoted), market.calendar)
+    return books.book_performance(profits, attribution)
 
 
 def book_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:

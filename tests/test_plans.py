@@ -171,3 +171,10 @@ def test_the_earnings_stress_shuffles_only_the_quotes_and_closes_that_it_can_use
 
 def test_more_bars_are_forecast_in_more_tasks(large, small_data, monkeypatch):
     assert_rows_decide_the_tasks(large, small_data, monkeypatch, "har_walk_forward", "raw_bars", "symbol")
+
+
+def test_book_performance_cleans_quotes_once_and_never_gathers_an_underlying(large, small_data):
+    plan = plan_of(all_queries()["book_performance"](large, small_data))
+    assert "raw_options" not in plan
+    assert not re.search(r"SortMergeJoin \[underlying#\d+\]", plan)
+    assert "lambda _day" not in plan
