@@ -178,3 +178,8 @@ def test_book_performance_cleans_quotes_once_and_never_gathers_an_underlying(lar
     assert "raw_options" not in plan
     assert not re.search(r"SortMergeJoin \[underlying#\d+\]", plan)
     assert "lambda _day" not in plan
+
+
+def test_pairs_with_indexes_stay_in_the_bounded_tasks_of_their_returns(large, small_data, monkeypatch):
+    assert plan_of(all_queries()["rolling_index_correlation"](large, small_data)).count("Exchange hash") == 1
+    assert_rows_decide_the_tasks(large, small_data, monkeypatch, "rolling_index_correlation", "raw_bars", "symbol")
