@@ -10,6 +10,9 @@ The log probability of a text splits into one term per trigram ``a b c`` that ne
 The first part is the bigram estimate of the word before, and the second corrects that of this word. For a trigram
 that was never seen, the second is just the weight that ``a b`` gives to lower orders. So scoring is one join of the
 corpus's trigrams with the shards, and a sum per document.
+
+The shards grow in number with the training text, and soon outnumber the words of a document. So a task holds a group
+of shards and answers a document once for all of them, where each shard alone would answer nearly word by word.
 """
 
 from __future__ import annotations
@@ -37,7 +40,9 @@ VOCABULARY = 1 << WORD_BITS
 # ``START`` is never predicted, so the trigram ``a b START`` is free to stand for the bigram ``a b``.
 START, END = 0, 1
 TEXT_BYTES_PER_SHARD = 3 << 20
-# A shard that more trigrams than this are joined with is copied, and they are dealt among the copies.
+# Ready for lookups, a shard takes at most about eight times the bytes of its text.
+SHARDS_PER_GROUP = 8
+# A group that is joined with more trigrams than this per shard is copied, and they are dealt among the copies.
 LOOKUPS_PER_COPY = 4_000_000
 
 _WORD, _PAIR = VOCABULARY - 1, VOCABULARY**2 - 1
@@ -211,74 +216,100 @@ class _Shard:
         return terms[places]
 
 
-def _shard_copies(texts: DataFrame, n_shards: int) -> DataFrame:
-    """The shards that are too busy for one task, and how many copies each needs."""
+def _count_groups(n_shards: int, n_slots: int) -> int:
+    """The fewest groups that fit in a task each and keep ``n_slots`` equally busy."""
+    return min(n_shards, n_slots * math.ceil(n_shards / (n_slots * SHARDS_PER_GROUP)))
+
+
+def _group_of(grams: np.ndarray, n_shards: int, n_groups: int) -> np.ndarray:
+    return (np.arange(n_shards) * n_groups // n_shards)[_shard_of(grams >> WORD_BITS, n_shards)]
+
+
+def _group_copies(texts: DataFrame, n_shards: int, n_groups: int) -> DataFrame:
+    """The groups that are too busy for one task, and how many copies each needs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(n_groups, np.int64)
         for part in _sliced(batches):
-            shards = pa.array(_shard_of(_trigrams(part["text"])[0] >> WORD_BITS, n_shards))
-            yield pa.record_batch(shards.value_counts().flatten(), ["shard", "n"])
+            loads += np.bincount(_group_of(_trigrams(part["text"])[0], n_shards, n_groups), minlength=n_groups)
+        yield pa.record_batch({"group": np.arange(n_groups), "n": loads})
 
-    loads = texts.select("text").mapInArrow(count, "shard long, n long").groupBy("shard")
-    return loads.agg(F.ceil(F.sum("n") / LOOKUPS_PER_COPY).alias("copies")).where("copies > 1")
+    by_group = texts.select("text").mapInArrow(count, "group long, n long").groupBy("group")
+    per_copy = LOOKUPS_PER_COPY * math.ceil(n_shards / n_groups)
+    return by_group.agg(F.ceil(F.sum("n") / per_copy).alias("copies")).where("copies > 1")
 
 
-def _join_shards(
-    texts: DataFrame, model: KneserNeyModel, words: Broadcast, copies: DataFrame, shards: range
+def _join_groups(
+    texts: DataFrame, model: KneserNeyModel, words: Broadcast, copies: DataFrame, groups: range, n_groups: int
 ) -> DataFrame:
-    """For each ``owner`` of a text, the sum and the number of its terms that lie in ``shards``."""
+    """One row per ``owner`` of a text, with the sum and the number of its terms that lie in ``groups``."""
     n_shards, discounts, width = model.n_shards, model.discounts, shuffle_width(texts.sparkSession)
+    # Dealt in turn and not by a hash, no two groups share a task while others are idle.
+    n_tasks = max(len(groups), min(width, len(groups) * (copies.select(F.max("copies")).first()[0] or 1)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def select(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
             grams, n_grams = _trigrams(part["text"])
-            shard = _shard_of(grams >> WORD_BITS, n_shards)
-            wanted = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
-            return shard[wanted], grams[wanted], np.repeat(part["owner"].to_numpy(), n_grams)[wanted]
+            group = _group_of(grams, n_shards, n_groups)
+            wanted = np.flatnonzero((group >= groups.start) & (group < groups.stop))
+            return group[wanted], grams[wanted], np.repeat(part["owner"].to_numpy(), n_grams)[wanted]
 
         for lot in gathered(map(select, _sliced(batches)), lambda found: len(found[0]), _RECORDS_PER_BATCH):
-            shard, grams, owners = map(np.concatenate, zip(*lot))
-            yield pack(shard, gram=grams, owner=owners)
+            group, grams, owners = map(np.concatenate, zip(*lot))
+            yield pack(group, gram=grams, owner=owners).rename_columns({"shard": "group"})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, empty = {}, _Shard([], discounts, words.value)
-        for (shard, _, asks), packets in runs_by(batches, "shard", "copy", "asks"):
-            if not asks:
-                loaded.clear()
-                loaded[shard] = _Shard(packets, discounts, words.value)
-                continue
-            for grams, owners in _in_lots(packets, "gram", "owner"):
-                firsts = np.flatnonzero(run_starts(owners))
-                sums = np.add.reduceat(loaded.get(shard, empty).terms(grams), firsts)
-                n_tokens = np.add.reduceat(grams & _WORD != START, firsts, dtype=np.int64)
-                yield pack(_shard_of(owners[firsts], width), owner=owners[firsts], sum=sums, n_tokens=n_tokens)
+        empty = _Shard([], discounts, words.value)
+        for _, of_group in runs_by(batches, "group", "copy"):
+            loaded = {}
+            for (asks, shard), packets in runs_by(of_group, "asks", "shard"):
+                if not asks:
+                    loaded[shard] = _Shard(packets, discounts, words.value)
+                    continue
+                for grams, owners in _in_lots(packets, "gram", "owner"):
+                    homes, terms = _shard_of(grams >> WORD_BITS, n_shards), np.empty(len(grams))
+                    for home in range(homes.min(), homes.max() + 1):
+                        here = np.flatnonzero(homes == home)
+                        terms[here] = loaded.get(home, empty).terms(grams[here])
+                    firsts = np.flatnonzero(run_starts(owners))
+                    sums = np.add.reduceat(terms, firsts)
+                    n_tokens = np.add.reduceat(grams & _WORD != START, firsts, dtype=np.int64)
+                    yield pack(_shard_of(owners[firsts], n_tasks), owner=owners[firsts], sum=sums, n_tokens=n_tokens)
 
     lookups = (
-        texts.mapInArrow(ask, "shard long, gram binary, owner binary")
+        texts.mapInArrow(ask, "group long, gram binary, owner binary")
         .withColumn("sender", F.spark_partition_id())
-        .join(copies, "shard", "left")
-        .selectExpr("shard", "sender % coalesce(copies, 1) AS copy", "true AS asks", "gram", "owner")
+        .join(copies, "group", "left")
+        .selectExpr("group", "sender % coalesce(copies, 1) AS copy", "true AS asks", "0L AS shard", "gram", "owner")
     )
     counts = (
-        model.counts.where(F.col("shard").between(shards.start, shards.stop - 1))
-        .join(copies, "shard", "left")
-        .selectExpr("shard", "explode(sequence(0, coalesce(copies, 1) - 1)) AS copy", "false AS asks", *_COUNTS)
+        model.counts.withColumn("group", F.expr(f"shard * {n_groups} DIV {n_shards}"))
+        .where(F.col("group").between(groups.start, groups.stop - 1))
+        .join(copies, "group", "left")
+        .withColumn("copy", F.expr("explode(sequence(0, coalesce(copies, 1) - 1))"))
+        .selectExpr("group", "copy", "false AS asks", "shard", *_COUNTS)
     )
-    # Dealt in turn and not by a hash, no two shards share a task while others are idle.
-    n_tasks = min(width, len(shards) * (copies.select(F.max("copies")).first()[0] or 1))
-    task = F.expr(f"int((shard + copy * {len(shards)}) % {n_tasks})")
+    task = F.expr(f"int((group + copy * {len(groups)} + copy * {len(groups)} DIV {n_tasks}) % {n_tasks})")
     together = stacked([counts, lookups]).repartitionById(n_tasks, task)
-    ordered = together.sortWithinPartitions("shard", "copy", "asks")
+    ordered = together.sortWithinPartitions("group", "copy", "asks", "shard")
     answers = ordered.mapInArrow(answer, "shard long, owner binary, sum binary, n_tokens binary")
-    by_collector = answers.repartition("shard")
+    by_collector = answers.repartitionById(n_tasks, F.col("shard").cast("int"))
     return by_collector.mapInArrow(_collect_answers, "owner long, log_probability double, n_tokens long")
 
 
 def _collect_answers(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the shards' answers for each owner. An owner whose answers fall in several lots gets a row for each."""
+    """Add up the answers to one row per owner. Answers wait until they are as many as the totals so far."""
+
+    def merged(lots: list[list[np.ndarray]]) -> list[np.ndarray]:
+        return _add_up(*map(np.concatenate, zip(*lots)))
+
+    held = []
     for owners, sums, n_tokens in _in_lots(packets, "owner", "sum", "n_tokens"):
-        totals = _add_up(owners, sums.view(np.float64), n_tokens)
-        yield pa.record_batch(totals, ["owner", "log_probability", "n_tokens"])
+        held.append([owners, sums.view(np.float64), n_tokens])
+        if sum(len(lot[0]) for lot in held) >= 2 * len(held[0][0]):
+            held = [merged(held)]
+    if held:
+        yield from pa.table(merged(held), ["owner", "log_probability", "n_tokens"]).to_batches(_RECORDS_PER_BATCH)
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 6) -> DataFrame:
@@ -288,12 +319,13 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 6) -> Dat
     much less room for its shuffle.
     """
     rows = keyed(docs).withColumn("owner", F.xxhash64(*KEY))
-    texts, step = rows.select("owner", "text"), math.ceil(model.n_shards / passes)
-    words = docs.sparkSession.sparkContext.broadcast(model.words)
+    texts, context = rows.select("owner", "text"), docs.sparkSession.sparkContext
+    n_groups = _count_groups(model.n_shards, passes * context.defaultParallelism)
+    words, step = context.broadcast(model.words), math.ceil(n_groups / passes)
     with workspace(docs.sparkSession) as store:
-        copies = broadcast_if_small(store(_shard_copies(texts, model.n_shards)))
-        lots = (range(first, first + step) for first in range(0, model.n_shards, step))
-        parts = [store(_join_shards(texts, model, words, copies, shards)) for shards in lots]
+        copies = broadcast_if_small(store(_group_copies(texts, model.n_shards, n_groups)))
+        lots = (range(first, first + step) for first in range(0, n_groups, step))
+        parts = [store(_join_groups(texts, model, words, copies, groups, n_groups)) for groups in lots]
         words.destroy()
         totals = stacked(parts).groupBy("owner").agg(*named(n="sum(n_tokens)", log_probability="sum(log_probability)"))
         sums = rows.groupBy(*KEY, "owner").count().join(totals, "owner")

@@ -107,6 +107,26 @@ def test_sharded_perplexities_match_the_plain_recursion(spark, monkeypatch):
     ]
 
 
+def test_shards_that_answer_in_groups_match_the_plain_recursion(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_SHARD", 400)
+    training = [speech("en", n) for n in range(120)]
+    texts = [training[0], speech("en", 200, 3000), "the " * 1500, None]
+    model = kneser_ney.train_kneser_ney(documents(spark, enumerate(training)))
+    found = kneser_ney.perplexities(documents(spark, enumerate(texts)), model, passes=1)
+    plain = PlainKneserNey(training)
+    assert model.n_shards > 80 and [kneser_ney._count_groups(n, 72) for n in (3, 500, 900)] == [3, 72, 144]
+    assert rows_of(found, "doc_id", "perplexity") == [
+        (n, pytest.approx(plain.perplexity(text), rel=1e-5)) for n, text in enumerate(texts)
+    ]
+
+
+def test_any_number_of_answers_adds_up_to_one_row_per_document(monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_RECORDS_PER_BATCH", 3)
+    packet = kneser_ney.pack(np.zeros(4, int), owner=np.arange(4), sum=np.full(4, -0.5), n_tokens=np.full(4, 2))
+    totals = pa.Table.from_batches(kneser_ney._collect_answers(iter([packet] * 50)))
+    assert totals.to_pylist() == [{"owner": n, "log_probability": -25, "n_tokens": 100} for n in range(4)]
+
+
 def test_each_language_has_its_own_cutoff(spark):
     clean = [(n, speech(lang, n), lang) for n, lang in enumerate(["en"] * 200 + ["rare"] * 40)]
     junk = [(1000 + n, " ".join(prose(n, 60)), lang) for n, lang in enumerate(["en"] * 30 + ["rare"] * 6)]
