@@ -65,6 +65,16 @@ def test_other_types_are_coerced_without_loss(spark, tmp_path):
     assert set(rows_of(quotes, "date", "expiry", "received_at")) == {(jan(2), jan(19), quote()["received_at"])}
 
 
+def test_unlike_files_are_judged_and_parsed_only_once(spark, tmp_path):
+    write(tmp_path / "regular.parquet", [quote()])
+    write(tmp_path / "unlike.parquet", [quote(bid="0.5", ask=float("inf"))], 2)
+    files = RawFiles(spark, QUOTE_FORMAT, [str(tmp_path)])
+    assert files.verdicts.inputFiles() == []
+    assert "RLIKE" not in files.rows._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(files.verdicts, "status", "n_rows") == [("ok", 1)] * 2
+    assert rows_of(files.rows, "ingest_seq", "bid", "ask") == [(1, 1, 1.5), (2, 0.5, None)]
+
+
 def test_a_file_with_one_damaged_page_is_left_out_whole_by_every_reader_and_listed(spark, calendar, lake, tmp_path):
     folder = tmp_path / "a feed 100%25" / "raw_options.parquet"
     write(folder / "sound [1].parquet", [quote(strike=float(k)) for k in range(1, 4)])
