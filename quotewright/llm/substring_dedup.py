@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewright.llm.documents import KEY, attach, broadcast_if_few, keyed, map_column, with_fields
+from quotewright.llm.documents import KEY, attach_sparse, keyed, map_column, with_fields
 from quotewright.llm.words import Words, as_lists, covered, filter_rows, row_numbers, row_sums, run_starts, slices
 from quotewright.llm.workspace import Store, stored, workspace
 
@@ -179,6 +179,6 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     span = F.struct("start", "length", "source_id", "source_start")
     spans = stored(repeated_spans(docs, window).groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("spans")))
-    marked = attach(docs, broadcast_if_few(spans), repeated_spans="coalesce(spans, array())")
+    marked = attach_sparse(docs, spans, repeated_spans="coalesce(spans, array())")
     cut = F.arrow_udf(_cut_spans, "n_words long, n_removed long, kept_text string")
     return with_fields(marked, cut(F.col("text").cast("string"), "repeated_spans"))

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from quotewright import runtime
 from quotewright.llm import jaccard_join, substring_dedup
 from quotewright.llm.components import connected_components
 from quotewright.llm.line_dedup import remove_repeated_lines
@@ -161,3 +162,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     with workspace(spark) as store:
         found = rows_of(connected_components(frame(spark, "a BIGINT, b BIGINT", links), store))
     assert found == [*((node, 0) for node in range(1, 200)), *((node, 450) for node in range(451, 550))]
+
+
+def test_texts_without_repeats_are_not_shuffled_when_the_spans_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 2)
+    rows = [(1, "a b c d e f"), (2, "a b c x d e f"), (2, "y z"), (3, None), (None, "a b c")]
+    cut = substring_dedup.remove_repeated_spans(documents(spark, [*rows, rows[1]]), window=3)
+    assert "LeftAnti, BuildRight" in cut._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(cut, "doc_id", "n_removed") == [(None, 0), (1, 0), (2, 0), (2, 6), (2, 6), (3, 0)]
